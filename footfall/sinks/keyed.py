@@ -1,0 +1,74 @@
+"""Tables with one current row per key, which take changes at a cost that follows the change."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from footfall.operators.joins import join_on
+from footfall.sinks.tables import LOAD_COLUMN, Load, Table
+
+WITHDRAWN = "withdrawn"
+
+
+class KeyedTable:
+    """Inserts, updates and withdrawals appended to a table, of which readers see the newest.
+
+    Rewriting every partition that a scattered change touches would rewrite nearly everything, so
+    changes are stored as they come. Once more than `fold_after` loads are live, the recent ones
+    are folded into one. That bounds the versions of a key, and with them every group read here.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str], fold_after: int = 32) -> None:
+        self.table = table
+        self.keys = list(keys)
+        self.fold_after = fold_after
+
+    def upsert(self, rows: DataFrame, load_id: str) -> None:
+        """Store new versions, one per key. Rows with a true `withdrawn` column remove their key."""
+        if WITHDRAWN not in rows.columns:
+            rows = rows.withColumn(WITHDRAWN, F.lit(False))
+        self.table.append(rows, load_id)
+        live = self._live_loads()
+        if len(live) > self.fold_after:
+            while len(live) > 2 and live[0].rows > sum(load.rows for load in live[1:]):
+                live = live[1:]
+            self._fold(live)
+
+    def compact(self) -> None:
+        """Fold all loads into one, after which reading is a plain scan."""
+        if len(live := self._live_loads()) > 1:
+            self._fold(live)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """Read the current rows, or those whose key columns meet a condition."""
+        newest = self._newest(self._live_loads(), F.lit(True) if where is None else where)
+        if WITHDRAWN not in newest.columns:
+            return newest
+        return newest.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+    def _live_loads(self) -> list[Load]:
+        live = set(self.table.live_folders())
+        return [load for load in self.table.loads() if live.intersection(load.folders)]
+
+    def _newest(self, loads: list[Load], where: Column) -> DataFrame:
+        """The newest version per key. The oldest load, usually the largest, is not sorted."""
+        oldest, later = (
+            self.table.read_folders(f for load in part for f in load.folders).where(where)
+            for part in (loads[:1], loads[1:])
+        )
+        if len(loads) <= 1:
+            return oldest.drop(LOAD_COLUMN)
+        last_load = F.max(LOAD_COLUMN).over(Window.partitionBy(*self.keys))
+        changed = later.withColumn("_is_last", F.col(LOAD_COLUMN) == last_load).where("_is_last")
+        unchanged = join_on(oldest, later.select(*self.keys), self.keys, "anti")
+        return unchanged.unionByName(changed.drop("_is_last")).drop(LOAD_COLUMN)
+
+    def _fold(self, loads: list[Load]) -> None:
+        newest = self._newest(loads, F.lit(True))
+        if loads == self._live_loads():
+            newest = newest.where(~F.col(WITHDRAWN))
+        folders = [folder for load in loads for folder in load.folders]
+        self.table.publish(newest, f"fold-{loads[0].number}-{loads[-1].number}", folders)
