@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def path_digest(path: str) -> str:
+    """A short name that is always the same for a path."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, str(path).rstrip("/")).hex
+
+
 class Folder:
     """A folder on any file system that the session can reach. Nothing here deletes anything."""
 

@@ -9,6 +9,7 @@ their targets and records the load, so that it is never made twice.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
@@ -17,6 +18,7 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.session import cached, literal_rows, runs_on_one_machine, scratch_folder, side_by_side
 
@@ -30,13 +32,17 @@ _LOAD_LOG = "export_log"
 
 @dataclass(frozen=True)
 class SqlWarehouse:
-    """An external database. `options` go to Spark's JDBC writer, such as its driver class."""
+    """An external database. `options` go to Spark's JDBC writer.
+
+    Some databases refuse NaN and the infinities; with `finite_only` these are sent as null.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     schema: str = "analytics"
     connections: int = 8
+    finite_only: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
@@ -54,6 +60,9 @@ class SqlWarehouse:
 
     def append(self, rows: DataFrame, table: str, **options: str) -> None:
         """Append rows to a table, which is created if it does not exist."""
+        if self.finite_only:
+            amounts = [name for name, kind in rows.dtypes if kind == "double"]
+            rows = rows.withColumns({n: F.when(F.abs(n) < math.inf, F.col(n)) for n in amounts})
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000, **options)
         writer.jdbc(self.url, f"{self.schema}.{table}", "append", self.properties)
 
@@ -156,7 +165,7 @@ def rehearsal_warehouse(spark: SparkSession) -> Iterator[SqlWarehouse]:
     folder = urlparse(scratch_folder(spark, "rehearsal")).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
     try:
-        yield SqlWarehouse(f"jdbc:derby:{folder};create=true")
+        yield SqlWarehouse(f"jdbc:derby:{folder};create=true", finite_only=True)
     finally:
         # Derby reports a successful shutdown by raising an error.
         with suppress(Py4JJavaError):

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.transform import warehouse_tables
 from footfall.session import literal_rows, scratch_folder
+from footfall.sinks.folders import path_digest
 from footfall.sinks.jdbc import SqlWarehouse, export_tables, rehearsal_warehouse
 from footfall.sinks.messages import publish_events
 from footfall.sources.dataset import store_events
@@ -29,7 +29,6 @@ def warehouse_export(
     """
     target = target or SqlWarehouse.from_settings(spark)
     tables = warehouse_tables(store_events(spark, data_dir))
-    load_id = str(uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)))
     with nullcontext(target) if target else rehearsal_warehouse(spark) as database:
-        loaded = export_tables(spark, tables, database, load_id)
+        loaded = export_tables(spark, tables, database, path_digest(data_dir))
     return literal_rows(spark, loaded.items(), "table_name string, loaded_rows bigint")

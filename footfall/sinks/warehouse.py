@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.session import scratch_folder
-from footfall.sinks.folders import Folder
+from footfall.sinks.folders import Folder, path_digest
 from footfall.sinks.tables import LOAD_COLUMN, NULL_PARTITION, Table
 
+# Marks a catalog table with its location. The value is a digest, as Spark redacts some paths.
 _LOCATION_PROPERTY = "footfall.location"
 
 
@@ -79,7 +80,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(target):
             return False
         shown = self.spark.sql(f"SHOW TBLPROPERTIES {target} ('{_LOCATION_PROPERTY}')").collect()
-        if shown[0].value != location:
+        if shown[0].value != path_digest(location):
             raise ValueError(f"{target} already names a table other than {location}")
         return True
 
@@ -92,13 +93,16 @@ class Warehouse:
         partition_by: Sequence[str],
     ) -> None:
         """Enter files in the catalog as a table that does not own them."""
+        target, own_folder = self.catalog_name(name), f"{self.path}/{name}"
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.path)}"
         )
         self.spark.sql(
-            f"CREATE TABLE {self.catalog_name(name)} ({schema.toNullable().toDDL()}) "
-            f"USING {file_format} "
+            f"CREATE TABLE {target} ({schema.toNullable().toDDL()}) USING {file_format} "
             f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)}) "
-            f"LOCATION {_quoted(location)} "
-            f"TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {_quoted(location)})"
+            f"LOCATION {_quoted(own_folder)} "
+            f"TBLPROPERTIES ('{_LOCATION_PROPERTY}' = '{path_digest(location)}')"
         )
+        # A table created directly on the output of a stream would lose its schema and partitions.
+        if location != own_folder:
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_quoted(location)}")

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sinks.tables import Table
 from tests.awkward_data import EVENT_SCHEMA
 
 
@@ -104,3 +108,31 @@ def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files, given by their paths within a folder, and return that folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands for the end of a job's process."""
+
+
+@contextmanager
+def stopped_at(table_name: str, published: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped at its next load into a table, before or after publishing it."""
+    publish = Table.publish
+
+    def stopping(table: Table, rows: DataFrame, load_id: str, supersedes: list[str]):
+        if not table.path.endswith(f"/{table_name}") or table.find(load_id):
+            return publish(table, rows, load_id, supersedes)
+        if published:
+            publish(table, rows, load_id, supersedes)
+        raise Stopped("Stopped for the test")
+
+    with patch.object(Table, "publish", stopping), pytest.raises(Exception, match="Stopped for"):
+        yield
