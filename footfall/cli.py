@@ -46,7 +46,7 @@ def _starting_position(text: str) -> datetime:
 
 
 def ingest(spark: SparkSession, given: Arguments) -> None:
-    """Land stream records in LANDING/lake, and bad ones in LANDING/quarantine."""
+    """Land stream records in LANDING/lake, the bad ones in its quarantine area."""
     records = stream_records(spark, given.records, given.batch_files, given.start_at)
     land_records(records, StreamRunner(spark, given.landing, given.every)).wait()
 

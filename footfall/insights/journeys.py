@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
+from footfall.functions.documents import evaluated_once
 from footfall.functions.measures import is_filled, is_type, ratio, sum_or_zero
 from footfall.operators.joins import join_on, salted_join, stacked
 from footfall.operators.ranking import exact_median
+from footfall.operators.skew import find_hot_keys
 from footfall.operators.timeline import chain_spans, sums_in_range
 from footfall.operators.walks import with_exits
 from footfall.operators.windows import SLICE, SlicedWindow
@@ -22,6 +25,8 @@ VISIT_GAP = timedelta(minutes=30)
 # A journey of more steps is spelt out only if it can be among the most common ones.
 LONG_JOURNEY = 10_000
 
+_FUNNEL_SESSION = ("session_id", "user_id")
+
 
 def visit_spans(events: DataFrame, gap: timedelta, *measures: Column) -> DataFrame:
     """Reduce a user's events to one span per `period` of the gap's length, all in one visit."""
@@ -45,37 +50,66 @@ def sessionize(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     return join_on(placed, visits, ["user_id", "period"]).drop("period")
 
 
+def _step_times(steps: DataFrame) -> DataFrame:
+    """When each of some ordinary sessions reached each step, in a column named after the step."""
+    first_step, *later_steps = FUNNEL_STEPS
+    times = {step: F.when(is_type(step), F.col("timestamp")) for step in FUNNEL_STEPS}
+    sessions = steps.groupBy(*_FUNNEL_SESSION).agg(
+        F.min(times[first_step]).alias(first_step),
+        *[F.collect_list(times[step]).alias(step) for step in later_steps],
+    )
+
+    def first_after(step: str, before: str) -> Column:
+        return F.array_min(F.filter(step, lambda instant: instant > F.col(before)))
+
+    for before, step in pairwise(FUNNEL_STEPS):
+        sessions = sessions.withColumn(step, evaluated_once(first_after(step, before)))
+    return sessions
+
+
+def _hot_step_times(steps: DataFrame) -> DataFrame:
+    """The same for sessions whose events are too many to gather, with one join per step."""
+    steps = materialize(steps.distinct())
+    first_step, *_ = FUNNEL_STEPS
+    openings = steps.where(is_type(first_step)).groupBy(*_FUNNEL_SESSION)
+    sessions = openings.agg(F.min("timestamp").alias(first_step))
+    for before, step in pairwise(FUNNEL_STEPS):
+        in_order = F.when(is_type(step) & (F.col("timestamp") > F.col(before)), F.col("timestamp"))
+        placed = salted_join(steps, sessions, _FUNNEL_SESSION)
+        sessions = placed.groupBy(*sessions.columns).agg(F.min(in_order).alias(step))
+    return sessions
+
+
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """The sessions that pass the funnel steps in order, with the loss and the time between steps.
 
     A step is reached at the first event of its type that is strictly later than the step before.
     """
-    keys = ["session_id", "user_id"]
-    taken = events.dropna(subset=["session_id", "timestamp"])
-    first_step, *later_steps = FUNNEL_STEPS
-    reached, found = materialize_measured(
-        taken.where(is_type(first_step)).groupBy(*keys).agg(F.min("timestamp").alias("reached_at"))
+    steps = (
+        events.where(is_type(*FUNNEL_STEPS))
+        .dropna(subset=["session_id", "timestamp"])
+        .select(*_FUNNEL_SESSION, "event_type", "timestamp")
     )
-    steps, waits = [(1, first_step, found["rows"], None)], []
-    for step, event_type in enumerate(later_steps, start=2):
-        before = found["rows"]
-        candidates = taken.where(is_type(event_type)).select(*keys, "timestamp").distinct()
-        reached, found = materialize_measured(
-            salted_join(candidates, reached.select(*keys, "reached_at"), keys)
-            .where(F.col("timestamp") > F.col("reached_at"))
-            .groupBy(*keys)
-            .agg(
-                F.min(utc.seconds_between("reached_at", "timestamp")).alias("seconds"),
-                F.min("timestamp").alias("reached_at"),
-            )
-        )
-        steps.append((step, event_type, found["rows"], found["rows"] / before if before else None))
-        waits.append(reached.select(F.lit(step).alias("step"), "seconds"))
-
-    schema = "step int, event_type string, sessions bigint, share_of_previous double"
-    one_median_per_step = exact_median(stacked(waits), ["step"], "seconds", "median_seconds")
-    funnel = literal_rows(events.sparkSession, steps, schema)
-    return funnel.join(F.broadcast(one_median_per_step), "step", "left")
+    is_hot = find_hot_keys(steps, _FUNNEL_SESSION)
+    if is_hot is None:
+        times = _step_times(steps)
+    else:
+        times = _step_times(steps.where(~is_hot)).union(_hot_step_times(steps.where(is_hot)))
+    counts = {step: F.count(step) for step in FUNNEL_STEPS}
+    times, reached = materialize_measured(times.select(*FUNNEL_STEPS), **counts)
+
+    step_before = {step: before for before, step in pairwise(FUNNEL_STEPS)}
+    shares = {s: reached[s] / reached[b] for s, b in step_before.items() if reached[b]}
+    funnel = literal_rows(
+        events.sparkSession,
+        [(n, step, reached[step], shares.get(step)) for n, step in enumerate(FUNNEL_STEPS, 1)],
+        "step int, event_type string, sessions bigint, share_of_previous double",
+    )
+    waits = times.select(*[utc.seconds_between(b, s).alias(s) for s, b in step_before.items()])
+    waits = waits.unpivot([], waits.columns, "event_type", "seconds")
+    one_median_per_step = exact_median(waits, ["event_type"], "seconds", "median_seconds")
+    timed = funnel.join(F.broadcast(one_median_per_step), "event_type", "left")
+    return timed.select(*funnel.columns, "median_seconds")
 
 
 def _session_steps(events: DataFrame) -> DataFrame:
@@ -86,9 +120,9 @@ def _session_steps(events: DataFrame) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often, how likely and how soon each event type follows another, from start to end."""
     order = ["timestamp", "event_type"]
-    steps = _session_steps(events).select("session_id", *order).distinct()
-    paired = SlicedWindow.over_time(["session_id"], order).scan(
-        steps, previous={"before": F.struct(*order)}
+    steps = _session_steps(events).select("session_id", *order)
+    paired = SlicedWindow.over_time(steps, ["session_id"], order).scan(
+        steps.distinct(), previous={"before": F.struct(*order)}
     )
     moves = paired.groupBy(
         F.coalesce("before.event_type", F.lit("start")).alias("source"),
@@ -126,12 +160,13 @@ def _most_common(fragments: DataFrame, count: int) -> DataFrame:
 
 
 def _journey_fragments(events: DataFrame) -> DataFrame:
-    """Per session and minute: the steps that begin there, as text and counted, and the revenue."""
+    """Per session and slice: the steps that begin there, as text and counted, and the revenue."""
     order = ["timestamp", "event_type"]
     revenue = F.sum("revenue").alias("revenue")
-    steps = _session_steps(events).groupBy("session_id", *order).agg(revenue)
-    marked = SlicedWindow.over_time(["session_id"], order, timedelta(minutes=1)).scan(
-        steps, previous={"type_before": F.col("event_type")}
+    steps = _session_steps(events)
+    marked = SlicedWindow.over_time(steps, ["session_id"], order, timedelta(minutes=1)).scan(
+        steps.groupBy("session_id", *order).agg(revenue),
+        previous={"type_before": F.col("event_type")},
     )
     new_step = F.nullif("event_type", "type_before")
     return marked.groupBy("session_id", SLICE).agg(

@@ -93,12 +93,12 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     start, bought, lost = "start", "bought", "lost"
     campaign_state = F.concat(F.lit("campaign "), "ad_campaign_id")
     purchases = events.where(is_type(PURCHASE)).select(*_ON_TIMELINE).dropna()
-    touches = stacked([_clicks(events).dropna(), purchases]).distinct()
+    touches = stacked([_clicks(events).dropna(), purchases])
     is_purchase = F.col("ad_campaign_id").isNull()
-    timeline = SlicedWindow.over_time(["user_id"], ["timestamp", "is_purchase", "ad_campaign_id"])
+    order = ["timestamp", "is_purchase", "ad_campaign_id"]
     steps = materialize(
-        timeline.scan(
-            touches.withColumn("is_purchase", is_purchase),
+        SlicedWindow.over_time(touches, ["user_id"], order).scan(
+            touches.distinct().withColumn("is_purchase", is_purchase),
             previous={"source": F.coalesce(campaign_state, F.lit(start))},
             running={"journey": is_purchase.cast("int")},
         ).select("user_id", "journey", "ad_campaign_id", "source")

@@ -82,10 +82,10 @@ def trending(events: DataFrame, as_of: date, per_category: int = 5) -> DataFrame
 def navigation_rank(events: DataFrame) -> DataFrame:
     """Rank products by PageRank over the moves from one product page to the next in a session."""
     order = ["timestamp", "product_id"]
-    views = _in_sessions(events, PAGE_VIEW).select("session_id", *order).dropna().distinct()
+    views = _in_sessions(events, PAGE_VIEW).select("session_id", *order).dropna()
     arrivals = materialize(
-        SlicedWindow.over_time(["session_id"], order)
-        .scan(views, previous={"source": F.col("product_id")})
+        SlicedWindow.over_time(views, ["session_id"], order)
+        .scan(views.distinct(), previous={"source": F.col("product_id")})
         .groupBy("source", F.col("product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )

@@ -61,8 +61,9 @@ class Recommender:
             F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SLICES)).alias("lot"),
         )
         slice_number = F.col("rarity") * _TIE_SLICES + F.col("lot")
-        order = SlicedWindow(["catalogue"], ["rarity", "lot", "product_id"], slice_number)
-        return order.scan(products, running={"place": F.lit(1)}).select("product_id", "place")
+        order = ["rarity", "lot", "product_id"]
+        window = SlicedWindow(["catalogue"], order, slice_number, is_hot=F.lit(True))
+        return window.scan(products, running={"place": F.lit(1)}).select("product_id", "place")
 
     def _placed(self, rows: DataFrame, product: str, place: str) -> DataFrame:
         return join_on(rows, self._products.toDF(product, place), [product]).drop(product)
@@ -70,9 +71,9 @@ class Recommender:
     def _neighbourhoods(self) -> DataFrame:
         """Each product's nearest `neighbours` with their users, and all its users' `moves`."""
         order = ["timestamp", "product_id"]
-        touches = self._history.select("user_id", *order).distinct()
-        moves = SlicedWindow.over_time(["user_id"], order).scan(
-            touches, previous={"other_id": F.col("product_id")}
+        touches = self._history.select("user_id", *order)
+        moves = SlicedWindow.over_time(touches, ["user_id"], order).scan(
+            touches.distinct(), previous={"other_id": F.col("product_id")}
         )
         ends = ["product_id", "other_id"]
         pairs = (

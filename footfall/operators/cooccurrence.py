@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_on, stacked
 from footfall.operators.ranking import top_per_group
-from footfall.session import materialize, materialize_measured
+from footfall.session import cores, materialize, materialize_measured
 
 SMALL_GROUP = 512
 
@@ -100,7 +100,7 @@ class _Kinds:
         )
         away = F.filter("members", lambda member: member["home"] != F.col("group"))
         visitors = chunks.select("group", F.col("chunk").alias("own_chunk"), away.alias("visitors"))
-        tasks = places.sparkSession.sparkContext.defaultParallelism * 4
+        tasks = cores(places.sparkSession) * 4
         visitor, member = F.col("visitor"), F.col("member")
         same_home = F.max((visitor["home"] == member["home"]).cast("int"))
         meetings = (

@@ -32,7 +32,7 @@ def latest_before(
         ]
     )
     instants = timeline.groupBy(*keys, "timestamp", "is_probe").agg(F.min("mark").alias("mark"))
-    window = SlicedWindow.over_time(keys, ["timestamp", "is_probe"])
+    window = SlicedWindow.over_time(timeline, keys, ["timestamp", "is_probe"])
     scanned = window.scan(instants, previous={name: F.col("mark")})
     return scanned.where("is_probe").select(*keys, "timestamp", name)
 
@@ -68,7 +68,8 @@ def sums_in_range(
     timeline = stacked(
         [probes.withColumn("is_probe", F.lit(True)), changes.withColumn("is_probe", F.lit(False))]
     )
-    window = SlicedWindow.over_time(keys, ["timestamp", "is_probe"])
+    both_sides = probes.select(*keys).union(marks.select(*keys))
+    window = SlicedWindow.over_time(both_sides, keys, ["timestamp", "is_probe"])
     scanned = window.scan(timeline, running={name: F.col(name) for name in amounts})
     sums = [F.zeroifnull(name).alias(name) for name in amounts]
     return scanned.where("is_probe").select(*probes.columns, *sums)

@@ -1,10 +1,11 @@
 """Ordered window functions that no single key can force through one task.
 
 A plain window sorts all rows of a key in one task, which fails for a guest account or a robot
-that holds a third of the traffic. Here each key's order is cut into *slices*. Every slice is
-first reduced to a one-row summary; a window over the summaries alone works out what each slice
+that holds a third of the traffic. Here the order of a hot key is cut into *slices*. Every slice
+is first reduced to a one-row summary; a window over the summaries alone works out what each slice
 inherits from those before it; and that inheritance is put in front of the slice as a seed row.
-The rows themselves only ever meet in a window over one slice of one key.
+The rows themselves only ever meet in a window over one slice of one key. An ordinary key is one
+slice and needs no seed, so it costs what it would in a plain window.
 """
 
 from __future__ import annotations
@@ -17,33 +18,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
+from footfall.operators.joins import stacked
+from footfall.operators.skew import find_hot_keys
 
 SLICE = "slice"
 TIME_SLICE = timedelta(minutes=10)
 
 _SLICES_PER_E_FOLD = 1024
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """An ascending order within keys, with a slice number that never falls along that order."""
+    """An ascending order within keys, with a slice number that never falls along that order.
+
+    The keys for which `is_hot` holds are sliced; with None, no key is.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_number: Column
+    is_hot: Column | None
 
     @classmethod
     def over_time(
-        cls, keys: Sequence[str], order: Sequence[str], length: timedelta = TIME_SLICE
+        cls,
+        events: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        length: timedelta = TIME_SLICE,
     ) -> SlicedWindow:
-        """Slice by the clock; `order` begins with a timestamp. The calendar bounds the slices."""
-        return cls(keys, order, utc.period_number(order[0], length))
+        """Slice the keys that are hot in `events` by the clock; `order` begins with a timestamp.
+
+        The window serves for any rows that are derived from those events. The calendar bounds the
+        number of slices.
+        """
+        return cls(keys, order, utc.period_number(order[0], length), find_hot_keys(events, keys))
 
     @classmethod
     def over_numbers(cls, keys: Sequence[str], value: str) -> SlicedWindow:
         """Slice a number into ranges a thousandth wide, of which all doubles fill a fixed many."""
         magnitude = F.signum(value) * F.log1p(F.abs(value))
-        return cls(keys, [value], F.rint(magnitude * _SLICES_PER_E_FOLD))
+        return cls(keys, [value], F.rint(magnitude * _SLICES_PER_E_FOLD), F.lit(True))
 
     def scan(
         self,
@@ -56,41 +75,46 @@ class SlicedWindow:
 
         previous: the expression's last non-null value in the key's earlier rows.
         running: its sum over the key's rows up to and including this one.
-        overall: its sum over all rows of the key.
+        overall: its sum over all rows of the key, which is exact for whole numbers.
 
         Rows must be unique in keys and order, so repeats are to be aggregated first. That is also
         what keeps a pile of copies out of a single slice.
         """
         previous, running, overall = previous or {}, running or {}, overall or {}
-        sliced = rows.withColumns({SLICE: self.slice_number, **previous, **running, **overall})
+        is_hot = F.lit(False) if self.is_hot is None else self.is_hot
+        place = {SLICE: F.when(is_hot, self.slice_number), "_is_row": F.lit(True)}
+        sliced = rows.withColumns({**place, **previous, **running, **overall})
+        if self.is_hot is not None:
+            seeds = self._seeds(sliced.where(is_hot), [*previous], [*running], [*overall])
+            sliced = stacked([sliced, seeds])
+
+        part = Window.partitionBy(*self.keys, SLICE).orderBy("_is_row", *self.order)
+        before, so_far = part.rowsBetween(*_EARLIER), part.rowsBetween(*_SO_FAR)
+        scanned = sliced.withColumns(
+            {
+                **{n: F.last(n, ignorenulls=True).over(before) for n in previous},
+                **{n: F.sum(n).over(so_far) for n in running},
+                **{n: F.sum(n).over(part.rowsBetween(*_EVERYTHING)) for n in overall},
+            }
+        )
+        return scanned.where("_is_row").drop("_is_row")
 
+    def _seeds(
+        self, sliced: DataFrame, previous: list[str], running: list[str], overall: list[str]
+    ) -> DataFrame:
+        """For each slice, one row that stands in for all the key's rows outside it."""
         place = F.struct(*self.order)
         summaries = sliced.groupBy(*self.keys, SLICE).agg(
             *[F.max_by(n, F.when(F.col(n).isNotNull(), place)).alias(n) for n in previous],
             *[F.sum(n).alias(n) for n in (*running, *overall)],
         )
         key = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = key.rowsBetween(Window.unboundedPreceding, -1)
-        everything = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        seeds = summaries.withColumns(
+        earlier, everything = key.rowsBetween(*_EARLIER), key.rowsBetween(*_EVERYTHING)
+        return summaries.withColumns(
             {
                 **{n: F.last(n, ignorenulls=True).over(earlier) for n in previous},
                 **{n: F.sum(n).over(earlier) for n in running},
-                **{n: F.sum(n).over(everything) for n in overall},
+                **{n: F.sum(n).over(everything) - F.zeroifnull(n) for n in overall},
+                "_is_row": F.lit(False),
             }
         )
-
-        seeded = sliced.withColumn("_is_row", F.lit(True)).unionByName(
-            seeds.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
-        )
-        part = Window.partitionBy(*self.keys, SLICE).orderBy("_is_row", *self.order)
-        before = part.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        scanned = seeded.withColumns(
-            {
-                **{n: F.last(n, ignorenulls=True).over(before) for n in previous},
-                **{n: F.sum(n).over(so_far) for n in running},
-                **{n: F.first(n).over(so_far) for n in overall},
-            }
-        )
-        return scanned.where("_is_row").drop("_is_row")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.plans import compaction, etl, restatement, star, transform, versions
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.dataset import read_table, store_events
+from footfall.sources.dataset import read_table, read_unparsed, store_events
 from footfall.sources.queries import restored_lake
 
 
@@ -48,7 +48,7 @@ def etl_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw lake into Parquet and tell what each date then holds."""
-    objects = read_table(spark, data_dir, "lake_objects")
+    objects = read_unparsed(spark, data_dir, "lake_objects")
     events = compaction.compact_lake(objects, Warehouse.scratch(spark))
     return compaction.compacted_dates(events.read())
 

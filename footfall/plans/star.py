@@ -145,13 +145,10 @@ def price_history(events: DataFrame) -> DataFrame:
 
     Implausible prices are ignored, and of several prices at one instant the highest counts.
     """
-    timeline = SlicedWindow.over_time(["product_id"], ["timestamp"], utc.HOUR)
-    observations = (
-        events.dropna(subset=["product_id", "timestamp"])
-        .where(F.col("price").between(0, HIGHEST_PRICE))
-        .groupBy("product_id", "timestamp")
-        .agg(F.max("price").alias("price"))
-    )
+    is_plausible = F.col("price").between(0, HIGHEST_PRICE)
+    priced = events.dropna(subset=["product_id", "timestamp"]).where(is_plausible)
+    timeline = SlicedWindow.over_time(priced, ["product_id"], ["timestamp"], utc.HOUR)
+    observations = priced.groupBy("product_id", "timestamp").agg(F.max("price").alias("price"))
     numbered = timeline.scan(
         observations,
         previous={"earlier_price": F.col("price")},

@@ -33,7 +33,8 @@ def session_metrics(events: DataFrame, *more: Column) -> DataFrame:
 
     The device is that of the earliest event, so that it does not depend on the order of rows.
     """
-    return events.groupBy(*SESSION_KEYS).agg(
+    # This grouping sorts, which is faster when the first key differs in its first bytes.
+    sessions = events.groupBy("session_id", "user_id", "date").agg(
         F.count("*").alias("total_events"),
         count_type(PURCHASE).alias("purchases"),
         F.sum("revenue").alias("session_revenue"),
@@ -41,6 +42,7 @@ def session_metrics(events: DataFrame, *more: Column) -> DataFrame:
         F.min(F.struct("timestamp", "device_type"))["device_type"].alias("device_type"),
         *more,
     )
+    return sessions.select(*SESSION_KEYS, *sessions.columns[len(SESSION_KEYS) :])
 
 
 def product_measures(counted: Column) -> list[Column]:

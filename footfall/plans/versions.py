@@ -74,27 +74,30 @@ class MergedEvents:
         self.rows.upsert(newest.withColumn("date", utc.date_of()), "start")
 
     def merge(self, delivery: DataFrame, load_id: str) -> None:
-        """Merge new, late and corrected events, each with its `received_at`, into the table."""
+        """Merge new, late and corrected events, each with its `received_at`, into the table.
+
+        Only versions from other deliveries can beat an arrival. Of the rest of the table, which is
+        nearly all of it, just the ids are read, to learn on which dates old rows must go.
+        """
         set_aside_without_id(delivery, self.warehouse, load_id)
         arrivals = delivery.dropna(subset="event_id").select(*EVENT_FIELDS, "received_at")
-        rivals = self.rows.read().join(arrivals.select("event_id").distinct(), "event_id", "semi")
-        is_current = F.col("was_stored").isNotNull()
-        winners = (
-            stacked([rivals, arrivals])
+        versions = stored_versions(self.rows.table.read(), arrivals)
+        rivals = versions.where(F.col("received_at").isNotNull()).select(*arrivals.columns)
+        places = versions.select("event_id", "was_stored", F.struct("date").alias("place"))
+        new_place = F.array(F.struct(utc.date_of().alias("date")))
+        changes = (
+            stacked([arrivals, rivals, places])
             .groupBy("event_id")
             .agg(
                 newest_version(_OTHER_FIELDS).alias("newest"),
                 F.coalesce(F.max("was_stored"), F.lit(False)).alias("was_stored"),
-                F.max(is_current).alias("has_row"),
-                F.max("date").alias("old_date"),
+                F.collect_set("place").alias("old_places"),
             )
-            .select("event_id", "newest.*", "was_stored", "has_row", "old_date")
+            .select("event_id", "newest.*", "was_stored", "old_places")
+            .select("*", F.inline(F.array_union("old_places", new_place)))
+            .withColumn(WITHDRAWN, ~F.col("date").eqNullSafe(utc.date_of()))
         )
-        new_row = F.struct(utc.date_of().alias("date"), F.lit(False).alias(WITHDRAWN))
-        old_row = F.struct(F.col("old_date").alias("date"), F.lit(True).alias(WITHDRAWN))
-        moved = F.col("has_row") & ~F.col("old_date").eqNullSafe(utc.date_of())
-        places = F.when(moved, F.array(new_row, old_row)).otherwise(F.array(new_row))
-        self.rows.upsert(winners.select("*", F.inline(places)).drop("has_row", "old_date"), load_id)
+        self.rows.upsert(changes.drop("old_places"), load_id)
 
     def read(self) -> DataFrame:
         """The current events, each with its `action`: kept, inserted or updated."""

@@ -21,6 +21,8 @@ from footfall.session import literal_rows, materialize
 AMOUNT_COLUMNS = ("price", "revenue")
 LABEL_COLUMNS = ("event_type", "device_type", "category")
 
+_TALLY_SCHEMA = "column_name string, value string, rows bigint, total double"
+
 
 def shared_columns(current: DataFrame, baseline: DataFrame) -> list[str]:
     """The watched columns that both sides have; only those can be compared."""
@@ -28,32 +30,39 @@ def shared_columns(current: DataFrame, baseline: DataFrame) -> list[str]:
     return [name for name in watched if name in current.columns and name in baseline.columns]
 
 
-def _cells(columns: Collection[str]) -> Column:
-    """One row per watched column, with either its label `value` or its `amount`."""
-    cells = [
-        F.struct(F.lit(name), F.lit(None), without_nan(name))
-        if name in AMOUNT_COLUMNS
-        else F.struct(F.lit(name), F.col(name), F.lit(None))
-        for name in columns
-    ]
-    cell_type = "struct<column_name: string, value: string, amount: double>"
-    typed = F.array(*[cell.cast(cell_type) for cell in cells]).cast(f"array<{cell_type}>")
-    return F.inline(typed)
-
-
 def tally(events: DataFrame, columns: Collection[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the `rows` of each label value, and the `rows` and `total` of each amount.
 
-    Without groups, the amounts are listed even if there are no events.
+    A batch is first reduced to its combinations of labels, so that only those are unpivoted; a
+    stream allows just one aggregation. Without groups, the amounts are listed even if there are no
+    events.
     """
-    cells = events.select(*by, _cells(columns))
+    amounts = [name for name in columns if name in AMOUNT_COLUMNS]
+    labels = [name for name in columns if name not in AMOUNT_COLUMNS]
+    sums = {
+        "events": F.lit(1),
+        **{f"{name}_rows": without_nan(name).isNotNull().cast("int") for name in amounts},
+        **{f"{name}_total": without_nan(name) for name in amounts},
+    }
+    if events.isStreaming:
+        parts = events.withColumns(sums)
+    else:
+        parts = events.groupBy(*by, *labels).agg(*[F.sum(v).alias(n) for n, v in sums.items()])
+
+    nothing = F.lit(None)
+    cells = [
+        *[F.struct(F.lit(name), name, "events", nothing) for name in labels],
+        *[F.struct(F.lit(name), nothing, f"{name}_rows", f"{name}_total") for name in amounts],
+    ]
+    typed = F.array(*[cell.cast(f"struct<{_TALLY_SCHEMA}>") for cell in cells])
+    rows = parts.select(*by, F.inline(typed.cast(f"array<struct<{_TALLY_SCHEMA}>>")))
     if not by:
-        names = literal_rows(events.sparkSession, [(n,) for n in columns], "column_name string")
-        cells = stacked([cells, names])
+        no_events = [(name, None, 0, None) for name in amounts]
+        rows = rows.union(literal_rows(events.sparkSession, no_events, _TALLY_SCHEMA))
     return (
-        cells.where(F.col("column_name").isin(*AMOUNT_COLUMNS) | F.col("value").isNotNull())
+        rows.where(F.col("column_name").isin(*AMOUNT_COLUMNS) | F.col("value").isNotNull())
         .groupBy(*by, "column_name", "value")
-        .agg((F.count("value") + F.count("amount")).alias("rows"), F.sum("amount").alias("total"))
+        .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
     )
 
 
@@ -135,15 +144,14 @@ def value_shares(current: DataFrame, baseline: DataFrame) -> DataFrame:
 def distribution_drift(current: DataFrame, baseline: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between the two sides, per category and amount."""
     sides = [
-        side.dropna(subset="category").select(
-            "category", _cells(AMOUNT_COLUMNS), F.lit(is_current).alias("is_current")
-        )
+        side.select("category", *AMOUNT_COLUMNS, F.lit(is_current).alias("is_current"))
         for side, is_current in ((current, True), (baseline, False))
     ]
     keys = ["category", "column_name"]
     counts = (
         stacked(sides)
-        .dropna(subset="amount")
+        .unpivot(["category", "is_current"], list(AMOUNT_COLUMNS), "column_name", "amount")
+        .dropna(subset=["category", "amount"])
         .groupBy(*keys, "amount")
         .agg(F.count_if("is_current").alias("now"), F.count_if(~F.col("is_current")).alias("then"))
     )

@@ -15,7 +15,14 @@ from footfall.quality.suites import SuiteStore, validate_stored_suites
 from footfall.schema import EVENT_FIELDS
 from footfall.session import literal_rows, scratch_folder
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.dataset import AS_OF, FIRST_DAY, read_table, store_events, table_path
+from footfall.sources.dataset import (
+    AS_OF,
+    FIRST_DAY,
+    read_table,
+    read_unparsed,
+    store_events,
+    table_path,
+)
 
 
 def etl_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +102,4 @@ def traffic_anomalies(
 
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the stream per shard and hour."""
-    return health.ingest_health(read_table(spark, data_dir, "stream_records"))
+    return health.ingest_health(read_unparsed(spark, data_dir, "stream_records"))

@@ -21,13 +21,14 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; they make large runs faster and tidier.
-RECOMMENDED_SETTINGS = {
+# What a session that the library starts is built with. No result depends on these settings.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -40,7 +41,37 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session the settings that suit the jobs, where it has none of its own.
+
+    A skewed join is split even at the price of another shuffle. Small shuffles still use every
+    core. The folders of a table are listed by one task per core rather than one per folder.
+    """
+    set_missing(
+        spark,
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores(spark), 8)),
+        },
+    )
+    return spark
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session does not have, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -91,6 +122,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal freshly read rows out by their first column if their scan would leave cores idle.
+
+    That pays before parsing. Only inputs of a few megabytes per core are ever shuffled for it.
+    A stream is judged by `scan`, a batch read of the same files.
+    """
+    tasks = cores(rows.sparkSession)
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(tasks, rows.columns[0]) if splits < tasks else rows
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few Python rows into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

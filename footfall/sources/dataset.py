@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.session import spread, tuned
+
 # The period that the ready-made queries look at unless they are given other dates.
 FIRST_DAY = date(2024, 1, 1)
 AS_OF = date(2024, 3, 3)
@@ -22,7 +24,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the data set."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return tuned(spark).read.parquet(table_path(data_dir, name))
+
+
+def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON or base64 texts so that all cores can share in parsing them."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def store_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from footfall.functions.documents import (
     location_fields,
     with_documents,
 )
+from footfall.session import spread
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     these two columns.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("file_name", "body")
+        return spread(spark.read.parquet(path).select("file_name", "body"))
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("file_name"), files.value.alias("body"))
 

@@ -10,7 +10,7 @@ from footfall.session import scratch_folder
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources import exports, lake, records
 from footfall.sources.catalog import Crawler
-from footfall.sources.dataset import read_table, table_path
+from footfall.sources.dataset import read_table, read_unparsed, table_path
 
 
 def restored_lake(spark: SparkSession, data_dir: str) -> str:
@@ -22,7 +22,7 @@ def restored_lake(spark: SparkSession, data_dir: str) -> str:
 
 def scan_json_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw object read with the fixed schema, marked if it is no JSON object."""
-    objects = read_table(spark, data_dir, "lake_objects")
+    objects = read_unparsed(spark, data_dir, "lake_objects")
     return lake.parse_objects(objects).drop("modified_at", "body")
 
 
@@ -46,13 +46,13 @@ def scan_lake_hours(
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's records decoded in bulk into typed events."""
-    return records.decode_records(read_table(spark, data_dir, "stream_records"))
+    return records.decode_records(read_unparsed(spark, data_dir, "stream_records"))
 
 
 def _crawled(spark: SparkSession, data_dir: str) -> Crawler:
     """Crawl the archive, which alone knows when each file was written, and register its folders."""
     crawler = Crawler(Warehouse.scratch(spark), restored_lake(spark, data_dir))
-    crawler.crawl(read_table(spark, data_dir, "lake_objects"))
+    crawler.crawl(read_unparsed(spark, data_dir, "lake_objects"))
     return crawler
 
 

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import scratch_folder
+from footfall.session import scratch_folder, spread
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.dataset import AS_OF, store_events, stream_table, table_path
+from footfall.sources.dataset import AS_OF, read_table, store_events, stream_table, table_path
 from footfall.sources.lake import stream_lake
 from footfall.sources.queries import restored_lake
 from footfall.sources.records import stream_records
@@ -24,6 +24,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_records(spark, table_path(data_dir, "stream_records"))
 
 
+def _spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_records(spark, data_dir), read_table(spark, data_dir, "stream_records"))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream in hourly folders and return what the lake then holds."""
     return ingest.land_records(_records(spark, data_dir), _runner(spark)).wait()
@@ -33,12 +37,12 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream and return the records that went to the quarantine instead."""
     runner = _runner(spark)
     ingest.land_records(_records(spark, data_dir), runner).wait()
-    return ingest.read_quarantine(spark, runner.path_of(ingest.QUARANTINE))
+    return ingest.read_quarantine(spark, runner.path_of(ingest.LAKE))
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first accepted copy of each streamed event."""
-    return ingest.first_copies(_records(spark, data_dir), _runner(spark)).wait()
+    return ingest.first_copies(_spread_records(spark, data_dir), _runner(spark)).wait()
 
 
 def stream_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def stream_to_daily_report(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic, users, purchases, revenue and conversion of the raw stream."""
-    return monitors.hourly_kpis(_records(spark, data_dir), _runner(spark)).wait()
+    return monitors.hourly_kpis(_spread_records(spark, data_dir), _runner(spark)).wait()
 
 
 def stream_campaign_windows(spark: SparkSession, data_dir: str) -> DataFrame:

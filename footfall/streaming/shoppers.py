@@ -85,7 +85,7 @@ def live_visits(events: DataFrame, runner: StreamRunner, gap: timedelta = VISIT_
         gone = join_on(old, new, keys, "anti").withColumn(WITHDRAWN, F.lit(True))
         visits.upsert(changed.unionByName(gone), load_id)
 
-    return StreamJob([runner.for_each_batch(events, "visits", mend)], visits.read)
+    return StreamJob(runner.for_each_batch(events, "visits", mend), visits.read)
 
 
 def _user_totals(events: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def live_segments(incoming: DataFrame, stored: DataFrame, runner: StreamRunner)
         users.upsert(_segmented(stacked([before, streamed])), load_id)
 
     query = runner.for_each_batch(_user_totals(incoming), "user_segments", update, "update")
-    return StreamJob([query], users.read)
+    return StreamJob(query, users.read)
 
 
 def click_conversions(
@@ -195,4 +195,4 @@ def abandoned_carts(
         is_news = F.when(is_settled, F.col("is_standing")).otherwise(F.col("is_in_batch"))
         alerts.upsert(checked.where(is_news).select(*alert, is_settled.alias(WITHDRAWN)), load_id)
 
-    return StreamJob([runner.for_each_batch(taken, "cart_alerts", settle)], alerts.read)
+    return StreamJob(runner.for_each_batch(taken, "cart_alerts", settle), alerts.read)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.operators import skew
 from footfall.session import build_session
 from footfall.sinks.warehouse import Warehouse
 from tests.awkward_data import write_awkward_dataset
@@ -58,3 +59,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse."""
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(params=["no hot keys", "some hot keys", "too many hot keys to list"])
+def any_skew(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Lower the limits on hot keys until small inputs take each of the ways that large ones can."""
+    if request.param != "no hot keys":
+        monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    if request.param == "too many hot keys to list":
+        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)

@@ -18,9 +18,10 @@ from footfall.operators.cooccurrence import shared_groups
 from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.joins import join_on, salted_join
 from footfall.operators.ranking import exact_median, value_ranks
+from footfall.operators.skew import find_hot_keys
 from footfall.operators.timeline import chain_spans, latest_before, sums_in_range
 from footfall.operators.walks import chances_without, page_rank, with_exits
-from footfall.operators.windows import SlicedWindow
+from footfall.operators.windows import SLICE, SlicedWindow
 from footfall.session import literal_rows
 from tests.brute_force import absorption_chance, dense_page_rank
 from tests.support import assert_same_rows, at
@@ -39,10 +40,23 @@ def timeline(seed: int, size: int = 150) -> list[tuple]:
     return [(k, minute(m), draw.choice([None, -2, 1, 5])) for k, m in sorted(places, key=repr)]
 
 
-def test_sliced_window_equals_a_window_over_the_whole_key(spark):
+def test_only_a_hot_key_is_sliced_and_its_slices_are_small(spark):
+    key = "CASE WHEN id % 3 > 0 THEN string(id % 1000) END AS key"
+    rows = spark.range(90_000).selectExpr(key, "timestamp_seconds(id) AS timestamp")
+    window = SlicedWindow.over_time(rows, ["key"], ["timestamp"])
+    scanned = window.scan(rows, running={"position": F.lit(1)})
+    assert scanned.agg(F.max("position")).first()[0] == 30_000
+    slices = scanned.groupBy("key", SLICE).count().collect()
+    assert max(row["count"] for row in slices) == 200
+    assert {row.key for row in slices if row[SLICE] is not None} == {None}
+    assert find_hot_keys(rows.dropna(), ["key"]) is None
+
+
+def test_sliced_window_equals_a_window_over_the_whole_key(spark, any_skew):
     rows, amount = timeline(1), F.col("amount")
-    scanned = SlicedWindow.over_time(["key"], ["timestamp"]).scan(
-        literal_rows(spark, rows, TIMELINE),
+    frame = literal_rows(spark, rows, TIMELINE)
+    scanned = SlicedWindow.over_time(frame, ["key"], ["timestamp"]).scan(
+        frame,
         previous={"earlier": amount},
         running={"so_far": amount},
         overall={"total": amount},
@@ -57,7 +71,7 @@ def test_sliced_window_equals_a_window_over_the_whole_key(spark):
 
 
 @pytest.mark.parametrize(("before", "after"), [(30, 0), (0, 7), (None, -1)])
-def test_sums_in_range_equal_a_range_join(spark, before, after):
+def test_sums_in_range_equal_a_range_join(spark, any_skew, before, after):
     probes, marks = [row[:2] for row in timeline(2)], timeline(3) * 2
     summed = sums_in_range(
         literal_rows(spark, probes, "key string, timestamp timestamp"),
@@ -76,7 +90,7 @@ def test_sums_in_range_equal_a_range_join(spark, before, after):
     assert_same_rows(summed, [(*probe, total(*probe)) for probe in probes])
 
 
-def test_latest_before_takes_simultaneous_marks_and_the_smallest_of_them(spark):
+def test_latest_before_takes_simultaneous_marks_and_the_smallest_of_them(spark, any_skew):
     probes = timeline(4)
     marks = [row for row in timeline(5) + timeline(6) if row[2] is not None]
     found = latest_before(

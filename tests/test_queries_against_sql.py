@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 import footfall
+from footfall.operators import skew
 from footfall.statements import statement
 from tests.support import assert_same_rows, run_sql
 
@@ -38,3 +39,24 @@ def test_query_agrees_with_its_sql(spark, data_dir, package, name):
     expected = run_sql(statement(package, name), data_dir)
     actual = _query(package, name)(spark, data_dir)
     assert_same_rows(actual, expected, ordered=name in SORTED_REPORTS)
+
+
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("insights", "funnel_ordered"),
+        ("insights", "event_transitions"),
+        ("insights", "top_journeys"),
+        ("insights", "cart_abandonment"),
+        ("insights", "attribution_last_click"),
+        ("insights", "attribution_linear"),
+        ("insights", "ad_click_bursts"),
+        ("plans", "product_price_history"),
+    ],
+)
+def test_query_agrees_with_its_sql_when_many_keys_are_hot(
+    spark, awkward_dir, monkeypatch, package, name
+):
+    monkeypatch.setattr(skew, "HOT_ROWS", 7)
+    expected = run_sql(statement(package, name), awkward_dir)
+    assert_same_rows(_query(package, name)(spark, awkward_dir), expected)

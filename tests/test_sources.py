@@ -68,7 +68,12 @@ def test_each_bad_record_gets_the_first_reason_that_applies(spark):
         good: None,
         good.rstrip("="): "bad_encoding",
         f"{good[:8]}    {good[8:]}": "bad_encoding",
+        good.replace("=", " "): "bad_encoding",
+        f"{good}\r\n\r\n": "bad_encoding",
         "====": "bad_encoding",
+        "    ": "bad_encoding",
+        "e30=e30=": "bad_encoding",
+        "e-_=": "bad_encoding",
         encoded(b'{"city": "\xe9"}'): "bad_encoding",
         "": "bad_json",
         encoded(b"[]"): "bad_json",
