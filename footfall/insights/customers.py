@@ -143,6 +143,32 @@ def segment_migration(events: DataFrame, as_of: date, days: int = 30) -> DataFra
     )
 
 
+def repeat_purchases(events: DataFrame, first: date, last: date) -> DataFrame:
+    """How soon buyers buy again, by the category of their first purchase: a Kaplan-Meier curve.
+
+    There is a row for each number of `days` after which someone first bought again. A buyer is
+    `waiting` until then or until `last`, so recent buyers count for as long as they were watched
+    and do not drag `repeat_share` down.
+    """
+    by_date = Window.partitionBy("user_id").orderBy("date")
+    by_days = Window.partitionBy("category").orderBy("days")
+    still_waiting = F.sum("buyers").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    no_repeat_yet = F.product(1 - F.col("repeaters") / F.col("waiting")).over(by_days)
+    return (
+        _known_users(events, first, last)
+        .where(is_type(PURCHASE))
+        .groupBy("user_id", utc.date_of().alias("date"))
+        .agg(F.min(F.struct("timestamp", "category"))["category"].alias("category"))
+        .withColumns({"place": F.row_number().over(by_date), "next": F.lead("date").over(by_date)})
+        .where(F.col("place") == 1)
+        .groupBy("category", F.datediff(F.coalesce("next", F.lit(last)), "date").alias("days"))
+        .agg(F.count("*").alias("buyers"), F.count("next").alias("repeaters"))
+        .select("category", "days", still_waiting.alias("waiting"), "repeaters")
+        .withColumn("repeat_share", 1 - no_repeat_yet)
+        .where(F.col("repeaters") > 0)
+    )
+
+
 def identity_groups(events: DataFrame, max_users: int = 5) -> DataFrame:
     """Join users who share sessions or addresses, through chains of any length, into groups.
 

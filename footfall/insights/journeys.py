@@ -140,6 +140,28 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def entry_points(events: DataFrame) -> DataFrame:
+    """How sessions turn out by the way they begin: the type, campaign and device of the opening.
+
+    A session bounces if all its events fall on one instant.
+    """
+    opening = ["event_type", "ad_campaign_id", "device_type"]
+    steps = _session_steps(events)
+    sessions = steps.groupBy("session_id").agg(
+        F.min(F.struct("timestamp", *opening)).alias("opening"),
+        utc.seconds_between(F.min("timestamp"), F.max("timestamp")).alias("seconds"),
+        F.bool_or(is_type(PURCHASE)).alias("purchased"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return sessions.groupBy(*[f"opening.{name}" for name in opening]).agg(
+        F.count("*").alias("sessions"),
+        ratio(F.count_if(F.col("seconds") == 0), F.count("*")).alias("bounce_rate"),
+        ratio(F.count_if("purchased"), F.count("*")).alias("purchase_rate"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
 def _path_in_order(step: Column, order: str) -> Column:
     """Aggregate: the non-null steps joined by '>' in the given order; null if there are none."""
     placed = F.when(step.isNotNull(), F.struct(order, step.alias("step")))

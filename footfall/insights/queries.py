@@ -28,6 +28,11 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.transitions(store_events(spark, data_dir))
 
 
+def session_entry_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounces, purchases and revenue of sessions by the way in which they begin."""
+    return journeys.entry_points(store_events(spark, data_dir))
+
+
 def top_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most common paths through the store."""
     return journeys.top_journeys(store_events(spark, data_dir))
@@ -62,6 +67,13 @@ def segment_migration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return customers.segment_migration(store_events(spark, data_dir), as_of)
 
 
+def repeat_purchase_curve(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, as_of: date = AS_OF
+) -> DataFrame:
+    """The share of buyers who have bought again after so many days, by their first category."""
+    return customers.repeat_purchases(store_events(spark, data_dir), first, as_of)
+
+
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's household: the users linked to them by sessions or home addresses."""
     return customers.identity_groups(store_events(spark, data_dir))

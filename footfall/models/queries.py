@@ -1,4 +1,4 @@
-"""The models, run on a data set. Each logs how well it did on the period that it has not seen."""
+"""The models, run on a data set. Those with a period held back log how well they did on it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import utc
-from footfall.models import anomalies, churn, clusters, forecast, lift, propensity
+from footfall.models import anomalies, churn, clusters, forecast, lift, pricing, propensity
 from footfall.models.classifier import score_quality
 from footfall.models.recommendations import Recommender
 from footfall.session import materialize
@@ -77,3 +77,8 @@ def campaign_incremental_lift(spark: SparkSession, data_dir: str, as_of: date =
     """The purchases that each campaign is estimated to have caused in the last four weeks."""
     first = as_of - 4 * utc.WEEK + utc.DAY
     return lift.incremental_lift(store_events(spark, data_dir), first, as_of)
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each category's shoppers respond when a product's price changes."""
+    return pricing.price_elasticity(store_events(spark, data_dir))

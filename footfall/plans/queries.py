@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.plans import compaction, etl, restatement, star, transform, versions
+from footfall.plans import compaction, consolidation, etl, restatement, star, transform, versions
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.dataset import read_table, read_unparsed, store_events
-from footfall.sources.queries import restored_lake
+from footfall.sources.lake import restored_lake
 
 
 def etl_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,14 @@ def etl_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metrics_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored and then the incoming events, and merge the rows that both loads gave."""
+    warehouse = Warehouse.scratch(spark)
+    names = ("store_events", "incoming_events")
+    etl.load_batches({name: read_table(spark, data_dir, name) for name in names}, warehouse)
+    return consolidation.consolidate_metrics(warehouse)
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw lake into Parquet and tell what each date then holds."""
     objects = read_unparsed(spark, data_dir, "lake_objects")

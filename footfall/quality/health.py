@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
+from footfall.functions.measures import is_type, ratio, sum_or_zero
 from footfall.operators.joins import stacked
 from footfall.operators.ranking import exact_median
+from footfall.schema import PURCHASE
 from footfall.session import materialize
-from footfall.sources.records import open_records
+from footfall.sources.records import good_events, open_records
+
+# How long a job might wait for late events: from a minute to three days.
+WAITING_MINUTES = (1, 10, 60, 6 * 60, 24 * 60, 72 * 60)
 
 _DAYS_COMPARED = 7
 
@@ -84,3 +90,24 @@ def ingest_health(records: DataFrame, late_after: timedelta = utc.HOUR) -> DataF
     return volumes.join(medians, keys, "left").select(
         *volumes.drop("max_delay").columns, "median_delay", "max_delay"
     )
+
+
+def lateness_profile(records: DataFrame, waits: Sequence[int] = WAITING_MINUTES) -> DataFrame:
+    """What a job would miss if it waited only so many minutes for events to arrive.
+
+    This tells how long after midnight a day may be loaded, and what a watermark would cost.
+    """
+
+    def missed_after(minutes: int) -> Column:
+        is_late = utc.seconds_between("timestamp", "arrived_at") > minutes * 60
+        return F.struct(
+            F.lit(minutes).alias("wait_minutes"),
+            F.count_if(is_late).alias("missed_events"),
+            ratio(F.count_if(is_late), F.count("*")).alias("missed_share"),
+            F.count_if(is_late & is_type(PURCHASE)).alias("missed_purchases"),
+            sum_or_zero(F.when(is_late, F.col("revenue"))).alias("missed_revenue"),
+        )
+
+    once_each = good_events(records, ["event_type", "revenue"]).distinct()
+    missed = once_each.agg(F.array(*map(missed_after, waits)).alias("waits"))
+    return missed.select(F.inline("waits"))

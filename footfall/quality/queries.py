@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import utc
-from footfall.quality import drift, health, validation
+from footfall.quality import drift, health, quarantine, validation
 from footfall.quality.files import check_exports
 from footfall.quality.guard import guard_batch
+from footfall.quality.history import ValidationHistory
 from footfall.quality.profile import profile_columns
 from footfall.quality.suites import SuiteStore, validate_stored_suites
 from footfall.schema import EVENT_FIELDS
@@ -24,6 +26,8 @@ from footfall.sources.dataset import (
     table_path,
 )
 
+log = logging.getLogger(__name__)
+
 
 def etl_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored events and those without user; fail if there are none at all."""
@@ -36,6 +40,19 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(store_events(spark, data_dir))
 
 
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the standard rules on the stored events as one row, naming those that fail."""
+    return validation.summarize(store_events(spark, data_dir))
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record how each delivery fares against the standard rules, and write a page about it."""
+    history = ValidationHistory(Warehouse.scratch(spark))
+    history.record(read_table(spark, data_dir, "incoming_events"))
+    log.info("Quality page: %s", history.write_page(scratch_folder(spark, "pages")))
+    return history.read()
+
+
 def quality_check_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the standard suite on each exported batch."""
     store = SuiteStore(spark, scratch_folder(spark, "suites"))
@@ -44,10 +61,17 @@ def quality_check_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored events into a clean table and a quarantine, and return the quarantine."""
-    bad = validation.quarantine(store_events(spark, data_dir), Warehouse.scratch(spark), "start")
+    bad = quarantine.quarantine(store_events(spark, data_dir), Warehouse.scratch(spark), "start")
     return bad.select(*EVENT_FIELDS, "broken_rules")
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the bad stored events, then release and return those that were merely misspelt."""
+    warehouse = Warehouse.scratch(spark)
+    quarantine.quarantine(store_events(spark, data_dir), warehouse, "start")
+    return quarantine.release(warehouse, "release").select(*EVENT_FIELDS)
+
+
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standard rule's failure rate per event date, beside that of the week before."""
     return validation.daily_trend(store_events(spark, data_dir))
@@ -103,3 +127,8 @@ def traffic_anomalies(
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the stream per shard and hour."""
     return health.ingest_health(read_unparsed(spark, data_dir, "stream_records"))
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed events, purchases and revenue that are missed by waiting only so long."""
+    return health.lateness_profile(read_unparsed(spark, data_dir, "stream_records"))

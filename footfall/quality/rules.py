@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -46,6 +47,11 @@ class Rule(ABC):
         """The name under which results show the rule."""
         return f"{self.column}_{self.suffix}"
 
+    @property
+    @abstractmethod
+    def expectation(self) -> str:
+        """What the rule expects, in words."""
+
     @abstractmethod
     def accepts(self, value: Column) -> Column:
         """True for the values that the rule expects."""
@@ -73,6 +79,10 @@ class NotNull(Rule):
 
     suffix = "not_null"
 
+    @property
+    def expectation(self) -> str:
+        return f"{self.column} always has a value"
+
     def accepts(self, value: Column) -> Column:
         return value.isNotNull()
 
@@ -90,9 +100,18 @@ class InSet(Rule):
     values: tuple[str, ...]
     suffix = "in_set"
 
+    @property
+    def expectation(self) -> str:
+        return f"{self.column} is one of: {', '.join(self.values)}"
+
     def accepts(self, value: Column) -> Column:
         return value.isin(list(self.values))
 
+    def meant(self, value: Column) -> Column:
+        """The allowed value that a text is but for outer spaces and capitals A to Z, else null."""
+        tidied = F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
+        return F.when(self.accepts(tidied), tidied)
+
 
 @dataclass(frozen=True)
 class InRange(Rule):
@@ -102,6 +121,12 @@ class InRange(Rule):
     highest: float | datetime | None = None
     suffix = "in_range"
 
+    @property
+    def expectation(self) -> str:
+        bounds = {"at least": self.lowest, "at most": self.highest}
+        limits = [f"{side} {bound}" for side, bound in bounds.items() if bound is not None]
+        return f"{self.column} is {' and '.join(limits) or 'readable'}"
+
     def accepts(self, value: Column) -> Column:
         accepted = value.isNotNull()
         if self.lowest is not None:

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import string
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.functions.measures import ratio
+from footfall.functions.measures import percent, ratio
 from footfall.quality.rules import STANDARD_RULES, InSet, Rule
-from footfall.session import materialize, side_by_side
-from footfall.sinks.warehouse import Warehouse
-
-CLEAN_EVENTS = "clean_events"
-QUARANTINED_EVENTS = "quarantined_events"
+from footfall.session import materialize
 
 
 def rule_counts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
@@ -49,28 +46,20 @@ def names_where(rules: Sequence[Rule], conditions: Sequence[Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, rule.name) for rule, condition in named])
 
 
-def quarantine(
-    events: DataFrame, warehouse: Warehouse, load_id: str, rules: Sequence[Rule] = STANDARD_RULES
-) -> DataFrame:
-    """Append events to the clean or the quarantine table; return those quarantined by this load.
-
-    Quarantined rows name the rules that they break in `broken_rules`.
-    """
-    broken_rules = names_where(rules, [rule.broken(events) for rule in rules])
-    marked = events.withColumn("broken_rules", broken_rules)
-    passes = F.col("broken_rules") == ""
-    parts = {
-        CLEAN_EVENTS: marked.where(passes).drop("broken_rules"),
-        QUARANTINED_EVENTS: marked.where(~passes),
-    }
-    clean, bad = side_by_side(
-        warehouse.spark, lambda name: warehouse.table(name).append(parts[name], load_id), parts
+def summarize(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The verdict of a suite as one row, for a scheduler to decide on whether to go on."""
+    broken = [rule.broken(rows) for rule in rules]
+    failed = [F.count_if(breaks) > 0 for breaks in broken]
+    failed_rules = sum(rule_failed.cast("int") for rule_failed in failed)
+    return rows.agg(
+        (failed_rules == 0).alias("success"),
+        F.lit(len(rules)).alias("evaluated_rules"),
+        failed_rules.alias("failed_rules"),
+        percent(len(rules) - failed_rules, F.lit(len(rules))).alias("success_pct"),
+        names_where(rules, failed).alias("failed_names"),
+        F.count("*").alias("checked_rows"),
+        F.count_if(reduce(operator.or_, broken)).alias("bad_rows"),
     )
-    if clean.rows + bad.rows != (total := events.count()):
-        raise ValueError(f"{clean.rows} clean and {bad.rows} bad rows do not add up to {total}")
-    for name in parts:
-        warehouse.register(warehouse.table(name))
-    return warehouse.table(QUARANTINED_EVENTS).read_load(bad)
 
 
 def daily_trend(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -109,9 +98,8 @@ def unexpected_values(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
         )
     )
     one_total_per_rule = values.groupBy("column_name").agg(F.sum("row_count").alias("total"))
-    tidied = F.translate(F.trim("value"), string.ascii_uppercase, string.ascii_lowercase)
     repairs = [
-        F.when((F.col("column_name") == rule.column) & rule.accepts(tidied), tidied)
+        F.when(F.col("column_name") == rule.column, rule.meant(F.col("value")))
         for rule in set_rules
     ]
     return values.join(F.broadcast(one_total_per_rule), "column_name").select(

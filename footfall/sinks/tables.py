@@ -42,6 +42,12 @@ def is_among(date: Column, dates: Dates) -> Column:
     return known | date.isNull() if None in dates else known
 
 
+def date_of_folder(folder: str) -> str | None:
+    """The date that a partition folder holds."""
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else value
+
+
 @dataclass(frozen=True)
 class Load:
     """The receipt of one published change. Folders are given relative to the table."""
@@ -56,8 +62,7 @@ class Load:
     @property
     def dates(self) -> list[str | None]:
         """The dates that the load wrote, if the table is partitioned."""
-        values = (folder.rpartition("=")[2] for folder in self.folders if "/" in folder)
-        return [None if value == NULL_PARTITION else value for value in values]
+        return [date_of_folder(folder) for folder in self.folders if "/" in folder]
 
 
 class Table:
@@ -114,10 +119,7 @@ class Table:
         loads = self.loads()
         gone = {folder for load in loads for folder in load.supersedes}
         live = [folder for load in loads for folder in load.folders if folder not in gone]
-        if dates is None:
-            return live
-        wanted = {f"{self.date_column}={day or NULL_PARTITION}" for day in dates}
-        return [folder for folder in live if folder.rpartition("/")[2] in wanted]
+        return [folder for folder in live if dates is None or date_of_folder(folder) in dates]
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """Read the table, or some of its dates, as it is now. Later loads do not show."""

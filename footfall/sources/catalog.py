@@ -23,7 +23,7 @@ from footfall.session import materialize, materialize_measured
 from footfall.sinks.folders import Folder
 from footfall.sinks.tables import dates_in
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.lake import HOUR_COLUMNS
+from footfall.sources.lake import AREA, EVENT_AREA, HOUR_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -164,7 +164,8 @@ class Crawler:
 
     def __init__(self, warehouse: Warehouse, lake_path: str, name: str = "raw_events") -> None:
         self.warehouse = warehouse
-        self.lake_path = Folder(warehouse.spark, lake_path).path
+        lake, event_area = Folder(warehouse.spark, lake_path), f"{AREA}={EVENT_AREA}"
+        self.lake_path = lake.path_of(event_area) if lake.has(event_area) else lake.path
         self.name = name
         self._sightings = warehouse.table(f"{name}_sightings")
 

@@ -10,14 +10,7 @@ from footfall.session import scratch_folder
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources import exports, lake, records
 from footfall.sources.catalog import Crawler
-from footfall.sources.dataset import read_table, read_unparsed, table_path
-
-
-def restored_lake(spark: SparkSession, data_dir: str) -> str:
-    """Lay the data set's archived lake out as hourly folders in scratch space; return the path."""
-    path = scratch_folder(spark, "lake")
-    lake.restore_lake(read_table(spark, data_dir, "lake_objects"), path)
-    return path
+from footfall.sources.dataset import read_unparsed, table_path
 
 
 def scan_json_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +33,7 @@ def scan_lake_hours(
     last: datetime = datetime(2024, 3, 1, 5),
 ) -> DataFrame:
     """What the lake's folders hold from one hour through another, reading only those."""
-    objects = lake.read_lake(spark, restored_lake(spark, data_dir))
+    objects = lake.read_lake(spark, lake.restored_lake(spark, data_dir))
     return lake.folder_inventory(objects.where(lake.in_hours(first, last)))
 
 
@@ -51,7 +44,7 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _crawled(spark: SparkSession, data_dir: str) -> Crawler:
     """Crawl the archive, which alone knows when each file was written, and register its folders."""
-    crawler = Crawler(Warehouse.scratch(spark), restored_lake(spark, data_dir))
+    crawler = Crawler(Warehouse.scratch(spark), lake.restored_lake(spark, data_dir))
     crawler.crawl(read_unparsed(spark, data_dir, "lake_objects"))
     return crawler
 

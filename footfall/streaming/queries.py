@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.session import scratch_folder, spread
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.dataset import AS_OF, read_table, store_events, stream_table, table_path
-from footfall.sources.lake import stream_lake
-from footfall.sources.queries import restored_lake
+from footfall.sources.lake import restored_lake, stream_lake
 from footfall.sources.records import stream_records
 from footfall.streaming import ingest, loading, monitors, shoppers
 from footfall.streaming.runner import StreamRunner

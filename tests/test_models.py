@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.models import anomalies, churn, clusters, forecast, lift, propensity, queries
 from footfall.models.classifier import score_quality
+from footfall.models.pricing import price_elasticity
 from footfall.models.recommendations import Recommender
 from footfall.sources.dataset import store_events
 from tests.brute_force import area_under_roc
@@ -206,3 +207,28 @@ def test_lift_tells_a_real_effect_from_the_reach_of_busy_users(spark):
         truth = true_effects[row["ad_campaign_id"]] * row["matched_users"]
         assert abs(row["incremental_purchases"] - truth) < 3 * row["standard_error"]
         assert row["standard_error"] < 0.07 * row["matched_users"]
+
+
+def test_elasticity_equals_a_regression_with_one_level_per_product(spark, awkward_dir):
+    events = store_events(spark, awkward_dir)
+    prices, taken = defaultdict(list), set()
+    for row in records(events.where("session_id != ''").dropna(subset=["category", "product_id"])):
+        offer = (row["category"], row["product_id"], row["session_id"])
+        if row["event_type"] == "page_view" and 0 < (row["price"] or 0) <= 10_000:
+            prices[offer].append(row["price"])
+        if row["event_type"] in ("add_to_cart", "purchase"):
+            taken.add(offer)
+    products = defaultdict(list)
+    for offer, shown in prices.items():
+        if offer[0] == "Toys":
+            products[offer[1]].append((np.log(min(shown)), offer in taken))
+    varied = [offers for offers in products.values() if len({x for x, _ in offers}) > 1]
+
+    levels = np.eye(len(varied))
+    design = np.array([[x, *level] for offers, level in zip(varied, levels) for x, _ in offers])
+    outcomes = np.array([float(y) for offers in varied for _, y in offers])
+    (slope, *_), (squares,), *_ = np.linalg.lstsq(design, outcomes)
+    variance = squares / np.subtract(*design.shape) * np.linalg.inv(design.T @ design)[0, 0]
+    rate = outcomes.mean()
+    expected = ("Toys", len(varied), len(outcomes), rate, slope / rate, np.sqrt(variance) / rate)
+    assert_same_rows(price_elasticity(events).where("category = 'Toys'"), [expected])

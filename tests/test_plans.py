@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.plans import compaction, etl, queries, restatement, transform, versions
+from footfall.plans.consolidation import UnfinishedLoadError, consolidate_metrics
 from footfall.plans.star import StarSchema
 from footfall.quality.guard import EmptyBatchError
 from footfall.sinks.warehouse import Warehouse
@@ -75,6 +76,23 @@ def test_deliveries_are_completed_after_a_stop_between_two_tables(spark, warehou
     assert_same_rows(logged, stored.select(*logged.columns))
 
 
+def test_consolidation_waits_for_a_stopped_load_and_then_equals_a_rebuild(spark, warehouse):
+    early = [event(), event(timestamp=None), event(timestamp=at("2024-02-01"))]
+    late = [event(price=20.0), event(timestamp=None, product_id="p2")]
+    etl.load_batches({"early": events_frame(spark, early)}, warehouse)
+    with stopped_at("product_metrics"):
+        etl.load_batches({"late": events_frame(spark, late)}, warehouse)
+    with pytest.raises(UnfinishedLoadError):
+        consolidate_metrics(warehouse)
+
+    etl.load_batches({"late": events_frame(spark, late)}, warehouse)
+    assert consolidate_metrics(warehouse).count() == 4
+    assert consolidate_metrics(warehouse).isEmpty()
+    for name, rebuilt in transform.warehouse_tables(events_frame(spark, early + late)).items():
+        assert_same_rows(warehouse.read(name).select(*rebuilt.columns), rebuilt)
+        assert warehouse.table(name).live_folders(["2024-02-01"]) == ["load=1/date=2024-02-01"]
+
+
 def test_merges_may_be_stopped_repeated_and_reordered(spark, warehouse, awkward_dir):
     stored = store_events(spark, awkward_dir)
     earlier, later = etl.deliveries(read_table(spark, awkward_dir, "incoming_events")).values()

@@ -8,13 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from footfall.quality import drift, validation
+from footfall.quality import drift, quarantine, validation
 from footfall.quality.files import check_exports
 from footfall.quality.guard import EmptyBatchError, guard_batch
+from footfall.quality.history import ValidationHistory
 from footfall.quality.profile import profile_columns
-from footfall.quality.rules import STANDARD_RULES, InRange, NotNull
+from footfall.quality.rules import STANDARD_RULES, InRange, InSet, NotNull
 from footfall.quality.suites import SuiteStore
-from tests.support import assert_same_rows, at, event, events_frame, tuples, write_files
+from tests.support import assert_same_rows, at, event, events_frame, stopped_at, tuples, write_files
 
 
 def test_rules_at_their_edges(spark, warehouse):
@@ -30,14 +31,50 @@ def test_rules_at_their_edges(spark, warehouse):
         "timestamp_in_range": event(timestamp=at("2023-12-31T23:59:59.999999")),
         "event_id_not_null,timestamp_not_null": event(timestamp=None, event_id=None),
     }
-    bad = validation.quarantine(events_frame(spark, [*passing, *failing.values()]), warehouse, "a")
+    bad = quarantine.quarantine(events_frame(spark, [*passing, *failing.values()]), warehouse, "a")
     assert sorted(row.broken_rules for row in bad.collect()) == sorted(failing)
-    assert_same_rows(warehouse.read(validation.CLEAN_EVENTS), events_frame(spark, passing))
+    assert_same_rows(warehouse.read(quarantine.CLEAN_EVENTS), events_frame(spark, passing))
+
+
+def test_a_stopped_release_is_completed_and_moves_only_what_it_can_mend(spark, warehouse):
+    mendable = event(event_type=" Search", device_type="TABLET")
+    hopeless = [event(event_type="SEARCH", price=-1.0), event(device_type="tv")]
+    held = quarantine.quarantine(events_frame(spark, [mendable, *hopeless]), warehouse, "start")
+    with stopped_at(quarantine.QUARANTINED_EVENTS):
+        quarantine.release(warehouse, "release")
+
+    mended = events_frame(spark, [event(event_type="search", device_type="tablet")])
+    for _ in range(2):
+        assert_same_rows(quarantine.release(warehouse, "release"), mended)
+    assert_same_rows(warehouse.read(quarantine.CLEAN_EVENTS), mended)
+    still_held = held.where("device_type != 'TABLET'")
+    assert_same_rows(warehouse.read(quarantine.QUARANTINED_EVENTS), still_held)
+
+
+def test_the_history_follows_a_rule_and_its_page_shows_the_latest_days(spark, warehouse, tmp_path):
+    def record(categories: dict[int, str]) -> None:
+        rows = [event(category=c, received_at=at(f"2024-03-0{d}")) for d, c in categories.items()]
+        history.record(events_frame(spark, rows))
+
+    history = ValidationHistory(warehouse, [InSet("category", ("<Toys>",)), InRange("price", 0, 99)])
+    record({4: "<Toys>", 5: "other", 6: "other"})
+    record({6: "<Toys>"})
+    changes = history.read().dropna(subset="change").select("rule", "delivery_date", "change")
+    assert [(rule, day.day, change) for rule, day, change in sorted(changes.collect())] == [
+        ("category_in_set", 5, "broke"),
+        ("category_in_set", 6, "recovered"),
+    ]
+
+    page = Path(history.write_page(str(tmp_path), deliveries=2).removeprefix("file:")).read_text()
+    assert "one of: &lt;Toys&gt;</td><td>failed: 1 of 1</td><td>passed</td>" in page
+    assert "price is at least 0 and at most 99" in page
+    assert "2024-03-05" in page and "2024-03-04" not in page
 
 
 def test_an_empty_table_passes_every_rule_but_not_the_guard(spark):
     nothing = events_frame(spark, [])
     assert [row[2:] for row in validation.validate(nothing).collect()] == [(0, 0, True, True)] * 8
+    assert tuples(validation.summarize(nothing)) == [(True, 8, 0, 100.0, "", 0, 0)]
     assert [row[1:4] for row in profile_columns(nothing).collect()] == [(0, 0, 0)] * 14
     with pytest.raises(EmptyBatchError):
         guard_batch(nothing)
