@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -11,22 +12,39 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.compaction import compact_lake, compacted_dates
-from footfall.plans.etl import register_tables, run_etl
+from footfall.plans.consolidation import consolidate_metrics
+from footfall.plans.etl import load_deliveries, register_tables, run_etl
 from footfall.quality.drift import drift_metrics
 from footfall.quality.files import check_exports
+from footfall.quality.history import ValidationHistory
 from footfall.quality.suites import SuiteStore
 from footfall.reports.refresh import refresh_reports
 from footfall.session import build_session, materialize
 from footfall.sinks.jdbc import SqlWarehouse
+from footfall.sinks.messages import SHARDS, publish_events
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.catalog import Crawler
-from footfall.sources.lake import read_lake, stream_lake
+from footfall.sources.lake import read_lake, restore_lake, stream_lake
 from footfall.sources.records import stream_records
 from footfall.streaming.ingest import land_records
 from footfall.streaming.loading import load_continuously
 from footfall.streaming.runner import StreamRunner
 
 Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], int | None]
+
+_QUERY_PACKAGES = "sources plans sinks reports quality insights models streaming".split()
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's `queries` module, by name."""
+    modules = [import_module(f"footfall.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _present(rows: DataFrame, given: Arguments) -> None:
@@ -47,8 +65,14 @@ def _starting_position(text: str) -> datetime:
 
 def ingest(spark: SparkSession, given: Arguments) -> None:
     """Land stream records in LANDING/lake, the bad ones in its quarantine area."""
-    records = stream_records(spark, given.records, given.batch_files, given.start_at)
-    land_records(records, StreamRunner(spark, given.landing, given.every)).wait()
+    runner = StreamRunner(spark, given.landing, given.every)
+    start_at = runner.starting_position(given.start_at)
+    land_records(stream_records(spark, given.records, given.batch_files, start_at), runner).wait()
+
+
+def restore(spark: SparkSession, given: Arguments) -> None:
+    """Lay a Parquet archive of raw objects out as hourly folders under the new path LAKE."""
+    restore_lake(spark.read.parquet(given.archive), given.lake)
 
 
 def etl(spark: SparkSession, given: Arguments) -> None:
@@ -59,6 +83,17 @@ def etl(spark: SparkSession, given: Arguments) -> None:
         print(f"{table}: {rows} rows")
 
 
+def deliver(spark: SparkSession, given: Arguments) -> None:
+    """Load the daily deliveries of a Parquet table that are not loaded yet."""
+    for day in load_deliveries(spark.read.parquet(given.incoming), _warehouse(spark, given)):
+        print(f"Loaded the delivery of {day}")
+
+
+def consolidate(spark: SparkSession, given: Arguments) -> None:
+    """Merge the session and product rows that several loads have appended."""
+    _present(consolidate_metrics(_warehouse(spark, given)).orderBy("table_name", "date"), given)
+
+
 def follow(spark: SparkSession, given: Arguments) -> None:
     """Load the lake's new files and keep the session and product tables current."""
     objects = stream_lake(spark, given.lake, given.whole_files, given.batch_files)
@@ -85,9 +120,16 @@ def check(spark: SparkSession, given: Arguments) -> int:
     return 0 if verdicts.where("NOT success").isEmpty() else 1
 
 
+def validate(spark: SparkSession, given: Arguments) -> None:
+    """Record how each delivery fares against the standard rules, and write a page to PAGES."""
+    history = ValidationHistory(_warehouse(spark, given))
+    history.record(spark.read.parquet(given.incoming))
+    print(history.write_page(given.pages))
+
+
 def drift(spark: SparkSession, given: Arguments) -> None:
     """Measure the drift of one Parquet table of events from another."""
-    current, baseline = spark.read.parquet(given.current), spark.read.parquet(given.baseline)
+    current, baseline = spark.read.parquet(given.events), spark.read.parquet(given.baseline)
     _present(drift_metrics(current, baseline), given)
 
 
@@ -104,34 +146,59 @@ def compact(spark: SparkSession, given: Arguments) -> None:
     _present(compacted_dates(events.read()).orderBy("date"), given)
 
 
-def query(spark: SparkSession, given: Arguments) -> None:
-    """Run a ready-made query, such as reports.report_daily, on a data set."""
-    package, _, name = given.name.partition(".")
-    ready_made = getattr(import_module(f"footfall.{package}.queries"), name)
-    _present(ready_made(spark, given.data_dir), given)
+def publish(spark: SparkSession, given: Arguments) -> None:
+    """Write a Parquet table of events as JSON messages keyed by user, a folder per shard."""
+    messages = publish_events(spark.read.parquet(given.events), given.messages, given.shards)
+    print(f"Published {messages.count()} messages")
 
 
-_OPTIONS = {
+def query(spark: SparkSession, given: Arguments) -> None:
+    """Run a ready-made query, such as report_daily, on a data set."""
+    _present(ready_made_queries()[given.name](spark, given.data_dir), given)
+
+
+_ARGUMENTS = {
+    "archive": {"help": "a Parquet table of object_key, modified_at and body"},
+    "baseline": {"help": "the Parquet table of events to compare with"},
+    "data_dir": {"help": "the folder of a data set"},
+    "events": {"help": "a Parquet table of events"},
+    "exports": {"help": "a JSON file, a folder of them, or a .parquet archive"},
+    "incoming": {"help": "a Parquet table of events with received_at"},
+    "lake": {"help": "the raw lake, or a part of it"},
+    "landing": {"help": "the folder for the lake and the job's checkpoint"},
+    "messages": {"help": "a new folder for the messages"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
+    "pages": {"help": "the folder for the HTML pages"},
+    "records": {"help": "a Parquet file of stream records, or a folder that gains them"},
+    "statement": {"help": "a Spark SQL query"},
+    "suites": {"help": "the folder of saved rule suites"},
+    "warehouse": {"help": "the folder of the warehouse"},
     "--as-of": {"type": date.fromisoformat, "help": "the date to report on; default: today"},
     "--batch-files": {"type": int, "help": "the most input files in one batch"},
     "--database": {"default": "analytics", "help": "the catalog database; default: analytics"},
     "--every": {"help": "keep running, at an interval such as '30 seconds'"},
     "--load-id": {"help": "the name of the load; default: derived from the path"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--shards": {"type": int, "default": SHARDS, "help": "the shards of the stream; default: 2"},
     "--start-at": {"type": _starting_position, "help": "'latest' or an ISO time of arrival"},
     "--whole-files": {"action": "store_true", "help": "each file is one event, not each line"},
 }
 
-_COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
+_COMMANDS: dict[Job, str] = {
     ingest: "records landing --batch-files --start-at --every",
+    restore: "archive lake",
     etl: "lake warehouse --database --load-id --whole-files",
+    deliver: "incoming warehouse --database",
+    consolidate: "warehouse --database --output",
     follow: "lake warehouse --database --batch-files --every --whole-files",
     reports: "warehouse --database --as-of --output",
     sql: "warehouse statement --database --output",
     check: "exports suites --output",
-    drift: "current baseline --output",
+    validate: "incoming warehouse pages --database",
+    drift: "events baseline --output",
     crawl: "lake warehouse --database --whole-files --output",
     compact: "lake warehouse --database --whole-files --output",
+    publish: "events messages --shards",
     query: "name data_dir --output",
 }
 
@@ -139,12 +206,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that the arguments name and return the exit status."""
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
     for job, arguments in _COMMANDS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments.split():
-            command.add_argument(argument, **_OPTIONS.get(argument, {}))
+            command.add_argument(argument, **_ARGUMENTS[argument])
     given = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.cli import main
+from footfall.sources.dataset import read_table
+from footfall.sources.lake import read_lake
 from footfall.statements import statement
 from tests.support import assert_same_rows, run_sql, write_files
 
@@ -31,6 +34,43 @@ def test_from_records_to_reports(spark, samples, tmp_path, capsys):
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == events
 
 
+def test_an_ingest_from_the_tip_misses_nothing_while_it_is_down(spark, samples, tmp_path):
+    data_dir = str(samples / "sf0.001")
+    records = read_table(spark, data_dir, "stream_records")
+    command = f"ingest {tmp_path}/records {tmp_path}/landing --start-at latest".split()
+    records.withColumn("sequence_number", F.lit("old")).write.parquet(f"{tmp_path}/records")
+    main(command, spark)
+    records.withColumn("arrived_at", F.now()).write.parquet(f"{tmp_path}/records", "append")
+    main(command, spark)
+    good_records = run_sql(statement("streaming", "landed_events"), data_dir).num_rows
+    assert read_lake(spark, f"{tmp_path}/landing/lake").count() == good_records
+
+
+def test_from_deliveries_to_an_analyst_s_own_sql(spark, samples, tmp_path, capsys):
+    incoming = f"{samples}/sf0.001/incoming_events.parquet"
+    warehouse = f"{tmp_path}/warehouse --database cli_daily"
+    main(f"validate {incoming} {warehouse} {tmp_path}/pages".split(), spark)
+    main(f"deliver {incoming} {warehouse}".split(), spark)
+    main(f"consolidate {warehouse}".split(), spark)
+    assert "Loaded the delivery of 2024-03-06" in capsys.readouterr().out
+    assert len(list(tmp_path.glob("pages/*.html"))) == 1
+
+    question = """
+        SELECT EXTRACT(hour FROM timestamp) >= 0 AS timed, COUNT(*)::FLOAT / NULLIF(COUNT(*), 0)
+        FROM cli_daily.events WHERE date < CURRENT_DATE - INTERVAL '1 days' GROUP BY 1
+    """
+    main([*f"sql {warehouse} --output {tmp_path}/answer".split(), question], spark)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [(True, 1.0)])
+
+
+def test_an_archive_is_restored_and_events_are_published(spark, awkward_dir, tmp_path):
+    main(f"restore {awkward_dir}/lake_objects.parquet {tmp_path}/lake".split(), spark)
+    archived = read_table(spark, awkward_dir, "lake_objects").count()
+    assert read_lake(spark, f"{tmp_path}/lake").count() == archived
+    main(f"publish {awkward_dir}/store_events.parquet {tmp_path}/out --shards 3".split(), spark)
+    assert len(list(tmp_path.glob("out/shard=*"))) == 3
+
+
 @pytest.mark.parametrize(("body", "status"), [("[]", 0), ("[{}]", 1)])
 def test_the_check_tells_its_verdict_by_its_exit_status(spark, tmp_path, body, status):
     exports = write_files(tmp_path / "in", {"batch.json": body})
@@ -40,6 +80,6 @@ def test_the_check_tells_its_verdict_by_its_exit_status(spark, tmp_path, body, s
 def test_drift_and_ready_made_queries_print_their_results(spark, awkward_dir, capsys):
     tables = [f"{awkward_dir}/{name}.parquet" for name in ("store_events", "baseline_events")]
     main(["drift", *tables], spark)
-    main(["query", "reports.report_funnel", awkward_dir], spark)
+    main(["query", "report_funnel", awkward_dir], spark)
     printed = capsys.readouterr().out
     assert "category_kl_divergence" in printed and "Add to Cart" in printed
