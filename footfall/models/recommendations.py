@@ -108,11 +108,17 @@ class Recommender:
         first_gaps = top_per_group(gaps, ["user_id"], [place], self.list_length)
         return first_gaps.select("user_id", F.explode(F.sequence(place, last)).alias("place"))
 
-    def _best_unknown(self, *candidates: DataFrame) -> DataFrame:
-        """Rank the candidates and the popular products that each user does not know yet."""
+    def recommend(self) -> DataFrame:
+        """A ranked list of products new to each user; shorter only if there are no more."""
+        vote = F.col("weight") * F.col("users") / (F.col("moves") + NEIGHBOURS)
+        votes = (
+            join_on(self._known, self._neighbourhoods(), ["place"])
+            .select("user_id", "weight", "moves", F.inline("neighbours"))
+            .select("user_id", F.col("neighbour").alias("place"), vote.alias("score"))
+        )
         popular = self._popular_candidates().withColumn("score", F.lit(0.0))
         unknown = (
-            stacked([*candidates, popular, self._known])
+            stacked([votes, popular, self._known])
             .groupBy("user_id", "place")
             .agg(F.sum("score").cast("float").alias("score"), F.count("weight").alias("known"))
             .where(F.col("known") == 0)
@@ -121,37 +127,25 @@ class Recommender:
         named = join_on(best, self._products, ["place"])
         return named.select("user_id", "rank", "product_id", F.col("score").cast("double"))
 
-    def recommend(self) -> DataFrame:
-        """A ranked list of products new to each user; shorter only if there are no more."""
-        votes = join_on(self._known, self._neighbourhoods(), ["place"])
-        vote = F.col("weight") * F.col("users") / (F.col("moves") + NEIGHBOURS)
-        return self._best_unknown(
-            votes.select("user_id", "weight", "moves", F.inline("neighbours")).select(
-                "user_id", F.col("neighbour").alias("place"), vote.alias("score")
-            )
-        )
-
     def hit_report(self, lists: DataFrame, later_events: DataFrame) -> HitReport:
-        """Measure lists on later events, beside lists of nothing but popular products."""
+        """Measure lists on later events, beside lists of nothing but popular products.
+
+        The popular lists are not built. A user's most popular new product would be in theirs if
+        few enough of the places up to its own are unknown to them.
+        """
         keys = ["user_id", "product_id"]
-        marks = [
-            later_events.select(*keys, F.lit(True).alias("met")).dropna(),
-            self._history.select(*keys, F.lit(True).alias("known")),
-            lists.select(*keys, F.lit(True).alias("listed")),
-            self._best_unknown().select(*keys, F.lit(True).alias("popular")),
-        ]
-        flags = [(F.count(name) > 0).alias(name) for name in ("met", "known", "listed", "popular")]
-        is_new = F.col("met") & ~F.col("known")
-        users = (
-            stacked(marks)
-            .groupBy(*keys)
-            .agg(*flags)
+        met = join_on(later_events.select(*keys).dropna().distinct(), lists, keys, "left")
+        met = join_on(met, self._products, ["product_id"], "left")
+        finders = (
+            join_on(met, self._known, ["user_id", "place"], "anti")
             .groupBy("user_id")
-            .agg(
-                (F.bool_or("known") & F.bool_or(is_new)).alias("test_users"),
-                F.bool_or(is_new & F.col("listed")).alias("hits"),
-                F.bool_or(is_new & F.col("popular")).alias("popular_hits"),
-            )
-            .drop("user_id")
+            .agg(F.min("place").alias("best_place"), (F.count("rank") > 0).alias("is_hit"))
+        )
+        test_users = (
+            join_on(self._known, finders, ["user_id"])
+            .groupBy(*finders.columns)
+            .agg(F.count_if(F.col("place") < F.col("best_place")).alias("known_above"))
         )
-        return HitReport(*users.agg(*[F.count_if(name) for name in users.columns]).first())
+        is_popular_hit = F.col("best_place") - F.col("known_above") <= self.list_length
+        counts = test_users.agg(F.count("*"), F.count_if("is_hit"), F.count_if(is_popular_hit))
+        return HitReport(*counts.first())

@@ -23,10 +23,12 @@ def frequent_itemsets(memberships: DataFrame, min_groups: int) -> DataFrame:
     """Every sorted set of two or more `items` that lies in at least `min_groups` groups.
 
     `memberships` are distinct, materialised rows of `group` and a text `item`; `groups` counts a
-    set's groups. After the frequent pairs, each group is followed as branches of a frequent
-    prefix and the items that are known to extend it to a frequent set. What is collected for a
-    group is therefore bounded by the result, however large the group is.
+    set's groups. Only frequent items are paired. After the frequent pairs, each group is followed
+    as branches of a frequent prefix and the items that are known to extend it to a frequent set.
+    What is collected for a group is therefore bounded by the result, however large the group is.
     """
+    frequent_items = memberships.groupBy("item").count().where(F.col("count") >= min_groups)
+    memberships = materialize(join_on(memberships, frequent_items, ["item"], "semi"))
     pairs = shared_groups(memberships, min_groups).where(F.col("item") < F.col("partner"))
     level, found = materialize_measured(
         pairs.select(F.array("item", "partner").alias("items"), F.col("shared").alias("groups"))

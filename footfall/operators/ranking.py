@@ -15,8 +15,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the best rows of each group and number them from 1 in `rank`.
 
-    Spark cuts every group to `count` rows in each task before the shuffle, so a large group costs
-    no more than a small one.
+    For a `count` up to a thousand, Spark cuts every group to that many rows in each task before
+    the shuffle, so a large group costs no more than a small one.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -1,9 +1,10 @@
-"""Finding the hot keys, so that only they need to take the long way round."""
+"""Hot keys: finding them, so that only they take the long way round, and thinning their copies."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if len(hot) > MAX_LISTED_KEYS:
         return F.lit(True)
     return key_hash.isin(hot) if hot else None
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat another within one Arrow batch of their task, without a shuffle.
+
+    A stream's deduplication shuffles every row, and so sends all copies of one to the same task.
+    This step before it leaves one copy in ten thousand, much as a partial aggregate would.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema.toNullable())

@@ -123,14 +123,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal freshly read rows out by their first column if their scan would leave cores idle.
+    """Deal freshly read rows out to all cores if their scan would leave some of them idle.
 
     That pays before parsing. Only inputs of a few megabytes per core are ever shuffled for it.
     A stream is judged by `scan`, a batch read of the same files.
     """
     tasks = cores(rows.sparkSession)
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(tasks, rows.columns[0]) if splits < tasks else rows
+    return rows.repartition(tasks) if splits < tasks else rows
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

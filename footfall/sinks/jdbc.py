@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import cached, literal_rows, runs_on_one_machine, scratch_folder, side_by_side
+from footfall.session import literal_rows, runs_on_one_machine, scratch_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +47,20 @@ class SqlWarehouse:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> SqlWarehouse | None:
-        """The one named by `spark.footfall.export.url`, `.user`, `.password` and `.schema`."""
-        names = ("url", "user", "password", "schema")
-        settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in names}
-        return cls(**{k: v for k, v in settings.items() if v}) if settings["url"] else None
+        """The one named by `spark.footfall.export.url`, or None without that setting.
+
+        Under the same prefix stand `user`, `password`, `schema`, `connections` and any options.
+        """
+        given = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in given:
+            return None
+        known = {n: given.pop(n) for n in ("url", "user", "password", "schema") if n in given}
+        connections = int(given.pop("connections", cls.connections))
+        return cls(**known, connections=connections, options=given)
 
     @property
     def properties(self) -> dict[str, str]:
@@ -109,16 +119,15 @@ class _Connection:
 
 def _stage(rows: DataFrame, name: str, target: SqlWarehouse, made: list[str]) -> tuple[str, int]:
     """Write rows to a new staging table until it holds each once; return its name and size."""
-    with cached(rows.repartition(target.connections)) as spread:
-        sent = spread.count()
-        for _ in range(STAGING_ATTEMPTS):
-            made.append(staging := f"{name}_stage_{uuid.uuid4().hex[:12]}")
-            target.append(spread, staging)
-            with closing(_Connection(rows.sparkSession, target)) as database:
-                [(arrived,)] = database.run(f"SELECT COUNT(*) FROM {target.schema}.{staging}")
-            if arrived == sent:
-                return staging, sent
-            log.warning("%s holds %d rows instead of %d; staging again", staging, arrived, sent)
+    sent = rows.count()
+    for _ in range(STAGING_ATTEMPTS):
+        made.append(staging := f"{name}_stage_{uuid.uuid4().hex[:12]}")
+        target.append(rows.repartition(target.connections), staging)
+        with closing(_Connection(rows.sparkSession, target)) as database:
+            [(arrived,)] = database.run(f"SELECT COUNT(*) FROM {target.schema}.{staging}")
+        if arrived == sent:
+            return staging, sent
+        log.warning("%s holds %d rows instead of %d; staging again", staging, arrived, sent)
     raise RuntimeError(f"Could not stage {name} without doubled rows")
 
 
@@ -163,7 +172,10 @@ def rehearsal_warehouse(spark: SparkSession) -> Iterator[SqlWarehouse]:
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     folder = urlparse(scratch_folder(spark, "rehearsal")).path
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
+    set_property = spark._jvm.java.lang.System.setProperty
+    set_property("derby.stream.error.file", f"{folder}.log")
+    # A rehearsal need not outlast a power cut, so nothing waits for the disk.
+    set_property("derby.system.durability", "test")
     try:
         yield SqlWarehouse(f"jdbc:derby:{folder};create=true", finite_only=True)
     finally:

@@ -34,8 +34,9 @@ def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFr
     """Write one message per event under a new path, a folder per shard, and return them.
 
     A user always goes to the same shard. Each shard's files cover consecutive stretches of time,
-    so reading them by name replays every user in order, while no user is tied to one task.
-    Events without a user have no key; they are counted in a warning and left out.
+    so reading them by name replays every user in order, while neither a user nor a pile of copies
+    is tied to one task. Events without a user have no key; they are counted in a warning and left
+    out.
     """
     if keyless := events.where(~is_filled("user_id")).count():
         log.warning("%d events have no user_id to key them by and were not published", keyless)
@@ -43,7 +44,8 @@ def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFr
     messages = (
         events.where(is_filled("user_id"))
         .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)).cast("int"))
-        .repartitionByRange(*replay_order)
+        .withColumn("input_split", F.spark_partition_id())
+        .repartitionByRange(*replay_order, "input_split")
         .select(
             F.col("user_id").alias("partition_key"),
             "event_id",

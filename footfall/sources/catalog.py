@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 # A catalog cannot hold a column for every name if senders use ids as member names. Fields beyond
 # this many, the last to appear, are still listed by the crawler but get no column.
-MAX_REGISTERED_FIELDS = 2_000
+MAX_REGISTERED_FIELDS = 1_000
 
 # The kinds of JSON value. A set of kinds is stored as an integer with one bit for each.
 _KINDS = ("bigint", "double", "boolean", "string", "struct", "array")

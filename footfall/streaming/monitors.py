@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import utc
 from footfall.functions.literals import text_array
 from footfall.functions.measures import count_type, percent
+from footfall.operators.skew import thin_copies
 from footfall.quality import drift
 from footfall.quality.rules import STANDARD_RULES
 from footfall.schema import AD_CLICK, PAGE_VIEW, PURCHASE
@@ -33,6 +34,7 @@ def hourly_kpis(records: DataFrame, runner: StreamRunner) -> StreamJob:
     sums = ("events", "page_views", "purchases", "revenue")
     per_user = (
         good_events(records, ["user_id", "event_type", "revenue"])
+        .transform(thin_copies)
         .dropDuplicates(["sequence_number"])
         .groupBy(utc.hour_start().alias("hour_start"), "user_id")
         .agg(F.count("*"), count_type(PAGE_VIEW), count_type(PURCHASE), F.sum("revenue"))

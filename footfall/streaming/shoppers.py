@@ -14,6 +14,7 @@ from footfall.functions import utc
 from footfall.functions.measures import count_type, is_filled, is_type, value_segment
 from footfall.insights.journeys import VISIT_GAP, visit_spans
 from footfall.operators.joins import join_on, stacked
+from footfall.operators.skew import thin_copies
 from footfall.operators.timeline import chain_spans, sums_in_range
 from footfall.schema import AD_CLICK, ADD_TO_CART, PURCHASE
 from footfall.session import materialize
@@ -142,6 +143,7 @@ def click_conversions(
         taken.where(is_type(AD_CLICK) & F.col("ad_campaign_id").isNotNull())
         .select("session_id", "event_id", "timestamp", "ad_campaign_id")
         .toDF("session_id", "click_id", "clicked_at", "ad_campaign_id")
+        .transform(thin_copies)
         .dropDuplicates()
         .withColumn("period", F.explode(F.array(click_period, click_period + 1)))
     )
@@ -149,6 +151,7 @@ def click_conversions(
         taken.where(is_type(PURCHASE))
         .select("session_id", "event_id", "timestamp", "revenue")
         .toDF("session_id", "purchase_id", "purchased_at", "revenue")
+        .transform(thin_copies)
         .dropDuplicates()
         .withColumn("period", utc.period_number("purchased_at", within))
     )

@@ -16,12 +16,16 @@ from tests.awkward_data import write_awkward_dataset
 
 pytest.register_assert_rewrite("tests.support")
 
+# Hundreds of tiny jobs end before the JVM's optimising compiler could repay its work.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is far from UTC, so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -106,10 +106,12 @@ def test_only_an_array_of_objects_is_a_batch(spark):
 
 
 def test_one_mistyped_field_leaves_the_others_intact(spark):
-    body = """{"user_id": "first", "user_id": "l\\u00e4st", "event_id": 17, "category": [1, {"a": true}],
+    body = """{"user_id": "first", "user_id": "l\\u00e4st",
+        "event_id": 17, "category": [1, {"a": true}],
         "price": "9.99", "revenue": 1e2, "timestamp": 1709251200, "Device_Type": "mobile",
         "location": {"city": "old", "city": "new", "country": false}}"""
-    parsed = with_document(texts(spark, [body, '{"location": "here"}']), event_members(location=True))
+    bodies = texts(spark, [body, '{"location": "here"}'])
+    parsed = with_document(bodies, event_members(location=True))
     full, empty = records(parsed.select(*event_fields(), *location_fields()))
     assert {name: value for name, value in full.items() if value is not None} == {
         "event_id": "17",
@@ -135,7 +137,8 @@ def _bodies(draw) -> str:
     members = {"user_id": draw(st.text(max_size=6)), "price": draw(_VALUES), "x": draw(_VALUES)}
     text = json.dumps(members, indent=draw(st.sampled_from([None, 1])), ensure_ascii=False)
     place = draw(st.integers(0, len(text) - 1))
-    damaged = text[:place] + draw(st.sampled_from(['"', "}", "]", ",", "\n", ""])) + text[place + 1 :]
+    replacement = draw(st.sampled_from(['"', "}", "]", ",", "\n", ""]))
+    damaged = text[:place] + replacement + text[place + 1 :]
     return draw(st.sampled_from([text, damaged]))
 
 

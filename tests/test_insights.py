@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -29,25 +30,27 @@ def monday(instant):
 
 def test_navigation_rank_against_a_dense_walk(spark, data_dir):
     taken = "event_type = 'page_view' AND session_id != ''"
-    views = records(store_events(spark, data_dir).where(taken).dropna(subset=["product_id", "timestamp"]))
+    events = store_events(spark, data_dir)
+    views = records(events.where(taken).dropna(subset=["product_id", "timestamp"]))
     moves = Counter()
     for rows in grouped(views, "session_id").values():
         path = [product for _, product in sorted((r["timestamp"], r["product_id"]) for r in rows)]
         moves.update(move for move in pairwise(path) if move[0] != move[1])
     scores = dense_page_rank(sorted({row["product_id"] for row in views}), moves)
     moves_out, moves_in = (Counter(move[end] for move in moves.elements()) for end in (0, 1))
-    expected = [(product, moves_in[product], moves_out[product], s) for product, s in scores.items()]
+    expected = [(name, moves_in[name], moves_out[name], score) for name, score in scores.items()]
     assert_same_rows(queries.product_navigation_rank(spark, data_dir), expected)
 
 
 def test_markov_attribution_against_one_chain_per_campaign(spark, data_dir):
     taken = "event_type = 'purchase' OR event_type = 'ad_click' AND ad_campaign_id IS NOT NULL"
-    touches = records(store_events(spark, data_dir).where(taken).dropna(subset=["user_id", "timestamp"]))
+    events = store_events(spark, data_dir)
+    touches = records(events.where(taken).dropna(subset=["user_id", "timestamp"]))
     start, bought, lost = range(3)
     steps, journeys_with = Counter(), Counter()
     for rows in grouped(touches, "user_id").values():
         ordered = sorted((r["timestamp"], r["event_type"], r["ad_campaign_id"] or "") for r in rows)
-        runs = [(kind, [row[2] for row in run]) for kind, run in groupby(ordered, lambda row: row[1])]
+        runs = [(kind, [row[2] for row in run]) for kind, run in groupby(ordered, itemgetter(1))]
         for place, (kind, campaigns) in enumerate(runs, start=1):
             if kind == "ad_click":
                 steps.update(pairwise([start, *campaigns, bought if place < len(runs) else lost]))
@@ -80,14 +83,17 @@ def test_revenue_that_is_no_number_is_not_lost_silently(spark):
 @pytest.mark.parametrize(("count", "long_journey"), [(50, 2), (6, 1)])
 def test_long_journeys_still_compete_for_the_list(spark, samples, count, long_journey):
     data_dir = str(samples / "sf0.001")
-    expected = run_sql(f"FROM ({statement('insights', 'top_journeys')}) WHERE rank <= {count}", data_dir)
-    assert_same_rows(journeys.top_journeys(store_events(spark, data_dir), count, long_journey), expected)
+    top_fifty = statement("insights", "top_journeys")
+    expected = run_sql(f"FROM ({top_fifty}) WHERE rank <= {count}", data_dir)
+    listed = journeys.top_journeys(store_events(spark, data_dir), count, long_journey)
+    assert_same_rows(listed, expected)
 
 
 def test_estimated_users_are_within_five_percent(spark, samples):
     data_dir = str(samples / "sf0.1")
     users = defaultdict(list)
-    for user, instant in tuples(store_events(spark, data_dir).select("user_id", "timestamp").dropna()):
+    events = store_events(spark, data_dir)
+    for user, instant in tuples(events.select("user_id", "timestamp").dropna()):
         day = instant.date()
         starts = {"day": day, "week": monday(instant), "month": day.replace(day=1), "all": None}
         for period in starts.items():
@@ -145,7 +151,7 @@ def test_a_heavy_hitter_is_found_among_nulls_and_a_long_tail(spark):
 def test_the_sample_is_a_stable_tenth_of_whole_sessions(spark, data_dir):
     events = store_events(spark, data_dir)
     sessions = grouped(records(events.where("session_id != ''")), "session_id")
-    sizes = {row.session_id: row.events for row in queries.sample_sessions(spark, data_dir).collect()}
+    sizes = dict(queries.sample_sessions(spark, data_dir).select("session_id", "events").collect())
     assert abs(len(sizes) - len(sessions) / 10) <= 1.5 * math.sqrt(len(sessions)) + 1
     assert sizes == {session: len(sessions[session]) for session in sizes}
 

@@ -54,7 +54,8 @@ def test_a_propensity_uses_nothing_after_the_start_of_its_session(spark, awkward
     assert_same_rows(scored.drop("score"), [row for row in tuples(sessions) if row[1] >= CUTOFF])
 
     moment = at("2024-02-26T05:00")
-    so_far = propensity.purchase_propensity(events.where(F.col("timestamp") <= moment), CUTOFF.date())
+    known_then = events.where(F.col("timestamp") <= moment)
+    so_far = propensity.purchase_propensity(known_then, CUTOFF.date())
     with_hindsight = scored.where(F.col("started_at") <= moment)
     assert_same_rows(so_far.drop("purchased"), with_hindsight.drop("purchased"), tolerance=1e-6)
 
@@ -117,7 +118,8 @@ def test_recommendations_beat_the_popular_products(spark, large_dir):
 
 def test_lists_are_short_only_when_the_catalogue_runs_out(spark):
     seen = {"all": range(30), "most": range(2, 29), "every_other": range(0, 30, 2), "one": [7]}
-    history = events_frame(spark, [event(user_id=u, product_id=f"p{n}") for u in seen for n in seen[u]])
+    views = [event(user_id=user, product_id=f"p{n}") for user in seen for n in seen[user]]
+    history = events_frame(spark, views)
     recommender = Recommender(history)
     lists = checked_lists(recommender.recommend(), products_by_user(history))
     assert lists["most"] == {"p0", "p1", "p29"}
@@ -134,7 +136,8 @@ def test_clusters_are_tight_and_users_lie_nearest_to_their_own(spark, samples):
     points, labels = np.log1p(table[:, :-1]), table[:, -1]
     centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    assert ((points - centres[labels]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    total_squares = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[labels]) ** 2).sum() <= 0.4 * total_squares
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     described = clusters.describe_clusters(clustered).orderBy("cluster").drop("cluster", "users")
     assert np.allclose(tuples(described), centres)
@@ -145,7 +148,8 @@ def test_few_distinct_users_use_as_many_clusters_as_they_can(spark, distinct_poi
     views = {f"u{number}": 1 for number in range(300)}
     views.update({f"busy{count}": count for count in range(2, distinct_points + 1)})
     rows = [event(user_id=user) for user, count in views.items() for _ in range(count)]
-    used = clusters.cluster_users(events_frame(spark, rows)).select("page_views", "cluster").distinct()
+    clustered = clusters.cluster_users(events_frame(spark, rows))
+    used = clustered.select("page_views", "cluster").distinct()
     assert used.count() == distinct_points
     assert {row.cluster for row in used.collect()} == set(range(min(4, distinct_points)))
 
@@ -173,9 +177,9 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_week(spark, large_dir)
 def test_planted_robots_and_faults_are_among_the_most_unusual_sessions(spark, samples):
     # Both sessions are made up: a robot that clicks ads, and a tracker that resends one event.
     start = at("2024-03-01T12:00")
+    click = event(session_id="robot", event_type="ad_click")
     robot = [
-        event(session_id="robot", event_id=str(n), event_type="ad_click", timestamp=start + timedelta(seconds=n))
-        for n in range(200)
+        {**click, "event_id": str(n), "timestamp": start + timedelta(seconds=n)} for n in range(200)
     ]
     stuck = [event(session_id="stuck", device_type=None)] * 12
     events = store_events(spark, str(samples / "sf0.01")).union(events_frame(spark, robot + stuck))

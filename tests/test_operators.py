@@ -18,7 +18,7 @@ from footfall.operators.cooccurrence import shared_groups
 from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.joins import join_on, salted_join
 from footfall.operators.ranking import exact_median, value_ranks
-from footfall.operators.skew import find_hot_keys
+from footfall.operators.skew import find_hot_keys, thin_copies
 from footfall.operators.timeline import chain_spans, latest_before, sums_in_range
 from footfall.operators.walks import chances_without, page_rank, with_exits
 from footfall.operators.windows import SLICE, SlicedWindow
@@ -52,6 +52,14 @@ def test_only_a_hot_key_is_sliced_and_its_slices_are_small(spark):
     assert find_hot_keys(rows.dropna(), ["key"]) is None
 
 
+def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(key, "timestamp_micros(-1) AS timestamp")
+    thinned = thin_copies(rows)
+    assert_same_rows(thinned.distinct(), rows.distinct())
+    assert thinned.count() == 10_000 + 2 * 4
+
+
 def test_sliced_window_equals_a_window_over_the_whole_key(spark, any_skew):
     rows, amount = timeline(1), F.col("amount")
     frame = literal_rows(spark, rows, TIMELINE)
@@ -64,7 +72,8 @@ def test_sliced_window_equals_a_window_over_the_whole_key(spark, any_skew):
     expected = []
     for key, instant, _ in rows:
         known = sorted((t, a) for k, t, a in rows if k == key and a is not None)
-        earlier, so_far = [a for t, a in known if t < instant], [a for t, a in known if t <= instant]
+        earlier = [a for t, a in known if t < instant]
+        so_far = [a for t, a in known if t <= instant]
         running = sum(so_far) if so_far else None
         expected.append((key, instant, (earlier or [None])[-1], running, sum(a for _, a in known)))
     assert_same_rows(scanned.select("key", "timestamp", "earlier", "so_far", "total"), expected)
@@ -140,7 +149,8 @@ def test_exact_median_and_ranks_cover_all_magnitudes(spark):
 def test_salting_does_not_change_a_join(spark, how):
     keys = ["hot"] * 60 + [None] * 30 + ["missing"] * 20 + ["cold"]
     rows = literal_rows(spark, list(zip(keys, range(len(keys)))), "key string, number int")
-    lookup = literal_rows(spark, [("hot", 1), (None, 2), ("cold", 3), ("idle", 4)], "key string, v int")
+    values = [("hot", 1), (None, 2), ("cold", 3), ("idle", 4)]
+    lookup = literal_rows(spark, values, "key string, value int")
     salted = salted_join(rows, lookup, ["key"], how, rows_per_piece=7)
     assert_same_rows(salted, join_on(rows, lookup, ["key"], how))
     assert salted.count() == {"inner": 91, "left": 111, "semi": 91, "anti": 20}[how]
@@ -201,7 +211,8 @@ def test_components_follow_long_chains_and_wide_stars(spark, links_per_task):
     random.Random(10).shuffle(names)
     chain, star, ring = names[:80], names[80:125], names[125:]
     edges = [*pairwise(chain), *[(max(star), leaf) for leaf in star], *pairwise([*ring, ring[0]])]
-    found = connected_components(literal_rows(spark, edges * 2, "a string, b string"), links_per_task)
+    links = literal_rows(spark, edges * 2, "a string, b string")
+    found = connected_components(links, links_per_task)
     parts = (chain, star, ring)
     assert_same_rows(found, [(n, min(part)) for part in parts for n in part if n != min(part)])
 

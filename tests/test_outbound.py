@@ -80,6 +80,16 @@ def test_the_batch_job_can_export_its_load(spark, warehouse, database, tmp_path)
     assert exported(spark, database, "session_metrics").count() == 2
 
 
+def test_the_target_is_read_from_the_settings(spark):
+    # This address is made up for the test.
+    session = spark.newSession()
+    assert SqlWarehouse.from_settings(session) is None
+    for name, value in {"url": "jdbc:example:store", "connections": "32", "ssl": "true"}.items():
+        session.conf.set(f"spark.footfall.export.{name}", value)
+    expected = SqlWarehouse("jdbc:example:store", connections=32, options={"ssl": "true"})
+    assert SqlWarehouse.from_settings(session) == expected
+
+
 def test_a_password_is_not_shown():
     # These credentials are made up for the test.
     target = SqlWarehouse("jdbc:example:store", "loader", "made-up-password")
@@ -109,3 +119,11 @@ def test_messages_give_back_their_events_in_order_per_user(spark, awkward_dir, t
             times[row["partition_key"]] += filter(None, [row["timestamp"]])
     assert {tuple(used) for used in shards.values()} == {("shard=0",), ("shard=1",)}
     assert all(instants == sorted(instants) for instants in times.values())
+
+
+def test_copies_of_one_event_are_published_by_many_tasks(spark, tmp_path):
+    fields = ("'e1' AS event_id", "'u1' AS user_id", "timestamp_seconds(0) AS timestamp")
+    copies = spark.range(0, 80_000, 1, 8).selectExpr(*fields, "md5(string(id)) AS session_id")
+    published = publish_events(copies, str(tmp_path / "out"))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert published.count() == 80_000 and max(sizes) <= 20_000

@@ -130,7 +130,8 @@ def test_a_session_refresh_replaces_only_the_dates_it_touches(spark, warehouse):
     for _ in range(2):
         restatement.refresh_session_metrics(events, events_frame(spark, late), sessions)
         figures = sessions.read().select("date", "total_events", "added_events")
-        assert_same_rows(figures, [(date(2024, 3, 1), 2, 1), (date(2024, 3, 2), 1, 0), (None, 2, 1)])
+        expected = [(date(2024, 3, 1), 2, 1), (date(2024, 3, 2), 1, 0), (None, 2, 1)]
+        assert_same_rows(figures, expected)
         assert sessions.live_folders(["2024-03-02"]) == ["load=1/date=2024-03-02"]
 
 
@@ -146,13 +147,16 @@ def test_a_restated_product_table_equals_a_rebuild(spark, warehouse):
 
     rebuilt = transform.warehouse_tables(events_frame(spark, untouched + newest))["product_metrics"]
     for _ in range(2):
-        changes = restatement.restate_product_metrics(events, events_frame(spark, incoming), products)
+        corrections = events_frame(spark, incoming)
+        changes = restatement.restate_product_metrics(events, corrections, products)
         assert sorted(row.action for row in changes.collect()) == ["delete", "insert", "update"]
         assert_same_rows(products.read(), rebuilt)
     assert products.live_folders(["2024-02-01"]) == ["load=1/date=2024-02-01"]
 
 
-def test_compaction_takes_each_object_once_and_keeps_one_file_per_date(spark, warehouse, awkward_dir):
+def test_compaction_takes_each_object_once_and_keeps_one_file_per_date(
+    spark, warehouse, awkward_dir
+):
     objects = read_table(spark, awkward_dir, "lake_objects")
     compaction.compact_lake(objects.where(F.col("modified_at") < at("2024-02-28")), warehouse)
     table = compaction.compact_lake(objects, warehouse)

@@ -56,7 +56,8 @@ def test_the_history_follows_a_rule_and_its_page_shows_the_latest_days(spark, wa
         rows = [event(category=c, received_at=at(f"2024-03-0{d}")) for d, c in categories.items()]
         history.record(events_frame(spark, rows))
 
-    history = ValidationHistory(warehouse, [InSet("category", ("<Toys>",)), InRange("price", 0, 99)])
+    rules = [InSet("category", ("<Toys>",)), InRange("price", 0, 99)]
+    history = ValidationHistory(warehouse, rules)
     record({4: "<Toys>", 5: "other", 6: "other"})
     record({6: "<Toys>"})
     changes = history.read().dropna(subset="change").select("rule", "delivery_date", "change")

@@ -22,7 +22,8 @@ def test_a_lake_of_one_event_per_file_is_read_whole(spark, tmp_path):
     files = {f"{HOUR}09/1.json": '{\n "user_id": "u1"\n}', f"{HOUR}10/2.json": '{"user_id": "u'}
     objects = lake.read_lake(spark, write_files(tmp_path, files), whole_files=True)
     parsed = lake.parse_objects(objects).select("object_key", "hour", "user_id", "is_corrupt")
-    assert_same_rows(parsed, [(f"{HOUR}09/1.json", 9, "u1", False), (f"{HOUR}10/2.json", 10, None, True)])
+    expected = [(f"{HOUR}09/1.json", 9, "u1", False), (f"{HOUR}10/2.json", 10, None, True)]
+    assert_same_rows(parsed, expected)
 
 
 def test_a_part_of_the_lake_still_knows_its_folders(spark, tmp_path):
@@ -33,7 +34,8 @@ def test_a_part_of_the_lake_still_knows_its_folders(spark, tmp_path):
 
 def test_folders_outside_the_hours_are_not_opened(spark, tmp_path):
     # The second file is not the archive that its name promises, so opening it would fail.
-    files = {f"{HOUR}09/1.json": '{"timestamp": "2024-03-01T09:10:00+01:00"}', f"{HOUR}10/2.gz": "no"}
+    body = '{"timestamp": "2024-03-01T09:10:00+01:00"}'
+    files = {f"{HOUR}09/1.json": body, f"{HOUR}10/2.gz": "no"}
     objects = lake.read_lake(spark, write_files(tmp_path, files))
     chosen = objects.where(lake.in_hours(datetime(2024, 2, 29, 23), datetime(2024, 3, 1, 9)))
     assert tuples(lake.folder_inventory(chosen)) == [(2024, 3, 1, 9, 1, 1, 1, None)]
@@ -43,7 +45,8 @@ def test_a_restored_lake_holds_the_same_events_as_its_archive(spark, awkward_dir
     archive = read_table(spark, awkward_dir, "lake_objects")
     lake.restore_lake(archive, str(tmp_path / "lake"))
     restored = lake.read_lake(spark, str(tmp_path / "lake"))
-    assert_same_rows(*[lake.parse_objects(o.select("body")).drop("body") for o in (restored, archive)])
+    parsed = [lake.parse_objects(rows.select("body")).drop("body") for rows in (restored, archive)]
+    assert_same_rows(*parsed)
     hourly = [row.object_key for row in archive.collect() if row.object_key.startswith("year=")]
     assert all((tmp_path / "lake" / key).parent.is_dir() for key in hourly)
 
@@ -99,7 +102,9 @@ def test_events_survive_the_way_through_kafka_rows(spark):
     assert tuples(received.select("partition_key", *fields)) == [("u1", *map(sent.get, fields))]
 
 
-def test_the_crawled_table_gains_and_retypes_columns_but_loses_none(spark, warehouse, tmp_path, caplog):
+def test_the_crawled_table_gains_and_retypes_columns_but_loses_none(
+    spark, warehouse, tmp_path, caplog
+):
     def crawl(day: str, hour: str, body: str) -> None:
         write_files(tmp_path, {f"{HOUR}{hour}/1.json": body})
         objects = literal_rows(spark, [(at(day), body)], "modified_at timestamp, body string")

@@ -99,7 +99,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_its_folds(spark, tmp_pa
     keyed = KeyedTable(Table(spark, str(tmp_path)), ["key"], fold_after=3)
     for batch, size in enumerate([30, 3, 4, 3, 2, 25, 4, 3]):
         changes = [(key, batch, draw.random() < 0.3) for key in draw.sample(keys, size)]
-        keyed.upsert(literal_rows(spark, changes, "key int, batch int, withdrawn boolean"), str(batch))
+        rows = literal_rows(spark, changes, "key int, batch int, withdrawn boolean")
+        keyed.upsert(rows, str(batch))
         expected.update({key: None if withdrawn else batch for key, _, withdrawn in changes})
         current = [(key, value) for key, value in expected.items() if value is not None]
         assert_same_rows(keyed.read(), current)
