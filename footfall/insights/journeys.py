@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions import utc
 from footfall.functions.documents import evaluated_once
 from footfall.functions.measures import is_filled, is_type, ratio, sum_or_zero
-from footfall.operators.joins import join_on, salted_join
+from footfall.operators.joins import SaltedRows, join_on
 from footfall.operators.ranking import exact_median
 from footfall.operators.skew import find_hot_keys
 from footfall.operators.timeline import chain_spans, sums_in_range
@@ -69,14 +69,13 @@ def _step_times(steps: DataFrame) -> DataFrame:
 
 def _hot_step_times(steps: DataFrame) -> DataFrame:
     """The same for sessions whose events are too many to gather, with one join per step."""
-    steps = materialize(steps.distinct())
+    salted = SaltedRows(materialize(steps.distinct()), _FUNNEL_SESSION)
     first_step, *_ = FUNNEL_STEPS
-    openings = steps.where(is_type(first_step)).groupBy(*_FUNNEL_SESSION)
+    openings = salted.rows.where(is_type(first_step)).groupBy(*_FUNNEL_SESSION)
     sessions = openings.agg(F.min("timestamp").alias(first_step))
     for before, step in pairwise(FUNNEL_STEPS):
         in_order = F.when(is_type(step) & (F.col("timestamp") > F.col(before)), F.col("timestamp"))
-        placed = salted_join(steps, sessions, _FUNNEL_SESSION)
-        sessions = placed.groupBy(*sessions.columns).agg(F.min(in_order).alias(step))
+        sessions = salted.join(sessions).groupBy(*sessions.columns).agg(F.min(in_order).alias(step))
     return sessions
 
 

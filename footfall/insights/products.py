@@ -13,8 +13,8 @@ from footfall.functions.measures import is_filled, is_type, ratio
 from footfall.operators.cooccurrence import shared_groups
 from footfall.operators.itemsets import frequent_itemsets
 from footfall.operators.joins import join_on, stacked
+from footfall.operators.pagerank import page_rank
 from footfall.operators.ranking import top_per_group
-from footfall.operators.walks import page_rank
 from footfall.operators.windows import SlicedWindow
 from footfall.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from footfall.session import materialize

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import SaltedRows
 from footfall.session import materialize, materialize_measured
 
 LINKS_PER_TASK = 2_000_000
@@ -72,12 +72,12 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    handed_on = salted_join(links, onward, ["low"], "left")
+    handed_on = SaltedRows(links, ["low"]).join(onward, "left")
     return handed_on.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    linked = salted_join(links, _smallest_neighbours(links), ["high"])
+    linked = SaltedRows(links, ["high"]).join(_smallest_neighbours(links))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return linked.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

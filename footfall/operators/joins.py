@@ -9,11 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PIECE = 100_000
-
-# Only this many of the largest keys are salted, which bounds the broadcast to two numbers for
-# each. Any further key holds under a ten-thousandth of the rows and is joined in one piece.
-SALTED_KEYS = 10_000
+from footfall.operators.skew import pieces_per_key
 
 
 def join_on(
@@ -30,36 +26,25 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
-) -> DataFrame:
-    """Like `join_on`, for distinct rows of which very many may share a key.
+class SaltedRows:
+    """Distinct rows of which very many may share a key, ready to be joined with lookups on it.
 
-    The rows of a hot key are dealt into pieces of about `rows_per_piece`, and the key's lookup
-    row is repeated for each piece. Other keys are neither split nor repeated.
+    The rows of a hot key are dealt into pieces, and the key's lookup row is repeated for each
+    piece. Other keys are neither split nor repeated. The keys are counted once, for all joins.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot = (
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), "_key_hash")
-        .limit(SALTED_KEYS)
-    )
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.drop("_key_hash").fillna({"_pieces": 1})
 
-    dealt = with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_pieces"))
-    salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    repeated = with_pieces(lookup).withColumn("_salt", salts)
-    joined = join_on(dealt.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.rows = rows
+        self.keys = keys
+        self._pieces = pieces_per_key(rows, keys)
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The same rows as `join_on` gives."""
+        if self._pieces is None:
+            return join_on(self.rows, lookup, self.keys, how)
+        dealt = self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), self._pieces))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        return join_on(dealt, repeated, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -11,21 +13,39 @@ from pyspark.sql import functions as F
 # A key with more rows than this is hot. All rows of any other key are a trifle for one task.
 HOT_ROWS = 20_000
 
-# Hot keys are listed by their hashes up to this many. Beyond that every key is treated as hot.
+# Hot keys are listed by their hashes, the largest first, up to this many.
 MAX_LISTED_KEYS = 10_000
 
+_MAX_DOUBLINGS = 16
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for at least the hot keys of the rows, or None if there are none.
+
+def _largest_keys(rows: DataFrame, keys: Sequence[str], count: int) -> dict[int, int]:
+    """The rows of the largest hot keys, by hash.
 
     This runs one job, which reads the key columns alone and shuffles two numbers per key and task.
     """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") > HOT_ROWS)
-    hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)]
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > HOT_ROWS)
+    return dict(sizes.orderBy(F.desc("count")).take(count))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition true for the hot keys, or for all if these are too many; None without any."""
+    hot = _largest_keys(rows, keys, MAX_LISTED_KEYS + 1)
     if len(hot) > MAX_LISTED_KEYS:
         return F.lit(True)
-    return key_hash.isin(hot) if hot else None
+    return F.xxhash64(*keys).isin(list(hot)) if hot else None
+
+
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut each key so that none is hot; None if none is hot as it is.
+
+    A hot key beyond the listed ones holds under a ten-thousandth of the rows and stays whole.
+    """
+    by_doublings = defaultdict(list)
+    for key_hash, size in _largest_keys(rows, keys, MAX_LISTED_KEYS).items():
+        by_doublings[min(math.ceil(math.log2(size / HOT_ROWS)), _MAX_DOUBLINGS)].append(key_hash)
+    pieces = [F.when(F.xxhash64(*keys).isin(hashes), 2**n) for n, hashes in by_doublings.items()]
+    return F.coalesce(*pieces, F.lit(1)) if pieces else None
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:

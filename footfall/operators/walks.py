@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_on, stacked
+from footfall.operators.joins import join_on
 from footfall.session import materialize, materialize_measured
 
-ROWS_PER_BLOCK = 4_000_000
+# A chain of at most this many states is solved as one matrix, of 32 MB or less.
 DENSE_STATES = 2_000
 
 
@@ -35,71 +33,13 @@ def with_exits(edges: DataFrame, exit_state: str) -> DataFrame:
     )
 
 
-def _with_chances(edges: DataFrame) -> DataFrame:
+def with_chances(edges: DataFrame) -> DataFrame:
     """Turn the weights of each source's edges into chances that add up to 1."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     chance = (F.col("weight") / F.col("total")).alias("chance")
     return join_on(edges, totals, ["source"]).select("source", "target", chance)
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
-    """The weighted PageRank `score` of each text `node`; a node without edges always jumps.
-
-    This is block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass a
-    join carries the scores over the edges between blocks, and then every block settles the walk
-    over its own edges. Passes end when they move less than `tolerance` of the total score.
-    """
-    links, link_count = materialize_measured(_with_chances(edges))
-    sources = links.select(F.col("source").alias("node"), F.lit(damping).alias("passed_on"))
-    start = stacked([nodes.select("node", F.lit(0.0).alias("passed_on")), sources])
-    score, passed_on = F.col("score"), F.col("passed_on")
-    totals = {"score": F.sum(score), "jumping": F.sum(score * (1 - passed_on))}
-    scores, found = materialize_measured(
-        start.groupBy("node").agg(F.max(passed_on).alias("passed_on"), F.lit(1.0).alias("score")),
-        **totals,
-    )
-    blocks = math.ceil((found["rows"] + link_count["rows"]) / rows_per_block)
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def settle(members: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(members["node"])
-        source, target = places.get_indexer(inner["source"]), places.get_indexer(inner["target"])
-        share, inflow = damping * inner["chance"].to_numpy(float), members["inflow"].to_numpy()
-        before, now = 0.0, members["score"].to_numpy()
-        while np.abs(now - before).sum() > tolerance / 100 * now.sum():
-            before, now = now, inflow + np.bincount(target, share * now[source], len(places))
-        moved = np.abs(now - members["score"])
-        return members.drop(columns="inflow").assign(score=now, moved=moved)
-
-    is_inner = block("source") == block("target")
-    unsettled = blocks > 0
-    while unsettled:
-        senders = scores.select(F.col("node").alias("source"), score)
-        crossing = join_on(links.where(~is_inner), senders, ["source"]).select(
-            F.col("target").alias("node"), (damping * score * F.col("chance")).alias("inflow")
-        )
-        jumping = scores.withColumn("inflow", F.lit(found["jumping"] / found["rows"]))
-        sums = [F.sum(name).alias(name) for name in ("passed_on", "score", "inflow")]
-        members = stacked([jumping, crossing]).groupBy("node").agg(*sums)
-        scores, found = materialize_measured(
-            members.groupBy(block("node"))
-            .cogroup(links.where(is_inner).groupBy(block("source")))
-            .applyInPandas(settle, "node string, passed_on double, score double, moved double"),
-            moved=F.sum("moved"),
-            **totals,
-        )
-        unsettled = blocks > 1 and found["moved"] > tolerance * found["score"]
-    return scores.select("node", (score / F.lit(found["score"])).alias("score"))
-
-
 def chances_without(
     edges: DataFrame,
     start: str,
@@ -115,7 +55,7 @@ def chances_without(
     itself, and that would have gone on from there to the goal.
     """
     # Staying in a state changes neither what a walk enters nor where it ends.
-    chain = materialize(_with_chances(edges.where(F.col("source") != F.col("target"))))
+    chain = materialize(with_chances(edges.where(F.col("source") != F.col("target"))))
     if chain.select("target").distinct().count() <= dense_states:
         visits = _visits_by_inversion(chain, start, goal)
     else:

@@ -13,14 +13,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import skew
 from footfall.operators.components import connected_components
 from footfall.operators.cooccurrence import shared_groups
 from footfall.operators.itemsets import frequent_itemsets
-from footfall.operators.joins import join_on, salted_join
+from footfall.operators.joins import SaltedRows, join_on
+from footfall.operators.pagerank import page_rank
 from footfall.operators.ranking import exact_median, value_ranks
 from footfall.operators.skew import find_hot_keys, thin_copies
 from footfall.operators.timeline import chain_spans, latest_before, sums_in_range
-from footfall.operators.walks import chances_without, page_rank, with_exits
+from footfall.operators.walks import chances_without, with_exits
 from footfall.operators.windows import SLICE, SlicedWindow
 from footfall.session import literal_rows
 from tests.brute_force import absorption_chance, dense_page_rank
@@ -146,12 +148,13 @@ def test_exact_median_and_ranks_cover_all_magnitudes(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salting_does_not_change_a_join(spark, how):
+def test_salting_does_not_change_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_ROWS", 7)
     keys = ["hot"] * 60 + [None] * 30 + ["missing"] * 20 + ["cold"]
     rows = literal_rows(spark, list(zip(keys, range(len(keys)))), "key string, number int")
     values = [("hot", 1), (None, 2), ("cold", 3), ("idle", 4)]
     lookup = literal_rows(spark, values, "key string, value int")
-    salted = salted_join(rows, lookup, ["key"], how, rows_per_piece=7)
+    salted = SaltedRows(rows, ["key"]).join(lookup, how)
     assert_same_rows(salted, join_on(rows, lookup, ["key"], how))
     assert salted.count() == {"inner": 91, "left": 111, "semi": 91, "anti": 20}[how]
 
@@ -217,17 +220,19 @@ def test_components_follow_long_chains_and_wide_stars(spark, links_per_task):
     assert_same_rows(found, [(n, min(part)) for part in parts for n in part if n != min(part)])
 
 
-@pytest.mark.parametrize(("rows_per_block", "tolerance"), [(10_000, 1e-10), (60, 1e-5)])
-def test_page_rank_reaches_the_solution_of_the_linear_system(spark, rows_per_block, tolerance):
+@pytest.mark.parametrize("shape", ["tangle with hot nodes", "chain into a ring"])
+def test_page_rank_reaches_the_solution_of_the_linear_system(spark, monkeypatch, shape):
+    monkeypatch.setattr(skew, "HOT_ROWS", 9)
     draw, nodes = random.Random(11), [f"n{number}" for number in range(20)]
     weights = Counter((draw.choice(nodes[:16]), draw.choice(nodes[1:19])) for _ in range(200))
+    if shape == "chain into a ring":
+        weights = Counter(pairwise([*nodes, nodes[-3]]))
     scores = page_rank(
         literal_rows(spark, [(node,) for node in nodes], "node string"),
         literal_rows(spark, [(*edge, weight) for edge, weight in weights.items()], EDGES),
-        tolerance=tolerance,
-        rows_per_block=rows_per_block,
+        tolerance=1e-10,
     )
-    assert_same_rows(scores, dense_page_rank(nodes, weights).items(), tolerance=tolerance)
+    assert_same_rows(scores, dense_page_rank(nodes, weights).items(), tolerance=1e-10)
 
 
 @pytest.mark.parametrize(("dense_states", "tolerance"), [(100, 1e-12), (0, 1e-4)])
