@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.compaction import compact_lake, compacted_dates
 from footfall.plans.consolidation import consolidate_metrics
-from footfall.plans.etl import load_deliveries, register_tables, run_etl
+from footfall.plans.etl import deliveries, load_deliveries, register_tables, run_etl
+from footfall.plans.versions import MergedEvents
 from footfall.quality.drift import drift_metrics
 from footfall.quality.files import check_exports
 from footfall.quality.history import ValidationHistory
@@ -24,9 +25,11 @@ from footfall.sinks.jdbc import SqlWarehouse
 from footfall.sinks.messages import SHARDS, publish_events
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.catalog import Crawler
+from footfall.sources.dataset import stream_parquet
 from footfall.sources.lake import read_lake, restore_lake, stream_lake
 from footfall.sources.records import stream_records
-from footfall.streaming.ingest import land_records
+from footfall.streaming import monitors, shoppers
+from footfall.streaming.ingest import first_copies, land_records
 from footfall.streaming.loading import load_continuously
 from footfall.streaming.runner import StreamRunner
 
@@ -35,6 +38,16 @@ Job = Callable[[SparkSession, Arguments], int | None]
 
 _QUERY_PACKAGES = "sources plans sinks reports quality insights models streaming".split()
 
+_LIVE_JOBS = {
+    "first_copies": first_copies,
+    "hourly_kpis": monitors.hourly_kpis,
+    "campaign_windows": monitors.campaign_windows,
+    "quality_monitor": monitors.quality_monitor,
+    "live_visits": shoppers.live_visits,
+    "click_conversions": shoppers.click_conversions,
+    "abandoned_carts": shoppers.abandoned_carts,
+}
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's `queries` module, by name."""
@@ -67,7 +80,8 @@ def ingest(spark: SparkSession, given: Arguments) -> None:
     """Land stream records in LANDING/lake, the bad ones in its quarantine area."""
     runner = StreamRunner(spark, given.landing, given.every)
     start_at = runner.starting_position(given.start_at)
-    land_records(stream_records(spark, given.records, given.batch_files, start_at), runner).wait()
+    records = stream_records(spark, given.records, given.batch_files, start_at)
+    land_records(records, runner, given.redelivered_within).wait()
 
 
 def restore(spark: SparkSession, given: Arguments) -> None:
@@ -78,7 +92,7 @@ def restore(spark: SparkSession, given: Arguments) -> None:
 def etl(spark: SparkSession, given: Arguments) -> None:
     """Load raw JSON once, and export it if spark.footfall.export.url names a database."""
     warehouse, export_to = _warehouse(spark, given), SqlWarehouse.from_settings(spark)
-    loaded = run_etl(given.lake, warehouse, given.load_id, given.whole_files, export_to)
+    loaded = run_etl(given.lake, warehouse, given.load_id, given.whole_files, export_to, given.day)
     for table, rows in loaded.items():
         print(f"{table}: {rows} rows")
 
@@ -94,12 +108,29 @@ def consolidate(spark: SparkSession, given: Arguments) -> None:
     _present(consolidate_metrics(_warehouse(spark, given)).orderBy("table_name", "date"), given)
 
 
+def merge(spark: SparkSession, given: Arguments) -> None:
+    """Keep the newest version of every event: start from EVENTS and merge the new deliveries."""
+    merged = MergedEvents(_warehouse(spark, given))
+    merged.start_from(spark.read.parquet(given.events))
+    for day, delivery in deliveries(spark.read.parquet(given.incoming)).items():
+        merged.merge(delivery, day)
+    _present(merged.read(), given)
+
+
 def follow(spark: SparkSession, given: Arguments) -> None:
     """Load the lake's new files and keep the session and product tables current."""
     objects = stream_lake(spark, given.lake, given.whole_files, given.batch_files)
     load_continuously(objects, _warehouse(spark, given), given.every).wait()
 
 
+def watch(spark: SparkSession, given: Arguments) -> None:
+    """Keep the table of a live job current as Parquet files arrive in SOURCE."""
+    schema = spark.read.parquet(given.source).schema
+    rows = stream_parquet(spark, given.source, schema, given.batch_files)
+    job = _LIVE_JOBS[given.live_job](rows, StreamRunner(spark, given.folder, given.every))
+    _present(job.wait(), given)
+
+
 def reports(spark: SparkSession, given: Arguments) -> None:
     """Publish the seven standard reports."""
     warehouse = _warehouse(spark, given)
@@ -163,34 +194,41 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder of a data set"},
     "events": {"help": "a Parquet table of events"},
     "exports": {"help": "a JSON file, a folder of them, or a .parquet archive"},
+    "folder": {"help": "the folder for the job's tables and checkpoint"},
     "incoming": {"help": "a Parquet table of events with received_at"},
-    "lake": {"help": "the raw lake, or a part of it"},
+    "lake": {"help": "the folder of the raw lake"},
     "landing": {"help": "the folder for the lake and the job's checkpoint"},
+    "live_job": {"choices": list(_LIVE_JOBS), "metavar": "job", "help": "%(choices)s"},
     "messages": {"help": "a new folder for the messages"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
     "pages": {"help": "the folder for the HTML pages"},
     "records": {"help": "a Parquet file of stream records, or a folder that gains them"},
+    "source": {"help": "stream records for the first two jobs, events for the others"},
     "statement": {"help": "a Spark SQL query"},
     "suites": {"help": "the folder of saved rule suites"},
     "warehouse": {"help": "the folder of the warehouse"},
     "--as-of": {"type": date.fromisoformat, "help": "the date to report on; default: today"},
     "--batch-files": {"type": int, "help": "the most input files in one batch"},
     "--database": {"default": "analytics", "help": "the catalog database; default: analytics"},
+    "--day": {"type": date.fromisoformat, "help": "load only the folders of this date"},
     "--every": {"help": "keep running, at an interval such as '30 seconds'"},
-    "--load-id": {"help": "the name of the load; default: derived from the path"},
+    "--load-id": {"help": "the name of the load; default: derived from the path and day"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--redelivered-within": {"help": "forget sequence numbers after a time such as '24 hours'"},
     "--shards": {"type": int, "default": SHARDS, "help": "the shards of the stream; default: 2"},
     "--start-at": {"type": _starting_position, "help": "'latest' or an ISO time of arrival"},
     "--whole-files": {"action": "store_true", "help": "each file is one event, not each line"},
 }
 
 _COMMANDS: dict[Job, str] = {
-    ingest: "records landing --batch-files --start-at --every",
+    ingest: "records landing --batch-files --start-at --every --redelivered-within",
     restore: "archive lake",
-    etl: "lake warehouse --database --load-id --whole-files",
+    etl: "lake warehouse --database --day --load-id --whole-files",
     deliver: "incoming warehouse --database",
     consolidate: "warehouse --database --output",
+    merge: "events incoming warehouse --database --output",
     follow: "lake warehouse --database --batch-files --every --whole-files",
+    watch: "live_job source folder --batch-files --every --output",
     reports: "warehouse --database --as-of --output",
     sql: "warehouse statement --database --output",
     check: "exports suites --output",

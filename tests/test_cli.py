@@ -63,6 +63,21 @@ def test_from_deliveries_to_an_analyst_s_own_sql(spark, samples, tmp_path, capsy
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [(True, 1.0)])
 
 
+@pytest.mark.parametrize(
+    ("command", "package", "name"),
+    [
+        ("merge {0}/store_events.parquet {0}/incoming_events.parquet", "plans", "events_upsert"),
+        ("watch campaign_windows {0}/store_events.parquet", "streaming", "stream_campaign_windows"),
+    ],
+)
+def test_a_repeated_job_changes_nothing(spark, awkward_dir, tmp_path, command, package, name):
+    arguments = [*command.format(awkward_dir).split(), f"{tmp_path}/job"]
+    main(arguments, spark)
+    main([*arguments, "--output", f"{tmp_path}/result"], spark)
+    expected = run_sql(statement(package, name), awkward_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+
+
 def test_an_archive_is_restored_and_events_are_published(spark, awkward_dir, tmp_path):
     main(f"restore {awkward_dir}/lake_objects.parquet {tmp_path}/lake".split(), spark)
     archived = read_table(spark, awkward_dir, "lake_objects").count()

@@ -53,6 +53,13 @@ def test_a_restarted_run_loads_nothing_twice(spark, warehouse, tmp_path, caplog,
     assert_same_rows(by_name, [(date(2024, 3, 1), 9, 1)] * 2 + [(None, None, 0)])
 
 
+def test_each_day_of_a_lake_is_a_load_of_its_own(spark, warehouse, tmp_path):
+    files = {FILE.replace("hour=09", "hour=23"): "{}", FILE.replace("day=01", "day=02"): "{}\n{}"}
+    lake = write_files(tmp_path, files)
+    loaded = [etl.run_etl(lake, warehouse, day=date(2024, 3, day))["events"] for day in (1, 2, 1)]
+    assert loaded == [1, 2, 1] and warehouse.read("events").count() == 3
+
+
 def test_a_run_without_events_fails_and_writes_nothing(spark, tmp_path):
     lake = write_files(tmp_path / "lake", {FILE: CUT_SHORT})
     with pytest.raises(EmptyBatchError):
