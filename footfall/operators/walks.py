@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_on
-from footfall.session import materialize, materialize_measured
+from footfall.functions.measures import ratio, sum_or_zero
+from footfall.operators.joins import SaltedRows, join_on, stacked
+from footfall.session import literal_rows, materialize, materialize_measured
 
 # A chain of at most this many states is solved as one matrix, of 32 MB or less.
 DENSE_STATES = 2_000
@@ -44,7 +47,7 @@ def chances_without(
     edges: DataFrame,
     start: str,
     goal: str,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-6,
     dense_states: int = DENSE_STATES,
 ) -> DataFrame:
     """For each `state` of an absorbing chain, the chance of getting from start to goal without it.
@@ -52,7 +55,8 @@ def chances_without(
     Every walk must end in the goal or in another state without edges, and none returns to the
     start. The result has `base_chance` and `chance_without`. No chain is solved per state: a state
     cuts the walks that enter it, which are its visits from the start divided by its visits from
-    itself, and that would have gone on from there to the goal.
+    itself, and that would have gone on from there to the goal. Up to `dense_states` the result is
+    exact; a larger chain is walked until its error is of the order of `tolerance`.
     """
     # Staying in a state changes neither what a walk enters nor where it ends.
     chain = materialize(with_chances(edges.where(F.col("source") != F.col("target"))))
@@ -95,20 +99,61 @@ def _visits_by_inversion(chain: DataFrame, start: str, goal: str) -> DataFrame:
     return materialize(chain.groupBy(F.lit("chain")).applyInPandas(invert, schema))
 
 
-def _visits_by_walking(chain: DataFrame, start: str, goal: str, tolerance: float) -> DataFrame:
-    """The same visits for any number of states, by walking from all of them until none is left."""
-    origin, state = F.col("origin"), F.col("state")
-    needed = (origin == start) | (state == goal) | (origin == state)
-    walking = chain.toDF("origin", "state", "visits")
-    visits, under_way = walking.where(needed), 1.0
+def _walk(
+    walkers: DataFrame, steps: SaltedRows, counted: Column, tolerance: float, floor: float = 0.0
+) -> DataFrame:
+    """Move the `mass` at each `origin` along steps until less than `tolerance` is under way.
+
+    The result has the `visits` to each `state` for which `counted` holds. Mass that has thinned
+    out to `floor` walks no further.
+    """
+    mass = F.col("mass")
+    rows = walkers.withColumns({"state": F.col("origin"), "visits": F.lit(0.0)})
+    under_way = math.inf
     while under_way > tolerance:
-        walking, found = materialize_measured(
-            join_on(walking, chain.withColumnRenamed("source", "state"), ["state"])
-            .groupBy("origin", F.col("target").alias("state"))
-            .agg(F.sum(F.col("visits") * F.col("chance")).alias("visits")),
-            under_way=F.sum("visits"),
+        moved = steps.join(rows.where(mass > floor)).select(
+            "origin", F.col("next").alias("state"), (mass * F.col("chance")).alias("mass")
+        )
+        visits = sum_or_zero("visits") + sum_or_zero(mass)
+        rows, found = materialize_measured(
+            stacked([moved, rows.where(counted).drop("mass")])
+            .groupBy("origin", "state")
+            .agg(F.sum(mass).alias("mass"), visits.alias("visits"))
+            .where(counted | (mass > floor)),
+            under_way=sum_or_zero(F.when(mass > floor, mass)),
         )
-        both = visits.union(walking.where(needed))
-        visits = materialize(both.groupBy(origin, state).agg(F.sum("visits").alias("visits")))
-        under_way = found["under_way"] or 0.0
-    return visits
+        under_way = found["under_way"]
+    return rows.where(counted).drop("mass")
+
+
+def _visits_by_walking(chain: DataFrame, start: str, goal: str, tolerance: float) -> DataFrame:
+    """The same visits for any number of states, without relating each state to all others.
+
+    One walk goes forward from the start and one backward from the goal. Returns are found by
+    walking backward from each state with the share of the outcome that hangs on it. Such mass is a
+    bound on its own effect (Andersen et al., WAW 2007), so the walks of rare states end at once.
+    """
+    spark, floor, everywhere = chain.sparkSession, tolerance / 100, F.lit(True)
+    origin, state, visits = F.col("origin"), F.col("state"), F.col("visits")
+    forward = SaltedRows(chain.toDF("state", "next", "chance"), ["state"])
+    backward = SaltedRows(chain.toDF("next", "state", "chance"), ["state"])
+
+    def one_walker(place: str) -> DataFrame:
+        return literal_rows(spark, [(place, 1.0)], "origin string, mass double")
+
+    from_start = _walk(one_walker(start), forward, everywhere, floor)
+    to_goal = _walk(one_walker(goal), backward, everywhere, floor, floor)
+    base_chance = from_start.where(state == goal).agg(sum_or_zero(visits)).first()[0] or 1.0
+    onward = to_goal.select(state, visits.alias("onward"))
+    stakes = from_start.join(onward, "state").select(
+        state.alias("origin"), (visits * F.col("onward") / base_chance).alias("mass")
+    )
+    returns = _walk(stakes, backward, origin == state, floor, floor).join(stakes, "origin")
+    return stacked(
+        [
+            from_start,
+            to_goal.toDF("state", "origin", "visits").where(origin != start),
+            returns.select(origin, state, ratio(visits, "mass").alias("visits")),
+            chain.select(F.lit(start), "target", F.lit(0.0)).toDF(*from_start.columns),
+        ]
+    )

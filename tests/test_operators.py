@@ -247,6 +247,17 @@ def test_chances_without_a_state_equal_solving_the_cut_chain(spark, dense_states
     assert np.isclose(expected[2][2], base)
 
 
+def test_a_long_tail_of_rare_states_is_not_related_pair_by_pair(spark):
+    rare = 50_000
+    tail = spark.range(rare).selectExpr("stack(2, 'hub', string(id), 1L, string(id), 'hub', 1L)")
+    core = [("start", "hub", 1), ("hub", "goal", 33 * rare), ("hub", "out", 66 * rare)]
+    found = chances_without(literal_rows(spark, core, EDGES).union(tail), "start", "goal")
+    without = {row.state: row.chance_without for row in found.where("state != 'out'").collect()}
+    assert without.pop("hub") == pytest.approx(0, abs=1e-6)
+    assert len(without) == rare
+    assert np.allclose(list(without.values()), 33 * rare / (99 * rare + 1), rtol=0, atol=1e-8)
+
+
 def test_exits_close_every_sequence(spark):
     steps = [("start", "a", 3), ("a", "a", 4), ("a", "b", 1), ("start", "b", 1), ("b", "a", 2)]
     closed = with_exits(literal_rows(spark, steps, EDGES), "end")
