@@ -96,8 +96,9 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     touches = stacked([_clicks(events).dropna(), purchases])
     is_purchase = F.col("ad_campaign_id").isNull()
     order = ["timestamp", "is_purchase", "ad_campaign_id"]
+    timeline = SlicedWindow.over_time(touches, ["user_id"], order)
     steps = materialize(
-        SlicedWindow.over_time(touches, ["user_id"], order).scan(
+        timeline.scan(
             touches.distinct().withColumn("is_purchase", is_purchase),
             previous={"source": F.coalesce(campaign_state, F.lit(start))},
             running={"journey": is_purchase.cast("int")},

@@ -89,8 +89,8 @@ def test_long_journeys_still_compete_for_the_list(spark, samples, count, long_jo
     assert_same_rows(listed, expected)
 
 
-def test_estimated_users_are_within_five_percent(spark, samples):
-    data_dir = str(samples / "sf0.1")
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.1"], indirect=True)
+def test_estimated_users_are_within_five_percent(spark, data_dir):
     users = defaultdict(list)
     events = store_events(spark, data_dir)
     for user, instant in tuples(events.select("user_id", "timestamp").dropna()):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -116,6 +117,11 @@ def test_recommendations_beat_the_popular_products(spark, large_dir):
     assert hits > 1.2 * popular_hits
 
 
+def test_awkward_users_get_full_lists_too(spark, awkward_dir):
+    history = store_events(spark, awkward_dir).where(F.col("timestamp") < CUTOFF)
+    checked_lists(queries.product_recommendations(spark, awkward_dir), products_by_user(history))
+
+
 def test_lists_are_short_only_when_the_catalogue_runs_out(spark):
     seen = {"all": range(30), "most": range(2, 29), "every_other": range(0, 30, 2), "one": [7]}
     views = [event(user_id=user, product_id=f"p{n}") for user in seen for n in seen[user]]
@@ -143,6 +149,18 @@ def test_clusters_are_tight_and_users_lie_nearest_to_their_own(spark, samples):
     assert np.allclose(tuples(described), centres)
 
 
+def test_awkward_users_are_counted_exactly_and_equal_ones_share_a_cluster(spark, awkward_dir):
+    counts = Counter(tuples(store_events(spark, awkward_dir).select("user_id", "event_type")))
+    users = {user for user, _ in counts} - {None}
+    kinds = clusters.ACTIVITY_COUNTS.values()
+    clustered = queries.user_clusters(spark, awkward_dir)
+    expected = [(user, *(counts[user, kind] for kind in kinds)) for user in users]
+    assert_same_rows(clustered.drop("cluster"), expected)
+    points = {row[1:] for row in tuples(clustered)}
+    assert len(points) == len({point[:-1] for point in points})
+    assert {point[-1] for point in points} == {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize("distinct_points", [1, 4, 5])
 def test_few_distinct_users_use_as_many_clusters_as_they_can(spark, distinct_points):
     views = {f"u{number}": 1 for number in range(300)}
@@ -174,6 +192,28 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_week(spark, large_dir)
     assert_same_rows(blind.drop("actual"), forecasts.drop("actual"))
 
 
+def test_a_steady_rhythm_is_forecast_exactly_whatever_lies_outside_it(spark):
+    noons = [at("2024-01-01T12:00") + timedelta(days=day) for day in range(56)]
+    odd = [event(timestamp=None), event(timestamp=at("1970-01-01")), event(category="rare")]
+    rows = [event(timestamp=noon, category=c) for noon in noons for c in ("Toys", None)] * 2
+    forecasts = forecast.forecast_traffic(events_frame(spark, rows + odd), date(2024, 2, 26))
+    hours = [at("2024-02-26") + timedelta(hours=hour) for hour in range(168)]
+    expected = [("Toys", hour, 0, 2.0 if hour.hour == 12 else 0.0) for hour in hours]
+    assert_same_rows(forecasts.drop("flat"), expected)
+
+
+def test_anomaly_scores_equal_the_tail_shares_of_awkward_sessions(spark, awkward_dir):
+    events = store_events(spark, awkward_dir)
+    scored = anomalies.session_anomaly_scores(events)
+    sizes = Counter(row["session_id"] for row in records(events) if row["session_id"])
+    assert_same_rows(scored.select("session_id", "events"), sizes.items())
+
+    table = np.array(tuples(scored.drop("session_id", "started_at", "main_reason")))
+    grades = np.floor(np.log2(table[:, 1:] + 1) * 4)
+    tail_shares = (grades[None, :] >= grades[:, None]).mean(axis=1)
+    assert np.allclose(table[:, 0], -np.log(tail_shares).sum(axis=1))
+
+
 def test_planted_robots_and_faults_are_among_the_most_unusual_sessions(spark, samples):
     # Both sessions are made up: a robot that clicks ads, and a tracker that resends one event.
     start = at("2024-03-01T12:00")
@@ -213,6 +253,30 @@ def test_lift_tells_a_real_effect_from_the_reach_of_busy_users(spark):
         assert row["standard_error"] < 0.07 * row["matched_users"]
 
 
+def test_lift_equals_matching_each_awkward_user_with_their_peers(spark, awkward_dir):
+    events, start, end = store_events(spark, awkward_dir), at("2024-02-05"), at("2024-03-04")
+    sessions, bought, reached = defaultdict(set), Counter(), defaultdict(set)
+    for row in records(events.dropna(subset="user_id").where(F.col("timestamp") < end)):
+        user, is_now = row["user_id"], row["timestamp"] >= start
+        sessions[user, is_now].add(row["session_id"])
+        bought[user, is_now] += row["event_type"] == "purchase"
+        if is_now and row["event_type"] != "purchase" and row["ad_campaign_id"] is not None:
+            reached[row["ad_campaign_id"]].add(user)
+
+    def stratum(user: str) -> list[int]:
+        sizes = (len(sessions[user, True]), len(sessions[user, False]), bought[user, False])
+        return [int(math.log2(size + 1) * steps) for size, steps in zip(sizes, (3, 1, 1))]
+
+    active, expected = {user for user, is_now in sessions if is_now}, []
+    for campaign, users in reached.items():
+        peers = [[p for p in active - users if stratum(p) == stratum(user)] for user in users]
+        means = [np.mean([bought[peer, True] for peer in group]) for group in peers if group]
+        expected.append((campaign, len(users), len(means), float(sum(means))))
+    columns = ["ad_campaign_id", "reached_users", "matched_users", "expected_purchases"]
+    estimates = queries.campaign_incremental_lift(spark, awkward_dir)
+    assert_same_rows(estimates.select(columns), expected)
+
+
 def test_elasticity_equals_a_regression_with_one_level_per_product(spark, awkward_dir):
     events = store_events(spark, awkward_dir)
     prices, taken = defaultdict(list), set()
