@@ -1,4 +1,4 @@
-"""What ad campaigns achieve: three models of attribution, shared audiences and click bursts."""
+"""What ad campaigns achieve: attribution, frequency, shared audiences and click bursts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.functions.measures import is_type, ratio, sum_or_zero
+from footfall.functions.measures import count_type, is_type, ratio, sum_or_zero
 from footfall.operators.cooccurrence import shared_groups
 from footfall.operators.joins import join_on, stacked
 from footfall.operators.timeline import latest_before, sums_in_range
@@ -122,6 +122,29 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     return valued.withColumn("removal_effect", 1 - ratio("chance_without", "base_chance"))
 
 
+def frequency_response(events: DataFrame) -> DataFrame:
+    """What users buy by how often a campaign reached them, to see where more ads stop paying.
+
+    A user is reached on each date with an event of the campaign other than a purchase. Users are
+    banded by these dates into 1, 2 to 3, 4 to 7 and so on, each band known by its `least_days`.
+    """
+    reached_on = F.when(~F.col("event_type").eqNullSafe(PURCHASE), utc.date_of())
+    least_days = F.pow(2, F.length(F.bin("days")) - 1).cast("int").alias("least_days")
+    return (
+        events.dropna(subset=["ad_campaign_id", *_ON_TIMELINE])
+        .groupBy("ad_campaign_id", "user_id")
+        .agg(F.count_distinct(reached_on).alias("days"), count_type(PURCHASE).alias("bought"))
+        .where(F.col("days") > 0)
+        .groupBy("ad_campaign_id", least_days)
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if(F.col("bought") > 0).alias("buyers"),
+            F.sum("bought").alias("purchases"),
+            ratio(F.sum("bought"), F.sum("days")).alias("purchases_per_day_reached"),
+        )
+    )
+
+
 def audience_overlap(events: DataFrame, min_shared: int = 2) -> DataFrame:
     """The pairs of campaigns that reach the same users, with their Jaccard similarity."""
     reached = events.select(F.col("user_id").alias("group"), F.col("ad_campaign_id").alias("item"))

@@ -94,6 +94,11 @@ def attribution_markov(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.markov_attribution(store_events(spark, data_dir))
 
 
+def campaign_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's purchases by the number of days on which it reached a user."""
+    return marketing.frequency_response(store_events(spark, data_dir))
+
+
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of campaigns that reach the same users."""
     return marketing.audience_overlap(store_events(spark, data_dir))

@@ -41,12 +41,21 @@ def _traits() -> dict[str, Column]:
         "purchases": count_type(PURCHASE),
         "turnover": F.zeroifnull(F.sum(F.abs(without_nan("revenue")))),
         "stray_revenue": F.count_if(~is_type(PURCHASE) & (F.col("revenue") != 0)),
-        "repeated_events": F.count("event_id") - F.count_distinct("event_id"),
         "missing_fields": sum(events - F.count(name) for name in _EXPECTED_FIELDS),
         "identity_changes": sum(map(changes, ("user_id", "device_type", "location.ip_address"))),
     }
 
 
+def _sessions(events: DataFrame) -> DataFrame:
+    """Each session's start and traits. Repeats are counted apart, on rows of just two columns."""
+    taken = events.where(is_filled("session_id"))
+    traits = [trait.alias(name) for name, trait in _traits().items()]
+    sessions = taken.groupBy("session_id").agg(F.min("timestamp").alias("started_at"), *traits)
+    repeated = F.count("event_id") - F.count_distinct("event_id")
+    repeats = taken.groupBy("session_id").agg(repeated.alias("repeated_events"))
+    return sessions.join(repeats, "session_id")
+
+
 def _grade(trait: str) -> Column:
     doublings = F.least(F.log2(F.col(trait) + 1), F.lit(_DOUBLINGS - 1))
     return F.floor(doublings * _GRADES_PER_DOUBLING).cast("int")
@@ -54,12 +63,8 @@ def _grade(trait: str) -> Column:
 
 def session_anomaly_scores(events: DataFrame) -> DataFrame:
     """Each session's traits, its `score`, and the `main_reason`: the trait that adds most to it."""
-    traits = _traits()
-    sessions = materialize(
-        events.where(is_filled("session_id"))
-        .groupBy("session_id")
-        .agg(F.min("timestamp").alias("started_at"), *[v.alias(n) for n, v in traits.items()])
-    )
+    sessions = materialize(_sessions(events))
+    traits = sessions.drop("session_id", "started_at").columns
     grades = sessions.select(F.posexplode(F.array(*map(_grade, traits))).alias("trait", "grade"))
     histogram = np.zeros((len(traits), _DOUBLINGS * _GRADES_PER_DOUBLING))
     for trait, grade, count in grades.groupBy("trait", "grade").count().collect():

@@ -87,3 +87,8 @@ def revenue_trend(
 ) -> DataFrame:
     """Each category's daily revenue with its running figures."""
     return trends.revenue_trend(store_events(spark, data_dir), first, as_of)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How much of each category's weekly change is due to traffic, conversion and order value."""
+    return trends.revenue_bridge(store_events(spark, data_dir), as_of)

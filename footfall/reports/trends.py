@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.functions.measures import count_type
+from footfall.functions.measures import count_type, is_type, ratio, sum_or_zero
 from footfall.schema import PURCHASE
 
 CUBE_DIMENSIONS = ("week", "category", "device_type")
@@ -61,3 +61,38 @@ def revenue_trend(events: DataFrame, first: date, last: date) -> DataFrame:
             "week_ago": F.lag("revenue", 7).over(in_order),
         }
     )
+
+
+def revenue_bridge(events: DataFrame, as_of: date) -> DataFrame:
+    """Split each category's change in purchase revenue, last week on the one before, by its causes.
+
+    Traffic, conversion and order value are moved to their new levels in that order, so the three
+    effects add up to the change. Without earlier purchases there is nothing to split.
+    """
+    is_now = F.col("timestamp") >= utc.midnight(as_of - utc.WEEK + utc.DAY)
+
+    def totals(in_week: Column, suffix: str) -> list[Column]:
+        bought = in_week & is_type(PURCHASE)
+        return [
+            F.count_if(in_week).alias(f"events_{suffix}"),
+            F.count_if(bought).alias(f"purchases_{suffix}"),
+            sum_or_zero(F.when(bought, F.col("revenue"))).alias(f"revenue_{suffix}"),
+        ]
+
+    before, now = F.col("revenue_before"), F.col("revenue_now")
+    comparable = F.when(F.col("purchases_before") > 0, before)
+    at_new_traffic = comparable * ratio("events_now", "events_before")
+    at_new_conversion = comparable * ratio("purchases_now", "purchases_before")
+    return (
+        events.where(utc.on_dates(as_of - 2 * utc.WEEK + utc.DAY, as_of))
+        .groupBy("category")
+        .agg(*totals(~is_now, "before"), *totals(is_now, "now"))
+        .select(
+            "category",
+            before,
+            now,
+            (at_new_traffic - before).alias("traffic_effect"),
+            (at_new_conversion - at_new_traffic).alias("conversion_effect"),
+            (now - at_new_conversion).alias("order_value_effect"),
+        )
+    )
