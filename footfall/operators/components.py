@@ -1,83 +1,59 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014).
 
-Between the star steps every task joins up the bounded share of links that it holds, which spares
-most of the passes. Even very long chains take few of them.
+Each pass is two joins over no more links than the graph began with, and a chain of n nodes takes
+about log2(n) passes. No task ever holds a component, or all the links of a hot node.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import SaltedRows
-from footfall.session import materialize, materialize_measured
-
-LINKS_PER_TASK = 2_000_000
+from footfall.operators import skew
+from footfall.operators.joins import SaltedRows, join_on
+from footfall.session import materialize
 
 
-def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of two-column edges to its `component`, the smallest node connected to it.
 
     The smallest nodes themselves get no row.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links, found = materialize_measured(links.where("high != low").distinct())
-    while found["rows"]:
-        links = materialize(_joined_up(links, math.ceil(found["rows"] / links_per_task)))
-        if _are_stars(links):
-            break
-        links, found = materialize_measured(_small_star(materialize(_large_star(links))))
+    links = materialize(links.where("high != low").distinct())
+    while (shape := _shape(links)).is_tangled:
+        links = materialize(_large_star(links, shape.has_hot_node))
+        links = materialize(_small_star(links, shape.has_hot_node))
     return links.toDF("node", "component")
 
 
-def _joined_up(links: DataFrame, tasks: int) -> DataFrame:
-    """Link each node to the smallest one that it reaches through the links of its own task."""
-
-    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        own = pd.concat(frames)
-        codes, nodes = pd.factorize(pd.concat([own["high"], own["low"]]), sort=True)
-        high, low = np.split(codes, 2)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            ends = np.sort([root[low], root[high]], axis=0)
-            np.minimum.at(root, ends[1], ends[0])
-            while (root[root] != root).any():
-                root = root[root]
-        members = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pd.DataFrame({"high": nodes[members], "low": nodes[root[members]]})
-
-    return links.repartition(tasks, "high", "low").mapInPandas(join_up, links.schema).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Tell whether every node with a smaller neighbour has no other link."""
+def _shape(links: DataFrame) -> Row:
+    """Whether some node with a smaller neighbour has a second link, and whether one is hot."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("is_high"))
-    return nodes.where("is_high = 1 AND links > 1").isEmpty()
+    return nodes.agg(
+        F.bool_or((F.col("is_high") == 1) & (F.col("links") > 1)).alias("is_tangled"),
+        F.bool_or(F.col("links") > skew.HOT_ROWS).alias("has_hot_node"),
+    ).first()
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
+def _with_smallest_neighbour(links: DataFrame, end: str, salted: bool) -> DataFrame:
+    """Add `smallest`, the least of the smaller neighbours of one end; null if it has none."""
+    smallest = links.groupBy(F.col("high").alias(end)).agg(F.min(links["low"]).alias("smallest"))
+    if salted:
+        return SaltedRows(links, [end]).join(smallest, "left")
+    return join_on(links, smallest, [end], "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    handed_on = SaltedRows(links, ["low"]).join(onward, "left")
+    handed_on = _with_smallest_neighbour(links, "low", salted)
     return handed_on.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    linked = SaltedRows(links, ["high"]).join(_smallest_neighbours(links))
+    linked = _with_smallest_neighbour(links, "high", salted)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return linked.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

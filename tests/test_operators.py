@@ -208,14 +208,14 @@ def test_frequent_itemsets_of_every_size(spark):
     assert_same_rows(frequent_itemsets(memberships(spark, groups), 3), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [25, 10_000])
-def test_components_follow_long_chains_and_wide_stars(spark, links_per_task):
+@pytest.mark.parametrize("any_skew", ["no hot keys", "some hot keys"], indirect=True)
+def test_components_follow_long_chains_and_wide_stars(spark, any_skew):
     names = [f"n{number}" for number in range(130)] + ["～", "\U0001f600"]
     random.Random(10).shuffle(names)
     chain, star, ring = names[:80], names[80:125], names[125:]
     edges = [*pairwise(chain), *[(max(star), leaf) for leaf in star], *pairwise([*ring, ring[0]])]
     links = literal_rows(spark, edges * 2, "a string, b string")
-    found = connected_components(links, links_per_task)
+    found = connected_components(links)
     parts = (chain, star, ring)
     assert_same_rows(found, [(n, min(part)) for part in parts for n in part if n != min(part)])
 
