@@ -31,6 +31,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     app_name: str = "footfall",
@@ -69,6 +71,17 @@ def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return missing
 
 
+@contextmanager
+def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session does not have until the block ends."""
+    applied = set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -112,6 +125,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Materialise rows as Parquet, which suits large results of which later steps read a part.
+
+    The shuffle files behind the rows are released as soon as these are written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    with settings_for_now(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions read them; lost parts are computed again."""

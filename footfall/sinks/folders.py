@@ -27,6 +27,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._path_class(self.path))
+
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
         return self._files.exists(self._entry(name))
@@ -46,9 +50,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file that must not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
         stream = self._files.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
