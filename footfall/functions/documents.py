@@ -8,6 +8,7 @@ document, and then typed one by one.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# Marks the frame that a text is parsed in. No sender can know it, so no text can close the frame.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
 
 def evaluated_once(value: Column) -> Column:
     """A costly value as a column that later filters and projections will not compute again."""
@@ -39,32 +43,35 @@ def event_members(fields: Iterable[str] = EVENT_FIELDS, location: bool = False)
     return {**members, "location": "variant"} if location else members
 
 
-def _struct_of(members: Mapping[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
-
-
-def _with_value(rows: DataFrame, text: str, value_type: str, name: str) -> DataFrame:
-    """Add the text's one JSON value of a type, or null if the text is anything else.
+def _with_value(
+    rows: DataFrame, text: str, members: Mapping[str, str], name: str, is_array: bool = False
+) -> DataFrame:
+    """Add the text's one JSON object, or array of objects, or null if it is anything else.
 
     The text is parsed as the first of two array elements, which makes the parser read all of it.
     """
     let_last_member_win(rows.sparkSession)
-    framed = F.concat(F.lit('{"framed":['), F.col(text), F.lit(",null]}"))
-    frame = F.from_json(framed, f"framed array<{value_type}>, broken string", _STRICT_JSON)
-    values = F.col(name)["framed"]
-    is_whole = F.col(name)["broken"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull()
+    fields = ", ".join(f"`{key}`: {kind}" for key, kind in {**members, _SEAL: "boolean"}.items())
+    value_type, closing = f"struct<{fields}>", f'{{"{_SEAL}":true}}'
+    values = F.col(name)[_SEAL]
+    last = F.get(values, 1)
+    if is_array:
+        value_type, closing, last = f"array<{value_type}>", f"[{closing}]", F.get(last, 0)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(text), F.lit(f",{closing}]}}"))
+    frame = F.from_json(framed, f"{_SEAL} array<{value_type}>, broken string", _STRICT_JSON)
+    is_whole = F.col(name)["broken"].isNull() & (F.size(values) == 2) & last[_SEAL]
     parsed = rows.withColumn(name, evaluated_once(frame))
     return parsed.withColumn(name, F.when(is_whole, F.get(values, 0)))
 
 
 def with_document(rows: DataFrame, members: Mapping[str, str], text: str = "body") -> DataFrame:
     """Add `document`: the members of the text if it is one valid JSON object, else null."""
-    return _with_value(rows, text, _struct_of(members), "document")
+    return _with_value(rows, text, members, "document")
 
 
 def with_documents(rows: DataFrame, members: Mapping[str, str], text: str = "body") -> DataFrame:
     """Add `documents`: the elements of the text if it is one JSON array of objects, else null."""
-    parsed = _with_value(rows, text, f"array<{_struct_of(members)}>", "documents")
+    parsed = _with_value(rows, text, members, "documents", is_array=True)
     only_objects = F.forall("documents", lambda element: element.isNotNull())
     return parsed.withColumn("documents", F.when(only_objects, F.col("documents")))
 
@@ -125,7 +132,7 @@ def on_one_line(text: Column | str) -> Column:
 def with_variant(rows: DataFrame, text: str = "body") -> DataFrame:
     """Add `variant`: the text's one JSON value, with no schema given, or null if it has none."""
     let_last_member_win(rows.sparkSession)
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",null]")))
-    value, end, surplus = (F.try_variant_get("variant", f"$[{i}]", "variant") for i in range(3))
-    parsed = rows.withColumn("variant", evaluated_once(framed))
-    return parsed.withColumn("variant", F.when(F.is_variant_null(end) & surplus.isNull(), value))
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_SEAL}"]')))
+    is_whole = F.try_variant_get("variant", "$[1]", "string") == _SEAL
+    value = F.when(is_whole, F.try_variant_get("variant", "$[0]", "variant"))
+    return rows.withColumn("variant", evaluated_once(framed)).withColumn("variant", value)

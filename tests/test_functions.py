@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -31,6 +32,7 @@ NOT_ONE_OBJECT = [
     *['{"user_id": "u"', '{"user_id": "u"} x', '{"user_id": "u"}{}', "{},{}", "{},null", "{}]}"],
     *["{'user_id': 'u'}", '{"price": NaN}', '{"other": Infinity}', '{"price": 01}', '{"a": 1,}'],
     *['{"other": "line\nbreak"}', '{"user_id": "\\x"}', '{"other": [1 2]}', "{} // note"],
+    *['{"event_id":"a"},null]} junk', '{"event_id":"b"},null],"z":[1', '{"event_id":"c"},null] x'],
 ]
 
 
@@ -98,9 +100,30 @@ def test_only_one_whole_object_is_a_document(spark):
     assert [row.body for row in untyped.select("body").collect()] == objects
 
 
+def test_random_endings_are_judged_like_python_judges_them(spark):
+    def kind_of(text: str) -> type | None:
+        try:
+            return type(json.loads(text))
+        except ValueError:
+            return None
+
+    draw = random.Random(1)
+    pieces = [",null", ",{}", ",[{}]", "]", "}", "]}", ',"z":[1', ',"framed":[{}', " ", '"', "x"]
+    bodies = {
+        draw.choice(["{}", "[{}]"]) + "".join(draw.choices(pieces, k=draw.randrange(5)))
+        for _ in range(20_000)
+    }
+    parsed = with_variant(with_documents(with_document(texts(spark, bodies), {}), {}))
+    is_struct = json_kind(F.col("variant")).eqNullSafe("struct")
+    verdicts = parsed.select("body", F.isnotnull("document"), is_struct, F.isnotnull("documents"))
+    for body, *found in tuples(verdicts):
+        assert found == [kind_of(body) is dict] * 2 + [kind_of(body) is list]
+
+
 def test_only_an_array_of_objects_is_a_batch(spark):
     sizes = {"[]": 0, '[\n {"price": "x"},\n {}\n]': 2}
     sizes.update(dict.fromkeys(["", "{}", "[1]", "[null]", "[[]]", "[{}", "[{}] x", "[{}],[{}]"]))
+    sizes['[{"event_id":"a"}],null]} junk'] = None
     parsed = with_documents(texts(spark, sizes), event_members())
     assert dict(parsed.select("body", F.array_size("documents")).collect()) == sizes
 
