@@ -37,6 +37,9 @@ def shared_groups(
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
+    # An item in too few groups can share enough with none, and most items are such.
+    common = memberships.groupBy("item").count().where(F.col("count") >= min_shared)
+    memberships = materialize(join_on(memberships, common, ["item"], "semi"))
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     large, found = materialize_measured(sizes.where(F.col("size") > small_group))
     if found["rows"]:

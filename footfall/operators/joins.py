@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import pieces_per_key
+from footfall.session import cached, cores
+
+_ROWS_PER_PINNED_PARTITION = 2_000_000
 
 
 def join_on(
@@ -42,9 +46,31 @@ class SaltedRows:
         """The same rows as `join_on` gives."""
         if self._pieces is None:
             return join_on(self.rows, lookup, self.keys, how)
-        dealt = self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), self._pieces))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
-        return join_on(dealt, repeated, [*self.keys, "_salt"], how).drop("_salt")
+        keys = [*self.keys, "_salt"]
+        return join_on(self._dealt(), self._repeated(lookup), keys, how).drop("_salt")
+
+    @contextmanager
+    def pinned(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Shuffle and sort the rows once, and give an inner join that moves only its lookup.
+
+        This is for iterations, and for keys that are never null. The rows stay on the executors
+        until the block ends; parts that are lost are made again.
+        """
+        keys = [*self.keys, *([] if self._pieces is None else ["_salt"])]
+        tasks = max(cores(self.rows.sparkSession), self.rows.count() // _ROWS_PER_PINNED_PARTITION)
+        with cached(self._dealt().repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
+            placed.count()
+            yield lambda lookup: placed.join(self._repeated(lookup), keys).drop("_salt")
+
+    def _dealt(self) -> DataFrame:
+        if self._pieces is None:
+            return self.rows
+        return self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), self._pieces))
+
+    def _repeated(self, lookup: DataFrame) -> DataFrame:
+        if self._pieces is None:
+            return lookup
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
 
 
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:

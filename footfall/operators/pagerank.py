@@ -1,7 +1,7 @@
 """Weighted PageRank by power iteration.
 
 Scores are kept at the scale at which jumps bring every node 1, so a step needs no grand total and
-is just a join and a sum. Several steps share one job, one shuffle of the edges and one checkpoint.
+is just a join and a sum. The edges are shuffled once, and several steps share a checkpoint.
 """
 
 from __future__ import annotations
@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import SaltedRows, stacked
-from footfall.operators.walks import with_chances
+from footfall.operators.walks import STEPS_PER_JOB, with_chances
 from footfall.session import materialize, materialize_measured
 
-STEPS_PER_JOB = 6
-
 
 def _own_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """A link from each node to itself that carries no score, but keeps the node in every step.
@@ -39,7 +37,6 @@ def page_rank(
     of the total score.
     """
     links = materialize(stacked([with_chances(edges), _own_links(nodes, edges, damping)]))
-    salted = SaltedRows(links, ["source"])
     score, is_own = F.col("score"), F.col("jumps").isNotNull()
     next_source = F.col("target").alias("source")
     next_score = (1 + damping * F.sum(score * F.col("chance"))).alias("score")
@@ -51,12 +48,14 @@ def page_rank(
     }
 
     scores = links.where(is_own).select("source", F.lit(1 / (1 - damping)).alias("score"))
-    while True:
-        for _ in range(STEPS_PER_JOB - 1):
-            scores = salted.join(scores).groupBy(next_source).agg(next_score)
-        scores, found = materialize_measured(
-            salted.join(scores).groupBy(next_source).agg(next_score, *notes), **totals
-        )
-        if not found["rows"] or found["moved"] <= tolerance * found["score"]:
-            return scores.select("source", score / F.lit(found["score"])).toDF("node", "score")
-        scores = scores.select("source", (score * found["rows"] / found["jumping"]).alias("score"))
+    with SaltedRows(links, ["source"]).pinned() as along_links:
+        while True:
+            for _ in range(STEPS_PER_JOB - 1):
+                scores = along_links(scores).groupBy(next_source).agg(next_score)
+            scores, found = materialize_measured(
+                along_links(scores).groupBy(next_source).agg(next_score, *notes), **totals
+            )
+            if not found["rows"] or found["moved"] <= tolerance * found["score"]:
+                return scores.select("source", score / F.lit(found["score"])).toDF("node", "score")
+            rescaled = score * found["rows"] / found["jumping"]
+            scores = scores.select("source", rescaled.alias("score"))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import ratio, sum_or_zero
+from footfall.functions.measures import sum_or_zero
 from footfall.operators.joins import SaltedRows, join_on, stacked
-from footfall.session import literal_rows, materialize, materialize_measured
+from footfall.session import materialize, materialize_measured
 
-# A chain of at most this many states is solved as one matrix, of 32 MB or less.
-DENSE_STATES = 2_000
+STEPS_PER_JOB = 6
 
 
 def with_exits(edges: DataFrame, exit_state: str) -> DataFrame:
@@ -43,117 +40,101 @@ def with_chances(edges: DataFrame) -> DataFrame:
     return join_on(edges, totals, ["source"]).select("source", "target", chance)
 
 
-def chances_without(
-    edges: DataFrame,
-    start: str,
-    goal: str,
-    tolerance: float = 1e-6,
-    dense_states: int = DENSE_STATES,
-) -> DataFrame:
+def chances_without(edges: DataFrame, start: str, goal: str, tolerance: float = 1e-6) -> DataFrame:
     """For each `state` of an absorbing chain, the chance of getting from start to goal without it.
 
-    Every walk must end in the goal or in another state without edges, and none returns to the
-    start. The result has `base_chance` and `chance_without`. No chain is solved per state: a state
-    cuts the walks that enter it, which are its visits from the start divided by its visits from
-    itself, and that would have gone on from there to the goal. Up to `dense_states` the result is
-    exact; a larger chain is walked until its error is of the order of `tolerance`.
+    Every state must be reachable from the start, every walk must end in the goal or in another
+    state without edges, and none returns to the start. The result has `base_chance` and
+    `chance_without`, each provably within `tolerance` times the base chance.
+
+    No chain is solved per state. A state's *stake* is its expected visits times its chance of
+    leading to the goal. Less the part that returns to the state, that is what its removal costs.
     """
     # Staying in a state changes neither what a walk enters nor where it ends.
     chain = materialize(with_chances(edges.where(F.col("source") != F.col("target"))))
-    if chain.select("target").distinct().count() <= dense_states:
-        visits = _visits_by_inversion(chain, start, goal)
-    else:
-        visits = _visits_by_walking(chain, start, goal, tolerance)
-
-    origin, state = F.col("origin"), F.col("state")
-    reaches_goal = visits.where((origin == start) & (state == goal)).agg(F.sum("visits")).first()
-    base_chance = F.lit(reaches_goal[0] or 0.0)
-
-    def visits_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("visits")).otherwise(0.0))
-
-    entered = visits_where(origin == start) / (1 + visits_where(origin == state))
-    without = F.greatest(base_chance - entered * visits_where(state == goal), F.lit(0.0))
+    ends = chain.select(F.explode(F.array("source", "target")).alias("state"))
+    states = materialize(ends.distinct())
+    base_chance, losses = 0.0, states.withColumn("loss", F.lit(0.0))
+    if not states.where(F.col("state") == goal).isEmpty():
+        stakes, base_chance, length = _stakes(chain, states, start, goal, tolerance / 2)
+        returned = _returned(chain, states, stakes, goal, tolerance / 2 * base_chance / length)
+        losses = stacked([losses, stakes.toDF("state", "loss"), returned])
+    without = F.greatest(base_chance - F.sum("loss"), F.lit(0.0))
     return (
-        visits.groupBy(F.when(origin == start, state).otherwise(origin).alias("removed"))
-        .agg(base_chance.alias("base_chance"), without.alias("chance_without"))
-        .withColumnRenamed("removed", "state")
-        .where(~state.isin(start, goal))
+        losses.where(~F.col("state").isin(start, goal))
+        .groupBy("state")
+        .agg(F.lit(base_chance).alias("base_chance"), without.alias("chance_without"))
     )
 
 
-def _visits_by_inversion(chain: DataFrame, start: str, goal: str) -> DataFrame:
-    """Expected visits from the start, to the goal and back to oneself, in a chain of few states."""
-
-    def invert(steps: pd.DataFrame) -> pd.DataFrame:
-        codes, states = pd.factorize(pd.concat([steps["source"], steps["target"]]), sort=True)
-        step, stay = np.zeros((len(states), len(states))), np.eye(len(states))
-        step[tuple(np.split(codes, 2))] = steps["chance"]
-        visits = np.linalg.solve(stay - step, step)
-        origin, state = np.nonzero((stay > 0) | (states == start)[:, None] | (states == goal))
-        return pd.DataFrame(
-            {"origin": states[origin], "state": states[state], "visits": visits[origin, state]}
-        )
-
-    schema = "origin string, state string, visits double"
-    return materialize(chain.groupBy(F.lit("chain")).applyInPandas(invert, schema))
+def _stakes(
+    chain: DataFrame, states: DataFrame, start: str, goal: str, tolerance: float
+) -> tuple[DataFrame, float, float]:
+    """Each state's stake, the base chance, and a bound on the expected length of any walk.
 
-
-def _walk(
-    walkers: DataFrame, steps: SaltedRows, counted: Column, tolerance: float, floor: float = 0.0
+    Three quantities take their steps together: `visits` forward from the start, `onward` backward
+    from the goal, and `alive`, each state's chance that a walk from it lasts this long. The
+    largest of these chances bounds all that the steps not yet taken could add.
+    """
+    quantity, state, mass, total = map(F.col, ("quantity", "state", "mass", "total"))
+    quantities = F.explode(F.lit(["visits", "onward", "alive"]))
+    forward = quantity == "visits"
+    moves = chain.withColumn("quantity", quantities).select(
+        quantity,
+        F.when(forward, F.col("source")).otherwise(F.col("target")).alias("state"),
+        F.when(forward, F.col("target")).otherwise(F.col("source")).alias("next"),
+        "chance",
+    )
+    rows = states.withColumn("quantity", quantities)
+    # A link from each state to itself moves no mass, but carries the state's total along.
+    links = stacked([moves, rows.withColumns({"next": state, "chance": F.lit(0.0)})])
+    is_set = F.when(forward, state == start).otherwise((quantity == "alive") | (state == goal))
+    rows = rows.withColumns({"mass": is_set.cast("double"), "total": F.lit(0.0)})
+    moved = F.sum(mass * F.col("chance"))
+    carried = sum_or_zero(F.when(F.col("next") == state, total))
+
+    with SaltedRows(links, ["quantity", "state"]).pinned() as along_links:
+        for steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
+            for _ in range(STEPS_PER_JOB):
+                sums = along_links(rows).groupBy(quantity, "next").agg(moved, moved + carried)
+                rows = sums.toDF("quantity", "state", "mass", "total")
+            rows, found = materialize_measured(
+                rows,
+                alive=F.max(F.when(quantity == "alive", mass)),
+                base=sum_or_zero(F.when(forward & (state == goal), total)),
+            )
+            if found["alive"] < 1:
+                length = steps / (1 - found["alive"])
+                if found["alive"] * (2 * length + 1) <= tolerance * found["base"]:
+                    break
+
+    visits, onward = (sum_or_zero(F.when(quantity == n, total)) for n in ("visits", "onward"))
+    stakes = rows.where(state != goal).groupBy(state).agg((visits * onward).alias("mass"))
+    return stakes, found["base"], length
+
+
+def _returned(
+    chain: DataFrame, states: DataFrame, stakes: DataFrame, goal: str, floor: float
 ) -> DataFrame:
-    """Move the `mass` at each `origin` along steps until less than `tolerance` is under way.
+    """The part of each `state`'s stake that comes back to it, as a negative `loss`.
 
-    The result has the `visits` to each `state` for which `counted` holds. Mass that has thinned
-    out to `floor` walks no further.
+    Stakes are pushed backward (Andersen et al., WAW 2007). Mass up to `floor` waits for more to
+    join it, and mass that is back at its origin rests in the goal. In the end all mass waits or
+    rests, and what waits could return at most `floor` for each step of a walk. The stakes of rare
+    states never set out, so states are not related pair by pair.
     """
-    mass = F.col("mass")
-    rows = walkers.withColumns({"state": F.col("origin"), "visits": F.lit(0.0)})
-    under_way = math.inf
-    while under_way > tolerance:
-        moved = steps.join(rows.where(mass > floor)).select(
-            "origin", F.col("next").alias("state"), (mass * F.col("chance")).alias("mass")
-        )
-        visits = sum_or_zero("visits") + sum_or_zero(mass)
-        rows, found = materialize_measured(
-            stacked([moved, rows.where(counted).drop("mass")])
-            .groupBy("origin", "state")
-            .agg(F.sum(mass).alias("mass"), visits.alias("visits"))
-            .where(counted | (mass > floor)),
-            under_way=sum_or_zero(F.when(mass > floor, mass)),
-        )
-        under_way = found["under_way"]
-    return rows.where(counted).drop("mass")
-
-
-def _visits_by_walking(chain: DataFrame, start: str, goal: str, tolerance: float) -> DataFrame:
-    """The same visits for any number of states, without relating each state to all others.
-
-    One walk goes forward from the start and one backward from the goal. Returns are found by
-    walking backward from each state with the share of the outcome that hangs on it. Such mass is a
-    bound on its own effect (Andersen et al., WAW 2007), so the walks of rare states end at once.
-    """
-    spark, floor, everywhere = chain.sparkSession, tolerance / 100, F.lit(True)
-    origin, state, visits = F.col("origin"), F.col("state"), F.col("visits")
-    forward = SaltedRows(chain.toDF("state", "next", "chance"), ["state"])
-    backward = SaltedRows(chain.toDF("next", "state", "chance"), ["state"])
-
-    def one_walker(place: str) -> DataFrame:
-        return literal_rows(spark, [(place, 1.0)], "origin string, mass double")
-
-    from_start = _walk(one_walker(start), forward, everywhere, floor)
-    to_goal = _walk(one_walker(goal), backward, everywhere, floor, floor)
-    base_chance = from_start.where(state == goal).agg(sum_or_zero(visits)).first()[0] or 1.0
-    onward = to_goal.select(state, visits.alias("onward"))
-    stakes = from_start.join(onward, "state").select(
-        state.alias("origin"), (visits * F.col("onward") / base_chance).alias("mass")
-    )
-    returns = _walk(stakes, backward, origin == state, floor, floor).join(stakes, "origin")
-    return stacked(
-        [
-            from_start,
-            to_goal.toDF("state", "origin", "visits").where(origin != start),
-            returns.select(origin, state, ratio(visits, "mass").alias("visits")),
-            chain.select(F.lit(start), "target", F.lit(0.0)).toDF(*from_start.columns),
-        ]
-    )
+    origin, state, mass, moving = map(F.col, ("origin", "state", "mass", "is_moving"))
+    moves = chain.toDF("next", "state", "chance").withColumn("is_moving", F.lit(True))
+    waits = states.withColumns({"next": state, "chance": F.lit(1.0), "is_moving": F.lit(False)})
+    is_moving = (mass > floor) & (state != goal)
+    arrival = F.when(moving & (F.col("next") == origin), goal).otherwise(F.col("next"))
+    rows, under_way = stakes.withColumn("origin", state), True
+    with SaltedRows(stacked([moves, waits]), ["state", "is_moving"]).pinned() as along_links:
+        while under_way:
+            for _ in range(STEPS_PER_JOB):
+                pushed = along_links(rows.withColumn("is_moving", is_moving))
+                sums = pushed.groupBy(origin, arrival).agg(F.sum(mass * F.col("chance")))
+                rows = sums.toDF("origin", "state", "mass")
+            rows, found = materialize_measured(rows, under_way=F.count_if(is_moving))
+            under_way = found["under_way"]
+    return rows.where(state == goal).select(origin.alias("state"), (-mass).alias("loss"))

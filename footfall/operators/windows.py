@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions import utc
 from footfall.operators.joins import stacked
 from footfall.operators.skew import find_hot_keys
+from footfall.session import materialize
 
 SLICE = "slice"
-TIME_SLICE = timedelta(minutes=10)
+
+# Slices that are cut by count hold at most 2 ** this many rows.
+SLICE_ROW_BITS = 13
 
 _SLICES_PER_E_FOLD = 1024
 
@@ -35,28 +36,21 @@ _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 class SlicedWindow:
     """An ascending order within keys, with a slice number that never falls along that order.
 
-    The keys for which `is_hot` holds are sliced; with None, no key is.
+    The keys for which `is_hot` holds are sliced; with None, no key is. Without a `slice_number`,
+    their rows are cut into slices by count, however they crowd along the order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column
+    slice_number: Column | None
     is_hot: Column | None
 
     @classmethod
     def over_time(
-        cls,
-        events: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        length: timedelta = TIME_SLICE,
+        cls, events: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> SlicedWindow:
-        """Slice the keys that are hot in `events` by the clock; `order` begins with a timestamp.
-
-        The window serves for any rows that are derived from those events. The calendar bounds the
-        number of slices.
-        """
-        return cls(keys, order, utc.period_number(order[0], length), find_hot_keys(events, keys))
+        """Slice the keys that are hot in `events`, for any rows that are derived from these."""
+        return cls(keys, order, None, find_hot_keys(events, keys))
 
     @classmethod
     def over_numbers(cls, keys: Sequence[str], value: str) -> SlicedWindow:
@@ -81,12 +75,11 @@ class SlicedWindow:
         what keeps a pile of copies out of a single slice.
         """
         previous, running, overall = previous or {}, running or {}, overall or {}
-        is_hot = F.lit(False) if self.is_hot is None else self.is_hot
-        place = {SLICE: F.when(is_hot, self.slice_number), "_is_row": F.lit(True)}
-        sliced = rows.withColumns({**place, **previous, **running, **overall})
+        values = {"_is_row": F.lit(True), **previous, **running, **overall}
+        sliced = self._sliced(rows).withColumns(values)
         if self.is_hot is not None:
-            seeds = self._seeds(sliced.where(is_hot), [*previous], [*running], [*overall])
-            sliced = stacked([sliced, seeds])
+            hot = sliced.where(F.isnotnull(SLICE))
+            sliced = stacked([sliced, self._seeds(hot, [*previous], [*running], [*overall])])
 
         part = Window.partitionBy(*self.keys, SLICE).orderBy("_is_row", *self.order)
         before, so_far = part.rowsBetween(*_EARLIER), part.rowsBetween(*_SO_FAR)
@@ -99,6 +92,17 @@ class SlicedWindow:
         )
         return scanned.where("_is_row").drop("_is_row")
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `slice`, which is null for the keys that stay whole."""
+        if self.is_hot is None:
+            return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        if self.slice_number is not None:
+            return rows.withColumn(SLICE, F.when(self.is_hot, self.slice_number))
+        along = [*self.keys, *self.order, F.xxhash64(*rows.columns)]
+        ranges = rows.where(self.is_hot).repartitionByRange(*along).sortWithinPartitions(*along)
+        number = F.shiftright(F.monotonically_increasing_id(), SLICE_ROW_BITS)
+        return stacked([rows.where(~self.is_hot), materialize(ranges.withColumn(SLICE, number))])
+
     def _seeds(
         self, sliced: DataFrame, previous: list[str], running: list[str], overall: list[str]
     ) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.operators import skew
+from footfall.operators import skew, windows
 from footfall.session import build_session
 from footfall.sinks.warehouse import Warehouse
 from tests.awkward_data import write_awkward_dataset
@@ -40,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,5 +72,6 @@ def any_skew(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) ->
     """Lower the limits on hot keys until small inputs take each of the ways that large ones can."""
     if request.param != "no hot keys":
         monkeypatch.setattr(skew, "HOT_ROWS", 50)
+        monkeypatch.setattr(windows, "SLICE_ROW_BITS", 3)
     if request.param == "too many hot keys to list":
         monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)

@@ -59,7 +59,7 @@ def test_markov_attribution_against_one_chain_per_campaign(spark, data_dir):
     base = absorption_chance(steps, start, bought)
     without = {name: absorption_chance(steps, start, bought, name) for name in journeys_with}
     expected = [(c, n, base, without[c], 1 - without[c] / base) for c, n in journeys_with.items()]
-    assert_same_rows(queries.attribution_markov(spark, data_dir), expected)
+    assert_same_rows(queries.attribution_markov(spark, data_dir), expected, tolerance=1e-6)
 
 
 def test_markov_attribution_without_any_purchase(spark):

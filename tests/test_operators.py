@@ -49,7 +49,7 @@ def test_only_a_hot_key_is_sliced_and_its_slices_are_small(spark):
     scanned = window.scan(rows, running={"position": F.lit(1)})
     assert scanned.agg(F.max("position")).first()[0] == 30_000
     slices = scanned.groupBy("key", SLICE).count().collect()
-    assert max(row["count"] for row in slices) == 200
+    assert max(row["count"] for row in slices) <= 8192
     assert {row.key for row in slices if row[SLICE] is not None} == {None}
     assert find_hot_keys(rows.dropna(), ["key"]) is None
 
@@ -193,6 +193,15 @@ def test_giant_groups_are_never_paired(spark):
     assert_same_rows(best, [("i000000", 3, 99_999), ("i000001", 3, 99_999), ("i000002", 3, 2)])
 
 
+def test_giant_groups_that_only_partly_overlap_are_not_paired_either(spark):
+    spans = "stack(3, 'a', id < 70000, 'b', id >= 30000, 'c', id % 2 = 0) AS (group, is_member)"
+    giants = spark.range(100_000).selectExpr("id AS item", spans).where("is_member")
+    best = shared_groups(giants.select("group", "item"), best=1)
+    # The best partner is the smallest other item that lies in all of an item's own groups.
+    expected = [(0, 2, 14_999), (2, 2, 1), (30_000, 2, 35_000), (30_000, 3, 19_999), (30_002, 3, 1)]
+    assert_same_rows(best.groupBy("partner", "shared").count(), expected)
+
+
 def test_frequent_itemsets_of_every_size(spark):
     draw = random.Random(9)
     groups = {f"g{n}": set(draw.sample("abcdefgh", draw.randint(1, 6))) for n in range(50)}
@@ -235,12 +244,12 @@ def test_page_rank_reaches_the_solution_of_the_linear_system(spark, monkeypatch,
     assert_same_rows(scores, dense_page_rank(nodes, weights).items(), tolerance=1e-10)
 
 
-@pytest.mark.parametrize(("dense_states", "tolerance"), [(100, 1e-12), (0, 1e-4)])
-def test_chances_without_a_state_equal_solving_the_cut_chain(spark, dense_states, tolerance):
+@pytest.mark.parametrize("tolerance", [1e-12, 1e-4])
+def test_chances_without_a_state_equal_solving_the_cut_chain(spark, tolerance):
     weights = {("start", "a"): 5, ("start", "b"): 2, ("a", "a"): 90, ("a", "b"): 1, ("b", "a"): 1}
     weights |= {("b", "c"): 1, ("a", "goal"): 3, ("b", "goal"): 2, ("a", "out"): 4, ("c", "out"): 1}
     edges = literal_rows(spark, [(*edge, weight) for edge, weight in weights.items()], EDGES)
-    found = chances_without(edges, "start", "goal", tolerance, dense_states).where("state != 'out'")
+    found = chances_without(edges, "start", "goal", tolerance).where("state != 'out'")
     base = absorption_chance(weights, "start", "goal")
     expected = [(s, base, absorption_chance(weights, "start", "goal", without=s)) for s in "abc"]
     assert_same_rows(found, expected, tolerance=tolerance)
@@ -262,3 +271,12 @@ def test_exits_close_every_sequence(spark):
     steps = [("start", "a", 3), ("a", "a", 4), ("a", "b", 1), ("start", "b", 1), ("b", "a", 2)]
     closed = with_exits(literal_rows(spark, steps, EDGES), "end")
     assert_same_rows(closed, [*steps, ("a", "end", 4)])
+
+
+def test_a_burst_on_one_instant_is_cut_into_small_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    rows = spark.range(200_000).selectExpr("'robot' AS key", "timestamp_micros(0) AS timestamp", "id")
+    window = SlicedWindow.over_time(rows, ["key"], ["timestamp", "id"])
+    scanned = window.scan(rows, running={"place": F.lit(1)})
+    assert scanned.where("place != id + 1").isEmpty()
+    assert scanned.groupBy("slice").count().agg(F.max("count")).first()[0] <= 8192

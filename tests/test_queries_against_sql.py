@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 import footfall
-from footfall.operators import skew
+from footfall.operators import skew, windows
 from footfall.statements import statement
 from tests.support import assert_same_rows, run_sql
 
@@ -58,5 +58,6 @@ def test_query_agrees_with_its_sql_when_many_keys_are_hot(
     spark, awkward_dir, monkeypatch, package, name
 ):
     monkeypatch.setattr(skew, "HOT_ROWS", 7)
+    monkeypatch.setattr(windows, "SLICE_ROW_BITS", 2)
     expected = run_sql(statement(package, name), awkward_dir)
     assert_same_rows(_query(package, name)(spark, awkward_dir), expected)
