@@ -142,19 +142,20 @@ def transitions(events: DataFrame) -> DataFrame:
 def entry_points(events: DataFrame) -> DataFrame:
     """How sessions turn out by the way they begin: the type, campaign and device of the opening.
 
-    A session bounces if all its events fall on one instant.
+    All rows of a session count, whatever their type; one without a time opens it only if no other
+    can. A session bounces if its events do not fall on two instants.
     """
     opening = ["event_type", "ad_campaign_id", "device_type"]
-    steps = _session_steps(events)
-    sessions = steps.groupBy("session_id").agg(
-        F.min(F.struct("timestamp", *opening)).alias("opening"),
+    in_sessions = events.where(is_filled("session_id"))
+    sessions = in_sessions.groupBy("session_id").agg(
+        F.min(F.struct(F.isnull("timestamp"), "timestamp", *opening)).alias("opening"),
         utc.seconds_between(F.min("timestamp"), F.max("timestamp")).alias("seconds"),
         F.bool_or(is_type(PURCHASE)).alias("purchased"),
         F.sum("revenue").alias("revenue"),
     )
     return sessions.groupBy(*[f"opening.{name}" for name in opening]).agg(
         F.count("*").alias("sessions"),
-        ratio(F.count_if(F.col("seconds") == 0), F.count("*")).alias("bounce_rate"),
+        ratio(F.count_if(F.zeroifnull("seconds") == 0), F.count("*")).alias("bounce_rate"),
         ratio(F.count_if("purchased"), F.count("*")).alias("purchase_rate"),
         F.avg("seconds").alias("mean_seconds"),
         F.sum("revenue").alias("revenue"),
@@ -185,7 +186,7 @@ def _journey_fragments(events: DataFrame) -> DataFrame:
     order = ["timestamp", "event_type"]
     revenue = F.sum("revenue").alias("revenue")
     steps = _session_steps(events)
-    marked = SlicedWindow.over_time(steps, ["session_id"], order, timedelta(minutes=1)).scan(
+    marked = SlicedWindow.over_time(steps, ["session_id"], order).scan(
         steps.groupBy("session_id", *order).agg(revenue),
         previous={"type_before": F.col("event_type")},
     )

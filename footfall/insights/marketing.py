@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.functions.measures import count_type, is_type, ratio, sum_or_zero
+from footfall.functions.measures import is_type, ratio, sum_or_zero
 from footfall.operators.cooccurrence import shared_groups
 from footfall.operators.joins import join_on, stacked
 from footfall.operators.timeline import latest_before, sums_in_range
@@ -127,14 +127,23 @@ def frequency_response(events: DataFrame) -> DataFrame:
 
     A user is reached on each date with an event of the campaign other than a purchase. Users are
     banded by these dates into 1, 2 to 3, 4 to 7 and so on, each band known by its `least_days`.
+    All that a user buys from the moment of first being reached counts, whatever it is tagged with.
     """
-    reached_on = F.when(~F.col("event_type").eqNullSafe(PURCHASE), utc.date_of())
+    timed = events.dropna(subset=_ON_TIMELINE)
+    reached = materialize(
+        timed.where(F.isnotnull("ad_campaign_id") & ~F.col("event_type").eqNullSafe(PURCHASE))
+        .groupBy("ad_campaign_id", "user_id")
+        .agg(F.count_distinct(utc.date_of()).alias("days"), F.min("timestamp").alias("timestamp"))
+    )
+    purchases = timed.where(is_type(PURCHASE))
+    totals = purchases.groupBy("user_id").agg(F.count("*").alias("ever"))
+    counted = sums_in_range(
+        reached, purchases, ["user_id"], {"earlier": F.lit(1)}, before=None, after=-utc.MICROSECOND
+    )
     least_days = F.pow(2, F.length(F.bin("days")) - 1).cast("int").alias("least_days")
     return (
-        events.dropna(subset=["ad_campaign_id", *_ON_TIMELINE])
-        .groupBy("ad_campaign_id", "user_id")
-        .agg(F.count_distinct(reached_on).alias("days"), count_type(PURCHASE).alias("bought"))
-        .where(F.col("days") > 0)
+        join_on(counted, totals, ["user_id"], "left")
+        .withColumn("bought", F.zeroifnull("ever") - F.col("earlier"))
         .groupBy("ad_campaign_id", least_days)
         .agg(
             F.count("*").alias("users"),

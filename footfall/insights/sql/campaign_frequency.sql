@@ -1,11 +1,15 @@
-WITH reached AS (
-    SELECT ad_campaign_id,
-           count(DISTINCT date) FILTER (event_type IS DISTINCT FROM 'purchase') AS days,
-           count(*) FILTER (event_type = 'purchase') AS bought
-    FROM ({{sources/stored_events}})
-    WHERE ad_campaign_id IS NOT NULL AND user_id IS NOT NULL AND date IS NOT NULL
+WITH timed AS (
+    FROM ({{sources/stored_events}}) WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+), reach AS (
+    SELECT ad_campaign_id, user_id, count(DISTINCT date) AS days, min(timestamp) AS since
+    FROM timed
+    WHERE ad_campaign_id IS NOT NULL AND event_type IS DISTINCT FROM 'purchase'
     GROUP BY ad_campaign_id, user_id
-    HAVING days > 0
+), reached AS (
+    SELECT reach.ad_campaign_id, days, count(timed.user_id) AS bought
+    FROM reach LEFT JOIN timed
+      ON timed.user_id = reach.user_id AND event_type = 'purchase' AND timestamp >= since
+    GROUP BY reach.ad_campaign_id, reach.user_id, days
 )
 SELECT ad_campaign_id, CAST(pow(2, floor(log2(days))) AS INTEGER) AS least_days,
        count(*) AS users, count(*) FILTER (bought > 0) AS buyers,
