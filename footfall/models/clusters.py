@@ -19,8 +19,10 @@ ACTIVITY_COUNTS = {
     "ad_clicks": AD_CLICK,
 }
 
-# K-means finds a local optimum, so the best of several starts is kept.
+# K-means finds a local optimum, so the best of several starts is kept. More are tried while all
+# leave a cluster empty.
 STARTS = 3
+MAX_STARTS = 30
 
 
 def _coordinates() -> list[Column]:
@@ -41,12 +43,13 @@ def _centres(users: DataFrame, clusters: int) -> list[list[float]]:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)
 
-    complete, first_seed = [], 0
-    while not complete:
-        models = side_by_side(users.sparkSession, fit, range(first_seed, first_seed + STARTS))
-        complete = [m for m in models if sum(map(bool, m.summary.clusterSizes)) == clusters]
-        first_seed += STARTS
-    best = min(complete, key=lambda model: model.summary.trainingCost)
+    def empty_clusters(model: KMeansModel) -> int:
+        return clusters - sum(map(bool, model.summary.clusterSizes))
+
+    models = []
+    while len(models) < MAX_STARTS and all(map(empty_clusters, models)):
+        models += side_by_side(users.sparkSession, fit, range(len(models), len(models) + STARTS))
+    best = min(models, key=lambda model: (empty_clusters(model), model.summary.trainingCost))
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -1,74 +1,92 @@
 """The purchases that campaigns caused, estimated by coarsened exact matching.
 
-Busy users see more ads and buy more anyway, so a plain comparison flatters every campaign. Users
-are put in strata of like activity and buying history, and those whom a campaign reached are
-compared with the rest of their own strata. This is observational: a difference between users
-that the strata do not capture is still counted as an effect.
+Busy users see more ads and buy more anyway, so a plain comparison flatters every campaign. On the
+day that a campaign first reaches a user, that user is compared with the others who came that day,
+had a like history before it and were not yet reached. Only purchases after the ad count, and for
+the peers those in an equal period after their arrival. This is observational: a difference between
+users that their histories do not show is still counted as an effect.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.functions.measures import count_type, ratio, sum_or_zero
+from footfall.functions.measures import count_type, is_type, ratio, sum_or_zero
 from footfall.operators.joins import join_on
+from footfall.operators.timeline import sums_in_range
 from footfall.schema import PURCHASE
 from footfall.session import materialize
 
-_STRATUM = ["activity", "earlier_activity", "earlier_purchases"]
+_STRATUM = ["date", "earlier_days", "earlier_purchases"]
 
 
 def _band(count: Column, per_doubling: int = 1) -> Column:
     return F.floor(F.log2(count + 1) * per_doubling)
 
 
-def _moments(prefix: str) -> list[Column]:
-    purchases = F.col("purchases").cast("double")
-    return [
-        F.count("*").alias(f"{prefix}_users"),
-        F.sum(purchases).alias(f"{prefix}_sum"),
-        F.sum(purchases * purchases).alias(f"{prefix}_squares"),
-    ]
+def _arrivals(events: DataFrame, is_visit: Column) -> DataFrame:
+    """Each user's first visit of each date, with the stratum of their history before that date."""
+    earlier = Window.partitionBy("user_id").orderBy("date")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("user_id", utc.date_of().alias("date")).agg(
+        F.min(F.when(is_visit, F.col("timestamp"))).alias("timestamp"),
+        count_type(PURCHASE).alias("bought"),
+    )
+    histories = {
+        "earlier_days": _band(F.count("*").over(earlier), per_doubling=2),
+        "earlier_purchases": _band(F.zeroifnull(F.sum("bought").over(earlier))),
+    }
+    return days.withColumns(histories).dropna(subset="timestamp").drop("bought")
 
 
-def incremental_lift(events: DataFrame, first: date, last: date) -> DataFrame:
-    """Per campaign, the purchases of the users it reached in a period beyond those of their peers.
+def incremental_lift(events: DataFrame, horizon: timedelta = utc.WEEK) -> DataFrame:
+    """Per campaign, the purchases within `horizon` of being reached beyond those of the peers.
 
-    `matched_users` are the reached users who have unreached peers, and the other figures are
-    theirs. `lift` is the incremental purchases as a share of the expected ones.
+    `matched_users` are the reached users who have peers, and the other figures are theirs. `lift`
+    is the incremental purchases as a share of the expected ones.
     """
-    known = events.dropna(subset="user_id").where(utc.on_dates(None, last))
-    in_period = F.col("timestamp") >= utc.midnight(first)
-    now = F.col("in_period")
-    users = materialize(
-        known.groupBy("user_id", "session_id", in_period.alias("in_period"))
-        .agg(count_type(PURCHASE).alias("bought"))
-        .groupBy("user_id")
+    events = events.dropna(subset=["user_id", "timestamp"])
+    # A campaign named on the purchase itself may be the result of buying, not a cause of it.
+    is_visit = ~F.col("event_type").eqNullSafe(PURCHASE)
+
+    def with_purchases(moments: DataFrame) -> DataFrame:
+        purchases, amounts = events.where(is_type(PURCHASE)), {"purchases": F.lit(1)}
+        return materialize(sums_in_range(moments, purchases, ["user_id"], amounts, after=horizon))
+
+    arrivals = with_purchases(materialize(_arrivals(events, is_visit)))
+    touches = events.where(is_visit & F.isnotnull("ad_campaign_id"))
+    reach = touches.groupBy("ad_campaign_id", "user_id").agg(F.min("timestamp").alias("timestamp"))
+    reach = with_purchases(materialize(reach)).select(
+        "ad_campaign_id", "user_id", utc.date_of().alias("since"), F.col("purchases").alias("after")
+    )
+
+    # The peers are the stratum less the users reached so far, so no peer is paired with a campaign.
+    purchases, is_first_day = F.col("purchases").cast("double"), F.col("date") == F.col("since")
+    reached = (
+        join_on(arrivals, reach, ["user_id"])
+        .where(F.col("date") >= F.col("since"))
+        .groupBy("ad_campaign_id", *_STRATUM)
         .agg(
-            _band(F.count_if(now), per_doubling=3).alias("activity"),
-            _band(F.count_if(~now)).alias("earlier_activity"),
-            _band(F.sum(F.when(~now, F.col("bought")).otherwise(0))).alias("earlier_purchases"),
-            F.sum(F.when(now, F.col("bought"))).alias("purchases"),
+            F.count_if(is_first_day).alias("reached_users"),
+            sum_or_zero(F.when(is_first_day, F.col("after"))).alias("reached_sum"),
+            F.count("*").alias("exposed_users"),
+            F.sum(purchases).alias("exposed_sum"),
         )
-        .dropna(subset="purchases")
     )
-    # A campaign named on the purchase itself may be the result of buying, not a cause of it.
-    touches = known.where(in_period & ~F.col("event_type").eqNullSafe(PURCHASE))
-    reach = touches.select("ad_campaign_id", "user_id").dropna().distinct()
-    reached = join_on(reach, users, ["user_id"]).groupBy("ad_campaign_id", *_STRATUM)
-    strata = users.groupBy(*_STRATUM).agg(*_moments("all"))
-    cells = join_on(reached.agg(*_moments("reached")), strata, _STRATUM)
-
-    # The peers are the stratum less the reached users, so no user is paired with any campaign.
-    size, everyone = F.col("reached_users"), F.col("all_users")
-    peers = everyone - size
-    expected = size * ratio(F.col("all_sum") - F.col("reached_sum"), peers)
-    spread = ratio(F.col("all_squares") - F.pow("all_sum", 2) / everyone, everyone - 1)
-    variance = F.greatest(spread, F.lit(0.0)) * size * (1 + ratio(size, peers))
+    strata = arrivals.groupBy(*_STRATUM).agg(
+        F.count("*").alias("all_users"),
+        F.sum(purchases).alias("all_sum"),
+        F.var_samp(purchases).alias("spread"),
+    )
+    cells = join_on(reached, strata, _STRATUM)
+
+    size, peers = F.col("reached_users"), F.col("all_users") - F.col("exposed_users")
+    expected = size * ratio(F.col("all_sum") - F.col("exposed_sum"), peers)
+    variance = F.col("spread") * size * (1 + ratio(size, peers))
     incremental = F.col("purchases") - F.col("expected_purchases")
     return (
         cells.groupBy("ad_campaign_id")

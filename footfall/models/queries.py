@@ -73,10 +73,9 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.session_anomaly_scores(store_events(spark, data_dir))
 
 
-def campaign_incremental_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The purchases that each campaign is estimated to have caused in the last four weeks."""
-    first = as_of - 4 * utc.WEEK + utc.DAY
-    return lift.incremental_lift(store_events(spark, data_dir), first, as_of)
+def campaign_incremental_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that each campaign is estimated to have caused within a week of its ads."""
+    return lift.incremental_lift(store_events(spark, data_dir))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

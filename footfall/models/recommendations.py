@@ -1,15 +1,16 @@
 """Product recommendations from item neighbourhoods.
 
 Products that users go between are neighbours. A user is offered the neighbours of the products
-they know, and the most popular products new to them fill any places left. Products are handled
-by their place in the order of popularity, which is a small key and settles ties.
+they know, each by its strongest link, and the most popular products new to them fill any places
+left. Every link counts; only those that provably cannot make a user's list are not looked at.
+Products are handled by their place in the order of popularity, which is a small key and settles ties.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_type
@@ -21,14 +22,12 @@ from footfall.session import materialize, materialize_measured
 
 LIST_LENGTH = 10
 
-# The size of a product's neighbourhood, the k of this k-nearest-neighbour model.
-NEIGHBOURS = 30
+# Added to a product's moves, so that the links of a product with very few are not overrated.
+_PRIOR_MOVES = 30
 
 # A product that was carted or bought says this much more about a user than one that was viewed.
 _INTENT_WEIGHT = 2.0
 
-_TIE_SLICES = 64
-
 
 @dataclass(frozen=True)
 class HitReport:
@@ -54,22 +53,18 @@ class Recommender:
 
     @staticmethod
     def _by_popularity(known: DataFrame) -> DataFrame:
-        """Number all products from the one with the most users on, without a global sort."""
+        """Number all products from the one with the most users on, ties by id."""
         products = known.groupBy("product_id").agg(
-            F.lit("all").alias("catalogue"),
-            (-F.count("*")).alias("rarity"),
-            F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SLICES)).alias("lot"),
+            F.lit("all").alias("catalogue"), (-F.count("*")).alias("rarity")
         )
-        slice_number = F.col("rarity") * _TIE_SLICES + F.col("lot")
-        order = ["rarity", "lot", "product_id"]
-        window = SlicedWindow(["catalogue"], order, slice_number, is_hot=F.lit(True))
+        window = SlicedWindow(["catalogue"], ["rarity", "product_id"], None, is_hot=F.lit(True))
         return window.scan(products, running={"place": F.lit(1)}).select("product_id", "place")
 
     def _placed(self, rows: DataFrame, product: str, place: str) -> DataFrame:
         return join_on(rows, self._products.toDF(product, place), [product]).drop(product)
 
-    def _neighbourhoods(self) -> DataFrame:
-        """Each product's nearest `neighbours` with their users, and all its users' `moves`."""
+    def _links(self) -> DataFrame:
+        """Every product's links, each with its `strength` and its `nearness`: 1 for the best."""
         order = ["timestamp", "product_id"]
         touches = self._history.select("user_id", *order)
         moves = SlicedWindow.over_time(touches, ["user_id"], order).scan(
@@ -85,10 +80,32 @@ class Recommender:
         links = materialize(
             pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("place", "neighbour"), "users")
         )
-        totals = links.groupBy("place").agg(F.sum("users").alias("moves"))
-        nearest = top_per_group(links, ["place"], [F.desc("users"), "neighbour"], NEIGHBOURS)
-        neighbours = F.collect_list(F.struct("neighbour", "users")).alias("neighbours")
-        return nearest.groupBy("place").agg(neighbours).join(totals, "place")
+        window = SlicedWindow(["place"], ["weakness", "neighbour"], None, F.lit(True))
+        ranked = window.scan(
+            links.withColumn("weakness", -F.col("users")),
+            running={"nearness": F.lit(1)},
+            overall={"moves": F.col("users")},
+        )
+        strength = (F.col("users") / (F.col("moves") + _PRIOR_MOVES)).alias("strength")
+        return ranked.select("place", "neighbour", "nearness", strength)
+
+    def _votes(self) -> DataFrame:
+        """The `score` that each link gives to a user's possible recommendations.
+
+        Of a product's best links, at most as many lead to known products as the user knows. A
+        full list more than that therefore beats all further links. Joining by tiers that double
+        in size keeps a user from meeting those at all.
+        """
+
+        def tier(nearness: str) -> Column:
+            return F.length(F.bin(nearness))
+
+        needs = self._known.groupBy("user_id").agg((F.count("*") + self.list_length).alias("need"))
+        asking = join_on(self._known, needs, ["user_id"])
+        asking = asking.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("need"))))
+        offered = self._links().withColumn("tier", tier("nearness"))
+        votes = join_on(asking, offered, ["place", "tier"]).where("nearness <= need")
+        return votes.selectExpr("user_id", "neighbour AS place", "weight * strength AS score")
 
     def _popular_candidates(self) -> DataFrame:
         """For each user, places among which are the most popular ones that they do not know.
@@ -110,22 +127,16 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """A ranked list of products new to each user; shorter only if there are no more."""
-        vote = F.col("weight") * F.col("users") / (F.col("moves") + NEIGHBOURS)
-        votes = (
-            join_on(self._known, self._neighbourhoods(), ["place"])
-            .select("user_id", "weight", "moves", F.inline("neighbours"))
-            .select("user_id", F.col("neighbour").alias("place"), vote.alias("score"))
-        )
         popular = self._popular_candidates().withColumn("score", F.lit(0.0))
         unknown = (
-            stacked([votes, popular, self._known])
+            stacked([self._votes(), popular, self._known])
             .groupBy("user_id", "place")
-            .agg(F.sum("score").cast("float").alias("score"), F.count("weight").alias("known"))
+            .agg(F.max("score").alias("score"), F.count("weight").alias("known"))
             .where(F.col("known") == 0)
         )
         best = top_per_group(unknown, ["user_id"], [F.desc("score"), "place"], self.list_length)
         named = join_on(best, self._products, ["place"])
-        return named.select("user_id", "rank", "product_id", F.col("score").cast("double"))
+        return named.select("user_id", "rank", "product_id", "score")
 
     def hit_report(self, lists: DataFrame, later_events: DataFrame) -> HitReport:
         """Measure lists on later events, beside lists of nothing but popular products.

@@ -117,6 +117,13 @@ def test_recommendations_beat_the_popular_products(spark, large_dir):
     assert hits > 1.2 * popular_hits
 
 
+def test_equally_popular_products_go_by_their_ids(spark):
+    history = events_frame(spark, [event(user_id=f"u{n}", product_id=f"p{n}") for n in range(10, 90)])
+    later = events_frame(spark, [event(user_id=f"u{n}", product_id="p19") for n in range(50, 80)])
+    recommender = Recommender(history)
+    assert recommender.hit_report(recommender.recommend(), later).popular_hits == 30
+
+
 def test_awkward_users_get_full_lists_too(spark, awkward_dir):
     history = store_events(spark, awkward_dir).where(F.col("timestamp") < CUTOFF)
     checked_lists(queries.product_recommendations(spark, awkward_dir), products_by_user(history))
@@ -235,16 +242,17 @@ def test_lift_tells_a_real_effect_from_the_reach_of_busy_users(spark):
     draw, rows = random.Random(1), []
     for number in range(3000):
         user, sessions = f"u{number}", draw.choice([1, 6])
-        rows += [event(user_id=user, session_id=f"s{n}") for n in range(sessions)]
+        rows += [event(user_id=user, timestamp=at(f"2024-02-1{n}")) for n in range(sessions)]
+        rows.append(event(user_id=user))
         purchases = sum(draw.random() < 0.3 for _ in range(sessions))
         if draw.random() < sessions / 8:
-            rows.append(event(user_id=user, session_id="s0", ad_campaign_id="bystander"))
+            rows.append(event(user_id=user, ad_campaign_id="bystander"))
         if draw.random() < 0.3:
-            rows.append(event(user_id=user, session_id="s0", ad_campaign_id="effective"))
+            rows.append(event(user_id=user, ad_campaign_id="effective"))
             purchases += draw.random() < 0.5
-        rows += [event(user_id=user, session_id="s0", event_type="purchase")] * purchases
+        rows += [event(user_id=user, event_type="purchase", timestamp=at("2024-03-02"))] * purchases
 
-    estimates = lift.incremental_lift(events_frame(spark, rows), date(2024, 2, 5), date(2024, 3, 3))
+    estimates = lift.incremental_lift(events_frame(spark, rows))
     true_effects = {"effective": 0.5, "bystander": 0.0}
     assert estimates.count() == len(true_effects)
     for row in records(estimates):
@@ -253,25 +261,48 @@ def test_lift_tells_a_real_effect_from_the_reach_of_busy_users(spark):
         assert row["standard_error"] < 0.07 * row["matched_users"]
 
 
+def test_an_ad_after_the_purchase_gets_no_credit_however_early_it_ran(spark):
+    rows = []
+    for number in range(200):
+        user, seen = f"u{number}", "late" if number < 100 else None
+        rows.append(event(user_id=user, timestamp=at("2024-01-09T15:00"), ad_campaign_id=seen))
+        rows.append(event(user_id=user, timestamp=at("2024-01-06"), event_type="purchase"))
+        if seen:
+            rows.append(event(user_id=user, timestamp=at("2024-01-09"), event_type="purchase"))
+    estimates = lift.incremental_lift(events_frame(spark, rows))
+    assert tuples(estimates.select("matched_users", "incremental_purchases")) == [(100, 0.0)]
+
+
 def test_lift_equals_matching_each_awkward_user_with_their_peers(spark, awkward_dir):
-    events, start, end = store_events(spark, awkward_dir), at("2024-02-05"), at("2024-03-04")
-    sessions, bought, reached = defaultdict(set), Counter(), defaultdict(set)
-    for row in records(events.dropna(subset="user_id").where(F.col("timestamp") < end)):
-        user, is_now = row["user_id"], row["timestamp"] >= start
-        sessions[user, is_now].add(row["session_id"])
-        bought[user, is_now] += row["event_type"] == "purchase"
-        if is_now and row["event_type"] != "purchase" and row["ad_campaign_id"] is not None:
-            reached[row["ad_campaign_id"]].add(user)
-
-    def stratum(user: str) -> list[int]:
-        sizes = (len(sessions[user, True]), len(sessions[user, False]), bought[user, False])
-        return [int(math.log2(size + 1) * steps) for size, steps in zip(sizes, (3, 1, 1))]
-
-    active, expected = {user for user, is_now in sessions if is_now}, []
-    for campaign, users in reached.items():
-        peers = [[p for p in active - users if stratum(p) == stratum(user)] for user in users]
-        means = [np.mean([bought[peer, True] for peer in group]) for group in peers if group]
-        expected.append((campaign, len(users), len(means), float(sum(means))))
+    days, bought, arrived, reached = defaultdict(set), defaultdict(list), {}, defaultdict(dict)
+    events = store_events(spark, awkward_dir).dropna(subset=["user_id", "timestamp"])
+    for row in records(events.orderBy("timestamp")):
+        user, instant = row["user_id"], row["timestamp"]
+        days[user].add(instant.date())
+        if row["event_type"] == "purchase":
+            bought[user].append(instant)
+        else:
+            arrived.setdefault((user, instant.date()), instant)
+            reached[row["ad_campaign_id"]].setdefault(user, instant)
+    del reached[None]
+
+    def stratum(user: str, day: date) -> list[int]:
+        sizes = (sum(d < day for d in days[user]), sum(b.date() < day for b in bought[user]))
+        return [int(math.log2(size + 1) * steps) for size, steps in zip(sizes, (2, 1))]
+
+    def peer_purchases(user: str, day: date, since: dict) -> list[int]:
+        return [
+            sum(start <= instant <= start + timedelta(days=7) for instant in bought[peer])
+            for (peer, its_day), start in arrived.items()
+            if its_day == day and (peer not in since or since[peer].date() > day)
+            if stratum(peer, day) == stratum(user, day)
+        ]
+
+    expected = []
+    for campaign, since in reached.items():
+        peers = [peer_purchases(user, first.date(), since) for user, first in since.items()]
+        means = [np.mean(group) for group in peers if group]
+        expected.append((campaign, len(since), len(means), float(sum(means))))
     columns = ["ad_campaign_id", "reached_users", "matched_users", "expected_purchases"]
     estimates = queries.campaign_incremental_lift(spark, awkward_dir)
     assert_same_rows(estimates.select(columns), expected)
