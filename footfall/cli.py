@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.compaction import compact_lake, compacted_dates
 from footfall.plans.consolidation import consolidate_metrics
-from footfall.plans.etl import deliveries, load_deliveries, register_tables, run_etl
+from footfall.plans.etl import RunReport, deliveries, load_deliveries, register_tables, run_etl
+from footfall.plans.gate import load_checked_exports
+from footfall.plans.transform import SESSION_PRODUCTS
 from footfall.plans.versions import MergedEvents
 from footfall.quality.drift import drift_metrics
-from footfall.quality.files import check_exports
+from footfall.quality.files import check_against_suites, check_exports
 from footfall.quality.history import ValidationHistory
 from footfall.quality.suites import SuiteStore
 from footfall.reports.refresh import refresh_reports
@@ -26,12 +28,13 @@ from footfall.sinks.messages import SHARDS, publish_events
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.catalog import Crawler
 from footfall.sources.dataset import stream_parquet
-from footfall.sources.lake import read_lake, restore_lake, stream_lake
+from footfall.sources.lake import list_lake, read_lake, restore_lake, stream_lake
 from footfall.sources.records import stream_records
 from footfall.streaming import monitors, shoppers
 from footfall.streaming.ingest import first_copies, land_records
-from footfall.streaming.loading import load_continuously
+from footfall.streaming.loading import LiveTables, load_continuously
 from footfall.streaming.runner import StreamRunner
+from footfall.streaming.streams import BATCH_RECORDS, EventStream
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], int | None]
@@ -67,10 +70,32 @@ def _present(rows: DataFrame, given: Arguments) -> None:
         rows.show(50, truncate=60)
 
 
+def _print_report(report: RunReport) -> None:
+    print(f"{report.inputs - report.rejected} inputs taken, {report.rejected} set aside")
+    for table, rows in report.rows.items():
+        print(f"{table}: {rows} rows")
+
+
 def _warehouse(spark: SparkSession, given: Arguments) -> Warehouse:
     return Warehouse(spark, given.warehouse, given.database)
 
 
+def _registered(spark: SparkSession, given: Arguments) -> Warehouse:
+    """The warehouse with its three tables in the catalog, whichever job loads it."""
+    warehouse = _warehouse(spark, given)
+    if warehouse.folder.has(SESSION_PRODUCTS):
+        warehouse.register(LiveTables(warehouse).events)
+    else:
+        register_tables(warehouse)
+    return warehouse
+
+
+def _event_stream(given: Arguments, place: str) -> EventStream:
+    options = dict(option.split("=", 1) for option in given.option)
+    options["topic" if given.format == "kafka" else "path"] = place
+    return EventStream(given.format, options, given.batch_records, given.batch_records)
+
+
 def _starting_position(text: str) -> datetime:
     instant = datetime.now(UTC) if text == "latest" else datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -80,8 +105,11 @@ def ingest(spark: SparkSession, given: Arguments) -> None:
     """Land stream records in LANDING/lake, the bad ones in its quarantine area."""
     runner = StreamRunner(spark, given.landing, given.every)
     start_at = runner.starting_position(given.start_at)
-    records = stream_records(spark, given.records, given.batch_files, start_at)
-    land_records(records, runner, given.redelivered_within).wait()
+    if given.format:
+        records = _event_stream(given, given.records).records(spark, start_at)
+    else:
+        records = stream_records(spark, given.records, given.batch_files, start_at)
+    land_records(records, runner, given.files_per_shard).wait()
 
 
 def restore(spark: SparkSession, given: Arguments) -> None:
@@ -90,11 +118,14 @@ def restore(spark: SparkSession, given: Arguments) -> None:
 
 
 def etl(spark: SparkSession, given: Arguments) -> None:
-    """Load raw JSON once, and export it if spark.footfall.export.url names a database."""
+    """Load the lake's new files, also into the database that spark.footfall.export.url names."""
     warehouse, export_to = _warehouse(spark, given), SqlWarehouse.from_settings(spark)
-    loaded = run_etl(given.lake, warehouse, given.load_id, given.whole_files, export_to, given.day)
-    for table, rows in loaded.items():
-        print(f"{table}: {rows} rows")
+    _print_report(run_etl(given.lake, warehouse, given.whole_files, export_to, given.day))
+
+
+def admit(spark: SparkSession, given: Arguments) -> None:
+    """Load the new exported batches that pass the standard rules, and hold the others back."""
+    _print_report(load_checked_exports(given.exports, _warehouse(spark, given)))
 
 
 def deliver(spark: SparkSession, given: Arguments) -> None:
@@ -118,9 +149,10 @@ def merge(spark: SparkSession, given: Arguments) -> None:
 
 
 def follow(spark: SparkSession, given: Arguments) -> None:
-    """Load the lake's new files and keep the session and product tables current."""
+    """Keep the three tables current with the lake, also in the export database if one is set."""
     objects = stream_lake(spark, given.lake, given.whole_files, given.batch_files)
-    load_continuously(objects, _warehouse(spark, given), given.every).wait()
+    export_to = SqlWarehouse.from_settings(spark)
+    load_continuously(objects, _warehouse(spark, given), given.every, export_to).wait()
 
 
 def watch(spark: SparkSession, given: Arguments) -> None:
@@ -133,20 +165,22 @@ def watch(spark: SparkSession, given: Arguments) -> None:
 
 def reports(spark: SparkSession, given: Arguments) -> None:
     """Publish the seven standard reports."""
-    warehouse = _warehouse(spark, given)
-    register_tables(warehouse)
-    _present(refresh_reports(warehouse, given.as_of), given)
+    _present(refresh_reports(_registered(spark, given), given.as_of), given)
 
 
 def sql(spark: SparkSession, given: Arguments) -> None:
     """Run Spark SQL on the event, session and product tables."""
-    register_tables(_warehouse(spark, given))
+    _registered(spark, given)
     _present(spark.sql(given.statement), given)
 
 
 def check(spark: SparkSession, given: Arguments) -> int:
-    """Check exported batches against the standard rules; the exit status is 1 if any fails."""
-    verdicts = materialize(check_exports(spark, given.exports, SuiteStore(spark, given.suites)))
+    """Check exported batches by the standard rules or saved suites; exit with 1 if any fails."""
+    store = SuiteStore(spark, given.suites)
+    if given.suite:
+        verdicts = materialize(check_against_suites(given.exports, store, given.suite))
+    else:
+        verdicts = materialize(check_exports(spark, given.exports, store))
     _present(verdicts.orderBy("success", "file_name"), given)
     return 0 if verdicts.where("NOT success").isEmpty() else 1
 
@@ -173,14 +207,18 @@ def crawl(spark: SparkSession, given: Arguments) -> None:
 
 def compact(spark: SparkSession, given: Arguments) -> None:
     """Turn the lake's new JSON files into a few Parquet files per day."""
-    events = compact_lake(read_lake(spark, given.lake, given.whole_files), _warehouse(spark, given))
+    listing, objects = list_lake(spark, given.lake), read_lake(spark, given.lake, given.whole_files)
+    events = compact_lake(objects, _warehouse(spark, given), listing)
     _present(compacted_dates(events.read()).orderBy("date"), given)
 
 
 def publish(spark: SparkSession, given: Arguments) -> None:
-    """Write a Parquet table of events as JSON messages keyed by user, a folder per shard."""
-    messages = publish_events(spark.read.parquet(given.events), given.messages, given.shards)
-    print(f"Published {messages.count()} messages")
+    """Publish events as JSON keyed by user: to a stream of a format, or to a folder per shard."""
+    events = spark.read.parquet(given.events)
+    if given.format:
+        _event_stream(given, given.messages).publish(events, given.shards)
+    else:
+        print(f"Published {publish_events(events, given.messages, given.shards).count()} messages")
 
 
 def query(spark: SparkSession, given: Arguments) -> None:
@@ -209,21 +247,27 @@ _ARGUMENTS = {
     "warehouse": {"help": "the folder of the warehouse"},
     "--as-of": {"type": date.fromisoformat, "help": "the date to report on; default: today"},
     "--batch-files": {"type": int, "help": "the most input files in one batch"},
+    "--batch-records": {"type": int, "default": BATCH_RECORDS, "help": "batch size with --format"},
     "--database": {"default": "analytics", "help": "the catalog database; default: analytics"},
     "--day": {"type": date.fromisoformat, "help": "load only the folders of this date"},
     "--every": {"help": "keep running, at an interval such as '30 seconds'"},
-    "--load-id": {"help": "the name of the load; default: derived from the path and day"},
+    "--files-per-shard": {"type": int, "default": 1, "help": "files per hour, shard and batch"},
+    "--format": {"help": "the stream's Spark format, such as kafka; its place is then a topic"},
+    "--option": {"action": "append", "default": [], "help": "NAME=VALUE for that format"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
-    "--redelivered-within": {"help": "forget sequence numbers after a time such as '24 hours'"},
     "--shards": {"type": int, "default": SHARDS, "help": "the shards of the stream; default: 2"},
     "--start-at": {"type": _starting_position, "help": "'latest' or an ISO time of arrival"},
+    "--suite": {"action": "append", "help": "the name of a saved suite; may be repeated"},
     "--whole-files": {"action": "store_true", "help": "each file is one event, not each line"},
 }
 
+_STREAM = "--format --option --batch-records"
+
 _COMMANDS: dict[Job, str] = {
-    ingest: "records landing --batch-files --start-at --every --redelivered-within",
+    ingest: f"records landing --batch-files --start-at --every --files-per-shard {_STREAM}",
     restore: "archive lake",
-    etl: "lake warehouse --database --day --load-id --whole-files",
+    etl: "lake warehouse --database --day --whole-files",
+    admit: "exports warehouse --database",
     deliver: "incoming warehouse --database",
     consolidate: "warehouse --database --output",
     merge: "events incoming warehouse --database --output",
@@ -231,12 +275,12 @@ _COMMANDS: dict[Job, str] = {
     watch: "live_job source folder --batch-files --every --output",
     reports: "warehouse --database --as-of --output",
     sql: "warehouse statement --database --output",
-    check: "exports suites --output",
+    check: "exports suites --suite --output",
     validate: "incoming warehouse pages --database",
     drift: "events baseline --output",
     crawl: "lake warehouse --database --whole-files --output",
     compact: "lake warehouse --database --whole-files --output",
-    publish: "events messages --shards",
+    publish: f"events messages --shards {_STREAM}",
     query: "name data_dir --output",
 }
 

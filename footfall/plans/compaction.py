@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.operators.joins import join_on
+from footfall.plans.etl import next_load_id
 from footfall.schema import EVENT_FIELDS
-from footfall.session import cached
-from footfall.sinks.tables import Table, dates_in
+from footfall.session import materialize, store
+from footfall.sinks.current import CurrentTable
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.lake import parse_objects
+from footfall.sources.lake import objects_among, parse_objects, traceable_key
 
 COMPACTED_EVENTS = "compacted_events"
+COMPACTED_FILES = "compacted_files"
 UNCOMPACTED_OBJECTS = "uncompacted_objects"
 
+_COLUMNS = (*EVENT_FIELDS, "location", "source_key", "date")
+
 
-def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-    if not table.loads():
-        return rows
-    return join_on(rows, table.read().select("source_key").distinct(), ["source_key"], "anti")
+def _parsed(objects: DataFrame) -> DataFrame:
+    sources = objects.select(traceable_key(objects).alias("source_key"), "body")
+    return parse_objects(sources, location=True).withColumns(
+        {"date": utc.date_of(), "body": F.when(F.col("is_corrupt"), F.col("body"))}
+    )
 
 
-def compact_lake(objects: DataFrame, processed: Warehouse) -> Table:
+def compact_lake(
+    objects: DataFrame, processed: Warehouse, listing: DataFrame | None = None
+) -> CurrentTable:
     """File the events of objects not compacted yet under their UTC date; return the table.
 
+    Only new objects are parsed, and given the lake's `listing`, older files are not even opened.
     The dates that gain events are rewritten whole, which keeps their files few and large however
     often the job runs. Bodies that are no event are set aside, and the raw files are only read.
     """
-    sources = objects.select(F.col("object_key").alias("source_key"), "body")
-    parsed = parse_objects(sources, location=True).withColumns(
-        {"date": utc.date_of(), "body": F.when(F.col("is_corrupt"), F.col("body"))}
-    )
-    with cached(parsed):
-        typed = parsed.where(~F.col("is_corrupt"))
-        typed = typed.select(*EVENT_FIELDS, "location", "source_key", "date")
-        events = processed.table(COMPACTED_EVENTS, "date", typed.schema)
-        new = _not_yet_in(events, typed)
-        if dates := dates_in(new):
-            events.replace(events.read(dates).unionByName(new), dates=dates)
-
-        set_aside = processed.table(UNCOMPACTED_OBJECTS)
-        corrupt = parsed.where("is_corrupt").select("source_key", "body")
-        set_aside.append(_not_yet_in(set_aside, corrupt), uuid.uuid4().hex)
-    processed.register(events)
+    schema = _parsed(objects).select(*_COLUMNS).schema
+    events = CurrentTable(processed, COMPACTED_EVENTS, schema, "date")
+    files = (objects if listing is None else listing).select("object_key", "modified_at")
+    planned = processed.table(COMPACTED_FILES, schema=files.schema)
+    new = materialize(files.distinct().join(planned.read(), "object_key", "anti"))
+    if not new.isEmpty():
+        planned.append(new, next_load_id(planned, "files"))
+
+    set_aside = processed.table(UNCOMPACTED_OBJECTS)
+    for load_id in sorted(set(planned.load_ids()) - set(set_aside.load_ids())):
+        due = objects_among(objects, planned.read_load(load_id), "object_key")
+        parsed = store(_parsed(due), "parsed")
+        typed = parsed.where(~F.col("is_corrupt")).select(*_COLUMNS)
+        earlier = events.read_partitions(events.partitions_of(typed))
+        events.replace(earlier.unionByName(typed), change_id=load_id)
+        set_aside.append(parsed.where("is_corrupt").select("source_key", "body"), load_id)
     return events
 
 

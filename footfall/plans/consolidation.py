@@ -1,21 +1,21 @@
 """Making one row again of the session and product rows that several loads have appended.
 
 The batch job aggregates each load by itself, so a session whose late events come with a later
-load has a row from each. Sums still add up, but distinct counts, means and rates do not.
+load has a row from each. Sums still add up, but distinct counts, means and rates do not. The
+tables `consolidated_session_metrics` and `consolidated_product_metrics` have one row per key.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import stacked
+from footfall.operators.joins import join_on, stacked
 from footfall.plans.etl import open_tables
 from footfall.plans.transform import EVENTS, METRIC_TABLES
-from footfall.session import side_by_side
-from footfall.sinks.tables import Table, date_of_folder
+from footfall.session import materialize, side_by_side
+from footfall.sinks.current import CurrentTable
+from footfall.sinks.tables import LOAD_ID, dates_in, is_among
 from footfall.sinks.warehouse import Warehouse
 
 
@@ -23,33 +23,30 @@ class UnfinishedLoadError(RuntimeError):
     """A load has reached the event table but not yet the tables that are derived from it."""
 
 
-def _split_dates(table: Table) -> list[str | None]:
-    """The dates to which more than one load has written. No rows are read to find them."""
-    folders = Counter(map(date_of_folder, table.live_folders()))
-    return [day for day, count in folders.items() if count > 1]
-
-
 def consolidate_metrics(warehouse: Warehouse) -> DataFrame:
-    """Rebuild from their events the dates that several loads share; count the rows of each.
+    """Rebuild the dates that have gained loads; count the rows of those that several loads share.
 
-    A stopped load must be completed first, or its events would later be counted a second time.
+    A stopped load must be completed first, so that all tables describe the same events.
     """
     tables = open_tables(warehouse)
-    for load in tables[EVENTS].loads():
-        if not all(tables[name].find(load.load_id) for name in METRIC_TABLES):
-            raise UnfinishedLoadError(f"Complete the load {load.load_id} first")
+    finished = set.intersection(*[set(tables[name].load_ids()) for name in METRIC_TABLES])
+    if unfinished := set(tables[EVENTS].load_ids()) - finished:
+        raise UnfinishedLoadError(f"Complete the load {min(unfinished)} first")
+    events = tables[EVENTS].read()
 
     def consolidate(name: str) -> DataFrame:
-        table, (_, build) = tables[name], METRIC_TABLES[name]
-        dates = _split_dates(table)
-        before = table.read(dates).select("date", F.lit(True).alias("is_old"))
-        if dates:
-            table.replace(build(tables[EVENTS].read(dates)), dates=dates)
-        warehouse.register(table)
-        after = table.read(dates).select("date", F.lit(False).alias("is_old"))
-        return before.union(after).withColumn("table_name", F.lit(name))
-
-    rows = stacked(side_by_side(warehouse.spark, consolidate, METRIC_TABLES))
-    return rows.groupBy("table_name", "date").agg(
-        F.count_if("is_old").alias("rows_before"), F.count_if(~F.col("is_old")).alias("rows_after")
-    )
+        _, build = METRIC_TABLES[name]
+        schema = build(events).schema.toNullable().add("loads", "long")
+        table = CurrentTable(warehouse, f"consolidated_{name}", schema, "date")
+        appended = tables[name].read_with_load_ids().groupBy("date")
+        dates = appended.agg(F.count_distinct(LOAD_ID).alias("loads"), F.count("*").alias("rows"))
+        done = table.read().select("date", "loads").distinct()
+        due = materialize(join_on(dates, done, done.columns, "anti"))
+        is_due = is_among(F.col("date"), dates_in(due))
+        table.replace(join_on(build(events.where(is_due)), F.broadcast(due), ["date"]))
+        after = table.read(is_due).groupBy("date").count()
+        shared = join_on(due.where("loads > 1"), after, ["date"])
+        return shared.select(F.lit(name), "date", "rows", "count")
+
+    counts = side_by_side(warehouse.spark, consolidate, METRIC_TABLES)
+    return stacked([part.toDF("table_name", "date", "rows_before", "rows_after") for part in counts])

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.plans import compaction, consolidation, etl, restatement, star, transform, versions
+from footfall.functions import utc
+from footfall.plans import (
+    compaction,
+    consolidation,
+    etl,
+    gate,
+    restatement,
+    star,
+    transform,
+    versions,
+)
+from footfall.session import literal_rows, scratch_folder
+from footfall.sinks.tables import dates_in
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.dataset import read_table, read_unparsed, store_events
-from footfall.sources.lake import restored_lake
+from footfall.sources.dataset import read_table, read_unparsed, store_events, table_path
+from footfall.sources.lake import restore_lake, restored_lake
 
 
 def etl_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +47,29 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.reconcile_tables(warehouse)
 
 
+def etl_growing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the lake grow day by day, run the batch job after each, and tell what each run added."""
+    archive, runs = read_table(spark, data_dir, "lake_objects"), []
+    lake, warehouse = scratch_folder(spark, "lake"), Warehouse.scratch(spark)
+    for day in map(date.fromisoformat, dates_in(archive, utc.date_of("modified_at"))):
+        restore_lake(archive.where(utc.on_dates(day, day, "modified_at")), lake, "append")
+        run = etl.run_etl(lake, warehouse, may_be_empty=True)
+        runs += [(*run.load_ids, day, t, run.inputs, run.rejected, n) for t, n in run.rows.items()]
+    counts = "new_files bigint, rejected_files bigint, loaded_rows bigint"
+    reported = literal_rows(spark, runs, f"load_id string, run_date date, table_name string, {counts}")
+    stored = etl.reconcile_tables(warehouse, ["load_id"]).withColumnRenamed("loaded_rows", "rows")
+    so_far = F.sum(F.zeroifnull("rows")).over(Window.partitionBy("table_name").orderBy("run_date"))
+    joined = reported.join(stored, ["load_id", "table_name"], "left")
+    return joined.select(*reported.columns[1:], "revenue", so_far.alias("table_rows"))
+
+
+def etl_gated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported batches that pass all standard rules; tell what each date then holds."""
+    warehouse = Warehouse.scratch(spark)
+    gate.load_checked_exports(table_path(data_dir, "batch_files"), warehouse)
+    return etl.reconcile_tables(warehouse, by=["date"])
+
+
 def etl_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming events delivery by delivery and tell what the tables hold from each."""
     warehouse = Warehouse.scratch(spark)
@@ -86,8 +123,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored session table after the incoming events have been added to it."""
     events, incoming = etl_events(spark, data_dir), read_table(spark, data_dir, "incoming_events")
-    sessions = Warehouse.scratch(spark).table(transform.SESSION_METRICS, "date")
-    restatement.store_session_metrics(events, sessions)
+    sessions = restatement.store_session_metrics(events, Warehouse.scratch(spark))
     restatement.refresh_session_metrics(events, incoming, sessions)
     return sessions.read()
 
@@ -95,8 +131,7 @@ def session_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_metrics_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the incoming corrections to the stored product table and list the changes."""
     events, incoming = etl_events(spark, data_dir), read_table(spark, data_dir, "incoming_events")
-    products = Warehouse.scratch(spark).table(transform.PRODUCT_METRICS, "date")
-    products.append(transform.product_metrics(events), "start")
+    products = restatement.store_product_metrics(events, Warehouse.scratch(spark))
     return restatement.restate_product_metrics(events, incoming, products)
 
 

@@ -11,20 +11,41 @@ from pyspark.sql import functions as F
 
 from footfall.functions import utc
 from footfall.operators.joins import join_on, stacked
-from footfall.plans.transform import PRODUCT_KEYS, event_facts, product_measures, session_metrics
+from footfall.plans.transform import (
+    PRODUCT_KEYS,
+    PRODUCT_METRICS,
+    SESSION_METRICS,
+    event_facts,
+    product_measures,
+    product_metrics,
+    session_metrics,
+)
 from footfall.plans.versions import newest_version, stored_versions
 from footfall.session import materialize
-from footfall.sinks.tables import Table, dates_in, is_among
+from footfall.sinks.current import WITHDRAWN, CurrentTable
+from footfall.sinks.tables import dates_in, is_among
+from footfall.sinks.warehouse import Warehouse
 
 _CORRECTED_FIELDS = ("timestamp", "event_type", "product_id", "category", "price", "revenue")
 
 
-def store_session_metrics(events: DataFrame, sessions: Table) -> None:
+def store_session_metrics(events: DataFrame, warehouse: Warehouse) -> CurrentTable:
     """Fill a session table, partitioned by date, from event facts to which nothing is added yet."""
-    sessions.append(session_metrics(events, F.lit(0).cast("long").alias("added_events")), "start")
+    rows = session_metrics(events, F.lit(0).cast("long").alias("added_events"))
+    sessions = CurrentTable(warehouse, SESSION_METRICS, rows.schema, "date")
+    sessions.replace(rows)
+    return sessions
 
 
-def refresh_session_metrics(events: DataFrame, incoming: DataFrame, sessions: Table) -> None:
+def store_product_metrics(events: DataFrame, warehouse: Warehouse) -> CurrentTable:
+    """Fill a product table, partitioned by date, from event facts."""
+    rows = product_metrics(events)
+    products = CurrentTable(warehouse, PRODUCT_METRICS, rows.schema, "date", PRODUCT_KEYS)
+    products.replace(rows)
+    return products
+
+
+def refresh_session_metrics(events: DataFrame, incoming: DataFrame, sessions: CurrentTable) -> None:
     """Add to the session table the incoming events whose id is not among the stored event facts.
 
     `incoming` is all that has come in since `events` was stored. Each row's `added_events` tells
@@ -37,7 +58,7 @@ def refresh_session_metrics(events: DataFrame, incoming: DataFrame, sessions: Ta
         [events.where(is_among(F.col("date"), dates)), added.withColumn("is_added", F.lit(True))]
     )
     refreshed = session_metrics(touched, F.count("is_added").alias("added_events"))
-    sessions.replace(refreshed, dates=dates)
+    sessions.replace(refreshed)
 
 
 def product_restatement(events: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -68,11 +89,10 @@ def product_restatement(events: DataFrame, incoming: DataFrame) -> DataFrame:
     return groups.dropna(subset="action")
 
 
-def restate_product_metrics(events: DataFrame, incoming: DataFrame, products: Table) -> DataFrame:
-    """Apply corrections to a product table that is partitioned by date; return the changes."""
+def restate_product_metrics(
+    events: DataFrame, incoming: DataFrame, products: CurrentTable
+) -> DataFrame:
+    """Apply corrections to a stored product table; return the changes."""
     changes = materialize(product_restatement(events, incoming))
-    dates = dates_in(changes)
-    unchanged = join_on(products.read(dates), changes.select(*PRODUCT_KEYS), PRODUCT_KEYS, "anti")
-    restated = changes.where(F.col("action") != "delete").drop("action")
-    products.replace(unchanged.unionByName(restated), dates=dates)
+    products.upsert(changes.withColumn(WITHDRAWN, F.col("action") == "delete").drop("action"))
     return changes

@@ -74,12 +74,12 @@ class StarSchema:
         def extend(dimension: str) -> None:
             own = new_members.where(F.col("dimension") == dimension).drop("dimension")
             self.dimensions[dimension].append(own, load_id)
-            self.warehouse.register(self.dimensions[dimension])
+            self.warehouse.register(self.dimensions[dimension], load_id)
 
         side_by_side(self.warehouse.spark, extend, DIMENSIONS)
         keys = [key.alias(f"{dimension}_key") for dimension, key in self._fact_keys().items()]
         self.facts.append(events.select(*keys, *_FACT_FIELDS, utc.date_of().alias("date")), load_id)
-        self.warehouse.register(self.facts)
+        self.warehouse.register(self.facts, load_id)
         return self.check()
 
     def check(self) -> DataFrame:
@@ -147,7 +147,7 @@ def price_history(events: DataFrame) -> DataFrame:
     """
     is_plausible = F.col("price").between(0, HIGHEST_PRICE)
     priced = events.dropna(subset=["product_id", "timestamp"]).where(is_plausible)
-    timeline = SlicedWindow.over_time(priced, ["product_id"], ["timestamp"], utc.HOUR)
+    timeline = SlicedWindow.over_time(priced, ["product_id"], ["timestamp"])
     observations = priced.groupBy("product_id", "timestamp").agg(F.max("price").alias("price"))
     numbered = timeline.scan(
         observations,

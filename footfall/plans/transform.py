@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions import utc
 from footfall.functions.measures import count_type, is_type, ratio
-from footfall.schema import EVENT_FIELDS, PURCHASE
+from footfall.schema import DEVICE_TYPES, EVENT_FIELDS, PURCHASE
 
 EVENTS = "events"
 SESSION_METRICS = "session_metrics"
 PRODUCT_METRICS = "product_metrics"
+# Only a warehouse that is loaded continuously has this table.
+SESSION_PRODUCTS = "session_products"
 
 SESSION_KEYS = ("user_id", "session_id", "date")
 PRODUCT_KEYS = ("product_id", "category", "date")
@@ -28,21 +30,35 @@ def event_facts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _device_precedence() -> Column:
+    """A number that orders a date's events by time and then by device, null first.
+
+    Only devices that are not standard, and that sort between the same two standard ones, tie.
+    """
+    device, clock = F.col("device_type"), F.unix_micros("timestamp")
+    passed = [(device > name).cast("int") + (device >= name).cast("int") for name in DEVICE_TYPES]
+    time_of_day = F.zeroifnull(F.pmod(clock, F.lit(utc.DAY // utc.MICROSECOND)))
+    return time_of_day * (2 * len(DEVICE_TYPES) + 2) + F.zeroifnull(sum(passed, 1))
+
+
 def session_metrics(events: DataFrame, *more: Column) -> DataFrame:
     """Activity per user, session and date, with any `more` aggregates after the usual ones.
 
-    The device is that of the earliest event, so that it does not depend on the order of rows.
+    The device is that of the earliest event. Text in an aggregate would make Spark sort all
+    events, so the device goes through the grouping as a number and is spelt out afterwards.
     """
-    # This grouping sorts, which is faster when the first key differs in its first bytes.
-    sessions = events.groupBy("session_id", "user_id", "date").agg(
+    code = F.xxhash64("device_type")
+    sessions = events.groupBy(*SESSION_KEYS).agg(
         F.count("*").alias("total_events"),
         count_type(PURCHASE).alias("purchases"),
         F.sum("revenue").alias("session_revenue"),
         F.count_distinct("product_id").alias("unique_products_viewed"),
-        F.min(F.struct("timestamp", "device_type"))["device_type"].alias("device_type"),
+        F.min_by(code, _device_precedence()).alias("device_code"),
         *more,
     )
-    return sessions.select(*SESSION_KEYS, *sessions.columns[len(SESSION_KEYS) :])
+    devices = events.select("device_type").distinct().groupBy(code.alias("device_code"))
+    spelt = sessions.join(devices.agg(F.min("device_type").alias("device_type")), "device_code")
+    return spelt.select(*sessions.withColumnRenamed("device_code", "device_type").columns)
 
 
 def product_measures(counted: Column) -> list[Column]:

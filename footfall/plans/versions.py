@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions import utc
 from footfall.operators.joins import join_on, stacked
-from footfall.schema import EVENT_FIELDS
+from footfall.schema import EVENT_COLUMNS, EVENT_FIELDS
 from footfall.session import materialize
-from footfall.sinks.keyed import WITHDRAWN, KeyedTable
+from footfall.sinks.current import WITHDRAWN, CurrentTable
 from footfall.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ _OTHER_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 def set_aside_without_id(events: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Keep the events that have no id, and so no versions, in a table of their own."""
     without_id = events.where(F.col("event_id").isNull()).select(*EVENT_FIELDS)
-    if count := warehouse.table(EVENTS_WITHOUT_ID).append(without_id, load_id).rows:
+    if count := warehouse.table(EVENTS_WITHOUT_ID).append(without_id, load_id):
         log.warning("Load %s set aside %d events without event_id", load_id, count)
 
 
@@ -53,16 +53,20 @@ def newest_version(fields: Sequence[str]) -> Column:
 class MergedEvents:
     """The event table in which every event id has one row, its newest version.
 
-    It is partitioned by date. A merge writes only the rows that it changes, and withdraws the old
-    row of an event that moves to another date. Merges can be repeated and come in any order.
+    It is partitioned by date. A merge rewrites the dates that it touches, among them the old date
+    of an event that moves to another. Merges can be repeated and come in any order.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "merged_events") -> None:
         self.warehouse = warehouse
-        self.rows = KeyedTable(warehouse.table(name, "date"), ["date", "event_id"])
+        more = {"received_at": "timestamp", "was_stored": "boolean", "date": "date"}
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in (EVENT_COLUMNS | more).items())
+        self.rows = CurrentTable(warehouse, name, schema, "date", ["event_id"])
 
     def start_from(self, stored: DataFrame) -> None:
-        """Fill the table with events that count as older than any delivery."""
+        """Fill the table with events that count as older than any delivery, unless it has rows."""
+        if self.rows.version:
+            return
         set_aside_without_id(stored, self.warehouse, "start")
         newest = (
             stored.dropna(subset="event_id")
@@ -71,7 +75,7 @@ class MergedEvents:
             .agg(newest_version(_OTHER_FIELDS).alias("newest"))
             .select("event_id", "newest.*", F.lit(True).alias("was_stored"))
         )
-        self.rows.upsert(newest.withColumn("date", utc.date_of()), "start")
+        self.rows.replace(newest.withColumn("date", utc.date_of()))
 
     def merge(self, delivery: DataFrame, load_id: str) -> None:
         """Merge new, late and corrected events, each with its `received_at`, into the table.
@@ -79,9 +83,10 @@ class MergedEvents:
         Only versions from other deliveries can beat an arrival. Of the rest of the table, which is
         nearly all of it, just the ids are read, to learn on which dates old rows must go.
         """
-        set_aside_without_id(delivery, self.warehouse, load_id)
+        if self.warehouse.table(EVENTS_WITHOUT_ID).has(load_id):
+            return
         arrivals = delivery.dropna(subset="event_id").select(*EVENT_FIELDS, "received_at")
-        versions = stored_versions(self.rows.table.read(), arrivals)
+        versions = stored_versions(self.rows.read(), arrivals)
         rivals = versions.where(F.col("received_at").isNotNull()).select(*arrivals.columns)
         places = versions.select("event_id", "was_stored", F.struct("date").alias("place"))
         new_place = F.array(F.struct(utc.date_of().alias("date")))
@@ -97,7 +102,9 @@ class MergedEvents:
             .select("*", F.inline(F.array_union("old_places", new_place)))
             .withColumn(WITHDRAWN, ~F.col("date").eqNullSafe(utc.date_of()))
         )
-        self.rows.upsert(changes.drop("old_places"), load_id)
+        self.rows.upsert(changes.drop("old_places"))
+        # This comes last, and so tells a later run that the delivery is merged.
+        set_aside_without_id(delivery, self.warehouse, load_id)
 
     def read(self) -> DataFrame:
         """The current events, each with its `action`: kept, inserted or updated."""

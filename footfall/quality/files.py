@@ -4,38 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.documents import event_fields, event_members, is_given, with_documents
+from footfall.functions.documents import (
+    event_fields,
+    event_members,
+    is_given,
+    json_kind,
+    location_fields,
+    with_documents,
+)
 from footfall.quality.rules import STANDARD_RULES, STANDARD_SUITE, UNREADABLE, Rule
-from footfall.quality.suites import SuiteStore
+from footfall.quality.suites import SuiteStore, usable_rule
 from footfall.quality.validation import names_where
 from footfall.schema import EVENT_COLUMNS
 from footfall.sources.exports import read_exports
 
+_CHECKED_COLUMNS = (*EVENT_COLUMNS, "location")
+_SUITE_VERDICT = (
+    "struct<suite_name string, events bigint, invalid_rules int, failed_rules int, "
+    "passed_rules int, success boolean, failed_names string>"
+)
 
-def _elements(files: DataFrame) -> DataFrame:
+
+def _elements(files: DataFrame, with_location: bool = False) -> DataFrame:
     """The typed events of each file, or one row that is no event for a file without any."""
     unreadable = [
         F.when(is_given(name) & F.col(name).isNull(), name)
         for name, kind in EVENT_COLUMNS.items()
         if kind != "string"
     ]
+    has_location = json_kind(F.col("document.location")).isNotNull()
+    location = F.when(has_location, F.struct(*location_fields())).alias("location")
     return (
-        with_documents(files, event_members())
+        with_documents(files, event_members(location=with_location))
         .select(
             "file_name",
             F.col("documents").isNotNull().alias("is_readable"),
             F.explode_outer("documents").alias("document"),
         )
-        .select("*", *event_fields())
+        .select("*", *event_fields(), *([location] if with_location else []))
         .withColumn(UNREADABLE, F.array_compact(F.array(*unreadable)))
     )
 
 
-def _verdicts(elements: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    failed = [F.bool_or(F.col("document").isNotNull() & rule.broken(elements)) for rule in rules]
+def _is_failed(rule: Rule, elements: DataFrame) -> Column:
+    return F.bool_or(F.col("document").isNotNull() & rule.broken(elements))
+
+
+def file_verdicts(files: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """Each file's events, failed rules and `success`; an unreadable file fails without counts."""
+    elements = _elements(files)
+    failed = [_is_failed(rule, elements) for rule in rules]
     figures = {
         "events": F.count("document"),
         "evaluated_rules": F.lit(len(rules)),
@@ -64,5 +85,38 @@ def check_exports(
     """
     if rules is not None:
         store.save(suite_name, rules)
-    elements = _elements(read_exports(spark, location))
-    return _verdicts(elements, store.load(suite_name, elements.schema))
+    files = read_exports(spark, location)
+    return file_verdicts(files, store.load(suite_name, _elements(files).schema))
+
+
+def check_against_suites(location: str, store: SuiteStore, names: Sequence[str]) -> DataFrame:
+    """Check each exported file against each of some saved suites, all in one pass.
+
+    A rule that cannot be applied is counted as invalid, named in a warning, and fails its suite.
+    `failed_names` tells the rules that a file breaks. A name that is not saved is an error.
+    """
+    elements, suites, failures = _elements(read_exports(store.spark, location), True), [], {}
+    for name in names:
+        found = [usable_rule(row, elements.schema) for row in store.definitions(name)]
+        rules = [rule for rule in found if rule and rule.column.split(".")[0] in _CHECKED_COLUMNS]
+        failed = [F.col(failures.setdefault(rule, f"failed_{len(failures)}")) for rule in rules]
+        failed_rules = sum((is_failed.cast("int") for is_failed in failed), F.lit(0))
+        figures = {
+            "invalid_rules": F.lit(len(found) - len(rules)),
+            "failed_rules": failed_rules,
+            "passed_rules": len(rules) - failed_rules,
+        }
+        suites.append(
+            F.struct(
+                F.lit(name).alias("suite_name"),
+                "events",
+                *[F.when(F.col("is_readable"), figure).alias(n) for n, figure in figures.items()],
+                (F.col("is_readable") & (figures["passed_rules"] == len(found))).alias("success"),
+                names_where(rules, failed).alias("failed_names"),
+            )
+        )
+    files = elements.groupBy("file_name", "is_readable").agg(
+        F.when(F.col("is_readable"), F.count("document")).alias("events"),
+        *[_is_failed(rule, elements).alias(column) for rule, column in failures.items()],
+    )
+    return files.select("file_name", F.inline(F.array(*suites).cast(f"array<{_SUITE_VERDICT}>")))

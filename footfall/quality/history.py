@@ -13,13 +13,15 @@ from footfall.functions import utc
 from footfall.functions.measures import ratio
 from footfall.quality.rules import STANDARD_RULES, Rule
 from footfall.quality.validation import rule_counts
-from footfall.session import materialize
+from footfall.sinks.current import CurrentTable
 from footfall.sinks.folders import Folder
-from footfall.sinks.tables import dates_in
+from footfall.sinks.tables import dates_in, is_among
 from footfall.sinks.warehouse import Warehouse
 
 VALIDATION_RESULTS = "validation_results"
 
+_RESULT_SCHEMA = "rule string, evaluated_rows bigint, unexpected_count bigint, delivery_date date"
+
 _PAGE = """<!DOCTYPE html>
 <html lang="en">
 <head><meta charset="utf-8"><title>Data quality</title></head>
@@ -51,14 +53,12 @@ class ValidationHistory:
     def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = STANDARD_RULES) -> None:
         self.warehouse = warehouse
         self.rules = rules
-        self._results = warehouse.table(VALIDATION_RESULTS, "delivery_date")
+        self._results = CurrentTable(warehouse, VALIDATION_RESULTS, _RESULT_SCHEMA, "delivery_date")
 
     def record(self, incoming: DataFrame) -> None:
         """Check whole deliveries in one pass; a delivery checked again gets its new results."""
         dated = incoming.withColumn("delivery_date", utc.date_of("received_at"))
-        results = materialize(rule_counts(dated, self.rules, by=["delivery_date"]).drop("place"))
-        self._results.replace(results, dates=dates_in(results, "delivery_date"))
-        self.warehouse.register(self._results)
+        self._results.replace(rule_counts(dated, self.rules, by=["delivery_date"]))
 
     def read(self) -> DataFrame:
         """All results. `change` marks where a rule broke or recovered since the delivery before."""
@@ -77,8 +77,9 @@ class ValidationHistory:
 
     def write_page(self, path: str, deliveries: int = 14) -> str:
         """Write the rules and their latest verdicts as a new HTML page in a folder; name it."""
-        days = sorted({day for load in self._results.loads() for day in load.dates})[-deliveries:]
-        found = {(str(r.delivery_date), r.rule): r for r in self._results.read(days).collect()}
+        days = dates_in(self._results.read(), "delivery_date")[-deliveries:]
+        latest = self._results.read(is_among(F.col("delivery_date"), days))
+        found = {(str(result.delivery_date), result.rule): result for result in latest.collect()}
         rows = [_table_row("th", ["Rule", "Expectation", *days])]
         for rule in self.rules:
             verdicts = [_verdict(found.get((day, rule.name))) for day in days]

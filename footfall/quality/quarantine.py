@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.quality.rules import STANDARD_RULES, InSet, Rule
 from footfall.quality.validation import names_where
-from footfall.session import side_by_side
+from footfall.sinks.current import CurrentTable
+from footfall.sinks.tables import LOAD_ID
 from footfall.sinks.warehouse import Warehouse
 
 CLEAN_EVENTS = "clean_events"
@@ -27,6 +29,11 @@ def _sorted_out(events: DataFrame, rules: Sequence[Rule]) -> dict[str, DataFrame
     }
 
 
+def _held(warehouse: Warehouse, event_schema: StructType) -> CurrentTable:
+    schema = event_schema.toNullable().add("broken_rules", "string").add(LOAD_ID, "string")
+    return CurrentTable(warehouse, QUARANTINED_EVENTS, schema, LOAD_ID)
+
+
 def quarantine(
     events: DataFrame, warehouse: Warehouse, load_id: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
@@ -35,14 +42,14 @@ def quarantine(
     Quarantined rows name the rules that they break in `broken_rules`.
     """
     parts = _sorted_out(events, rules)
-    clean, bad = side_by_side(
-        warehouse.spark, lambda name: warehouse.table(name).append(parts[name], load_id), parts
-    )
-    if clean.rows + bad.rows != (total := events.count()):
-        raise ValueError(f"{clean.rows} clean and {bad.rows} bad rows do not add up to {total}")
-    for name in parts:
-        warehouse.register(warehouse.table(name))
-    return warehouse.table(QUARANTINED_EVENTS).read_load(bad)
+    clean, held = warehouse.table(CLEAN_EVENTS), _held(warehouse, events.schema)
+    if not clean.has(load_id):
+        bad = held.replace(parts[QUARANTINED_EVENTS].withColumn(LOAD_ID, F.lit(load_id)))
+        good = clean.append(parts[CLEAN_EVENTS], load_id)
+        if good + bad != (total := events.count()):
+            raise ValueError(f"{good} clean and {bad} bad rows do not add up to {total}")
+    warehouse.register(clean, load_id)
+    return held.read(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
 
 def release(
@@ -53,7 +60,8 @@ def release(
     The released events are returned; all others stay as they are. They reach the clean table
     before they leave the quarantine, so a stopped run loses none and is completed under its id.
     """
-    clean, held = warehouse.table(CLEAN_EVENTS), warehouse.table(QUARANTINED_EVENTS)
+    clean = warehouse.table(CLEAN_EVENTS)
+    held = _held(warehouse, clean.read_load(load_id).schema)
     corrections = {
         rule.column: F.coalesce(rule.meant(F.col(rule.column)), rule.column)
         for rule in rules
@@ -61,8 +69,8 @@ def release(
     }
     corrected = held.read().withColumns({"as_held": F.struct("*"), **corrections})
     parts = _sorted_out(corrected, rules)
-    released = clean.append(parts[CLEAN_EVENTS].drop("as_held"), load_id)
-    held.replace(parts[QUARANTINED_EVENTS].select("as_held.*"), load_id)
-    for table in (clean, held):
-        warehouse.register(table)
-    return clean.read_load(released)
+    clean.append(parts[CLEAN_EVENTS].drop("as_held", LOAD_ID), load_id)
+    staying = parts[QUARANTINED_EVENTS].select("as_held.*")
+    held.replace(staying, warehouse.partitions(QUARANTINED_EVENTS), load_id)
+    warehouse.register(clean, load_id)
+    return clean.read_load(load_id)

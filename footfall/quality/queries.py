@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import utc
 from footfall.quality import drift, health, quarantine, validation
-from footfall.quality.files import check_exports
+from footfall.quality.files import check_against_suites, check_exports
 from footfall.quality.guard import guard_batch
 from footfall.quality.history import ValidationHistory
 from footfall.quality.profile import profile_columns
 from footfall.quality.suites import SuiteStore, validate_stored_suites
 from footfall.schema import EVENT_FIELDS
-from footfall.session import literal_rows, scratch_folder
+from footfall.session import literal_rows, materialize, scratch_folder
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.dataset import (
     AS_OF,
@@ -59,6 +59,18 @@ def quality_check_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_exports(spark, table_path(data_dir, "batch_files"), store)
 
 
+def quality_check_named_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the teams' suites, and give each one's verdict on each exported batch."""
+    store = SuiteStore(spark, scratch_folder(spark, "suites"))
+    names = store.save_definitions(read_table(spark, data_dir, "quality_rules"))
+    verdicts = materialize(check_against_suites(table_path(data_dir, "batch_files"), store, names))
+    rule = F.explode(F.split("failed_names", ",")).alias("rule")
+    failures = verdicts.where("failed_rules > 0").select("suite_name", rule)
+    for failure in sorted(failures.groupBy("suite_name", "rule").count().collect()):
+        log.warning("Suite %s: %s fails in %d files", *failure)
+    return verdicts.drop("failed_names")
+
+
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored events into a clean table and a quarantine, and return the quarantine."""
     bad = quarantine.quarantine(store_events(spark, data_dir), Warehouse.scratch(spark), "start")

@@ -92,11 +92,37 @@ class SuiteStore:
     def save(self, name: str, rules: Sequence[Rule]) -> None:
         """Save a suite in the place of any older one of that name."""
         rows = [(place, name, *_definition(rule)) for place, rule in enumerate(rules, start=1)]
-        self._table(name).replace(literal_rows(self.spark, rows, DEFINITION_SCHEMA).coalesce(1))
+        self.save_definitions(literal_rows(self.spark, rows, DEFINITION_SCHEMA))
+
+    def save_definitions(self, definitions: DataFrame) -> list[str]:
+        """Save every suite of a table of definitions under its name; return these names."""
+        rows = _read_definitions(definitions.select(*StructType.fromDDL(DEFINITION_SCHEMA).names))
+        names = sorted({row.suite_name for row in rows})
+        for name in names:
+            own, table = [row for row in rows if row.suite_name == name], self._table(name)
+            version = f"version-{len(table.load_ids()) + 1:06d}"
+            table.append(literal_rows(self.spark, own, DEFINITION_SCHEMA).coalesce(1), version)
+        return names
+
+    def definitions(self, name: str) -> list[Row]:
+        """The definitions last saved under a name."""
+        if not (versions := self._table(name).load_ids()):
+            raise FileNotFoundError(f"No suite named {name!r} is saved in {self.path}")
+        return _read_definitions(self._table(name).read_load(versions[-1]))
 
     def load(self, name: str, schema: StructType) -> list[Rule]:
         """The rules of a saved suite, for rows of a schema."""
-        return [rule_from(row, schema) for row in _read_definitions(self._table(name).read())]
+        return [rule_from(row, schema) for row in self.definitions(name)]
+
+
+def usable_rule(definition: Row, schema: StructType) -> Rule | None:
+    """The rule that a row defines, or None, with a warning, if it cannot be applied."""
+    try:
+        return rule_from(definition, schema)
+    except ValueError as fault:
+        rule_id, suite = definition.rule_id, definition.suite_name
+        log.warning("Rule %d of suite %s is invalid: %s", rule_id, suite, fault)
+        return None
 
 
 def validate_stored_suites(events: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -106,11 +132,10 @@ def validate_stored_suites(events: DataFrame, definitions: DataFrame) -> DataFra
     """
     valid, invalid, rules = [], [], []
     for row in _read_definitions(definitions):
-        try:
-            rules.append(rule_from(row, events.schema))
+        if rule := usable_rule(row, events.schema):
+            rules.append(rule)
             valid.append((row.rule_id, row.suite_name, len(valid)))
-        except ValueError as fault:
-            log.warning("Rule %d of suite %s is invalid: %s", row.rule_id, row.suite_name, fault)
+        else:
             invalid.append((row.rule_id, row.suite_name, "invalid", None, None))
 
     spark, named = events.sparkSession, "rule_id bigint, suite_name string"

@@ -11,6 +11,7 @@ from footfall.functions import utc
 from footfall.plans.transform import EVENTS
 from footfall.reports import standard
 from footfall.session import literal_rows, side_by_side
+from footfall.sinks.current import CurrentTable
 from footfall.sinks.warehouse import Warehouse
 
 
@@ -33,10 +34,9 @@ def refresh_reports(warehouse: Warehouse, as_of: date | None = None) -> DataFram
     }
 
     def publish(name: str) -> tuple[str, date, int]:
-        table = warehouse.table(f"report_{name}", "as_of")
-        load = table.replace(reports[name].withColumn("as_of", F.lit(as_of)), dates=[str(as_of)])
-        warehouse.register(table)
-        return name, as_of, load.rows
+        rows = reports[name].withColumn("as_of", F.lit(as_of))
+        table = CurrentTable(warehouse, f"report_{name}", rows.schema, "as_of")
+        return name, as_of, table.replace(rows, [f"as_of={as_of}"])
 
     schema = "report string, as_of date, published_rows bigint"
     return literal_rows(warehouse.spark, side_by_side(warehouse.spark, publish, reports), schema)

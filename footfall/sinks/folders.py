@@ -27,18 +27,25 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._path_class(self.path))
+    def create(self, name: str = ".") -> None:
+        """Make the folder, or a subfolder, unless it exists."""
+        self._files.mkdirs(self._entry(name))
 
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
         return self._files.exists(self._entry(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The names of the entries of a subfolder, in order."""
-        entries = self._files.listStatus(self._entry(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matching(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in order and relative to this folder."""
+        levels = pattern.count("/") + 1
+        entries = self._files.globStatus(self._entry(pattern)) or []
+        return sorted("/".join(one.getPath().toString().split("/")[-levels:]) for one in entries)
+
+    def settled(self, name: str, text: str) -> str:
+        """The text that was given under this name the first time."""
+        if not self.has(name):
+            self.write_text(name, text)
+        return self.read_text(name)
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""

@@ -11,8 +11,8 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -21,15 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.session import literal_rows, runs_on_one_machine, scratch_folder, side_by_side
+from footfall.sinks.tables import Dates
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.footfall.export."
 STAGING_ATTEMPTS = 3
+ROW_KEY = "row_key"
 
 _LOAD_LOG = "export_log"
 
 
+def with_row_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark rows as replacing the exported ones with their keys.
+
+    A digest stands for the keys, as databases differ on nulls, long text and trailing spaces.
+    """
+    return rows.withColumn(ROW_KEY, F.sha2(F.to_json(F.struct(*keys)), 256))
+
+
 @dataclass(frozen=True)
 class SqlWarehouse:
     """An external database. `options` go to Spark's JDBC writer.
@@ -73,9 +83,19 @@ class SqlWarehouse:
         if self.finite_only:
             amounts = [name for name, kind in rows.dtypes if kind == "double"]
             rows = rows.withColumns({n: F.when(F.abs(n) < math.inf, F.col(n)) for n in amounts})
+        if ROW_KEY in rows.columns:
+            options["createTableColumnTypes"] = f"{ROW_KEY} VARCHAR(64)"
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000, **options)
         writer.jdbc(self.url, f"{self.schema}.{table}", "append", self.properties)
 
+    def read(self, spark: SparkSession, table: str, dates: Dates | None = None) -> DataFrame:
+        """Read a table. Given its dates, it is read over all connections at once."""
+        days = sorted(filter(None, dates or []))
+        split = {"partitionColumn": "date", "numPartitions": self.connections}
+        split = {**split, "lowerBound": days[0], "upperBound": days[-1]} if days else {}
+        reader = spark.read.options(fetchsize=10_000, **split)
+        return reader.jdbc(self.url, f"{self.schema}.{table}", properties=self.properties)
+
 
 class _Connection:
     """One connection for the short statements that Spark's writer cannot issue."""
@@ -134,7 +154,10 @@ def _stage(rows: DataFrame, name: str, target: SqlWarehouse, made: list[str]) ->
 def export_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], target: SqlWarehouse, load_id: str
 ) -> dict[str, int]:
-    """Append tables to the warehouse, all or none and once per load id; return their row counts."""
+    """Append tables to the warehouse, all or none and once per load id; return their row counts.
+
+    Rows that `with_row_key` has marked take the place of the earlier ones with their keys.
+    """
     load_log = literal_rows(spark, [], "load_id string, table_name string, loaded_rows bigint")
     text_types = "load_id VARCHAR(255), table_name VARCHAR(255)"
     target.append(load_log, _LOAD_LOG, createTableColumnTypes=text_types)
@@ -143,6 +166,7 @@ def export_tables(
     with closing(_Connection(spark, target)) as database:
         counts, key = database.names("table_name", "loaded_rows"), database.names("load_id")
         if done := database.run(f"SELECT {counts} FROM {log_table} WHERE {key} = ?", load_id):
+            log.warning("Load %s was exported earlier and is not sent again", load_id)
             return {name: int(count) for name, count in done}
         try:
             for name, rows in tables.items():
@@ -150,7 +174,12 @@ def export_tables(
             staged = side_by_side(spark, lambda n: _stage(tables[n], n, target, made), tables)
             with database.transaction():
                 for name, (staging, count) in zip(tables, staged):
-                    columns = database.names(*tables[name].columns)
+                    columns, row_key = database.names(*tables[name].columns), database.names(ROW_KEY)
+                    if ROW_KEY in tables[name].columns:
+                        database.run(
+                            f"DELETE FROM {target.schema}.{name} WHERE {row_key} IN "
+                            f"(SELECT {row_key} FROM {target.schema}.{staging})"
+                        )
                     database.run(
                         f"INSERT INTO {target.schema}.{name} ({columns}) "
                         f"SELECT {columns} FROM {target.schema}.{staging}"
@@ -160,7 +189,9 @@ def export_tables(
             for staging in made:
                 with suppress(Py4JJavaError):
                     database.run(f"DROP TABLE {target.schema}.{staging}")
-    return {name: count for name, (_, count) in zip(tables, staged)}
+    loaded = {name: count for name, (_, count) in zip(tables, staged)}
+    log.info("Load %s exported %s", load_id, loaded)
+    return loaded
 
 
 @contextmanager
@@ -182,3 +213,11 @@ def rehearsal_warehouse(spark: SparkSession) -> Iterator[SqlWarehouse]:
         # Derby reports a successful shutdown by raising an error.
         with suppress(Py4JJavaError):
             spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder};shutdown=true")
+
+
+def chosen_warehouse(
+    spark: SparkSession, target: SqlWarehouse | None
+) -> AbstractContextManager[SqlWarehouse]:
+    """The given warehouse, else the one in the session's settings, else one for a rehearsal."""
+    target = target or SqlWarehouse.from_settings(spark)
+    return nullcontext(target) if target else rehearsal_warehouse(spark)

@@ -24,19 +24,12 @@ def event_message(events: DataFrame) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def kafka_rows(events: DataFrame) -> DataFrame:
-    """The events that have a user as the `key` and `value` that Spark's Kafka sink takes."""
-    keyed = events.where(is_filled("user_id"))
-    return keyed.select(F.col("user_id").alias("key"), event_message(events).alias("value"))
+def ordered_messages(events: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """One `message` per event, with its user as `partition_key`, in the order of a replay.
 
-
-def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
-    """Write one message per event under a new path, a folder per shard, and return them.
-
-    A user always goes to the same shard. Each shard's files cover consecutive stretches of time,
-    so reading them by name replays every user in order, while neither a user nor a pile of copies
-    is tied to one task. Events without a user have no key; they are counted in a warning and left
-    out.
+    A user always goes to the same shard. The partitions cover consecutive stretches of a shard's
+    time, while neither a user nor a pile of copies is tied to one task. Events without a user have
+    no key; they are counted in a warning and left out.
     """
     if keyless := events.where(~is_filled("user_id")).count():
         log.warning("%d events have no user_id to key them by and were not published", keyless)
@@ -54,5 +47,14 @@ def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFr
             event_message(events).alias("message"),
         )
     )
-    messages.sortWithinPartitions(*replay_order).write.partitionBy("shard").parquet(path)
+    return messages.sortWithinPartitions(*replay_order)
+
+
+def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
+    """Write the messages under a new path, a folder per shard, and return them.
+
+    Reading a shard's files by name replays every user in order.
+    """
+    messages = ordered_messages(events, shards)
+    messages.write.partitionBy("shard").parquet(path)
     return events.sparkSession.read.schema(messages.schema).parquet(path).select(*messages.columns)

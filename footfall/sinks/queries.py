@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.transform import warehouse_tables
+from footfall.plans.export import export_new_events
 from footfall.session import literal_rows, scratch_folder
-from footfall.sinks.folders import path_digest
-from footfall.sinks.jdbc import SqlWarehouse, export_tables, rehearsal_warehouse
+from footfall.sinks.jdbc import SqlWarehouse, chosen_warehouse
 from footfall.sinks.messages import publish_events
 from footfall.sources.dataset import store_events
 
@@ -25,10 +22,8 @@ def warehouse_export(
     """Append the event, session and product tables to a SQL warehouse and report the rows loaded.
 
     The warehouse is `target`, else the one in the session's settings. Without either the export
-    is rehearsed on an embedded database. A data set is exported to a warehouse only once.
+    is rehearsed on an embedded database. Files that an earlier run exported are left out.
     """
-    target = target or SqlWarehouse.from_settings(spark)
-    tables = warehouse_tables(store_events(spark, data_dir))
-    with nullcontext(target) if target else rehearsal_warehouse(spark) as database:
-        loaded = export_tables(spark, tables, database, path_digest(data_dir))
+    with chosen_warehouse(spark, target) as database:
+        loaded = export_new_events(store_events(spark, data_dir), database)
     return literal_rows(spark, loaded.items(), "table_name string, loaded_rows bigint")

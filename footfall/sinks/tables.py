@@ -1,30 +1,25 @@
-"""Parquet tables that jobs can change safely although they may be stopped at any moment.
+"""Plain partitioned Parquet tables to which a job can append although it may be stopped.
 
-Every change is one *load*: Spark writes it to a hidden folder, which one rename then publishes as
-`load=N`. A load that was stopped is never seen, and a load whose id is already there is skipped,
-so running a job again neither loses nor doubles rows. Files are never rewritten or deleted; a
-load that replaces rows names the folders it supersedes in its receipt. A table has one writer.
+Spark writes each *load* to a hidden folder, which one rename then turns into the partition
+`load_id=<id>`. A load that was stopped is never seen, and one whose id is there is skipped, so
+running a job again neither loses nor doubles rows. Any Parquet reader sees exactly the table.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.literals import text_array
 from footfall.sinks.folders import Folder
 
-LOAD_COLUMN = "load"
+LOAD_ID = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_RECEIPT = "_receipt.json"
-
 # Partition dates as YYYY-MM-DD text, None standing for the rows without a date.
 Dates = Collection[str | None]
 
@@ -42,33 +37,27 @@ def is_among(date: Column, dates: Dates) -> Column:
     return known | date.isNull() if None in dates else known
 
 
-def date_of_folder(folder: str) -> str | None:
-    """The date that a partition folder holds."""
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else value
+def write_hidden(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> tuple[str, int]:
+    """Write rows to a new hidden subfolder; return its name and their number.
 
+    Rebalancing gives a partition few files, yet splits a busy one over many tasks.
+    """
+    hidden, observation = f"_pending-{uuid.uuid4().hex}", Observation()
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    counted = rows.observe(observation, F.count("*").alias("rows"))
+    counted.write.partitionBy(*partition_by).parquet(folder.path_of(hidden))
+    return hidden, observation.get["rows"]
 
-@dataclass(frozen=True)
-class Load:
-    """The receipt of one published change. Folders are given relative to the table."""
 
-    number: int
-    load_id: str
-    rows: int
-    folders: list[str]
-    supersedes: list[str]
-    schema: dict
-
-    @property
-    def dates(self) -> list[str | None]:
-        """The dates that the load wrote, if the table is partitioned."""
-        return [date_of_folder(folder) for folder in self.folders if "/" in folder]
+def _folder_name(load_id: str) -> str:
+    return f"{LOAD_ID}={quote(load_id, safe='')}"
 
 
 class Table:
-    """A Parquet table made of loads, optionally partitioned by a date column.
+    """A table with one writer, partitioned by load and optionally by a date column.
 
-    `schema` is needed only to read the table before anything has been loaded.
+    `schema` is needed only to read the table before it has any rows.
     """
 
     def __init__(
@@ -79,108 +68,69 @@ class Table:
         schema: StructType | None = None,
     ) -> None:
         self.spark = spark
-        self.date_column = date_column
+        self._dated_by = [date_column] if date_column else []
         self._folder = Folder(spark, path)
-        self._declared_schema = schema
-        self._known_loads: list[Load] = []
+        self._schema = schema
 
     @property
     def path(self) -> str:
         """The folder of the table."""
         return self._folder.path
 
+    @property
+    def partition_by(self) -> list[str]:
+        """The partition columns."""
+        return [LOAD_ID, *self._dated_by]
+
     @property
     def schema(self) -> StructType:
-        """The columns of the newest load."""
-        if loads := self.loads():
-            return StructType.fromJson(loads[-1].schema)
-        if self._declared_schema is None:
-            raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
-        return self._declared_schema
-
-    def loads(self) -> list[Load]:
-        """The receipts of all published loads, oldest first."""
-        loads = list(self._known_loads)
-        while self._folder.has(receipt := f"{LOAD_COLUMN}={len(loads) + 1}/{_RECEIPT}"):
-            loads.append(Load(**json.loads(self._folder.read_text(receipt))))
-        self._known_loads = loads
-        return loads
-
-    def find(self, load_id: str) -> Load | None:
-        """The receipt of a load, or None if it has not been published."""
-        return next((load for load in self.loads() if load.load_id == load_id), None)
-
-    def superseded_folders(self) -> set[str]:
-        """Folders that no longer belong to the table and that a retention rule may expire."""
-        return {folder for load in self.loads() for folder in load.supersedes}
-
-    def live_folders(self, dates: Dates | None = None) -> list[str]:
-        """The folders that make up the table, or some of its dates."""
-        loads = self.loads()
-        gone = {folder for load in loads for folder in load.supersedes}
-        live = [folder for load in loads for folder in load.folders if folder not in gone]
-        return [folder for folder in live if dates is None or date_of_folder(folder) in dates]
-
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """Read the table, or some of its dates, as it is now. Later loads do not show."""
-        return self.read_folders(self.live_folders(dates)).drop(LOAD_COLUMN)
-
-    def read_load(self, load: Load) -> DataFrame:
-        """Read the rows that one load brought."""
-        return self.read_folders(load.folders).drop(LOAD_COLUMN)
+        """The table's own columns, followed by `load_id`."""
+        if self._schema is None:
+            if not self.load_ids():
+                raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
+            found = self.spark.read.parquet(self.path).drop(LOAD_ID)
+            dates = {name: F.col(name).cast("date") for name in self._dated_by}
+            self._schema = found.withColumns(dates).schema
+        return StructType(list(self._schema)).add(LOAD_ID, "string")
+
+    def has(self, load_id: str) -> bool:
+        """Tell whether a load has been made."""
+        return self._folder.has(_folder_name(load_id))
+
+    def load_ids(self) -> list[str]:
+        """The ids of all loads, in alphabetical order."""
+        return [unquote(name.partition("=")[2]) for name in self._folder.matching(f"{LOAD_ID}=*")]
+
+    def partitions_of(self, load_id: str) -> list[str]:
+        """The folders of a load, relative to the table."""
+        levels = [_folder_name(load_id), *[f"{name}=*" for name in self._dated_by]]
+        return self._folder.matching("/".join(levels))
+
+    def append(self, rows: DataFrame, load_id: str) -> int:
+        """Add rows, unless a load with this id is already there; return that load's rows."""
+        self._schema = rows.schema
+        if self.has(load_id):
+            return self.read_load(load_id).count()
+        hidden, written = write_hidden(rows, self._folder, self._dated_by)
+        self._folder.rename(hidden, _folder_name(load_id))
+        return written
+
+    def read(self) -> DataFrame:
+        """Read the table as it is now. Later loads do not show."""
+        return self.read_with_load_ids().drop(LOAD_ID)
 
     def read_with_load_ids(self) -> DataFrame:
-        """Read the table with one more column, the `load_id` that brought each row."""
-        rows = self.read_folders(self.live_folders())
-        load_ids = text_array(load.load_id for load in self.loads())
-        return rows.withColumn("load_id", F.get(load_ids, F.col(LOAD_COLUMN) - 1)).drop(LOAD_COLUMN)
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """Read some folders of the table, with the number of each row's load."""
-        schema = StructType(list(self.schema)).add(LOAD_COLUMN, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        paths = [self._folder.path_of(folder) for folder in folders]
-        if not paths:
+        """Read the table with the `load_id` that brought each row."""
+        return self._read(".")
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """Read the rows that one load brought, without listing the others."""
+        return self._read(_folder_name(load_id)).drop(LOAD_ID)
+
+    def _read(self, name: str) -> DataFrame:
+        schema = self.schema
+        if not self._folder.has(name):
             empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*empty).limit(0)
-        return reader.parquet(*paths).select(*schema.names)
-
-    def append(self, rows: DataFrame, load_id: str) -> Load:
-        """Add rows, unless a load with this id is already there."""
-        return self.publish(rows, load_id, supersedes=[])
-
-    def replace(
-        self, rows: DataFrame, load_id: str | None = None, dates: Dates | None = None
-    ) -> Load:
-        """Put rows in the place of some dates, or of the whole table, in one step.
-
-        A date for which there are no rows any more is emptied. Without an id it always happens.
-        """
-        return self.publish(rows, load_id or uuid.uuid4().hex, self.live_folders(dates))
-
-    def publish(self, rows: DataFrame, load_id: str, supersedes: list[str]) -> Load:
-        """Write rows as the next load and retire the given folders, once per load id."""
-        if done := self.find(load_id):
-            return done
-        pending = f"_pending-{uuid.uuid4().hex}"
-        written = self._write(rows, self._folder.path_of(pending))
-        number = len(self.loads()) + 1
-        name = f"{LOAD_COLUMN}={number}"
-        if self.date_column:
-            folders = [f"{name}/{part}" for part in self._folder.names_in(pending) if "=" in part]
-        else:
-            folders = [name] if written else []
-        load = Load(number, load_id, written, folders, supersedes, rows.schema.jsonValue())
-        self._folder.write_text(f"{pending}/{_RECEIPT}", json.dumps(asdict(load)))
-        self._folder.rename(pending, name)
-        return load
-
-    def _write(self, rows: DataFrame, path: str) -> int:
-        """Write rows and count them on the way. Rebalancing splits a busy date over many tasks."""
-        partition = [self.date_column] if self.date_column else []
-        if partition:
-            rows = rows.hint("rebalance", *partition)
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition).parquet(path)
-        return observation.get["rows"]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(self._folder.path_of(name)).select(*schema.names)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.session import scratch_folder
 from footfall.sinks.folders import Folder, path_digest
-from footfall.sinks.tables import LOAD_COLUMN, NULL_PARTITION, Table
+from footfall.sinks.tables import LOAD_ID, NULL_PARTITION, Table
+
+KEY_BUCKETS_SETTING = "spark.footfall.keyBuckets"
+DEFAULT_KEY_BUCKETS = 8
 
 # Marks a catalog table with its location. The value is a digest, as Spark redacts some paths.
 _LOCATION_PROPERTY = "footfall.location"
@@ -22,7 +27,7 @@ def _quoted(text: str) -> str:
 
 
 def _partition_clause(folder: str) -> str:
-    parts = (part.split("=") for part in folder.split("/"))
+    parts = (map(unquote, part.split("=")) for part in folder.split("/"))
     values = (f"`{k}` = {'null' if v == NULL_PARTITION else _quoted(v)}" for k, v in parts)
     return f"PARTITION ({', '.join(values)})"
 
@@ -32,7 +37,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str, database: str = "analytics") -> None:
         self.spark = spark
-        self.path = Folder(spark, path).path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
         self.database = database
         self._tables: dict[str, Table] = {}
 
@@ -44,44 +50,41 @@ class Warehouse:
     def table(
         self, name: str, date_column: str | None = None, schema: StructType | None = None
     ) -> Table:
-        """Open a table of the warehouse; it comes into being with its first load."""
+        """Open a table that is only appended to; it comes into being with its first load."""
         if name not in self._tables:
             self._tables[name] = Table(self.spark, f"{self.path}/{name}", date_column, schema)
         return self._tables[name]
 
+    def key_bucket(self, *keys: str) -> Column:
+        """The bucket of a key. The number of buckets is taken from the settings at first use."""
+        wanted = self.spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS))
+        return F.pmod(F.xxhash64(*keys), F.lit(int(self.folder.settled("_key_buckets", wanted))))
+
     def catalog_name(self, name: str) -> str:
         """The name by which SQL finds a table."""
         return f"`{self.database}`.`{name}`"
 
     def read(self, name: str) -> DataFrame:
         """Read a registered table by its catalog name."""
-        return self.spark.table(self.catalog_name(name)).drop(LOAD_COLUMN)
+        return self.spark.table(self.catalog_name(name)).drop(LOAD_ID)
 
-    def register(self, table: Table) -> None:
-        """Make the catalog show exactly the live folders of a table, as its partitions."""
+    def register(self, table: Table, load_id: str | None = None) -> None:
+        """Enter a table in the catalog with all its partitions, or add just those of one load."""
         name = table.path.rpartition("/")[2]
-        target = self.catalog_name(name)
-        if self.is_registered(name, table.path):
-            listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect()}
-        else:
-            partition = [LOAD_COLUMN, *([table.date_column] if table.date_column else [])]
-            schema = StructType(list(table.schema)).add(LOAD_COLUMN, "integer")
-            self.create_external(name, table.path, "parquet", schema, partition)
-            listed = set()
-        live = set(table.live_folders())
-        if retired := [_partition_clause(folder) for folder in listed - live]:
-            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {', '.join(retired)}")
-        if added := [_partition_clause(folder) for folder in live - listed]:
-            self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(added)}")
+        if not self.is_registered(name, table.path):
+            self.create_external(name, table.path, "parquet", table.schema, table.partition_by)
+        elif load_id:
+            self._add_partitions(name, {p: f"{table.path}/{p}" for p in table.partitions_of(load_id)})
+            return
+        if self.folder.has(name):
+            self.spark.catalog.recoverPartitions(self.catalog_name(name))
 
     def is_registered(self, name: str, location: str) -> bool:
         """Tell whether the catalog has this table. A namesake from elsewhere is an error."""
-        target = self.catalog_name(name)
-        if not self.spark.catalog.tableExists(target):
+        if not self.spark.catalog.tableExists(self.catalog_name(name)):
             return False
-        shown = self.spark.sql(f"SHOW TBLPROPERTIES {target} ('{_LOCATION_PROPERTY}')").collect()
-        if shown[0].value != path_digest(location):
-            raise ValueError(f"{target} already names a table other than {location}")
+        if self.property_of(name, _LOCATION_PROPERTY) != path_digest(location):
+            raise ValueError(f"{self.catalog_name(name)} already names a table not at {location}")
         return True
 
     def create_external(
@@ -90,7 +93,7 @@ class Warehouse:
         location: str,
         file_format: str,
         schema: StructType,
-        partition_by: Sequence[str],
+        partition_by: Iterable[str],
     ) -> None:
         """Enter files in the catalog as a table that does not own them."""
         target, own_folder = self.catalog_name(name), f"{self.path}/{name}"
@@ -105,4 +108,47 @@ class Warehouse:
         )
         # A table created directly on the output of a stream would lose its schema and partitions.
         if location != own_folder:
-            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_quoted(location)}")
+            self.alter(name, f"SET LOCATION {_quoted(location)}")
+
+    def alter(self, name: str, clause: str) -> None:
+        """Run `ALTER TABLE` on a table."""
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} {clause}")
+
+    def retype_columns(self, name: str, schema: StructType) -> None:
+        """Give a table's data columns other types in place, for which files have no SQL clause."""
+        state = self.spark._jsparkSession.sessionState()
+        table = state.sqlParser().parseTableIdentifier(self.catalog_name(name))
+        columns = self.spark._jvm.org.apache.spark.sql.types.DataType.fromJson(schema.json())
+        state.catalog().alterTableDataSchema(table, columns)
+        self.spark.catalog.refreshTable(self.catalog_name(name))
+
+    def properties(self, name: str) -> dict[str, str]:
+        """The properties of a table."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(name)}").collect())
+
+    def property_of(self, name: str, key: str) -> str | None:
+        """One property of a table, if it is set."""
+        return self.properties(name).get(key)
+
+    def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
+        """Set some properties of a table."""
+        pairs = [f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items()]
+        self.alter(name, f"SET TBLPROPERTIES ({', '.join(pairs)})")
+
+    def partitions(self, name: str) -> set[str]:
+        """The partitions that the catalog lists for a table, as folder names."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(name)}")
+        return {partition for (partition,) in listed.collect()}
+
+    def point_partitions(self, name: str, locations: Mapping[str, str]) -> None:
+        """Give partitions new locations. None is missing from the table at any moment."""
+        listed = self.partitions(name)
+        for partition in listed & locations.keys():
+            location = _quoted(locations[partition])
+            self.alter(name, f"{_partition_clause(partition)} SET LOCATION {location}")
+        self._add_partitions(name, {new: locations[new] for new in locations.keys() - listed})
+
+    def _add_partitions(self, name: str, locations: Mapping[str, str]) -> None:
+        if locations:
+            added = [f"{_partition_clause(p)} LOCATION {_quoted(at)}" for p, at in locations.items()]
+            self.alter(name, f"ADD IF NOT EXISTS {' '.join(added)}")

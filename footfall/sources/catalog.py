@@ -18,8 +18,8 @@ from footfall.functions import utc
 from footfall.functions.documents import json_kind, with_variant
 from footfall.functions.literals import text_array
 from footfall.operators.joins import stacked
-from footfall.operators.ranking import top_per_group
 from footfall.session import materialize, materialize_measured
+from footfall.sinks.current import CurrentTable
 from footfall.sinks.folders import Folder
 from footfall.sinks.tables import dates_in
 from footfall.sinks.warehouse import Warehouse
@@ -27,9 +27,10 @@ from footfall.sources.lake import AREA, EVENT_AREA, HOUR_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# A catalog cannot hold a column for every name if senders use ids as member names. Fields beyond
-# this many, the last to appear, are still listed by the crawler but get no column.
-MAX_REGISTERED_FIELDS = 1_000
+_SIGHTING_SCHEMA = (
+    "crawl_date date, field_path string, names array<string>, kinds int, objects bigint, "
+    "first_seen timestamp, last_seen timestamp"
+)
 
 # The kinds of JSON value. A set of kinds is stored as an integer with one bit for each.
 _KINDS = ("bigint", "double", "boolean", "string", "struct", "array")
@@ -167,7 +168,9 @@ class Crawler:
         lake, event_area = Folder(warehouse.spark, lake_path), f"{AREA}={EVENT_AREA}"
         self.lake_path = lake.path_of(event_area) if lake.has(event_area) else lake.path
         self.name = name
-        self._sightings = warehouse.table(f"{name}_sightings")
+        self._sightings = CurrentTable(
+            warehouse, f"{name}_sightings", _SIGHTING_SCHEMA, {"year": F.year("crawl_date")}
+        )
 
     def crawl(self, objects: DataFrame) -> None:
         """Crawl objects date by date, updating the table and logging what changed after each.
@@ -175,7 +178,7 @@ class Crawler:
         Give it the whole lake or whole days of it; seeing a day again changes nothing.
         """
         sightings, last_crawled = find_sightings(objects), ""
-        if self._sightings.loads():
+        if self._sightings.version:
             known = self._sightings.read()
             last_crawled = max(dates_in(known, "crawl_date"), default="")
             sightings = _merged(known.unionByName(sightings), ["crawl_date"], F.max("objects"))
@@ -183,12 +186,12 @@ class Crawler:
 
         history = field_history(self._sightings.read())
         due = history.where(F.col("crawl_date").cast("string") >= last_crawled)
-        due = top_per_group(due, ["crawl_date"], ["added_on", "field_path"], MAX_REGISTERED_FIELDS)
         crawls = defaultdict(list)
         for field in due.collect():
             crawls[field.crawl_date].append(field)
         for crawl_date, fields in sorted(crawls.items()):
-            self._update_table(_table_schema(sorted(fields, key=lambda field: field.rank)))
+            fields.sort(key=lambda field: (field.added_on, field.field_path))
+            self._update_table(_table_schema(fields))
             for field in (field for field in fields if field.change):
                 level = logging.WARNING if field.change == "missing" else logging.INFO
                 log.log(level, "Crawl of %s: %s %s", crawl_date, field.field_path, field.change)
@@ -207,14 +210,17 @@ class Crawler:
         return changed.select("crawl_date", "field_path", "change", "field_type")
 
     def _update_table(self, schema: T.StructType) -> None:
-        """Give the table a schema. Only its catalog entry is replaced; the files stay."""
-        spark, name = self.warehouse.spark, self.warehouse.catalog_name(self.name)
+        """Give the table a schema. It keeps its properties, its partitions and its files."""
+        warehouse = self.warehouse
         if not schema.fields:
             return
-        for column in HOUR_COLUMNS:
-            schema.add(column, T.IntegerType())
-        if self.warehouse.is_registered(self.name, self.lake_path):
-            if spark.table(name).schema == schema:
-                return
-            spark.sql(f"DROP TABLE {name}")
-        self.warehouse.create_external(self.name, self.lake_path, "json", schema, HOUR_COLUMNS)
+        if not warehouse.is_registered(self.name, self.lake_path):
+            for column in HOUR_COLUMNS:
+                schema.add(column, T.IntegerType())
+            warehouse.create_external(self.name, self.lake_path, "json", schema, HOUR_COLUMNS)
+            return
+        known = warehouse.spark.table(warehouse.catalog_name(self.name)).drop(*HOUR_COLUMNS).schema
+        if known != schema[: len(known)]:
+            warehouse.retype_columns(self.name, schema)
+        elif added := schema[len(known) :]:
+            warehouse.alter(self.name, f"ADD COLUMNS ({added.toDDL()})")

@@ -14,7 +14,7 @@ from footfall.quality.rules import STANDARD_RULES
 from footfall.schema import AD_CLICK, PAGE_VIEW, PURCHASE
 from footfall.sinks.tables import Table, dates_in
 from footfall.sources.records import good_events
-from footfall.streaming.runner import StreamJob, StreamRunner
+from footfall.streaming.runner import StreamJob, StreamRunner, by_date, by_hour
 
 # The column of the quality monitor that counts the breaches of each standard rule.
 BREACH_COLUMNS = {
@@ -47,8 +47,8 @@ def hourly_kpis(records: DataFrame, runner: StreamRunner) -> StreamJob:
         hours = users.groupBy("hour_start").agg(events, active_users, *others)
         return hours.withColumn("conversion_rate_pct", percent("purchases", "page_views"))
 
-    detail_keys = ["hour_start", "user_id"]
-    return runner.keep_summary(per_user, "hourly_kpis", detail_keys, ["hour_start"], per_hour)
+    keys = ["hour_start", "user_id"]
+    return runner.keep_summary(per_user, "hourly_kpis", keys, by_hour("hour_start"), per_hour)
 
 
 def campaign_windows(
@@ -65,7 +65,8 @@ def campaign_windows(
             F.sum("revenue").alias("revenue"),
         )
     )
-    return runner.keep_current(windows, "campaign_windows", ["window_start", "ad_campaign_id"])
+    keys = ["window_start", "ad_campaign_id"]
+    return runner.keep_current(windows, "campaign_windows", keys, by_date("window_start"))
 
 
 def quality_monitor(incoming: DataFrame, runner: StreamRunner) -> StreamJob:
@@ -77,7 +78,7 @@ def quality_monitor(incoming: DataFrame, runner: StreamRunner) -> StreamJob:
         F.count_if(F.greatest(*broken.values())).alias("bad_events"),
     )
     verdicts = hours.withColumn("success", F.col("bad_events") == 0)
-    return runner.keep_current(verdicts, "quality_verdicts", ["hour_start"])
+    return runner.keep_current(verdicts, "quality_verdicts", ["hour_start"], by_date("hour_start"))
 
 
 def drift_monitor(incoming: DataFrame, baseline: DataFrame, runner: StreamRunner) -> StreamJob:
@@ -92,4 +93,4 @@ def drift_monitor(incoming: DataFrame, baseline: DataFrame, runner: StreamRunner
 
     daily = drift.tally(incoming.withColumn(day, utc.date_of("received_at")), columns, by=[day])
     detail_keys = [day, "column_name", "value"]
-    return runner.keep_summary(daily, "drift", detail_keys, [day, "metric"], compare)
+    return runner.keep_summary(daily, "drift", detail_keys, day, compare)

@@ -6,13 +6,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import scratch_folder, spread
+from footfall.plans.etl import table_totals
+from footfall.plans.transform import EVENTS, METRIC_TABLES, PRODUCT_METRICS
+from footfall.session import materialize, scratch_folder, spread
+from footfall.sinks.jdbc import SqlWarehouse, chosen_warehouse
+from footfall.sinks.tables import dates_in
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.dataset import AS_OF, read_table, store_events, stream_table, table_path
 from footfall.sources.lake import restored_lake, stream_lake
 from footfall.sources.records import stream_records
 from footfall.streaming import ingest, loading, monitors, shoppers
 from footfall.streaming.runner import StreamRunner
+from footfall.streaming.streams import EventStream
 
 
 def _runner(spark: SparkSession) -> StreamRunner:
@@ -56,6 +61,32 @@ def stream_to_daily_report(spark: SparkSession, data_dir: str, as_of: date = AS_
     return loading.run_to_daily_report(_records(spark, data_dir), landing, warehouse, as_of)
 
 
+def stream_to_sql_warehouse(
+    spark: SparkSession, data_dir: str, target: SqlWarehouse | None = None
+) -> DataFrame:
+    """Take the stream through the lake to a SQL warehouse, and tell what each date there holds.
+
+    The warehouse is `target`, else the one in the session's settings. Without either the chain is
+    rehearsed on an embedded database.
+    """
+    landing, warehouse = scratch_folder(spark, "stream"), Warehouse.scratch(spark)
+    with chosen_warehouse(spark, target) as database:
+        loading.run_to_warehouse(_records(spark, data_dir), landing, warehouse, database)
+        dates = dates_in(warehouse.read(PRODUCT_METRICS))
+        stored = {name: database.read(spark, name, dates) for name in (EVENTS, *METRIC_TABLES)}
+        totals = materialize(table_totals(stored, ["date"]))
+    return totals.withColumnRenamed("loaded_rows", "stored_rows")
+
+
+def stream_replay_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored events to a stream of files, land it, and read back where each went."""
+    runner, path = _runner(spark), scratch_folder(spark, "replay")
+    stream = EventStream("parquet", {"path": path}, batch_records=10**9, file_records=10**6)
+    stream.publish(store_events(spark, data_dir))
+    ingest.land_records(stream.records(spark), runner).wait()
+    return ingest.read_both_areas(spark, runner.path_of(ingest.LAKE))
+
+
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic, users, purchases, revenue and conversion of the raw stream."""
     return monitors.hourly_kpis(_spread_records(spark, data_dir), _runner(spark)).wait()

@@ -18,9 +18,9 @@ from footfall.operators.skew import thin_copies
 from footfall.operators.timeline import chain_spans, sums_in_range
 from footfall.schema import AD_CLICK, ADD_TO_CART, PURCHASE
 from footfall.session import materialize
-from footfall.sinks.keyed import WITHDRAWN
+from footfall.sinks.current import WITHDRAWN
 from footfall.sinks.tables import Table
-from footfall.streaming.runner import StreamJob, StreamRunner
+from footfall.streaming.runner import StreamJob, StreamRunner, by_date
 
 _MAX_STRETCHES = 16
 
@@ -41,13 +41,17 @@ class _BatchTimes:
         self._stretches = list(zip(edges[::2], edges[1::2]))
 
     def within(self, distance: timedelta, start: str, end: str | None = None) -> Column:
-        """True for at least the rows whose time or span comes that close to a row of the batch."""
+        """True for at least the rows whose time or span comes that close to a row of the batch.
+
+        The rows are partitioned by the `date` on which they end.
+        """
 
         def instant(since_1970: timedelta) -> Column:
             return F.timestamp_micros(F.lit(since_1970 // utc.MICROSECOND))
 
         near = [
-            (F.col(end or start) >= instant(first * utc.DAY - distance))
+            (F.col("date") >= utc.date_of(instant(first * utc.DAY - distance)))
+            & (F.col(end or start) >= instant(first * utc.DAY - distance))
             & (F.col(start) <= instant((last + 1) * utc.DAY + distance))
             for first, last in self._stretches
         ]
@@ -71,7 +75,7 @@ def live_visits(events: DataFrame, runner: StreamRunner, gap: timedelta = VISIT_
         measures = (F.count("*"), count_type(PURCHASE), F.sum("revenue"))
         return visit_spans(rows, gap, *[m.alias(n) for m, n in zip(measures, sums)]).drop("period")
 
-    visits = runner.keyed_table("visits", spans_of(events), keys)
+    visits = runner.table("visits", spans_of(events), keys, by_date("last_event"))
 
     def mend(batch: DataFrame, load_id: str) -> None:
         spans = materialize(spans_of(batch))
@@ -117,8 +121,10 @@ def live_segments(incoming: DataFrame, stored: DataFrame, runner: StreamRunner)
     starting = Table(runner.spark, runner.path_of("starting_users"))
     initial = _user_totals(stored).withColumn("initial_segment", value_segment("lifetime_value"))
     starting.append(initial, "start")
-    users = runner.keyed_table("user_segments", _segmented(initial), ["user_id"])
-    users.upsert(_segmented(starting.read()), "start")
+    by_user = {"bucket": runner.warehouse.key_bucket("user_id")}
+    users = runner.table("user_segments", _segmented(initial), ["user_id"], by_user)
+    if not users.version:
+        users.replace(_segmented(starting.read()))
 
     def update(streamed: DataFrame, load_id: str) -> None:
         streamed = materialize(streamed)
@@ -174,8 +180,9 @@ def abandoned_carts(
     taken = taken.select(*moment, "event_type", "price")
     due_at = utc.shifted("timestamp", patience).alias("due_at")
     alert = [*item, F.col("timestamp").alias("carted_at"), due_at, "price"]
-    alerts = runner.keyed_table("cart_alerts", taken.select(*alert), ["carted_at", *item])
-    purchases = runner.keyed_table("cart_purchases", taken.select(*moment), moment)
+    alert_keys = ["carted_at", *item]
+    alerts = runner.table("cart_alerts", taken.select(*alert), alert_keys, by_date("carted_at"))
+    purchases = runner.table("cart_purchases", taken.select(*moment), moment, by_date("timestamp"))
 
     def settle(batch: DataFrame, load_id: str) -> None:
         rows = materialize(batch.groupBy(*moment, "event_type").agg(F.max("price").alias("price")))

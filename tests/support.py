@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sinks.tables import Table
+from footfall.sinks.folders import Folder
 from tests.awkward_data import EVENT_SCHEMA
 
 
@@ -125,14 +125,14 @@ class Stopped(Exception):
 @contextmanager
 def stopped_at(table_name: str, published: bool = False) -> Iterator[None]:
     """Expect a job to be stopped at its next load into a table, before or after publishing it."""
-    publish = Table.publish
+    rename = Folder.rename
 
-    def stopping(table: Table, rows: DataFrame, load_id: str, supersedes: list[str]):
-        if not table.path.endswith(f"/{table_name}") or table.find(load_id):
-            return publish(table, rows, load_id, supersedes)
-        if published:
-            publish(table, rows, load_id, supersedes)
-        raise Stopped("Stopped for the test")
+    def stopping(folder: Folder, name: str, new_name: str) -> None:
+        is_target = folder.path.endswith(f"/{table_name}")
+        if published or not is_target:
+            rename(folder, name, new_name)
+        if is_target:
+            raise Stopped("Stopped for the test")
 
-    with patch.object(Table, "publish", stopping), pytest.raises(Exception, match="Stopped for"):
+    with patch.object(Folder, "rename", stopping), pytest.raises(Exception, match="Stopped for"):
         yield

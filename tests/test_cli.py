@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.cli import main
+from footfall.quality.rules import InRange, NotNull
+from footfall.quality.suites import SuiteStore
 from footfall.sources.dataset import read_table
 from footfall.sources.lake import read_lake
 from footfall.statements import statement
@@ -92,6 +94,27 @@ def test_the_check_tells_its_verdict_by_its_exit_status(spark, tmp_path, body, s
     assert main(["check", exports, str(tmp_path / "suites")], spark) == status
 
 
+def test_the_check_uses_saved_suites_by_name_and_leaves_them_alone(spark, tmp_path):
+    exports, suites = write_files(tmp_path / "in", {"a": '[{"price": 3}]'}), str(tmp_path / "suites")
+    SuiteStore(spark, suites).save("prices", [InRange("price", 1, 5)])
+    SuiteStore(spark, suites).save("places", [NotNull("location.city")])
+    files = set(tmp_path.rglob("*"))
+    assert main(["check", exports, suites, "--suite", "prices"], spark) == 0
+    assert main(["check", exports, suites, "--suite", "prices", "--suite", "places"], spark) == 1
+    with pytest.raises(FileNotFoundError, match="unheard_of"):
+        main(["check", exports, suites, "--suite", "unheard_of"], spark)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_publishing_and_ingest_take_the_stream_s_format(spark, awkward_dir, tmp_path):
+    stream = "--format json --option compression=gzip --batch-records 100000"
+    events = read_table(spark, awkward_dir, "store_events").where("user_id != ''").limit(20)
+    events.write.parquet(f"{tmp_path}/events")
+    main(f"publish {tmp_path}/events {tmp_path}/stream {stream}".split(), spark)
+    main(f"ingest {tmp_path}/stream {tmp_path}/landing {stream}".split(), spark)
+    assert spark.read.text(f"{tmp_path}/landing/lake").count() == 20
+
+
 def test_drift_and_ready_made_queries_print_their_results(spark, awkward_dir, capsys):
     tables = [f"{awkward_dir}/{name}.parquet" for name in ("store_events", "baseline_events")]
     main(["drift", *tables], spark)

@@ -16,7 +16,7 @@ from footfall.sinks import queries
 from footfall.sinks.jdbc import SqlWarehouse, export_tables, rehearsal_warehouse
 from footfall.sinks.messages import publish_events
 from footfall.sources.dataset import store_events
-from tests.support import assert_same_rows, at, records, write_files
+from tests.support import assert_same_rows, at, event, events_frame, records, write_files
 
 
 @pytest.fixture
@@ -36,13 +36,21 @@ def numbers(spark, *values):
 def test_exported_tables_read_back_whole_and_are_appended_once(spark, samples, database):
     data_dir = str(samples / "sf0.001")
     tables = warehouse_tables(store_events(spark, data_dir))
-    for _ in range(2):
-        loaded = queries.warehouse_export(spark, data_dir, database)
-        assert dict(loaded.collect()) == {name: rows.count() for name, rows in tables.items()}
+    first, second = (queries.warehouse_export(spark, data_dir, database) for _ in range(2))
+    assert dict(first.collect()) == {name: rows.count() for name, rows in tables.items()}
+    assert dict(second.collect()) == dict.fromkeys(tables, 0)
     for name, rows in tables.items():
         assert_same_rows(exported(spark, database, name), rows)
 
 
+def test_an_export_sends_the_files_that_have_come_since_the_last(spark, tmp_path, database):
+    for count in (2, 3):
+        arrived = events_frame(spark, [event()] * count)
+        arrived.write.parquet(str(tmp_path / "store_events.parquet"), "append")
+        assert queries.warehouse_export(spark, str(tmp_path), database).first() == ("events", count)
+    assert exported(spark, database, "events").count() == 5
+
+
 def test_awkward_values_do_not_stop_an_export(spark, awkward_dir):
     loaded = dict(queries.warehouse_export(spark, awkward_dir).collect())
     assert loaded["events"] == store_events(spark, awkward_dir).count()

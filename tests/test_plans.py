@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.plans import compaction, etl, queries, restatement, transform, versions
+from footfall.plans import compaction, etl, gate, queries, restatement, transform, versions
 from footfall.plans.consolidation import UnfinishedLoadError, consolidate_metrics
 from footfall.plans.star import StarSchema
 from footfall.quality.guard import EmptyBatchError
+from footfall.session import literal_rows
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.dataset import read_table, store_events
+from footfall.sources.lake import list_lake, read_lake, restore_lake
 from footfall.statements import statement
 from tests.support import (
     assert_same_rows,
     at,
     event,
     events_frame,
+    final_plan,
     run_sql,
     stopped_at,
     tuples,
@@ -36,6 +41,11 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.path, warehouse.database)
 
 
+def is_as_first_written(rows, day: str) -> bool:
+    files = rows.where(F.col("date") == day).select(F.input_file_name()).collect()
+    return bool(files) and all("/_v1/" in name for (name,) in files)
+
+
 @pytest.mark.parametrize("stop", ["events", "product_metrics", "load_log"])
 def test_a_restarted_run_loads_nothing_twice(spark, warehouse, tmp_path, caplog, stop):
     sale = json.dumps({"timestamp": "2024-03-01T09:00:00", "event_type": "purchase", "revenue": 5})
@@ -43,9 +53,8 @@ def test_a_restarted_run_loads_nothing_twice(spark, warehouse, tmp_path, caplog,
     with stopped_at(stop):
         etl.run_etl(lake, warehouse)
 
-    for _ in range(2):
-        loaded = etl.run_etl(lake, reopened(warehouse))
-        assert loaded == {"events": 3, "session_metrics": 2, "product_metrics": 2}
+    loaded = [list(etl.run_etl(lake, reopened(warehouse)).rows.values()) for _ in range(2)]
+    assert loaded == [[3, 2, 2], [0, 0, 0]]
     assert {row[2:] for row in etl.reconcile_tables(warehouse).collect()} == {(3, 2, 10.0)}
     assert tuples(warehouse.table(etl.REJECTED_OBJECTS).read().select("body")) == [(CUT_SHORT,)]
     assert "2 of 3 events have no user_id" in caplog.text
@@ -56,8 +65,46 @@ def test_a_restarted_run_loads_nothing_twice(spark, warehouse, tmp_path, caplog,
 def test_each_day_of_a_lake_is_a_load_of_its_own(spark, warehouse, tmp_path):
     files = {FILE.replace("hour=09", "hour=23"): "{}", FILE.replace("day=01", "day=02"): "{}\n{}"}
     lake = write_files(tmp_path, files)
-    loaded = [etl.run_etl(lake, warehouse, day=date(2024, 3, day))["events"] for day in (1, 2, 1)]
-    assert loaded == [1, 2, 1] and warehouse.read("events").count() == 3
+    loaded = [etl.run_etl(lake, warehouse, day=date(2024, 3, day)).inputs for day in (1, 2, 1)]
+    assert loaded == [1, 2, 0] and warehouse.read("events").count() == 3
+
+
+def test_files_that_come_during_a_stop_or_after_a_run_are_loaded_once(spark, warehouse, tmp_path):
+    def arrive(name: str) -> str:
+        return write_files(tmp_path, {FILE.replace("events", name): json.dumps({"event_id": name})})
+
+    with stopped_at("session_metrics"):
+        etl.run_etl(arrive("first one"), warehouse)
+    assert etl.run_etl(arrive("second"), reopened(warehouse)).rows["events"] == 2
+    assert etl.run_etl(arrive("third"), reopened(warehouse)).rows["events"] == 1
+    assert etl.run_etl(str(tmp_path), reopened(warehouse)) == etl.RunReport()
+    assert_same_rows(warehouse.read("events").select("event_id"), zip(["first one", "second", "third"]))
+
+
+def test_a_rejected_object_keeps_its_key_and_its_exact_text(spark, warehouse, tmp_path):
+    rejected = [(FILE, f"{CUT_SHORT}\r\n\t"), ("elsewhere/empty.json", "")]
+    archive = literal_rows(spark, [*rejected, ("good.json", "{\n}")], "object_key string, body string")
+    restore_lake(archive, str(tmp_path / "lake"))
+    assert etl.run_etl(str(tmp_path / "lake"), warehouse).rejected == 2
+    assert_same_rows(warehouse.table(etl.REJECTED_OBJECTS).read().drop("modified_at"), rejected)
+
+
+def test_exports_are_admitted_whole_and_once(spark, warehouse, tmp_path):
+    good = {"event_id": "e", "user_id": "u", "timestamp": "2024-03-01T09:00:00"}
+    files = {"a": json.dumps([good, good]), "b": json.dumps([good, {}]), "c": f"[{CUT_SHORT}"}
+    with stopped_at("product_metrics"):
+        gate.load_checked_exports(write_files(tmp_path, files), warehouse)
+    report = gate.load_checked_exports(write_files(tmp_path, {"d": json.dumps([good])}), warehouse)
+    assert (report.inputs, report.rejected, report.rows["events"]) == (4, 2, 3)
+    assert gate.load_checked_exports(str(tmp_path), reopened(warehouse)) == etl.RunReport()
+    held = warehouse.table(gate.CHECKED_EXPORTS).read().where("NOT success")
+    assert_same_rows(held.select("failed_rules"), [(3,), (None,)])
+    assert warehouse.read("events").count() == 3
+
+
+def test_the_session_table_does_not_sort_the_events(spark, awkward_dir):
+    plan = final_plan(queries.etl_session_metrics(spark, awkward_dir))
+    assert not [line for line in plan.splitlines() if "Sort" in line and "session_id" in line]
 
 
 def test_a_run_without_events_fails_and_writes_nothing(spark, tmp_path):
@@ -78,8 +125,8 @@ def test_deliveries_are_completed_after_a_stop_between_two_tables(spark, warehou
     assert etl.load_deliveries(incoming, reopened(warehouse)) == []
     expected = run_sql(statement("plans", "etl_append_restart"), awkward_dir)
     stored = etl.reconcile_tables(warehouse, by=["load_id"]).drop("purchases")
-    assert_same_rows(stored, [(str(day), *rest) for day, *rest in tuples(expected)])
-    logged = warehouse.table(etl.LOAD_LOG).read().drop("finished_at")
+    assert_same_rows(stored, [(name, str(day), *rest) for day, name, *rest in tuples(expected)])
+    logged = warehouse.table(etl.LOAD_LOG).read_with_load_ids().drop("finished_at")
     assert_same_rows(logged, stored.select(*logged.columns))
 
 
@@ -87,6 +134,7 @@ def test_consolidation_waits_for_a_stopped_load_and_then_equals_a_rebuild(spark,
     early = [event(), event(timestamp=None), event(timestamp=at("2024-02-01"))]
     late = [event(price=20.0), event(timestamp=None, product_id="p2")]
     etl.load_batches({"early": events_frame(spark, early)}, warehouse)
+    assert consolidate_metrics(warehouse).isEmpty()
     with stopped_at("product_metrics"):
         etl.load_batches({"late": events_frame(spark, late)}, warehouse)
     with pytest.raises(UnfinishedLoadError):
@@ -95,9 +143,11 @@ def test_consolidation_waits_for_a_stopped_load_and_then_equals_a_rebuild(spark,
     etl.load_batches({"late": events_frame(spark, late)}, warehouse)
     assert consolidate_metrics(warehouse).count() == 4
     assert consolidate_metrics(warehouse).isEmpty()
-    for name, rebuilt in transform.warehouse_tables(events_frame(spark, early + late)).items():
-        assert_same_rows(warehouse.read(name).select(*rebuilt.columns), rebuilt)
-        assert warehouse.table(name).live_folders(["2024-02-01"]) == ["load=1/date=2024-02-01"]
+    for name, (_, build) in transform.METRIC_TABLES.items():
+        rebuilt = build(transform.event_facts(events_frame(spark, early + late)))
+        consolidated = warehouse.read(f"consolidated_{name}")
+        assert_same_rows(consolidated.select(*rebuilt.columns), rebuilt)
+        assert is_as_first_written(consolidated, "2024-02-01")
 
 
 def test_merges_may_be_stopped_repeated_and_reordered(spark, warehouse, awkward_dir):
@@ -131,15 +181,14 @@ def test_a_session_refresh_replaces_only_the_dates_it_touches(spark, warehouse):
     stored = [event(), event(event_id="e2", timestamp=at("2024-03-02")), event(timestamp=None)]
     late = [event(event_id="new"), event(event_id=None, timestamp=None), stored[1]]
     events = transform.event_facts(events_frame(spark, stored))
-    sessions = warehouse.table("sessions", "date")
-    restatement.store_session_metrics(events, sessions)
+    sessions = restatement.store_session_metrics(events, warehouse)
 
     for _ in range(2):
         restatement.refresh_session_metrics(events, events_frame(spark, late), sessions)
         figures = sessions.read().select("date", "total_events", "added_events")
         expected = [(date(2024, 3, 1), 2, 1), (date(2024, 3, 2), 1, 0), (None, 2, 1)]
         assert_same_rows(figures, expected)
-        assert sessions.live_folders(["2024-03-02"]) == ["load=1/date=2024-03-02"]
+        assert is_as_first_written(sessions.read(), "2024-03-02")
 
 
 def test_a_restated_product_table_equals_a_rebuild(spark, warehouse):
@@ -149,8 +198,7 @@ def test_a_restated_product_table_equals_a_rebuild(spark, warehouse):
     incoming = [{**row, "received_at": at("2024-03-05")} for row in newest]
     incoming.append(event(price=99.0, received_at=at("2024-03-04")))
     events = transform.event_facts(events_frame(spark, stored))
-    products = warehouse.table("products", "date")
-    products.append(transform.product_metrics(events), "start")
+    products = restatement.store_product_metrics(events, warehouse)
 
     rebuilt = transform.warehouse_tables(events_frame(spark, untouched + newest))["product_metrics"]
     for _ in range(2):
@@ -158,7 +206,7 @@ def test_a_restated_product_table_equals_a_rebuild(spark, warehouse):
         changes = restatement.restate_product_metrics(events, corrections, products)
         assert sorted(row.action for row in changes.collect()) == ["delete", "insert", "update"]
         assert_same_rows(products.read(), rebuilt)
-    assert products.live_folders(["2024-02-01"]) == ["load=1/date=2024-02-01"]
+    assert is_as_first_written(products.read(), "2024-02-01")
 
 
 def test_compaction_takes_each_object_once_and_keeps_one_file_per_date(
@@ -177,6 +225,22 @@ def test_compaction_takes_each_object_once_and_keeps_one_file_per_date(
     assert table.read().count() + set_aside.count() == objects.count()
 
 
+def test_a_later_or_restarted_compaction_opens_no_file_that_is_done(spark, warehouse, tmp_path):
+    def compact():
+        lake = str(tmp_path)
+        return compaction.compact_lake(read_lake(spark, lake), warehouse, list_lake(spark, lake))
+
+    done = tmp_path / "old.json.gz"
+    done.write_bytes(gzip.compress(b"{}"))
+    with stopped_at(compaction.UNCOMPACTED_OBJECTS):
+        compact()
+    assert compact().read().count() == 1
+    done.write_text("Corrupted on purpose, so that opening it again would fail.")
+    os.utime(done, (0, 0))
+    write_files(tmp_path, {"new.json": "{}\n{}"})
+    assert [compact().read().count() for _ in range(2)] == [3, 3]
+
+
 def test_every_fact_of_the_star_schema_finds_its_members(spark, data_dir):
     usage = queries.star_schema_load(spark, data_dir)
     expected = run_sql(statement("plans", "dimension_usage"), data_dir)
@@ -201,7 +265,6 @@ def test_members_keep_their_keys_even_where_hashes_collide(spark, warehouse):
 def test_the_star_check_notices_a_missing_member(spark, warehouse):
     star = StarSchema(warehouse)
     star.load(events_frame(spark, [event()]), "first")
-    devices = star.dimensions["device"]
-    devices.replace(devices.read().where("natural_key IS NULL"))
+    star.facts.append(star.facts.read().withColumn("device_key", F.lit(7).cast("long")), "stray")
     with pytest.raises(ValueError, match="exactly one member"):
         star.check()

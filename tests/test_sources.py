@@ -9,7 +9,7 @@ from datetime import datetime
 from pathlib import Path
 
 from footfall.session import literal_rows
-from footfall.sinks.messages import kafka_rows
+from footfall.sinks.messages import ordered_messages
 from footfall.sources import exports, lake, records
 from footfall.sources.catalog import Crawler
 from footfall.sources.dataset import read_table
@@ -90,9 +90,9 @@ def test_each_bad_record_gets_the_first_reason_that_applies(spark):
 
 def test_events_survive_the_way_through_kafka_rows(spark):
     sent = event(category="Décor " * 40, timestamp=at("2024-03-01T12:00:00.000001"))
-    topic = kafka_rows(events_frame(spark, [sent, event(user_id=None)])).selectExpr(
-        "CAST(key AS binary)",
-        "CAST(value AS binary)",
+    topic = ordered_messages(events_frame(spark, [sent, event(user_id=None)])).selectExpr(
+        "CAST(partition_key AS binary) AS key",
+        "CAST(message AS binary) AS value",
         "1 AS partition",
         "7L AS offset",
         "now() AS timestamp",
@@ -112,6 +112,8 @@ def test_the_crawled_table_gains_and_retypes_columns_but_loses_none(
 
     crawl("2024-03-01", "09", '{"depth": 1, "old": true, "place": {"city": "Here"}}')
     assert dict(warehouse.read("raw_events").dtypes)["depth"] == "bigint"
+    warehouse.set_properties("raw_events", {"team": "growth"})
+    warehouse.alter("raw_events", "ADD PARTITION (year = 1999, month = 1, day = 1, hour = 0)")
 
     with caplog.at_level(logging.WARNING):
         crawl("2024-03-02", "10", '{"depth": 0.5, "place": {"zip": 7}, "tags": ["a"]}')
@@ -123,3 +125,15 @@ def test_the_crawled_table_gains_and_retypes_columns_but_loses_none(
     counts = Crawler(warehouse, str(tmp_path)).fields().select("field_path", "objects")
     assert dict(counts.collect())["depth"] == 2
     assert len(list(Path(tmp_path).rglob("*.json"))) == 2
+    assert warehouse.property_of("raw_events", "team") == "growth"
+    assert "year=1999/month=1/day=1/hour=0" in warehouse.partitions("raw_events")
+
+
+def test_every_field_gets_a_column_however_many_there_are(spark, warehouse, tmp_path):
+    bodies = [{f"a{n}": n for n in range(1200)} | {"user_id": "u1"}, {"zone": "late"}]
+    lines = list(map(json.dumps, bodies))
+    days = [at("2024-03-01"), at("2024-03-02")]
+    objects = literal_rows(spark, zip(days, lines), "modified_at timestamp, body string")
+    Crawler(warehouse, write_files(tmp_path, {f"{HOUR}09/1.json": "\n".join(lines)})).crawl(objects)
+    rows = [row.asDict() for row in warehouse.read("raw_events").drop(*lake.HOUR_COLUMNS).collect()]
+    assert [{name: v for name, v in row.items() if v is not None} for row in rows] == bodies

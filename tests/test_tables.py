@@ -1,20 +1,20 @@
-"""Tables made of loads, keyed tables and the warehouse catalog."""
+"""Tables that are appended to, tables whose rows change, and the warehouse catalog."""
 
 from __future__ import annotations
 
 import random
 from datetime import date
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.session import literal_rows
+from footfall.sinks.current import CurrentTable
 from footfall.sinks.folders import Folder
-from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Table
 from footfall.sinks.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stopped_at
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -26,39 +26,62 @@ def dated(spark, *rows):
 def test_a_load_id_is_applied_once_also_by_a_new_process(spark, tmp_path):
     Table(spark, str(tmp_path)).append(dated(spark, (MONDAY, "a")), "first")
     reopened = Table(spark, str(tmp_path))
-    assert reopened.append(dated(spark, (MONDAY, "b"), (MONDAY, "c")), "first").rows == 1
+    assert reopened.append(dated(spark, (MONDAY, "b"), (MONDAY, "c")), "first") == 1
     reopened.append(dated(spark, (None, "d")), "second")
     assert_same_rows(reopened.read_with_load_ids(), [(MONDAY, "a", "first"), (None, "d", "second")])
 
 
-def test_a_load_stopped_before_it_is_published_is_never_seen(spark, tmp_path, monkeypatch):
-    table = Table(spark, str(tmp_path), "date")
+def test_any_parquet_reader_sees_the_finished_loads_and_no_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "things"), "date")
     table.append(dated(spark, (MONDAY, "old")), "first")
+    with stopped_at("things"):
+        table.append(dated(spark, (MONDAY, "new")), "second / later")
+    assert_same_rows(spark.read.parquet(table.path), [("old", "first", MONDAY)])
+    table.append(dated(spark, (MONDAY, "new")), "second / later")
+    assert_same_rows(spark.read.parquet(table.path).select("load_id"), zip(table.load_ids()))
 
-    def stop(*_):
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "rename", stop)
-        table.replace(dated(spark, (MONDAY, "new")), "second")
-    assert_same_rows(table.read(), [(MONDAY, "old")])
-    table.replace(dated(spark, (MONDAY, "new")), "second")
-    assert_same_rows(table.read(), [(MONDAY, "new")])
+def things(warehouse):
+    return CurrentTable(warehouse, "things", "date date, name string", "date")
 
 
-def test_replacing_dates_can_empty_one_and_deletes_no_file(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "date")
-    table.append(dated(spark, (MONDAY, "a"), (TUESDAY, "b"), (None, "c")), "first")
-    earlier_reader, files = table.read(), set(tmp_path.rglob("*"))
+def by_name(warehouse):
+    return warehouse.spark.sql(f"SELECT date, name FROM {warehouse.database}.things")
 
-    table.replace(dated(spark, (None, "d")), dates=["2024-01-02", None])
 
-    assert_same_rows(table.read(), [(MONDAY, "a"), (None, "d")])
-    assert_same_rows(table.read([None]), [(None, "d")])
-    assert earlier_reader.count() == 3
+def test_replacing_dates_can_empty_one_and_deletes_no_file(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), "replaced_dates")
+    things(warehouse).replace(dated(spark, (MONDAY, "a"), (TUESDAY, "b"), (None, "c")))
+    files = set(tmp_path.rglob("*"))
+    assert things(warehouse).replace(dated(spark, (None, "d")), ["date=2024-01-02"]) == 1
+    assert_same_rows(by_name(warehouse), [(MONDAY, "a"), (None, "d")])
     assert files < set(tmp_path.rglob("*"))
-    assert {Path(folder).parts[0] for folder in table.superseded_folders()} == {"load=1"}
-    assert len(table.superseded_folders()) == 2
+
+    spark.sql("DROP TABLE replaced_dates.things")
+    assert_same_rows(things(warehouse).read(), [(MONDAY, "a"), (None, "d")])
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_stopped_change_is_made_exactly_once(spark, warehouse, published):
+    def doubled():
+        table = things(warehouse)
+        table.replace(table.read().withColumn("name", F.repeat("name", 2)), change_id="double")
+
+    things(warehouse).replace(dated(spark, (MONDAY, "a")))
+    with stopped_at("things", published):
+        doubled()
+    assert_same_rows(by_name(warehouse), [(MONDAY, "a")])
+    for _ in range(2):
+        doubled()
+        assert_same_rows(by_name(warehouse), [(MONDAY, "aa")])
+
+
+def test_opening_a_table_does_not_go_through_its_history(spark, warehouse):
+    for name in "abc":
+        things(warehouse).replace(dated(spark, (MONDAY, name)))
+    with patch.object(Folder, "matching") as listed, patch.object(Folder, "read_text") as read:
+        assert_same_rows(things(warehouse).read(), [(MONDAY, "c")])
+    assert not listed.called and not read.called
 
 
 @pytest.mark.parametrize("date_column", [None, "date"])
@@ -67,22 +90,18 @@ def test_an_empty_load_keeps_the_columns(spark, tmp_path, date_column):
     with pytest.raises(FileNotFoundError):
         table.read()
     nothing = dated(spark, (MONDAY, "a")).repartition(2).where("name = 'b'").distinct()
-    assert table.append(nothing, "empty").rows == 0
+    assert table.append(nothing, "empty") == 0
     assert (table.read().dtypes, table.read().count()) == (nothing.dtypes, 0)
     table.append(dated(spark, (MONDAY, "a")), "filled")
     assert_same_rows(table.read(), [(MONDAY, "a")])
 
 
-def test_the_catalog_follows_the_live_folders(spark, warehouse):
+def test_the_catalog_gains_the_partitions_of_each_load(spark, warehouse):
     table = warehouse.table("things", "date")
-    table.append(dated(spark, (MONDAY, "a"), (TUESDAY, "b"), (None, "c")), "first")
-    warehouse.register(table)
-    assert warehouse.read("things").count() == 3
-
-    table.replace(dated(spark, (None, "d")), dates=["2024-01-02", None])
-    warehouse.register(table)
-    assert_same_rows(warehouse.read("things").select("date", "name"), [(MONDAY, "a"), (None, "d")])
-    assert table.read_load(table.find("first")).count() == 3
+    for load_id, day in {"first": MONDAY, "2024-01-02": TUESDAY, "a b": None}.items():
+        table.append(dated(spark, (day, load_id)), load_id)
+        warehouse.register(table, load_id)
+    assert_same_rows(by_name(warehouse), [(MONDAY, "first"), (TUESDAY, "2024-01-02"), (None, "a b")])
 
 
 def test_a_table_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_path):
@@ -94,18 +113,14 @@ def test_a_table_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_pa
         rival.register(rival.table("things"))
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_through_its_folds(spark, tmp_path):
+def test_upserts_behave_like_a_dictionary_and_leave_other_buckets_alone(spark, warehouse):
     draw, keys, expected = random.Random(1), [None, *range(30)], {}
-    keyed = KeyedTable(Table(spark, str(tmp_path)), ["key"], fold_after=3)
-    for batch, size in enumerate([30, 3, 4, 3, 2, 25, 4, 3]):
+    by_key = {"bucket": warehouse.key_bucket("key")}
+    table = CurrentTable(warehouse, "keyed", "key int, batch int", by_key, ["key"])
+    for batch, size in enumerate([30, 3, 1, 25, 4]):
         changes = [(key, batch, draw.random() < 0.3) for key in draw.sample(keys, size)]
-        rows = literal_rows(spark, changes, "key int, batch int, withdrawn boolean")
-        keyed.upsert(rows, str(batch))
+        files = set(table.read().inputFiles())
+        table.upsert(literal_rows(spark, changes, "key int, batch int, withdrawn boolean"))
         expected.update({key: None if withdrawn else batch for key, _, withdrawn in changes})
-        current = [(key, value) for key, value in expected.items() if value is not None]
-        assert_same_rows(keyed.read(), current)
-        assert len(keyed.table.live_folders()) <= 3
-
-    assert_same_rows(keyed.read(F.col("key") < 9), [r for r in current if r[0] in range(9)])
-    keyed.compact()
-    assert_same_rows(keyed.table.read().drop("withdrawn"), current)
+        assert_same_rows(table.read(), [row for row in expected.items() if row[1] is not None])
+        assert len(files - set(table.read().inputFiles())) <= size
