@@ -1,9 +1,15 @@
-"""The models, run on a data set. Those with a period held back log how well they did on it."""
+"""The models, run on a data set.
+
+Those with a period held back report how well they did on it: in the log, and to the caller as the
+metadata of the column concerned, such as `result.schema["score"].metadata`.
+"""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +17,9 @@ from footfall.functions import utc
 from footfall.models import anomalies, churn, clusters, forecast, lift, pricing, propensity
 from footfall.models.classifier import score_quality
 from footfall.models.recommendations import Recommender
+from footfall.models.spending import forecast_spending, spending_error
 from footfall.session import materialize
-from footfall.sources.dataset import AS_OF, store_events
+from footfall.sources.dataset import AS_OF, FIRST_DAY, store_events
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +27,18 @@ log = logging.getLogger(__name__)
 LAST_TRAINING_DAY = AS_OF - 2 * utc.WEEK
 
 
+def _reported(rows: DataFrame, column: str, quality: Any) -> DataFrame:
+    log.info("Quality of %s: %s", column, quality)
+    return rows.withMetadata(column, asdict(quality))
+
+
 def purchase_propensity(
     spark: SparkSession, data_dir: str, last_training_day: date = LAST_TRAINING_DAY
 ) -> DataFrame:
     """The chance of a purchase for each session started after the training period."""
     events = store_events(spark, data_dir)
     scored = propensity.purchase_propensity(events, last_training_day + utc.DAY)
-    log.info("Purchase propensity: %s", score_quality(scored, "score", "purchased"))
-    return scored
+    return _reported(scored, "score", score_quality(scored, "score", "purchased"))
 
 
 def churn_risk(
@@ -35,8 +46,18 @@ def churn_risk(
 ) -> DataFrame:
     """Each recently active user's risk of staying away for the next two weeks."""
     scored = churn.churn_risk(store_events(spark, data_dir), last_training_day)
-    log.info("Churn risk: %s", score_quality(scored, "risk", "churned"))
-    return scored
+    return _reported(scored, "risk", score_quality(scored, "risk", "churned"))
+
+
+def user_spending_forecast(
+    spark: SparkSession, data_dir: str, last_training_day: date = LAST_TRAINING_DAY
+) -> DataFrame:
+    """Each known user's buying days and revenue in the two weeks after the training period."""
+    forecasts = forecast_spending(store_events(spark, data_dir), FIRST_DAY, last_training_day)
+    for measure in ("days", "revenue"):
+        error = spending_error(forecasts, measure, last_training_day - FIRST_DAY + utc.DAY)
+        forecasts = _reported(forecasts, f"forecast_{measure}", error)
+    return forecasts
 
 
 def product_recommendations(
@@ -47,8 +68,7 @@ def product_recommendations(
     recommender = Recommender(events.where(utc.on_dates(None, last_training_day)))
     lists = materialize(recommender.recommend())
     later_events = events.where(utc.on_dates(last_training_day + utc.DAY, None))
-    log.info("Recommendations: %s", recommender.hit_report(lists, later_events))
-    return lists
+    return _reported(lists, "score", recommender.hit_report(lists, later_events))
 
 
 def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +84,7 @@ def traffic_forecast(
 ) -> DataFrame:
     """Each category's hourly traffic for one week, forecast from the eight weeks before."""
     forecasts = forecast.forecast_traffic(store_events(spark, data_dir), first_day)
-    log.info("Traffic forecast: %s", forecast.forecast_error(forecasts))
-    return forecasts.drop("flat")
+    return _reported(forecasts.drop("flat"), "forecast", forecast.forecast_error(forecasts))
 
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

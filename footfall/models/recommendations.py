@@ -3,7 +3,7 @@
 Products that users go between are neighbours. A user is offered the neighbours of the products
 they know, each by its strongest link, and the most popular products new to them fill any places
 left. Every link counts; only those that provably cannot make a user's list are not looked at.
-Products are handled by their place in the order of popularity, which is a small key and settles ties.
+Products are handled by their place in the order of popularity: a small key that settles ties.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from footfall.models import anomalies, churn, clusters, forecast, lift, propensi
 from footfall.models.classifier import score_quality
 from footfall.models.pricing import price_elasticity
 from footfall.models.recommendations import Recommender
+from footfall.models.spending import forecast_spending
 from footfall.sources.dataset import store_events
 from tests.brute_force import area_under_roc
 from tests.support import assert_same_rows, at, event, events_frame, records, tuples
@@ -118,7 +119,9 @@ def test_recommendations_beat_the_popular_products(spark, large_dir):
 
 
 def test_equally_popular_products_go_by_their_ids(spark):
-    history = events_frame(spark, [event(user_id=f"u{n}", product_id=f"p{n}") for n in range(10, 90)])
+    history = events_frame(
+        spark, [event(user_id=f"u{n}", product_id=f"p{n}") for n in range(10, 90)]
+    )
     later = events_frame(spark, [event(user_id=f"u{n}", product_id="p19") for n in range(50, 80)])
     recommender = Recommender(history)
     assert recommender.hit_report(recommender.recommend(), later).popular_hits == 30
@@ -236,6 +239,30 @@ def test_planted_robots_and_faults_are_among_the_most_unusual_sessions(spark, sa
     assert ranked[-1].score >= 0
 
 
+def test_the_spending_forecast_beats_the_run_rate_and_reports_its_error(spark, large_dir):
+    forecasts = queries.user_spending_forecast(spark, large_dir)
+    everyone = forecasts.toPandas()
+    users = everyone[everyone.user_id != "user_1000"]
+    assert everyone.forecast_days.between(0, 14).all() and (everyone.forecast_revenue >= 0).all()
+    for measure in ("days", "revenue"):
+        past, actual, forecast = (users[f"{n}_{measure}"] for n in ("past", "actual", "forecast"))
+        error = ((forecast - actual) ** 2).sum()
+        assert error <= 0.9 * ((past * 2 / 7 - actual) ** 2).sum()
+        assert error < ((past.mean() * 2 / 7 - actual) ** 2).sum()
+        assert forecast.sum() == pytest.approx(actual.sum(), rel=0.3)
+        bias = everyone[forecast.name].sum() / everyone[actual.name].sum() - 1
+        assert forecasts.schema[forecast.name].metadata["bias"] == pytest.approx(bias)
+
+
+def test_the_spending_forecast_knows_nothing_of_the_weeks_it_forecasts(spark, awkward_dir):
+    events, period = store_events(spark, awkward_dir), (date(2024, 1, 1), date(2024, 2, 18))
+    with_future, without = (
+        forecast_spending(rows, *period).drop("actual_days", "actual_revenue")
+        for rows in (events, events.where(F.col("timestamp") < CUTOFF))
+    )
+    assert_same_rows(with_future, without, tolerance=1e-6)
+
+
 def test_lift_tells_a_real_effect_from_the_reach_of_busy_users(spark):
     # Made-up shoppers: "effective" adds half a purchase per user, while "bystander" only tends to
     # reach busy users, who buy more anyway.
