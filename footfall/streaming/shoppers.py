@@ -136,12 +136,16 @@ def live_segments(incoming: DataFrame, stored: DataFrame, runner: StreamRunner)
 
 
 def click_conversions(
-    events: DataFrame, runner: StreamRunner, within: timedelta = timedelta(minutes=30)
+    events: DataFrame,
+    runner: StreamRunner,
+    within: timedelta = timedelta(minutes=30),
+    lanes: int = 4,
 ) -> StreamJob:
     """Publish each ad click with each purchase that follows it in its session within a time.
 
     The streams are joined by session and period of that length, a click also standing in the next
     period. An endless session is thereby spread over many keys, and meets only nearby rows.
+    A burst within one period is spread too: a purchase takes one of the `lanes`, a click all.
     """
     taken = events.where(is_filled("session_id")).dropna(subset=["event_id", "timestamp"])
     click_period = utc.period_number("clicked_at", within)
@@ -152,6 +156,7 @@ def click_conversions(
         .transform(thin_copies)
         .dropDuplicates()
         .withColumn("period", F.explode(F.array(click_period, click_period + 1)))
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     )
     purchases = (
         taken.where(is_type(PURCHASE))
@@ -160,10 +165,11 @@ def click_conversions(
         .transform(thin_copies)
         .dropDuplicates()
         .withColumn("period", utc.period_number("purchased_at", within))
+        .withColumn("lane", F.pmod(F.hash("purchase_id", "purchased_at"), F.lit(lanes)))
     )
     in_time = F.col("purchased_at").between(F.col("clicked_at"), utc.shifted("clicked_at", within))
-    pairs = clicks.join(purchases, ["session_id", "period"]).where(in_time).drop("period")
-    return runner.append(pairs, "click_conversions")
+    pairs = clicks.join(purchases, ["session_id", "period", "lane"]).where(in_time)
+    return runner.append(pairs.drop("period", "lane"), "click_conversions")
 
 
 def abandoned_carts(
