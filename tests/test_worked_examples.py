@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from footfall.insights import journeys, marketing
+import base64
+import json
+from datetime import date
+
+from footfall.insights import customers, journeys, marketing
+from footfall.quality.health import lateness_profile
+from footfall.quality.suites import DEFINITION_SCHEMA, validate_stored_suites
+from footfall.reports.trends import revenue_bridge
+from footfall.session import literal_rows
 from tests.support import assert_same_rows, at, event, events_frame
 
 
+def purchase(user: str, time: str, **fields) -> dict:
+    return event(user_id=user, timestamp=at(time), event_type="purchase", **fields)
+
+
 def test_frequency_counts_untagged_purchases_after_the_first_ad_only(spark):
     def click(user: str, time: str) -> dict:
         return event(user_id=user, timestamp=at(time), event_type="ad_click", ad_campaign_id="c")
 
-    def purchase(user: str, time: str) -> dict:
-        return event(user_id=user, timestamp=at(time), event_type="purchase")
-
     rows = [click("quick", "2024-03-01T12:00"), purchase("quick", "2024-03-01T12:05")]
     rows += [purchase("early", "2024-03-01T11:00"), click("early", "2024-03-01T12:00")]
     rows += [click("slow", f"2024-03-0{day}") for day in (1, 2, 2, 3)]
@@ -33,3 +42,90 @@ def test_a_session_is_filed_under_its_first_event_of_any_type(spark):
         (None, None, "mobile", 1, 1.0, 0.0, None, 0.0),
     ]
     assert_same_rows(journeys.entry_points(events_frame(spark, rows)), expected)
+
+
+def test_a_buyer_watched_only_briefly_leaves_the_repeat_curve_without_lowering_it(spark):
+    days = {"soon": ["01", "01", "03"], "later": ["01", "08"], "never": ["01"], "recent": ["06"]}
+    rows = [purchase(user, f"2024-01-{day}") for user in days for day in days[user]]
+    curve = customers.repeat_purchases(
+        events_frame(spark, rows), date(2024, 1, 1), date(2024, 1, 10)
+    )
+    assert_same_rows(curve, [("Toys", 2, 4, 1, 1 / 4), ("Toys", 7, 2, 1, 1 - 3 / 4 * 1 / 2)])
+
+
+def test_the_bridge_splits_a_change_into_traffic_conversion_and_order_value(spark):
+    before = [purchase("u", "2024-02-25", revenue=100.0), *[event(timestamp=at("2024-02-19"))] * 3]
+    now = [*[purchase("u", "2024-02-26", revenue=50.0)] * 3, *[event()] * 5]
+    bridge = revenue_bridge(events_frame(spark, before + now), date(2024, 3, 3))
+    assert_same_rows(bridge, [("Toys", 100.0, 150.0, 100.0, 100.0, -150.0)])
+
+
+def test_an_event_is_missed_only_if_it_comes_after_the_wait(spark):
+    body = {"timestamp": "2024-03-01T12:00:00", "event_type": "purchase", "revenue": 4}
+    data = base64.b64encode(json.dumps(body).encode()).decode()
+    times = ["11:00", "12:10", "12:11", "12:11", "14:00"]
+    rows = [(time, at(f"2024-03-01T{time}"), data) for time in times]
+    records = literal_rows(spark, rows, "sequence_number string, arrived_at timestamp, data string")
+    expected = [(10, 2, 0.5, 2, 8.0), (60, 1, 0.25, 1, 4.0), (120, 0, 0.0, 0, 0.0)]
+    assert_same_rows(lateness_profile(records, [10, 60, 120]), expected)
+
+
+def test_funnel_steps_count_only_in_order_and_strictly_later(spark):
+    steps = ["page_view", "search", "add_to_cart", "purchase"]
+    minutes = {"through": [0, 1, 3, 7], "tied": [0, 3, 3, 4], "backward": [5, 4, 6, 7]}
+    rows = [
+        event(session_id=session, event_type=step, timestamp=at(f"2024-03-01T12:0{minute}"))
+        for session in minutes
+        for step, minute in zip(steps, minutes[session])
+    ]
+    expected = zip(
+        [1, 2, 3, 4], steps, [3, 2, 1, 1], [None, 2 / 3, 0.5, 1.0], [None, 120.0, 120.0, 240.0]
+    )
+    assert_same_rows(journeys.ordered_funnel(events_frame(spark, rows)), expected)
+
+
+def test_cart_items_are_bought_recovered_within_a_week_or_abandoned(spark):
+    users = ["at once", "in time", "too late", "before"]
+    rows = [
+        event(user_id=user, event_type="add_to_cart", price=p) for user in users for p in (5, 7)
+    ]
+    rows += [purchase("at once", "2024-03-01T12:00"), purchase("before", "2024-03-01T11:59")]
+    rows += [purchase("in time", "2024-03-08T12:00", session_id="s2")]
+    rows += [purchase("too late", "2024-03-08T12:01", session_id="s2")]
+    outcomes = journeys.cart_abandonment(events_frame(spark, rows))
+    assert_same_rows(outcomes, [("p1", 4, 1, 1, 2, 14.0, 0.5)])
+
+
+def test_buyers_are_graded_by_the_share_who_are_strictly_worse(spark):
+    rows = [purchase("a", "2024-03-03", revenue=1.0), purchase("b", "2024-03-01", revenue=9.0)]
+    rows += [purchase("c", "2024-03-01", revenue=2.0)] * 2 + [purchase("d", "2024-03-04")]
+    expected = [("a", 0, 1, 1.0, 4, 1, 1), ("b", 2, 1, 9.0, 1, 1, 4), ("c", 2, 2, 4.0, 1, 4, 2)]
+    assert_same_rows(customers.rfm_scores(events_frame(spark, rows), date(2024, 3, 3)), expected)
+
+
+def test_a_visit_keeps_a_user_active_for_seven_dates(spark):
+    visits = [("a", "01"), ("a", "01"), ("b", "01"), ("b", "07"), ("c", "09")]
+    rows = [event(user_id=user, timestamp=at(f"2024-01-{day}")) for user, day in visits]
+    daily = customers.rolling_active_users(
+        events_frame(spark, rows), date(2024, 1, 1), date(2024, 1, 9)
+    )
+    expected = [(1, 2, 2, 0, 0.5), (0, 1, 2, 0, 0.0), (1, 2, 3, 1, 1 / 3)]
+    assert_same_rows(
+        daily.where("day(date) >= 7").sort("date").drop("date"), expected, ordered=True
+    )
+
+
+def test_a_stored_rule_passes_fails_or_is_invalid(spark):
+    definitions = [
+        (1, "ok", "between", "price", None, "10", None),
+        (2, "bad", "in_set", "category", ["Toys"], None, None),
+        (3, "odd", "not_null", "user_id", None, None, None),
+        (4, "odd", "between", "category", None, "1", "2"),
+    ]
+    events = events_frame(
+        spark, [event(), event(price=None, category="toys"), event(category=None)]
+    )
+    results = validate_stored_suites(events, literal_rows(spark, definitions, DEFINITION_SCHEMA))
+    expected = [(1, "ok", "passed", 2, 0, True), (2, "bad", "failed", 2, 1, False)]
+    expected += [(3, "odd", "passed", 3, 0, False), (4, "odd", "invalid", None, None, False)]
+    assert_same_rows(results, expected)
