@@ -128,7 +128,7 @@ class Codec:
         return "".join(self.decode_stream(ids[at : at + _DECODED_AT_ONCE] for at in starts))
 
     def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
-        """Yield the text that each chunk of ids completes; characters may span tokens and chunks."""
+        """Yield the text that each chunk of ids completes; a character may span several."""
         machine = Utf8Machine()
         for chunk in map(np.asarray, chunks):
             known = np.where((chunk >= 0) & (chunk < self._unknown), chunk, self._unknown)

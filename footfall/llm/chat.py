@@ -42,7 +42,8 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         """The text without any control string; null becomes empty."""
         beginnings = [f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self._controls()]
-        return F.regexp_replace(F.coalesce(text, F.lit("")), "|".join([r"\\", *beginnings]), r"$0\\")
+        unsafe = "|".join([r"\\", *beginnings])
+        return F.regexp_replace(F.coalesce(text, F.lit("")), unsafe, r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The text that `escape` was given."""
@@ -60,10 +61,10 @@ class ChatTemplate:
         body = F.concat(self.escape(F.col("text")), F.lit(self.turn_close))
         so_far = Window.partitionBy("leaf_id").orderBy("position")
         untrained = 0 if self.train_on_close else len(self.turn_close)
-        span = F.struct(
-            (F.col("end") - F.length("body")).alias("start"), (F.col("end") - untrained).alias("end")
-        )
-        turns = F.sort_array(F.collect_list(F.struct("position", F.concat("head", "body").alias("turn"))))
+        start, end = F.col("end") - F.length("body"), F.col("end") - untrained
+        span = F.struct(start.alias("start"), end.alias("end"))
+        turn = F.struct("position", F.concat("head", "body").alias("turn"))
+        turns = F.sort_array(F.collect_list(turn))
         spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*self.trained_roles), span)))
         return (
             best_paths(messages, per_tree)

@@ -65,7 +65,8 @@ def _trigram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
     for batch in batches:
-        for lang, (buckets, counts) in zip(batch["lang"].to_pylist(), _trigram_counts(batch["text"])):
+        langs = batch["lang"].to_pylist()
+        for lang, (buckets, counts) in zip(langs, _trigram_counts(batch["text"])):
             totals[lang][buckets] += counts
     for lang, counts in totals.items():
         if len(seen := np.flatnonzero(counts)):
@@ -84,7 +85,8 @@ class LanguageModel:
         """Count the trigrams of all rows that have both `lang` and `text`."""
         ship_library(docs.sparkSession)
         labelled = docs.select("lang", "text").dropna()
-        languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        found = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+        languages = sorted(row.lang for row in found)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has over {MAX_LANGUAGES} values")
         partial = labelled.mapInArrow(_count_by_language, "lang string, bucket long, n long")
@@ -138,11 +140,12 @@ class LanguageModel:
         likelihoods = _literal_rows(_declaration_likelihoods(by_declaration))[F.col("declared")]
         has_text = F.array_max("vote") > 0
         prior = self._host_prior(by_declaration.sum(axis=0))
+        odds = F.when(has_text, _product("setting", "vote")).otherwise(F.col("setting"))
         judged = (
             SaltedRows(voters, ["host"])
             .join(self._votes_around_hosts(voters), "left")
             .withColumn("setting", _product(prior, likelihoods))
-            .withColumn("odds", F.when(has_text, _product("setting", "vote")).otherwise(F.col("setting")))
+            .withColumn("odds", odds)
         )
 
         def likeliest(weights: str) -> Column:

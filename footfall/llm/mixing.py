@@ -109,14 +109,16 @@ class Mixer:
         order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
         before = order.rowsBetween(Window.unboundedPreceding, -1)
         everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        words_left = F.sum("source_size").over(everyone) * self.budget - F.zeroifnull(F.sum(cap).over(before))
+        all_words = F.sum("source_size").over(everyone) * self.budget
+        words_left = all_words - F.zeroifnull(F.sum(cap).over(before))
         weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(before))
+        words_per_weight = F.zeroifnull(F.max("level").over(everyone))
         return (
             sizes.groupBy("source")
             .agg(F.sum("size").alias("source_size"))
             .withColumn("weight", self._weight())
             .withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-            .withColumn("target", F.least(cap, weight * F.zeroifnull(F.max("level").over(everyone))))
+            .withColumn("target", F.least(cap, weight * words_per_weight))
             .withColumn("quota", F.round("target").cast("long"))
             .withColumn("draws", self._blocks_for(F.col("quota")))
             .withColumn("first_ticket", F.zeroifnull(F.sum("draws").over(before)))
@@ -126,9 +128,12 @@ class Mixer:
     def _blocks_for(self, words: Column) -> Column:
         """The blocks that hold so many of a source's words; every epoch ends with a short one."""
         size = F.greatest("source_size", F.lit(1))
-        per_epoch, rest = (_quotient(n + self.block_words - 1, self.block_words) for n in (size, words % size))
+        per_epoch, rest = (self._block_of(n + self.block_words - 1) for n in (size, words % size))
         return _quotient(words, size) * per_epoch + rest
 
+    def _block_of(self, word: Column) -> Column:
+        return _quotient(word, self.block_words)
+
     def _shard_counts(self, sources: DataFrame) -> DataFrame:
         """Shuffle a ticket for every draw into the shards, and `count` each source's in each."""
         tickets = sources.agg(F.sum("draws")).first()[0] or 1
@@ -174,13 +179,14 @@ class Mixer:
         slices = F.shiftright("draw", 63 - sizes.count().bit_length() // 2)
         laid_out = SlicedWindow(["source"], ["draw", "key", "row"], slices, F.lit(True))
         end, begin = F.col("end"), F.col("end") - F.col("size")
-        blocks = F.sequence(_quotient(begin, self.block_words), _quotient(end - 1, self.block_words))
+        blocks = F.sequence(self._block_of(begin), self._block_of(end - 1))
         block_begin = F.col("block") * self.block_words
         first, last = F.greatest(begin, block_begin), F.least(end, block_begin + self.block_words)
+        extent = {"start": first - begin, "words": last - first, "offset": first - block_begin}
         return (
             laid_out.scan(drawn, running={"end": F.col("size")})
             .withColumn("block", F.explode(blocks))
-            .withColumns({"start": first - begin, "words": last - first, "offset": first - block_begin})
+            .withColumns(extent)
             .select("key", "row", "size", "source", "block", "start", "words", "offset")
         )
 
@@ -197,9 +203,9 @@ class Mixture:
     def usage(self) -> DataFrame:
         """Each row's `size`, its source's size and `target`, and the words `taken` from it."""
         taken = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-        return join_on(self.sizes.join(taken, "row", "left"), self.sources, ["source"]).select(
-            "key.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        rows = self.sizes.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
+        described = join_on(rows, self.sources, ["source"])
+        return described.select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
         """The mix as the documents' own rows, each once for every epoch that takes from it.
@@ -219,7 +225,8 @@ class Mixture:
         `passages` are the texts, one per document, that make up the block. Only the block that
         ends an epoch or a source's quota is shorter than the others.
         """
-        spans = F.collect_list(F.struct("start", "words", "offset", "shard", "slot", "epoch", "length"))
+        place = ["offset", "shard", "slot", "epoch", "length"]
+        spans = F.collect_list(F.struct("start", "words", *place))
         uses = self._with_documents(self.pieces.groupBy("key", "source").agg(spans.alias("spans")))
         texts = _span_texts(F.col("doc.text"), F.col("spans"))
         filled = F.zip_with("spans", texts, lambda span, text: span.withField("text", text))

@@ -43,7 +43,8 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     Gives `root_id`, `rank`, `leaf_id`, `path_score`, `position` from 0, `role` and `text`.
     """
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    named = messages.select("message_id", "parent_id", "role", "text", score).dropna(subset="message_id")
+    named = messages.select("message_id", "parent_id", "role", "text", score)
+    named = named.where(F.isnotnull("message_id"))
     preference = [F.desc_nulls_last("score"), "parent_id", "role", "text"]
     messages = store(top_per_group(named, ["message_id"], preference, 1).drop("rank"), "messages")
 

@@ -80,7 +80,7 @@ class Transducer:
         return move
 
     def _survives_merging(self, tokens: Tokens) -> bool:
-        """Tell whether the merges, lowest rank first, rebuild one or two tokens from their bytes."""
+        """Tell if the merges, lowest rank first, rebuild one or two tokens from their bytes."""
         if tokens not in self._allowed:
             wanted = [self._spellings[token] for token in tokens]
             parts = [bytes([byte]) for byte in b"".join(wanted)]

@@ -11,8 +11,9 @@ _NOT_CONTENT = (
     r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[a-z/!?][^>]*>?)"
     r"|&#?\w{1,31};"
 )
-_HTML_LANG = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-_META_LANG = r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_LANGUAGE_VALUE = r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_HTML_LANG = rf"(?i)<html\b[^<>]*?[\s:]lang{_LANGUAGE_VALUE}"
+_META_LANG = rf"(?i)<meta\b[^<>]*?content-language[^<>]*?content{_LANGUAGE_VALUE}"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/@]*@)?([^/:?#\s]*)"
 # The last two labels of a host, or three under such second levels as co.uk.
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.]*))$"

@@ -39,7 +39,9 @@ def expected_ids(tokenizer):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ae 's\n\r\x1c\x85\xa0-=0é"))
+@given(
+    st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ae 's\n\r\x1c\x85\xa0-=0é")
+)
 def test_any_text_is_encoded_alike_and_decoded_again(tokenizer, expected_ids, text):
     codec = codec_of(tokenizer)
     assert codec.encode(text.encode()).tolist() == expected_ids(text)
@@ -51,7 +53,9 @@ def test_made_up_vocabularies_with_unreachable_and_misordered_tokens(seed):
     generator = random.Random(seed)
     merged = {bytes(generator.choices(b"ab", k=generator.randint(2, 5))): None for _ in range(25)}
     tokens = [*(bytes([byte]) for byte in range(256)), *merged]
-    tokenizer = Tokenizer(b"".join(b"%b %d\n" % (base64.b64encode(t), n) for n, t in enumerate(tokens)))
+    tokenizer = Tokenizer(
+        b"".join(b"%b %d\n" % (base64.b64encode(t), n) for n, t in enumerate(tokens))
+    )
     codec, expected = Codec(tokenizer), independent_encoder(tokenizer)
     for _ in range(200):
         text = "".join(generator.choices("ab", k=generator.randrange(40)))
@@ -79,7 +83,9 @@ def test_columns_of_odd_and_very_long_texts_make_the_round_trip(spark, tokenizer
     long = corpus.prose(random.Random(1), 250_000) + "🙂" * 5000
     rows = [*corpus.ODD_ROWS, (1, long), (2, "<|endoftext|>\x00")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    encoded = docs.withColumns({"ids": tokenizer.encode("text"), "trip": tokenizer.round_trip("text")})
+    encoded = docs.withColumns(
+        {"ids": tokenizer.encode("text"), "trip": tokenizer.round_trip("text")}
+    )
     found = encoded.withColumn("back", tokenizer.decode("ids")).collect()
     assert len(found) == len(rows)
     for row in found:

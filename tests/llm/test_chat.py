@@ -18,7 +18,7 @@ from footfall.session import literal_rows
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
-NASTY = ["</s>", "<|", "|>", "[INST]", "[/INST]", "<s>", "\\", "<", "|", "/s>", "\n", "🙂", "$1", "a"]
+NASTY = "</s> <| |> [INST] [/INST] <s> \\ < | /s> \n 🙂 $1 a".split(" ")
 
 
 def messages_of(spark, rows):
@@ -56,7 +56,9 @@ def test_the_best_paths_of_bushy_and_deep_trees(spark):
 
 
 def test_cycles_orphans_and_repeated_ids(spark):
-    rows = [(1, 2, "cycle"), (2, 1, "cycle"), (3, 2, "below"), (4, 4, "own parent"), (None, 5, "no id")]
+    rows = [
+        (1, 2, "cycle"), (2, 1, "cycle"), (3, 2, "below"), (4, 4, "own parent"), (None, 5, "no id")
+    ]
     rows = [(message, parent, "user", text, 1.0) for message, parent, text in rows]
     rows += [(5, 99, None, None, math.nan), (6, 5, "assistant", "worse", 1.0)]
     rows += [(6, 5, "assistant", "better", 2.0)] * 2
@@ -74,7 +76,9 @@ def test_no_text_or_role_can_forge_a_turn_or_shift_the_mask(spark):
     rows = [(c, n, *turn) for c, turns in conversations.items() for n, turn in enumerate(turns)]
     text = F.col("formatted")
     found = template.format_trees(as_replies(turns_of(spark, rows))).select(
-        "root_id.conv_id", text, template.parse(text), template.trained_text(text, F.col("loss_spans"))
+        "root_id.conv_id", text, template.parse(text), template.trained_text(
+            text, F.col("loss_spans")
+        )
     )
     for conv_id, formatted, turns, trained in found.collect():
         expected = conversations.pop(conv_id)
@@ -85,7 +89,8 @@ def test_no_text_or_role_can_forge_a_turn_or_shift_the_mask(spark):
 
 
 def test_tied_repeated_and_null_turns_all_keep_a_fixed_place(spark):
-    rows = [(1, None, "user", "d"), (1, 0, "user", "b"), (1, 0, "system", None), *[(1, 5, None, "c")] * 2]
+    rows = [(1, None, "user", "d"), (1, 0, "user", "b"), (1, 0, "system", None)]
+    rows += [(1, 5, None, "c")] * 2
     (found,) = ChatTemplate().format_trees(as_replies(turns_of(spark, rows))).collect()
     turns = ["<|system|>\n", "<|user|>\nb", "<||>\nc", "<||>\nc", "<|user|>\nd", ""]
     assert (found.formatted, found.loss_spans) == ("</s>\n".join(turns), [])

@@ -29,7 +29,9 @@ def test_tiny_blocks_over_many_levels_name_only_equal_texts_alike(spark, monkeyp
     monkeypatch.setattr(exact_duplicates, "_SHELVES", shelves)
     generator = random.Random(1)
     texts = ["".join(generator.choices("aAb", k=generator.randrange(9))) for _ in range(300)]
-    texts += ["a" * n for n in range(40)] + ["É" * 9, "é" * 9, "ab" * 20, "AB" * 20, "ab" * 19 + "ba"]
+    texts += ["a" * n for n in range(40)] + [
+        "É" * 9, "é" * 9, "ab" * 20, "AB" * 20, "ab" * 19 + "ba"
+    ]
     rows = [*enumerate(texts), *corpus.ODD_ROWS]
     marked = mark_exact_duplicates(corpus.documents(spark, rows), block_bytes=3)
     assert_same_rows(marked, brute_force(rows))
@@ -37,7 +39,9 @@ def test_tiny_blocks_over_many_levels_name_only_equal_texts_alike(spark, monkeyp
 
 def test_very_long_texts_differ_by_one_byte_anywhere(spark):
     text = corpus.prose(random.Random(2), 300_000)
-    rows = [(1, text), (2, text.upper()), (3, text + " "), (4, f"{text[:900_000]}#{text[900_001:]}")]
+    rows = [
+        (1, text), (2, text.upper()), (3, text + " "), (4, f"{text[:900_000]}#{text[900_001:]}")
+    ]
     marked = mark_exact_duplicates(corpus.documents(spark, rows), block_bytes=1 << 17).drop("text")
     assert_same_rows(marked, [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 4, 1, True)])
 

@@ -66,8 +66,12 @@ def test_ties_empty_tables_and_a_model_that_has_seen_nothing(spark, model):
 
 def test_markup_gives_the_content_and_the_declared_language(spark):
     pages = {
-        '<HTML dir=ltr LANG="de-AT"><script>a="</p>"</script><nav>x</nav><p>1 < 2&amp;3': ("de", "1 < 2 3"),
-        "<html><meta http-equiv='Content-Language' content='fr'><!-- no -->oui<style>x": ("fr", "oui"),
+        '<HTML dir=ltr LANG="de-AT"><script>a="</p>"</script><nav>x</nav><p>1 < 2&amp;3': (
+            "de", "1 < 2 3"
+        ),
+        "<html><meta http-equiv='Content-Language' content='fr'><!-- no -->oui<style>x": (
+            "fr", "oui"
+        ),
         '<html data-lang="en"><p lang="es">sí': (None, "sí"),
         None: (None, None),
     }
@@ -87,4 +91,6 @@ def test_addresses_give_host_domain_and_suffix(spark):
     }
     host = web.host_of(F.col("url"))
     rows = literal_rows(spark, [(url,) for url in addresses], "url string")
-    assert_same_rows(rows.select(host, web.domain_of(host), web.suffix_of(host)), addresses.values())
+    assert_same_rows(
+        rows.select(host, web.domain_of(host), web.suffix_of(host)), addresses.values()
+    )

@@ -41,7 +41,8 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, counter_bits
 
 
 def test_odd_rows_and_a_chain_of_matches(spark):
-    chain = [(1, "a b c d\nx"), (2, "a b c d e\n\nX"), (3, "b c d e"), (4, "a text without any id at all")]
+    chain = [(1, "a b c d\nx"), (2, "a b c d e\n\nX"), (3, "b c d e")]
+    chain.append((4, "a text without any id at all"))
     docs = corpus.with_clashing_columns(corpus.documents(spark, [*corpus.ODD_ROWS, *chain]))
     cleaned = drop_repeated_lines(docs, counter_bits=8)
     assert corpus.clashing_columns_are_intact(cleaned)

@@ -38,16 +38,20 @@ def mixture(spark, rows):
 
 
 def test_permutations_are_complete_and_differ_by_secret(spark):
-    cases = [(count, secret, n) for count in (1, 2, 7, 300) for secret in "ab" for n in range(count)]
+    cases = [
+        (count, secret, n) for count in (1, 2, 7, 300) for secret in "ab" for n in range(count)
+    ]
     indices = literal_rows(spark, cases, "count long, secret string, n long")
-    moved = tuples(indices.select("count", "secret", permuted(F.col("n"), F.col("count"), "secret")))
+    moved = tuples(
+        indices.select("count", "secret", permuted(F.col("n"), F.col("count"), "secret"))
+    )
     assert sorted(moved) == cases
     assert sum(a[2] == b[2] for a, b in zip(moved[-600:-300], moved[-300:])) < 10
     assert sum(a == b for a, b in zip(moved[-300:], cases[-300:])) < 10
 
 
 def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
-    # Of 1,000 words, a would get 500 but has room for 30. Then b would get 388 but has room for 300.
+    # Of 1,000 words, a would get 500 but stops at 30. Then b would get 388 but stops at 300.
     sizes = {"a": 10, "b": 100, "c": 400, None: 390, "unlisted": 100, "empty": 0}
     docs = sourced(spark, [(n, numbered_words(n, sizes[s]), s) for n, s in enumerate(sizes)])
     usage = Mixer({"a": 5, "b": 2, "c": 1, None: 2, "empty": 9}).mix(docs).usage()
@@ -73,7 +77,9 @@ def test_blocks_documents_and_usage_hold_the_same_words(mixture):
     assert all(len(" ".join(row.passages).split()) == row.length <= 8 for row in blocks)
     assert sum(row.length < 8 for row in blocks) <= len({(row.source, row.epoch) for row in blocks})
     assert len({row.source for row in blocks if row.shard == 0}) > 1
-    epochs = [row.epoch for row in sorted(blocks, key=lambda r: (r.shard, r.epoch)) if not row.source]
+    epochs = [
+        row.epoch for row in sorted(blocks, key=lambda r: (r.shard, r.epoch)) if not row.source
+    ]
     assert epochs == sorted(epochs)
 
     words = Counter(word for row in blocks for word in " ".join(row.passages).split())

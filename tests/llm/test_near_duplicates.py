@@ -39,7 +39,9 @@ def brute_force(rows, percent):
 def test_shingles_are_counted_and_compared_like_tuples_of_words(texts):
     hashed = [set(found.tolist()) for found in shingle_sets(pa.array(texts, pa.string()), 5)]
     plain = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 def test_signatures_are_unbiased_and_vary_less_than_as_many_minima():

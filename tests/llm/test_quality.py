@@ -31,7 +31,9 @@ def labelled_texts(count, seed):
 def fitted(spark, rows, labels=None, **bounds):
     docs = corpus.with_clashing_columns(corpus.documents(spark, [row[:2] for row in rows]))
     labels = [(row[0], row[2]) for row in rows] if labels is None else labels
-    return QualityClassifier.fit(docs, literal_rows(spark, labels, "doc_id long, label int"), **bounds)
+    return QualityClassifier.fit(
+        docs, literal_rows(spark, labels, "doc_id long, label int"), **bounds
+    )
 
 
 def test_the_solver_finds_the_widest_margin_or_stops_at_the_cost():
@@ -47,7 +49,9 @@ def test_the_solver_finds_the_widest_margin_or_stops_at_the_cost():
 def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["", "a a", "a", " ", "a B! a a é", "é"]
     together = text_features(pa.array(texts))
-    assert [f.tolist() for f in together] == [text_features(pa.array([t]))[0].tolist() for t in texts]
+    assert [f.tolist() for f in together] == [
+        text_features(pa.array([t]))[0].tolist() for t in texts
+    ]
 
 
 @pytest.mark.parametrize("bounds", [{}, {"max_examples": 150, "max_example_features": 25_000}])

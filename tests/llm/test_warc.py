@@ -32,7 +32,9 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return corpus.with_clashing_columns(literal_rows(spark, rows, "page_id long, url string, html string"))
+    return corpus.with_clashing_columns(
+        literal_rows(spark, rows, "page_id long, url string, html string")
+    )
 
 
 def described(page_id, html, refers_to=None):
@@ -56,7 +58,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, streamed):
     by_id = {row.headers["warc-record-id"]: row for row in records.drop("payload").collect()}
     assert len(by_id) == len(PAGES)
     for row in by_id.values():
-        assert row.refers_to is None or by_id[row.headers["warc-refers-to"]].page_id == row.refers_to
+        assert row.refers_to is None or by_id[
+            row.headers["warc-refers-to"]
+        ].page_id == row.refers_to
         stored = (tmp_path / "my archives" / row.file.rpartition("/")[2]).read_bytes()
         member = gzip.decompress(stored[row.offset : row.offset + row.length])
         assert member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n")
@@ -91,7 +95,9 @@ def test_damage_costs_only_its_own_record(error):
     archive = SOUND + DAMAGED[error] + SOUND + SOUND[:-3]
     records = list(read_records(io.BytesIO(archive)))
     assert [record.error for record in records] == [None, error, None, "truncated"]
-    assert [record.length for record in records[:3]] == [len(SOUND), len(DAMAGED[error]), len(SOUND)]
+    assert [record.length for record in records[:3]] == [
+        len(SOUND), len(DAMAGED[error]), len(SOUND)
+    ]
     assert sum(record.length for record in records) == len(archive)
 
 
