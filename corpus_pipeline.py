@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `token_ids`, as little-endian 32-bit integers, and whether they decode to its text.
+    """Each row's `token_ids`, as little-endian 32-bit integers, and if they decode to its text.
 
     A null text has no tokens, and repeated rows are each encoded.
     """
@@ -85,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn a data set's documents into training tokens.")
+    parser = argparse.ArgumentParser(description="Turn documents into training tokens.")
     parser.add_argument("data_set", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the tokens")
     given = parser.parse_args()
