@@ -46,7 +46,7 @@ def consolidate_metrics(warehouse: Warehouse) -> DataFrame:
         table.replace(join_on(build(events.where(is_due)), F.broadcast(due), ["date"]))
         after = table.read(is_due).groupBy("date").count()
         shared = join_on(due.where("loads > 1"), after, ["date"])
-        return shared.select(F.lit(name), "date", "rows", "count")
+        counts = shared.select(F.lit(name), "date", "rows", "count")
+        return counts.toDF("table_name", "date", "rows_before", "rows_after")
 
-    counts = side_by_side(warehouse.spark, consolidate, METRIC_TABLES)
-    return stacked([part.toDF("table_name", "date", "rows_before", "rows_after") for part in counts])
+    return stacked(side_by_side(warehouse.spark, consolidate, METRIC_TABLES))

@@ -55,8 +55,8 @@ def etl_growing_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_lake(archive.where(utc.on_dates(day, day, "modified_at")), lake, "append")
         run = etl.run_etl(lake, warehouse, may_be_empty=True)
         runs += [(*run.load_ids, day, t, run.inputs, run.rejected, n) for t, n in run.rows.items()]
-    counts = "new_files bigint, rejected_files bigint, loaded_rows bigint"
-    reported = literal_rows(spark, runs, f"load_id string, run_date date, table_name string, {counts}")
+    counts = "table_name string, new_files bigint, rejected_files bigint, loaded_rows bigint"
+    reported = literal_rows(spark, runs, f"load_id string, run_date date, {counts}")
     stored = etl.reconcile_tables(warehouse, ["load_id"]).withColumnRenamed("loaded_rows", "rows")
     so_far = F.sum(F.zeroifnull("rows")).over(Window.partitionBy("table_name").orderBy("run_date"))
     joined = reported.join(stored, ["load_id", "table_name"], "left")

@@ -52,7 +52,9 @@ class CurrentTable:
         else:
             empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             stored = warehouse.spark.range(0).select(*empty).withColumns(self._partition_by).schema
-            warehouse.create_external(name, self._folder.path, "parquet", stored, self._partition_by)
+            warehouse.create_external(
+                name, self._folder.path, "parquet", stored, self._partition_by
+            )
         self._catch_up()
 
     def read(self, where: Column | None = None) -> DataFrame:

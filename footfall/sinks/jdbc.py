@@ -121,6 +121,13 @@ class _Connection:
                 rows.append(tuple(found.getObject(place) for place in places))
             return rows
 
+    def take_over(self, schema: str, staging: str, table: str, columns: Sequence[str]) -> None:
+        names, key = self.names(*columns), self.names(ROW_KEY)
+        source, target = f"{schema}.{staging}", f"{schema}.{table}"
+        if ROW_KEY in columns:
+            self.run(f"DELETE FROM {target} WHERE {key} IN (SELECT {key} FROM {source})")
+        self.run(f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}")
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         self._jdbc.setAutoCommit(False)
@@ -174,16 +181,7 @@ def export_tables(
             staged = side_by_side(spark, lambda n: _stage(tables[n], n, target, made), tables)
             with database.transaction():
                 for name, (staging, count) in zip(tables, staged):
-                    columns, row_key = database.names(*tables[name].columns), database.names(ROW_KEY)
-                    if ROW_KEY in tables[name].columns:
-                        database.run(
-                            f"DELETE FROM {target.schema}.{name} WHERE {row_key} IN "
-                            f"(SELECT {row_key} FROM {target.schema}.{staging})"
-                        )
-                    database.run(
-                        f"INSERT INTO {target.schema}.{name} ({columns}) "
-                        f"SELECT {columns} FROM {target.schema}.{staging}"
-                    )
+                    database.take_over(target.schema, staging, name, tables[name].columns)
                     database.run(f"INSERT INTO {log_table} VALUES (?, ?, ?)", load_id, name, count)
         finally:
             for staging in made:

@@ -74,7 +74,8 @@ class Warehouse:
         if not self.is_registered(name, table.path):
             self.create_external(name, table.path, "parquet", table.schema, table.partition_by)
         elif load_id:
-            self._add_partitions(name, {p: f"{table.path}/{p}" for p in table.partitions_of(load_id)})
+            folders = table.partitions_of(load_id)
+            self._add_partitions(name, {folder: f"{table.path}/{folder}" for folder in folders})
             return
         if self.folder.has(name):
             self.spark.catalog.recoverPartitions(self.catalog_name(name))
@@ -149,6 +150,6 @@ class Warehouse:
         self._add_partitions(name, {new: locations[new] for new in locations.keys() - listed})
 
     def _add_partitions(self, name: str, locations: Mapping[str, str]) -> None:
-        if locations:
-            added = [f"{_partition_clause(p)} LOCATION {_quoted(at)}" for p, at in locations.items()]
+        added = [f"{_partition_clause(p)} LOCATION {_quoted(at)}" for p, at in locations.items()]
+        if added:
             self.alter(name, f"ADD IF NOT EXISTS {' '.join(added)}")

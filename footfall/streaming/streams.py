@@ -1,4 +1,4 @@
-"""An event stream chosen by settings: a Kafka topic, or a folder of files that stands in for one."""
+"""An event stream chosen by settings: a Kafka topic, or a folder of files in its place."""
 
 from __future__ import annotations
 

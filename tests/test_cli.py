@@ -95,7 +95,9 @@ def test_the_check_tells_its_verdict_by_its_exit_status(spark, tmp_path, body, s
 
 
 def test_the_check_uses_saved_suites_by_name_and_leaves_them_alone(spark, tmp_path):
-    exports, suites = write_files(tmp_path / "in", {"a": '[{"price": 3}]'}), str(tmp_path / "suites")
+    exports, suites = write_files(tmp_path / "in", {"a": '[{"price": 3}]'}), str(
+        tmp_path / "suites"
+    )
     SuiteStore(spark, suites).save("prices", [InRange("price", 1, 5)])
     SuiteStore(spark, suites).save("places", [NotNull("location.city")])
     files = set(tmp_path.rglob("*"))

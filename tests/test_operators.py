@@ -275,7 +275,9 @@ def test_exits_close_every_sequence(spark):
 
 def test_a_burst_on_one_instant_is_cut_into_small_slices(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 50)
-    rows = spark.range(200_000).selectExpr("'robot' AS key", "timestamp_micros(0) AS timestamp", "id")
+    rows = spark.range(200_000).selectExpr(
+        "'robot' AS key", "timestamp_micros(0) AS timestamp", "id"
+    )
     window = SlicedWindow.over_time(rows, ["key"], ["timestamp", "id"])
     scanned = window.scan(rows, running={"place": F.lit(1)})
     assert scanned.where("place != id + 1").isEmpty()

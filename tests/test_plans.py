@@ -78,12 +78,16 @@ def test_files_that_come_during_a_stop_or_after_a_run_are_loaded_once(spark, war
     assert etl.run_etl(arrive("second"), reopened(warehouse)).rows["events"] == 2
     assert etl.run_etl(arrive("third"), reopened(warehouse)).rows["events"] == 1
     assert etl.run_etl(str(tmp_path), reopened(warehouse)) == etl.RunReport()
-    assert_same_rows(warehouse.read("events").select("event_id"), zip(["first one", "second", "third"]))
+    assert_same_rows(
+        warehouse.read("events").select("event_id"), zip(["first one", "second", "third"])
+    )
 
 
 def test_a_rejected_object_keeps_its_key_and_its_exact_text(spark, warehouse, tmp_path):
     rejected = [(FILE, f"{CUT_SHORT}\r\n\t"), ("elsewhere/empty.json", "")]
-    archive = literal_rows(spark, [*rejected, ("good.json", "{\n}")], "object_key string, body string")
+    archive = literal_rows(
+        spark, [*rejected, ("good.json", "{\n}")], "object_key string, body string"
+    )
     restore_lake(archive, str(tmp_path / "lake"))
     assert etl.run_etl(str(tmp_path / "lake"), warehouse).rejected == 2
     assert_same_rows(warehouse.table(etl.REJECTED_OBJECTS).read().drop("modified_at"), rejected)

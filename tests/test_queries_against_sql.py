@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import footfall
+from footfall.cli import ready_made_queries
 from footfall.operators import skew, windows
 from footfall.statements import statement
 from tests.support import assert_same_rows, run_sql
@@ -22,22 +22,19 @@ SORTED_REPORTS = {
     "report_funnel",
 }
 
-
-def _query(package: str, name: str):
-    return getattr(import_module(f"footfall.{package}.queries"), name, None)
-
+QUERIES = ready_made_queries()
 
 STATED_QUERIES = [
     (path.parents[1].name, path.stem)
     for path in sorted(Path(footfall.__file__).parent.glob("*/sql/*.sql"))
-    if _query(path.parents[1].name, path.stem)
+    if path.stem in QUERIES
 ]
 
 
 @pytest.mark.parametrize(("package", "name"), STATED_QUERIES)
 def test_query_agrees_with_its_sql(spark, data_dir, package, name):
     expected = run_sql(statement(package, name), data_dir)
-    actual = _query(package, name)(spark, data_dir)
+    actual = QUERIES[name](spark, data_dir)
     assert_same_rows(actual, expected, ordered=name in SORTED_REPORTS)
 
 
@@ -60,4 +57,4 @@ def test_query_agrees_with_its_sql_when_many_keys_are_hot(
     monkeypatch.setattr(skew, "HOT_ROWS", 7)
     monkeypatch.setattr(windows, "SLICE_ROW_BITS", 2)
     expected = run_sql(statement(package, name), awkward_dir)
-    assert_same_rows(_query(package, name)(spark, awkward_dir), expected)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)

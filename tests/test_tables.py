@@ -101,7 +101,9 @@ def test_the_catalog_gains_the_partitions_of_each_load(spark, warehouse):
     for load_id, day in {"first": MONDAY, "2024-01-02": TUESDAY, "a b": None}.items():
         table.append(dated(spark, (day, load_id)), load_id)
         warehouse.register(table, load_id)
-    assert_same_rows(by_name(warehouse), [(MONDAY, "first"), (TUESDAY, "2024-01-02"), (None, "a b")])
+    assert_same_rows(
+        by_name(warehouse), [(MONDAY, "first"), (TUESDAY, "2024-01-02"), (None, "a b")]
+    )
 
 
 def test_a_table_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_path):
