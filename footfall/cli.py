@@ -159,8 +159,8 @@ def watch(spark: SparkSession, given: Arguments) -> None:
     """Keep the table of a live job current as Parquet files arrive in SOURCE."""
     schema = spark.read.parquet(given.source).schema
     rows = stream_parquet(spark, given.source, schema, given.batch_files)
-    job = _LIVE_JOBS[given.live_job](rows, StreamRunner(spark, given.folder, given.every))
-    _present(job.wait(), given)
+    runner = StreamRunner(spark, given.folder, given.every, given.database)
+    _present(_LIVE_JOBS[given.live_job](rows, runner).wait(), given)
 
 
 def reports(spark: SparkSession, given: Arguments) -> None:
@@ -272,7 +272,7 @@ _COMMANDS: dict[Job, str] = {
     consolidate: "warehouse --database --output",
     merge: "events incoming warehouse --database --output",
     follow: "lake warehouse --database --batch-files --every --whole-files",
-    watch: "live_job source folder --batch-files --every --output",
+    watch: "live_job source folder --database --batch-files --every --output",
     reports: "warehouse --database --as-of --output",
     sql: "warehouse statement --database --output",
     check: "exports suites --suite --output",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
-from footfall.plans.etl import next_load_id
+from footfall.plans.etl import next_load_id, stopped_loads
 from footfall.schema import EVENT_FIELDS
 from footfall.session import materialize, store
 from footfall.sinks.current import CurrentTable
@@ -40,14 +40,16 @@ def compact_lake(
     events = CurrentTable(processed, COMPACTED_EVENTS, schema, "date")
     files = (objects if listing is None else listing).select("object_key", "modified_at")
     planned = processed.table(COMPACTED_FILES, schema=files.schema)
+    set_aside = processed.table(UNCOMPACTED_OBJECTS)
+    due = stopped_loads(planned, set_aside, files.select("object_key"))
     new = materialize(files.distinct().join(planned.read(), "object_key", "anti"))
     if not new.isEmpty():
-        planned.append(new, next_load_id(planned, "files"))
+        due.append(next_load_id(planned, "files"))
+        planned.append(new, due[-1])
 
-    set_aside = processed.table(UNCOMPACTED_OBJECTS)
-    for load_id in sorted(set(planned.load_ids()) - set(set_aside.load_ids())):
-        due = objects_among(objects, planned.read_load(load_id), "object_key")
-        parsed = store(_parsed(due), "parsed")
+    for load_id in due:
+        own = objects_among(objects, planned.read_load(load_id), "object_key")
+        parsed = store(_parsed(own), "parsed")
         typed = parsed.where(~F.col("is_corrupt")).select(*_COLUMNS)
         earlier = events.read_partitions(events.partitions_of(typed))
         events.replace(earlier.unionByName(typed), change_id=load_id)

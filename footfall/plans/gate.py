@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_on
-from footfall.plans.etl import RunReport, append_batch, next_load_id, unfinished_loads
+from footfall.plans.etl import LOAD_LOG, RunReport, append_batch, next_load_id, stopped_loads
 from footfall.quality.files import file_verdicts
 from footfall.session import materialize
 from footfall.sinks.warehouse import Warehouse
@@ -26,12 +26,14 @@ def load_checked_exports(location: str, warehouse: Warehouse) -> RunReport:
     """
     files = read_exports(warehouse.spark, location)
     checked = warehouse.table(CHECKED_EXPORTS, schema=file_verdicts(files).schema)
+    due = stopped_loads(checked, warehouse.table(LOAD_LOG), files.select("file_name"))
     new = join_on(files, checked.read().select("file_name"), ["file_name"], "anti")
     if not (verdicts := materialize(file_verdicts(new))).isEmpty():
-        checked.append(verdicts, next_load_id(checked, "exports"))
+        due.append(next_load_id(checked, "exports"))
+        checked.append(verdicts, due[-1])
 
     report = RunReport()
-    for load_id in unfinished_loads(checked, warehouse):
+    for load_id in due:
         verdicts = checked.read_load(load_id)
         admitted = files.join(verdicts.where("success"), "file_name", "semi")
         counts = verdicts.agg(F.count("*"), F.count_if(~F.col("success"))).first()

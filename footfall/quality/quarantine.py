@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from footfall.quality.rules import STANDARD_RULES, InSet, Rule
 from footfall.quality.validation import names_where
+from footfall.session import literal_rows
 from footfall.sinks.current import CurrentTable
 from footfall.sinks.tables import LOAD_ID
 from footfall.sinks.warehouse import Warehouse
 
 CLEAN_EVENTS = "clean_events"
 QUARANTINED_EVENTS = "quarantined_events"
+RELEASES = "quarantine_releases"
 
 
 def _sorted_out(events: DataFrame, rules: Sequence[Rule]) -> dict[str, DataFrame]:
@@ -59,6 +61,7 @@ def release(
 
     The released events are returned; all others stay as they are. They reach the clean table
     before they leave the quarantine, so a stopped run loses none and is completed under its id.
+    An id covers the loads that were held when it was first used.
     """
     clean = warehouse.table(CLEAN_EVENTS)
     held = _held(warehouse, clean.read_load(load_id).schema)
@@ -67,10 +70,13 @@ def release(
         for rule in rules
         if isinstance(rule, InSet)
     }
-    corrected = held.read().withColumns({"as_held": F.struct("*"), **corrections})
+    releases = warehouse.table(RELEASES)
+    loads_held = zip(warehouse.partitions(QUARANTINED_EVENTS))
+    releases.append(literal_rows(warehouse.spark, loads_held, "held string").coalesce(1), load_id)
+    covered = [row.held for row in releases.read_load(load_id).collect()]
+    corrected = held.read_partitions(covered).withColumns({"as_held": F.struct("*"), **corrections})
     parts = _sorted_out(corrected, rules)
     clean.append(parts[CLEAN_EVENTS].drop("as_held", LOAD_ID), load_id)
-    staying = parts[QUARANTINED_EVENTS].select("as_held.*")
-    held.replace(staying, warehouse.partitions(QUARANTINED_EVENTS), load_id)
+    held.replace(parts[QUARANTINED_EVENTS].select("as_held.*"), covered)
     warehouse.register(clean, load_id)
     return clean.read_load(load_id)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from itertools import count, takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class CurrentTable:
     """A table of a warehouse with one writer, entered in the catalog when it is opened.
 
     `partition_by` names a column, or maps the names of partition columns to expressions over a
-    row. These are dates, hours or key buckets, so the calendar bounds the partitions. A partition
+    row. These are dates, hours, key buckets or loads, so partitions do not grow with the rows. One
     is known by its folder, such as `date=2024-03-01/bucket=5`. `keys` are needed for `upsert`.
     """
 
@@ -69,7 +70,7 @@ class CurrentTable:
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """Read some partitions; the files of the others are not listed."""
-        return self.read(self._partition().isin(list(partitions)))
+        return self.read(self._partition().isin(list(map(unquote, partitions))))
 
     def has_applied(self, change_id: str) -> bool:
         """Tell whether the latest change has this id, as it has when a stream replays a batch."""

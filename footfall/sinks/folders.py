@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,8 @@ class Folder:
     def matching(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in order and relative to this folder."""
         levels = pattern.count("/") + 1
-        entries = self._files.globStatus(self._entry(pattern)) or []
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        entries = self._files.globStatus(self._path_class(f"{literal_path}/{pattern}")) or []
         return sorted("/".join(one.getPath().toString().split("/")[-levels:]) for one in entries)
 
     def settled(self, name: str, text: str) -> str:

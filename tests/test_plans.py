@@ -83,6 +83,15 @@ def test_files_that_come_during_a_stop_or_after_a_run_are_loaded_once(spark, war
     )
 
 
+def test_a_stopped_load_is_completed_from_its_own_files_or_not_at_all(spark, warehouse, tmp_path):
+    lake = write_files(tmp_path / "lake", {FILE: "{}", FILE.replace("day=01", "day=02"): "{}\n{}"})
+    with stopped_at("events"):
+        etl.run_etl(lake, warehouse, day=date(2024, 3, 1))
+    with pytest.raises(FileNotFoundError, match="still needs"):
+        etl.run_etl(write_files(tmp_path / "other", {FILE: "{}"}), warehouse)
+    assert etl.run_etl(lake, warehouse, day=date(2024, 3, 2)).rows["events"] == 3
+
+
 def test_a_rejected_object_keeps_its_key_and_its_exact_text(spark, warehouse, tmp_path):
     rejected = [(FILE, f"{CUT_SHORT}\r\n\t"), ("elsewhere/empty.json", "")]
     archive = literal_rows(

@@ -40,6 +40,7 @@ def test_a_stopped_release_is_completed_and_moves_only_what_it_can_mend(spark, w
     mendable = event(event_type=" Search", device_type="TABLET")
     hopeless = [event(event_type="SEARCH", price=-1.0), event(device_type="tv")]
     held = quarantine.quarantine(events_frame(spark, [mendable, *hopeless]), warehouse, "start")
+    still_held = tuples(held.where("device_type != 'TABLET'"))
     with stopped_at(quarantine.QUARANTINED_EVENTS):
         quarantine.release(warehouse, "release")
 
@@ -47,7 +48,11 @@ def test_a_stopped_release_is_completed_and_moves_only_what_it_can_mend(spark, w
     for _ in range(2):
         assert_same_rows(quarantine.release(warehouse, "release"), mended)
     assert_same_rows(warehouse.read(quarantine.CLEAN_EVENTS), mended)
-    still_held = held.where("device_type != 'TABLET'")
+    assert_same_rows(warehouse.read(quarantine.QUARANTINED_EVENTS), still_held)
+
+    quarantine.quarantine(events_frame(spark, [mendable]), warehouse, "later: one more")
+    quarantine.release(warehouse, "release")
+    assert_same_rows(quarantine.release(warehouse, "another release"), mended)
     assert_same_rows(warehouse.read(quarantine.QUARANTINED_EVENTS), still_held)
 
 
