@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import settings_for_now
+
 # Words are counted in 2 ** this many counters, chosen by hash. That bounds the table that tasks
 # need at a byte per counter. A word that shares a counter may be ranked too common, which costs
 # time but no match: the join is exact under any order that all lines agree on.
@@ -16,16 +19,17 @@ _GRADES_PER_DOUBLING = 6
 _TOP_GRADE = 127
 _GRADE_SHIFT = 56
 _COUNTERS_PER_ROW_BITS = 11
+# Lets the fast, first-level table of an aggregation hold all the counters that a task meets.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 # ASCII white space other than the space and the line feed.
 _OTHER_SPACES = "\t\x0b\x0c\r"
 
 
-def spaced(text: Column) -> Column:
+def _spaced(text: Column) -> Column:
     """The text with plain spaces in place of all white space within its lines."""
-    for character in _OTHER_SPACES:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return text
+    has_others = F.greatest(*[text.contains(character) for character in _OTHER_SPACES])
+    return F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
 
 
 def has_words(line: Column) -> Column:
@@ -34,30 +38,36 @@ def has_words(line: Column) -> Column:
 
 
 def _pieces(line: Column) -> Column:
-    return F.split(F.lower(spaced(line)), " ")
+    return F.split(F.lower(_spaced(line)), " ")
 
 
 def word_set(line: Column) -> Column:
-    """The distinct words of a line, in lower case."""
-    return F.array_except(_pieces(line), F.lit([""]))
+    """The 64-bit hashes of the distinct words of a line, in lower case."""
+    hashes = F.transform(_pieces(line), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
+def _counter(word_hash: Column, counter_bits: int) -> Column:
+    """A word's position among the grades, counted from 1; like `substring`, 0 stands for 1."""
+    return F.shiftrightunsigned(word_hash, 64 - counter_bits).cast("int")
 
 
 def rarity_grades(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> bytes:
     """For each counter, a grade that rises with the log of its words' count in all documents."""
-    words = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(
-        F.explode(_pieces(F.col("line"))).alias("word")
-    )
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), 1 << counter_bits).alias("counter")).count()
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
+    counts = words.groupBy(_counter(F.xxhash64("word"), counter_bits).alias("counter")).count()
     grade = F.least(F.floor(F.log2("count") * _GRADES_PER_DOUBLING), F.lit(_TOP_GRADE))
     packed = (
-        counts.where("count > 1")
+        counts.where("count > 1 AND counter > 0")
         .groupBy(F.shiftright("counter", _COUNTERS_PER_ROW_BITS))
-        .agg(F.collect_list(F.shiftleft("counter", 8) + grade))
+        .agg(F.collect_list(F.shiftleft(F.col("counter").cast("long") - 1, 8) + grade))
     )
     grades = bytearray(1 << counter_bits)
-    for _, entries in packed.collect():
-        for entry in entries:
-            grades[entry >> 8] = entry & 0xFF
+    with settings_for_now(docs.sparkSession, _MANY_GROUPS):
+        for _, entries in packed.collect():
+            for entry in entries:
+                grades[entry >> 8] = entry & 0xFF
     return bytes(grades)
 
 
@@ -66,29 +76,26 @@ def ordered_tokens(line: Column, grades: bytes) -> Column:
     table = F.lit(grades)
 
     def token(word_hash: Column) -> Column:
-        entry = F.substring(table, F.pmod(word_hash, len(grades)).cast("int") + 1, 1)
+        entry = F.substring(table, _counter(word_hash, len(grades).bit_length() - 1), 1)
         grade = F.ascii(entry.cast("string")).cast("long")
         return F.shiftleft(grade, _GRADE_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    hashes = F.transform(_pieces(line), lambda word: F.xxhash64(word))
-    return F.sort_array(F.transform(F.array_except(hashes, F.array(F.xxhash64(F.lit("")))), token))
+    return F.sort_array(F.transform(word_set(line), token))
 
 
 def summary(tokens: Column, threshold: Fraction) -> dict[str, Column]:
     """What the filters need of ordered tokens.
 
-    Two similar sets share a token within each one's `prefix`. Every token flips one of the 128
-    bits in `even_bits` and `odd_bits`, so two sets differ in at least as many tokens as bits.
+    Two similar sets share a token within each one's `prefix`. Every token flips one of 64 bits in
+    `all_bits`, an odd one also in `odd_bits`. Two sets differ in at least as many tokens as bits.
     """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def bits(parity: int) -> Column:
-        def flip(so_far: Column, token: Column) -> Column:
-            belongs = F.shiftright(token if parity else F.bitwise_not(token), 6).bitwiseAND(1)
-            return so_far.bitwiseXOR(
-                F.call_function("shiftleft", belongs, token.bitwiseAND(63).cast("int"))
-            )
+    def flipped(bit: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit(token), F.hash(token)))
 
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+        return F.aggregate(tokens, zero, flip)
 
     size = F.size(tokens).cast("long")
     spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
@@ -96,7 +103,7 @@ def summary(tokens: Column, threshold: Fraction) -> dict[str, Column]:
     return {
         "size": size,
         "digest": F.xxhash64(tokens),
-        "even_bits": bits(0),
-        "odd_bits": bits(1),
+        "all_bits": flipped(lambda token: one),
+        "odd_bits": flipped(one.bitwiseAND),
         "prefix": F.transform(prefix, lambda token: F.hash(token)),
     }

@@ -19,9 +19,9 @@ from footfall.llm import line_tokens
 from footfall.llm.documents import document_key, unwrapped, without_repeats, wrapped
 from footfall.llm.jaccard import exact_threshold, is_similar
 from footfall.llm.line_tokens import COUNTER_BITS, has_words
-from footfall.operators.joins import join_on, stacked
+from footfall.operators.joins import stacked
 from footfall.operators.ranking import top_per_group
-from footfall.session import materialize, store
+from footfall.session import store
 
 # Each pass offers this many times more of the earlier lines than the one before.
 _WIDENING = 16
@@ -50,14 +50,17 @@ def drop_repeated_lines(
 def _first_of_each_set(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """A `line` number, the earliest `place` and the summary of each distinct word set."""
     grades = line_tokens.rarity_grades(docs, counter_bits)
-    lines = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     tokenised = lines.where(has_words(F.col("text"))).select(
         F.struct("key", "number").alias("place"),
         line_tokens.ordered_tokens(F.col("text"), grades).alias("tokens"),
     )
     summaries = tokenised.withColumns(line_tokens.summary(F.col("tokens"), threshold))
-    firsts = top_per_group(summaries, ["digest", "even_bits", "odd_bits", "size"], ["place"], 1)
-    return firsts.drop("tokens", "digest", "rank").withColumn("line", F.monotonically_increasing_id())
+    firsts = top_per_group(summaries, ["digest", "all_bits", "odd_bits", "size"], ["place"], 1)
+    line = F.monotonically_increasing_id().alias("line")
+    even_bits = F.col("all_bits").bitwiseXOR(F.col("odd_bits")).alias("even_bits")
+    return firsts.select(line, "place", "size", even_bits, "odd_bits", "prefix")
 
 
 def _may_match(threshold: Fraction) -> Column:
@@ -83,7 +86,9 @@ def _may_match(threshold: Fraction) -> Column:
 def _suspect_entries(firsts: DataFrame, threshold: Fraction) -> DataFrame:
     """The few prefix entries that pass the filters with any other, and the token `before` each."""
     prefix = F.posexplode("prefix").alias("pos", "token")
-    entries = firsts.select("line", "size", "even_bits", "odd_bits", prefix)
+    # Known not to be null, the two sides need no filters of their own and share a single shuffle.
+    numbers = [F.zeroifnull(name).alias(name) for name in ("line", "size", "even_bits", "odd_bits")]
+    entries = firsts.select(*numbers, prefix)
     suspects = entries.alias("a").join(entries.alias("b"), _may_match(threshold), "semi")
     placed = suspects.join(firsts.select("line", "place", "prefix"), "line")
     return placed.withColumn("before", F.get("prefix", F.col("pos") - 1)).drop("prefix")
@@ -95,7 +100,8 @@ def _word_sets(docs: DataFrame, entries: DataFrame) -> DataFrame:
         F.collect_set(F.struct("line", "place.number")).alias("wanted")
     )
     texts = without_repeats(docs.select(document_key(), "text")).join(wanted, "key")
-    lines = texts.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    split = texts.select(F.split("text", "\n").alias("lines"), "wanted")
+    lines = split.select("lines", F.inline("wanted"))
     return lines.select("line", line_tokens.word_set(F.get("lines", "number")).alias("words"))
 
 
@@ -107,7 +113,7 @@ def _matched_lines(entries: DataFrame, sets: DataFrame, threshold: Fraction) ->
     meets_first = ~F.col("a.before").eqNullSafe(F.col("b.before")) | (F.col("a.pos") == 0)
     meeting = _may_match(threshold) & meets_first & (F.col("b.place") < F.col("a.place"))
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    verified = is_similar(overlap, F.size("words").cast("long") + F.size("earlier_words"), threshold)
+    sizes = F.size("words").cast("long") + F.size("earlier_words")
 
     matched, offered_before = [], F.lit(False)
     for stride in strides:
@@ -119,8 +125,9 @@ def _matched_lines(entries: DataFrame, sets: DataFrame, threshold: Fraction) ->
             .select("a.line", F.col("b.line").alias("earlier"))
             .distinct()
         )
-        compared = join_on(pairs.join(sets, "line"), sets.toDF("earlier", "earlier_words"), ["earlier"])
-        matched.append(materialize(compared.where(verified).select("line").distinct()))
+        compared = pairs.join(sets, "line").join(sets.toDF("earlier", "earlier_words"), "earlier")
+        verified = compared.where(is_similar(overlap, sizes, threshold))
+        matched.append(store(verified.select("line").distinct(), "line-matches"))
         offered_before = offered
     return stacked(matched)
 
