@@ -18,9 +18,12 @@ PROJECTIONS = 192
 _WINDOW = 1.5
 # The threshold lies this many standard deviations below the collisions expected at the radius.
 _SAFETY = 2.0
-_FIRST_RADIUS = 0.25
+_PROBES = 15
+_LEAST_RADIUS = 1 / 64
 _LEAST_GROWTH, _MOST_GROWTH = 1.1, 4.0
 _DIAMETER = 2.0
+# Windows cover whole pages of a sorted array, so that a vector's place in it fits in one byte.
+_PAGES = 256
 
 
 def random_directions(dimensions: int, count: int, seed: int = 0) -> np.ndarray:
@@ -31,29 +34,40 @@ def random_directions(dimensions: int, count: int, seed: int = 0) -> np.ndarray:
 
 
 class CollisionIndex:
-    """The sorted projections of one shard of vectors."""
+    """The sorted projections of one shard of vectors, for searches that want about `k` of them.
 
-    def __init__(self, vectors: np.ndarray, projections: int = PROJECTIONS) -> None:
+    A search starts at the radius that some of the shard's own vectors need, which spares most of
+    the widening.
+    """
+
+    def __init__(self, vectors: np.ndarray, k: int, projections: int = PROJECTIONS) -> None:
         self._vectors = vectors
         count, dimensions = vectors.shape
         self._directions = random_directions(dimensions, projections)
         projected = self._directions @ vectors.T
         order = np.argsort(projected, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(count))
-        np.put_along_axis(self._places, order, np.arange(count), axis=1)
+        per_page = -(-count // _PAGES)
+        self._pages, self._offsets, self._inside = np.empty((3, projections, count), np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(count) // per_page, axis=1)
         # The arrays lie end to end, far enough apart that one binary search serves them all.
         self._origins = np.arange(projections) * 2 * (math.sqrt(dimensions) + _WINDOW * _DIAMETER)
-        self._starts = np.arange(projections) * count
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
+        firsts = np.take_along_axis(projected, order[:, per_page::per_page], axis=1)
+        self._page_breaks = (firsts + self._origins[:, None]).ravel()
+        self._starts = np.arange(projections) * firsts.shape[1]
         chance = 2 * NormalDist().cdf(_WINDOW) - 1
         expected = projections * chance
         self._threshold = math.floor(expected - _SAFETY * math.sqrt(expected * (1 - chance)))
+        probes = vectors[:: -(-count // _PROBES)]
+        radii = [self._search(probe, k + 1, _LEAST_RADIUS)[1] for probe in probes]
+        self._first_radius = float(np.median(radii))
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """The vectors verified by the time that `wanted` of them are found within the radius."""
+        return self._search(query, wanted, self._first_radius)[0]
+
+    def _search(self, query: np.ndarray, wanted: int, radius: float) -> tuple[np.ndarray, float]:
         centres = self._directions @ query + self._origins
         distances = np.full(len(self._vectors), np.inf)
-        radius = _FIRST_RADIUS
         while radius < _DIAMETER and wanted < len(distances):
             counts = self._collisions(centres, radius)
             fresh = np.flatnonzero((counts >= self._threshold) & np.isinf(distances))
@@ -61,16 +75,18 @@ class CollisionIndex:
             verified = np.flatnonzero(np.isfinite(distances))
             reach = np.sort(distances[verified])[wanted - 1] if len(verified) >= wanted else np.inf
             if reach <= radius:
-                return verified
+                return verified, radius
             radius = min(reach, radius * self._growth(counts, wanted))
-        return np.arange(len(distances))
+        return np.arange(len(distances)), radius
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        edges = np.searchsorted(self._sorted, centres + np.array([[-radius], [radius]]) * _WINDOW)
-        low, high = (edges - self._starts).astype(self._places.dtype)[:, :, None]
-        # Unsigned subtraction wraps places below the window round to beyond its end.
-        inside = self._places - low < high - low
-        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+        edges = centres + np.array([[-radius], [radius]]) * _WINDOW
+        pages = np.searchsorted(self._page_breaks, edges) - self._starts
+        first, last = pages.astype(np.uint8)[:, :, None]
+        # Unsigned subtraction wraps pages below the window round to beyond its end.
+        np.subtract(self._pages, first, out=self._offsets)
+        np.less_equal(self._offsets, last - first, out=self._inside.view(bool))
+        return self._inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
     def _growth(self, counts: np.ndarray, wanted: int) -> float:
         """By how much to widen, judging the distance of the last wanted vector by its count."""

@@ -87,11 +87,12 @@ class NeighbourSearch:
         return usable.withColumns({"dimensions": F.size("embedding"), "part": part}), parts
 
     def _search_tile(self, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("vec_id")
         asked, offered = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
         if not (len(asked) and len(offered)):
             return _MATCHES.empty_table()
         ids, vectors = offered["vec_id"].to_numpy(), _unit_vectors(offered)
-        index = CollisionIndex(vectors, self.projections) if self.projections else None
+        index = CollisionIndex(vectors, self.k, self.projections) if self.projections else None
         matches = []
         for query_id, query in zip(asked["vec_id"].to_pylist(), _unit_vectors(asked)):
             wanted = self.k + np.count_nonzero(ids == query_id)

@@ -26,7 +26,7 @@ def unit_vectors(count, dimensions):
 @pytest.mark.parametrize("dimensions", [3, 64])
 def test_the_index_finds_the_nearest_while_verifying_few(dimensions):
     vectors = unit_vectors(8000, dimensions)
-    index, found, verified = CollisionIndex(vectors), 0, 0
+    index, found, verified = CollisionIndex(vectors, 5), 0, 0
     for query in unit_vectors(100, dimensions):
         candidates = index.candidates(query, 5)
         found += np.isin(np.argsort(vectors @ query)[-5:], candidates).sum()
@@ -50,7 +50,9 @@ def test_shards_and_blocks_reach_the_recall_with_exact_scores(spark):
 
 def test_ties_repeats_and_unusable_vectors(spark):
     rows = [(0, [1.0, 0.0]), (4, [3.0, 4.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [-1e300, 0.0])]
-    rows += [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, math.nan]), (9, [math.inf, 1.0])]
+    rows += [
+        (5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, math.nan]), (9, [math.inf, 1.0])
+    ]
     rows += [(10, []), (11, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
     vectors = corpus.with_clashing_columns(vectors_of(spark, rows))
     found = NeighbourSearch().search(vectors, vectors.where("vec_id = 0 OR vec_id > 4"))
