@@ -73,14 +73,17 @@ def rarity_grades(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> bytes:
 
 def ordered_tokens(line: Column, grades: bytes) -> Column:
     """The line's distinct words, rarest first: each its grade followed by 56 bits of its hash."""
-    table = F.lit(grades)
 
-    def token(word_hash: Column) -> Column:
+    def token(word_hash: Column, table: Column) -> Column:
         entry = F.substring(table, _counter(word_hash, len(grades).bit_length() - 1), 1)
         grade = F.ascii(entry.cast("string")).cast("long")
         return F.shiftleft(grade, _GRADE_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    return F.sort_array(F.transform(word_set(line), token))
+    def tokens(table: Column) -> Column:
+        return F.transform(word_set(line), lambda word_hash: token(word_hash, table))
+
+    # Spark spells out a bare binary constant in every description of a plan, but none in an array.
+    return F.sort_array(F.transform(F.array(F.lit(grades)), tokens)[0])
 
 
 def summary(tokens: Column, threshold: Fraction) -> dict[str, Column]:
