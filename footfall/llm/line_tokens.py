@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import settings_for_now
+from footfall.session import settings_for_now, store
 
 # Words are counted in 2 ** this many counters, chosen by hash. That bounds the table that tasks
 # need at a byte per counter. A word that shares a counter may be ranked too common, which costs
@@ -65,9 +65,10 @@ def rarity_grades(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> bytes:
     )
     grades = bytearray(1 << counter_bits)
     with settings_for_now(docs.sparkSession, _MANY_GROUPS):
-        for _, entries in packed.collect():
-            for entry in entries:
-                grades[entry >> 8] = entry & 0xFF
+        packed = store(packed.toDF("row", "entries"), "word-grades")
+    for _, entries in packed.collect():
+        for entry in entries:
+            grades[entry >> 8] = entry & 0xFF
     return bytes(grades)
 
 

@@ -90,7 +90,7 @@ def _suspect_entries(firsts: DataFrame, threshold: Fraction) -> DataFrame:
     numbers = [F.zeroifnull(name).alias(name) for name in ("line", "size", "even_bits", "odd_bits")]
     entries = firsts.select(*numbers, prefix)
     suspects = entries.alias("a").join(entries.alias("b"), _may_match(threshold), "semi")
-    placed = suspects.join(firsts.select("line", "place", "prefix"), "line")
+    placed = store(suspects, "line-entries").join(firsts.select("line", "place", "prefix"), "line")
     return placed.withColumn("before", F.get("prefix", F.col("pos") - 1)).drop("prefix")
 
 
