@@ -1,14 +1,22 @@
-"""A line as a set of words ordered from rare to common, in built-in functions only."""
+"""A line as a set of words ordered from rare to common."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import settings_for_now, store
+from footfall.llm.parcels import PARCELS, pack, unpack
+from footfall.llm.tasks import as_bytes, map_texts, ship_library, slices
+from footfall.llm.words import hash_each, offsets_of, scramble
+from footfall.session import store
 
 # Words are counted in 2 ** this many counters, chosen by hash. That bounds the table that tasks
 # need at a byte per counter. A word that shares a counter may be ranked too common, which costs
@@ -16,98 +24,161 @@ from footfall.session import settings_for_now, store
 COUNTER_BITS = 21
 
 _GRADES_PER_DOUBLING = 6
-_TOP_GRADE = 127
-_GRADE_SHIFT = 56
-_COUNTERS_PER_ROW_BITS = 11
-# Lets the fast, first-level table of an aggregation hold all the counters that a task meets.
-_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+_TOP_GRADE = 255
+_COUNTERS_PER_PARCEL = 1 << 15
+_COUNTED = np.dtype([("counter", "<u4"), ("count", "<i8")])
+_GRADED = np.dtype([("counter", "<u4"), ("grade", "u1")])
 
-# ASCII white space other than the space and the line feed.
-_OTHER_SPACES = "\t\x0b\x0c\r"
+# Words up to this many bytes are hashed all at once, eight bytes at a step.
+_SHORT_WORD = 24
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_SUMMARY = "number int, size long, digest long, even_bits long, odd_bits long, prefix array<int>"
 
-def _spaced(text: Column) -> Column:
-    """The text with plain spaces in place of all white space within its lines."""
-    has_others = F.greatest(*[text.contains(character) for character in _OTHER_SPACES])
-    return F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
 
+@dataclass(frozen=True)
+class Lines:
+    """The lines that have words, of several texts in a row.
 
-def has_words(line: Column) -> Column:
-    """Tell whether a line holds anything but ASCII white space."""
-    return line.rlike(r"\S")
-
-
-def _pieces(line: Column) -> Column:
-    return F.split(F.lower(_spaced(line)), " ")
-
-
-def word_set(line: Column) -> Column:
-    """The 64-bit hashes of the distinct words of a line, in lower case."""
-    hashes = F.transform(_pieces(line), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-
-
-def _counter(word_hash: Column, counter_bits: int) -> Column:
-    """A word's position among the grades, counted from 1; like `substring`, 0 stands for 1."""
-    return F.shiftrightunsigned(word_hash, 64 - counter_bits).cast("int")
-
+    `text_offsets` cut the lines into texts, `numbers` are their places there, counted from 0, and
+    `offsets` cut the `tokens` into lines.
+    """
 
-def rarity_grades(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> bytes:
+    text_offsets: np.ndarray
+    numbers: np.ndarray
+    offsets: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Lines:
+        """Split at ASCII white space; a token is the 64-bit hash of a word in lower case."""
+        lowered = as_bytes(_lower(texts))
+        data = b"\n".join([b"", *lowered, b" " * 8])
+        octets = np.frombuffer(data, np.uint8)
+        is_space = (octets == ord(" ")) | ((octets >= ord("\t")) & (octets <= ord("\r")))
+        starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+
+        feeds = np.flatnonzero(octets == ord("\n"))
+        first_words = np.searchsorted(starts, feeds)
+        first_lines = np.searchsorted(feeds, offsets_of([len(text) + 1 for text in lowered]))
+        worded = np.flatnonzero(np.diff(first_words))
+        text_offsets = np.searchsorted(worded, first_lines)
+        return cls(
+            text_offsets,
+            worded - np.repeat(first_lines[:-1], np.diff(text_offsets)),
+            np.append(first_words[worded], len(starts)),
+            _hash_spans(data, starts, ends - starts),
+        )
+
+    def as_sets(self) -> Lines:
+        """The same lines with their distinct tokens in rising order."""
+        tokens = self.tokens.copy()
+        for start, end in pairwise(self.offsets.tolist()):
+            tokens[start:end].sort()
+        is_new = tokens != np.roll(tokens, 1)
+        is_new[self.offsets[:-1]] = True
+        places = np.flatnonzero(is_new)
+        return replace(self, offsets=np.searchsorted(places, self.offsets), tokens=tokens[places])
+
+    def graded(self, grades: np.ndarray) -> Lines:
+        """The same lines with each token's grade in place of its highest byte."""
+        grade = grades[_counters(self.tokens, len(grades))].astype(np.uint64)
+        return replace(self, tokens=grade << np.uint64(56) | self.tokens & _FIRST_BYTES[7])
+
+
+def _lower(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, letter by letter. Bytes that are no UTF-8 count as U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([text.decode(errors="replace") for text in as_bytes(texts)])
+    return pc.utf8_lower(texts)
+
+
+def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each span of the data, which must go on for eight bytes after the last."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def part(spans: np.ndarray | slice, done: int) -> np.ndarray:
+        return eights[starts[spans] + done] & _FIRST_BYTES.take(lengths[spans] - done, mode="clip")
+
+    hashes = scramble(scramble(lengths.astype(np.uint64)) ^ part(slice(None), 0))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        hashes[longer] = scramble(hashes[longer] ^ part(longer, done))
+        longer = longer[lengths[longer] > done + 8]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = hash_each(data[start : start + length] for start, length in spans)
+    return hashes
+
+
+def _counters(tokens: np.ndarray, count: int) -> np.ndarray:
+    return tokens.view(np.int64) & (count - 1)
+
+
+def rarity_grades(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> np.ndarray:
     """For each counter, a grade that rises with the log of its words' count in all documents."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word"), counter_bits).alias("counter")).count()
-    grade = F.least(F.floor(F.log2("count") * _GRADES_PER_DOUBLING), F.lit(_TOP_GRADE))
-    packed = (
-        counts.where("count > 1 AND counter > 0")
-        .groupBy(F.shiftright("counter", _COUNTERS_PER_ROW_BITS))
-        .agg(F.collect_list(F.shiftleft(F.col("counter").cast("long") - 1, 8) + grade))
-    )
-    grades = bytearray(1 << counter_bits)
-    with settings_for_now(docs.sparkSession, _MANY_GROUPS):
-        packed = store(packed.toDF("row", "entries"), "word-grades")
-    for _, entries in packed.collect():
-        for entry in entries:
-            grades[entry >> 8] = entry & 0xFF
-    return bytes(grades)
-
-
-def ordered_tokens(line: Column, grades: bytes) -> Column:
-    """The line's distinct words, rarest first: each its grade followed by 56 bits of its hash."""
-
-    def token(word_hash: Column, table: Column) -> Column:
-        entry = F.substring(table, _counter(word_hash, len(grades).bit_length() - 1), 1)
-        grade = F.ascii(entry.cast("string")).cast("long")
-        return F.shiftleft(grade, _GRADE_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def tokens(table: Column) -> Column:
-        return F.transform(word_set(line), lambda word_hash: token(word_hash, table))
-
-    # Spark spells out a bare binary constant in every description of a plan, but none in an array.
-    return F.sort_array(F.transform(F.array(F.lit(grades)), tokens)[0])
-
-
-def summary(tokens: Column, threshold: Fraction) -> dict[str, Column]:
-    """What the filters need of ordered tokens.
-
-    Two similar sets share a token within each one's `prefix`. Every token flips one of 64 bits in
-    `all_bits`, an odd one also in `odd_bits`. Two sets differ in at least as many tokens as bits.
+    size = 1 << counter_bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                np.add.at(counts, _counters(Lines.of(texts).tokens, size), 1)
+        used = np.flatnonzero(counts)
+        yield pack(np.rec.fromarrays([used, counts[used]], _COUNTED), used // _COUNTERS_PER_PARCEL)
+
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            counted = unpack(batch, _COUNTED)
+            np.add.at(counts, counted["counter"].astype(np.int64), counted["count"].copy())
+        used = np.flatnonzero(counts > 1)
+        grades = np.minimum(np.log2(counts[used]) * _GRADES_PER_DOUBLING, _TOP_GRADE)
+        yield pack(np.rec.fromarrays([used, grades], _GRADED), used // _COUNTERS_PER_PARCEL)
+
+    ship_library(docs.sparkSession)
+    counted = docs.select("text").dropna().toDF("text").mapInArrow(count, PARCELS)
+    parcels = store(counted.repartition("bucket").mapInArrow(grade, PARCELS), "word-grades")
+    graded, grades = unpack(parcels.toArrow(), _GRADED), np.zeros(size, np.uint8)
+    grades[graded["counter"]] = graded["grade"]
+    return grades
+
+
+def summaries(text: Column | str, grades: np.ndarray, threshold: Fraction) -> Column:
+    """What the filters need of each line of a text that has words.
+
+    Two similar sets share a token within each one's `prefix`. Every token flips one of the 128 bits
+    of `even_bits` and `odd_bits`, so two sets differ in at least as many tokens as bits.
     """
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-
-    def flipped(bit: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit(token), F.hash(token)))
-
-        return F.aggregate(tokens, zero, flip)
-
-    size = F.size(tokens).cast("long")
-    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    prefix = F.slice(tokens, 1, spare.cast("int") + 1)
-    return {
-        "size": size,
-        "digest": F.xxhash64(tokens),
-        "all_bits": flipped(lambda token: one),
-        "odd_bits": flipped(one.bitwiseAND),
-        "prefix": F.transform(prefix, lambda token: F.hash(token)),
-    }
+    spare, one = 1 - threshold, np.uint64(1)
+
+    def summarise(texts: pa.Array) -> pa.Array:
+        lines = Lines.of(texts).graded(grades).as_sets()
+        tokens, starts, sizes = scramble(lines.tokens), lines.offsets[:-1], np.diff(lines.offsets)
+        is_odd, bit = tokens & one, tokens >> np.uint64(58)
+        lengths = sizes * spare.numerator // spare.denominator + 1
+        offsets = offsets_of(lengths)
+        rarest = tokens[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+        fields = {
+            "number": lines.numbers.astype(np.int32),
+            "size": sizes,
+            "digest": np.add.reduceat(tokens, starts).view(np.int64),
+            "even_bits": np.bitwise_xor.reduceat((is_odd ^ one) << bit, starts).view(np.int64),
+            "odd_bits": np.bitwise_xor.reduceat(is_odd << bit, starts).view(np.int64),
+            "prefix": pa.ListArray.from_arrays(offsets, rarest.astype(np.int32)),
+        }
+        summary = pa.StructArray.from_arrays(fields.values(), fields.keys())
+        return pa.ListArray.from_arrays(lines.text_offsets, summary)
+
+    return map_texts(text, summarise, f"array<struct<{_SUMMARY}>>")
+
+
+def word_set(line: Column | str) -> Column:
+    """The 64-bit hashes of the distinct words of one line, in lower case."""
+
+    def hash_words(texts: pa.Array) -> pa.Array:
+        sets = Lines.of(texts).as_sets()
+        return pa.ListArray.from_arrays(sets.offsets[sets.text_offsets], sets.tokens.view(np.int64))
+
+    return map_texts(line, hash_words, "array<long>")

@@ -1,10 +1,10 @@
 """Removing lines that repeat an earlier line nearly or wholly, by an exact set-similarity join.
 
-The join follows Xiao et al. (WWW 2008) and uses built-in functions only. Lines meet on the rare
-words in their prefixes, pass length, positional and bitmap filters, and are verified on their full
-word sets. One earlier match is enough to remove a line, so groups are never expanded into pairs:
-equal sets are reduced to their first line before the join, and the rest are matched against a
-sparse share of the earlier lines first. Only a line still unmatched meets all its candidates.
+The join follows Xiao et al. (WWW 2008). Lines meet on the rare words in their prefixes, pass
+length, positional and bitmap filters, and are verified on their full word sets. One earlier match
+is enough to remove a line, so groups are never expanded into pairs: equal sets are reduced to
+their first line before the join, and the rest are matched against a sparse share of the earlier
+lines first. Only a line still unmatched meets all its candidates.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import line_tokens
 from footfall.llm.documents import document_key, unwrapped, without_repeats, wrapped
 from footfall.llm.jaccard import exact_threshold, is_similar
-from footfall.llm.line_tokens import COUNTER_BITS, has_words
+from footfall.llm.line_filters import may_match, suspect_entries
+from footfall.llm.line_tokens import COUNTER_BITS
 from footfall.operators.joins import stacked
 from footfall.operators.ranking import top_per_group
 from footfall.session import store
@@ -40,7 +41,7 @@ def drop_repeated_lines(
     """
     threshold = exact_threshold(similarity)
     firsts = store(_first_of_each_set(docs, threshold, counter_bits), "line-sets")
-    entries = store(_suspect_entries(firsts, threshold), "line-suspects")
+    entries = store(_placed_suspects(firsts, threshold), "line-suspects")
     sets = store(_word_sets(docs, entries), "line-words")
     kept = firsts.join(_matched_lines(entries, sets, threshold), "line", "anti")
     numbers = kept.groupBy("place.key").agg(F.collect_list("place.number").alias("kept"))
@@ -50,47 +51,17 @@ def drop_repeated_lines(
 def _first_of_each_set(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """A `line` number, the earliest `place` and the summary of each distinct word set."""
     grades = line_tokens.rarity_grades(docs, counter_bits)
-    keyed = docs.select(document_key(), "text")
-    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    tokenised = lines.where(has_words(F.col("text"))).select(
-        F.struct("key", "number").alias("place"),
-        line_tokens.ordered_tokens(F.col("text"), grades).alias("tokens"),
-    )
-    summaries = tokenised.withColumns(line_tokens.summary(F.col("tokens"), threshold))
-    firsts = top_per_group(summaries, ["digest", "all_bits", "odd_bits", "size"], ["place"], 1)
+    lines = docs.select(document_key(), F.inline(line_tokens.summaries("text", grades, threshold)))
+    placed = lines.withColumn("place", F.struct("key", "number"))
+    firsts = top_per_group(placed, ["digest", "even_bits", "odd_bits", "size"], ["place"], 1)
     line = F.monotonically_increasing_id().alias("line")
-    even_bits = F.col("all_bits").bitwiseXOR(F.col("odd_bits")).alias("even_bits")
-    return firsts.select(line, "place", "size", even_bits, "odd_bits", "prefix")
-
-
-def _may_match(threshold: Fraction) -> Column:
-    """The filters between two prefix entries, `a` and `b`, cheapest first.
-
-    A similar pair passes them at the first token that it shares, from which on lies all it shares.
-    """
-    a_size, b_size = F.col("a.size"), F.col("b.size")
-    sizes = a_size + b_size
-    differing = sum(
-        F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
-        for bits in ("even_bits", "odd_bits")
-    )
-    return (
-        (F.col("a.token") == F.col("b.token"))
-        & is_similar(F.least(a_size, b_size), sizes, threshold)
-        & is_similar(F.least(a_size - F.col("a.pos"), b_size - F.col("b.pos")), sizes, threshold)
-        & is_similar(F.shiftright(sizes - differing, 1), sizes, threshold)
-        & (F.col("a.line") != F.col("b.line"))
-    )
+    return firsts.select(line, "place", "size", "even_bits", "odd_bits", "prefix")
 
 
-def _suspect_entries(firsts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The few prefix entries that pass the filters with any other, and the token `before` each."""
-    prefix = F.posexplode("prefix").alias("pos", "token")
-    # Known not to be null, the two sides need no filters of their own and share a single shuffle.
-    numbers = [F.zeroifnull(name).alias(name) for name in ("line", "size", "even_bits", "odd_bits")]
-    entries = firsts.select(*numbers, prefix)
-    suspects = entries.alias("a").join(entries.alias("b"), _may_match(threshold), "semi")
-    placed = store(suspects, "line-entries").join(firsts.select("line", "place", "prefix"), "line")
+def _placed_suspects(firsts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The suspect prefix entries, with their line's `place` and the token `before` each."""
+    suspects = store(suspect_entries(firsts, threshold), "line-entries")
+    placed = suspects.join(firsts.select("line", "place", "prefix"), "line")
     return placed.withColumn("before", F.get("prefix", F.col("pos") - 1)).drop("prefix")
 
 
@@ -111,7 +82,7 @@ def _matched_lines(entries: DataFrame, sets: DataFrame, threshold: Fraction) ->
     strides = [_WIDENING**n for n in range(int(math.log(longest, _WIDENING)), -1, -1)]
     # A pair that also shares the token before this one has met there already.
     meets_first = ~F.col("a.before").eqNullSafe(F.col("b.before")) | (F.col("a.pos") == 0)
-    meeting = _may_match(threshold) & meets_first & (F.col("b.place") < F.col("a.place"))
+    meeting = may_match(threshold) & meets_first & (F.col("b.place") < F.col("a.place"))
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     sizes = F.size("words").cast("long") + F.size("earlier_words")
 
@@ -134,7 +105,7 @@ def _matched_lines(entries: DataFrame, sets: DataFrame, threshold: Fraction) ->
 
 def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     """Put each text together from its `kept` line numbers and its lines without words."""
-    blank = F.array_compact(F.transform("lines", lambda line, n: F.when(~has_words(line), n)))
+    blank = F.array_compact(F.transform("lines", lambda line, n: F.when(~line.rlike(r"\S"), n)))
     rows = (
         wrapped(docs)
         .join(numbers, "key", "left")

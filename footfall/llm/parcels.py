@@ -1,0 +1,25 @@
+"""Shuffling very many small records as a few binary rows, one for each bucket and batch."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from footfall.llm.words import offsets_of
+
+PARCELS = "bucket long, records binary"
+
+
+def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each bucket that the records of a structured array fall into."""
+    names, sizes = np.unique(buckets, return_counts=True)
+    offsets = offsets_of(sizes * records.itemsize).astype(np.int32)
+    content = records.take(np.argsort(buckets)).view(np.uint8)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    parcels = pa.Array.from_buffers(pa.binary(), len(names), buffers)
+    return pa.record_batch({"bucket": names.astype(np.int64), "records": parcels})
+
+
+def unpack(parcels: pa.RecordBatch | pa.Table, layout: np.dtype) -> np.ndarray:
+    """All records of some parcels."""
+    return np.frombuffer(b"".join(parcels["records"].to_pylist()), layout)

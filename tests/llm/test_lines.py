@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from footfall.llm import line_filters
+from footfall.llm.line_tokens import Lines
 from footfall.llm.lines import drop_repeated_lines
 from tests.llm import corpus
 from tests.support import assert_same_rows
@@ -23,9 +28,15 @@ def brute_force(rows, percent):
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize(("percent", "counter_bits"), [(80, 12), (50, 2)])
-def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, counter_bits):
+@pytest.mark.parametrize(
+    ("percent", "counter_bits", "crowded"), [(80, 12, 100_000), (50, 2, 100_000), (70, 12, 60)]
+)
+def test_exactly_the_lines_with_an_earlier_match_go(
+    spark, monkeypatch, percent, counter_bits, crowded
+):
     # With four counters the order of the words is arbitrary, which must not change the result.
+    monkeypatch.setattr(line_filters, "CROWDED_ENTRIES", crowded)
+    monkeypatch.setattr(line_filters, "BUCKET_ENTRIES", crowded)
     generator = random.Random(percent)
     bases = [corpus.prose(generator, words) for words in (5, 9, 20, 20, 60, 400)]
     lines = [corpus.edited(generator, base, generator.randrange(5)) for base in bases * 25]
@@ -37,7 +48,25 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, counter_bits
     rows = [(at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
     cleaned = drop_repeated_lines(corpus.documents(spark, rows), percent / 100, counter_bits)
     assert_same_rows(cleaned, brute_force(rows, percent))
-    assert not corpus.runs_python(cleaned)
+
+
+@given(st.lists(st.lists(st.sampled_from([*"aAü \t\n\0", "b" * 7, "c" * 17])).map("".join)))
+def test_tokens_are_equal_exactly_where_words_are(texts):
+    lines = Lines.of(pa.array(texts, pa.string()))
+    split = [list(enumerate(map(corpus.words_of, text.lower().split("\n")))) for text in texts]
+    worded = [(number, words) for text in split for number, words in text if words]
+    assert lines.numbers.tolist() == [number for number, _ in worded]
+    spellings = [word for _, words in worded for word in words]
+    pairs = set(zip(spellings, lines.tokens.tolist(), strict=True))
+    assert len(pairs) == len(set(spellings)) == len(set(lines.tokens.tolist()))
+
+
+def test_broken_bytes_count_as_replacement_characters(spark):
+    # The corrupted text is made up for the test.
+    rows = [(1, b"caf\xff au lait"), (2, "CAF\ufffd au lait".encode())]
+    docs = spark.createDataFrame(rows, "doc_id long, data binary")
+    cleaned = drop_repeated_lines(docs.selectExpr("doc_id", "string(data) AS text"), counter_bits=4)
+    assert_same_rows(cleaned.select("doc_id", "n_removed"), [(1, 0), (2, 1)])
 
 
 def test_odd_rows_and_a_chain_of_matches(spark):
