@@ -34,7 +34,8 @@ class SaltedRows:
     """Distinct rows of which very many may share a key, ready to be joined with lookups on it.
 
     The rows of a hot key are dealt into pieces, and the key's lookup row is repeated for each
-    piece. Other keys are neither split nor repeated. The keys are counted once, for all joins.
+    piece. Other keys are left alone, unless hot keys are too many to list: then all are dealt, and
+    lookup rows go only to the pieces that got rows. The keys are counted once, for all joins.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -65,12 +66,15 @@ class SaltedRows:
     def _dealt(self) -> DataFrame:
         if self._pieces is None:
             return self.rows
-        return self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), self._pieces))
+        salt = F.pmod(F.hash(*self.rows.columns), self._pieces.count)
+        return self.rows.withColumn("_salt", salt)
 
     def _repeated(self, lookup: DataFrame) -> DataFrame:
         if self._pieces is None:
             return lookup
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        if self._pieces.cuts_all_keys:
+            return join_on(lookup, self._dealt().select(*self.keys, "_salt").distinct(), self.keys)
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces.count - 1)))
 
 
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,14 @@ MAX_LISTED_KEYS = 10_000
 _MAX_DOUBLINGS = 16
 
 
+@dataclass(frozen=True)
+class Pieces:
+    """Into how many pieces a row's key is cut, and whether ordinary keys are cut as well."""
+
+    count: Column
+    cuts_all_keys: bool
+
+
 def _largest_keys(rows: DataFrame, keys: Sequence[str], count: int) -> dict[int, int]:
     """The rows of the largest hot keys, by hash.
 
@@ -36,16 +45,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.xxhash64(*keys).isin(list(hot)) if hot else None
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many pieces to cut each key so that none is hot; None if none is hot as it is.
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Pieces | None:
+    """How to cut the keys so that none is hot; None if none is hot as it is.
 
-    A hot key beyond the listed ones holds under a ten-thousandth of the rows and stays whole.
+    If hot keys are too many to list, all unlisted keys are cut as finely as the largest of them.
     """
-    by_doublings = defaultdict(list)
-    for key_hash, size in _largest_keys(rows, keys, MAX_LISTED_KEYS).items():
-        by_doublings[min(math.ceil(math.log2(size / HOT_ROWS)), _MAX_DOUBLINGS)].append(key_hash)
-    pieces = [F.when(F.xxhash64(*keys).isin(hashes), 2**n) for n, hashes in by_doublings.items()]
-    return F.coalesce(*pieces, F.lit(1)) if pieces else None
+
+    def needed(size: int) -> int:
+        return 2 ** min(math.ceil(math.log2(size / HOT_ROWS)), _MAX_DOUBLINGS)
+
+    hot = list(_largest_keys(rows, keys, MAX_LISTED_KEYS + 1).items())
+    if not hot:
+        return None
+    by_count = defaultdict(list)
+    for key_hash, size in hot[:MAX_LISTED_KEYS]:
+        by_count[needed(size)].append(key_hash)
+    unlisted = max((needed(size) for _, size in hot[MAX_LISTED_KEYS:]), default=1)
+    listed = [F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in by_count.items()]
+    return Pieces(F.coalesce(*listed, F.lit(unlisted)), cuts_all_keys=unlisted > 1)
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:

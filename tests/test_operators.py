@@ -159,6 +159,21 @@ def test_salting_does_not_change_a_join(spark, monkeypatch, how):
     assert salted.count() == {"inner": 91, "left": 111, "semi": 91, "anti": 20}[how]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_hot_keys_beyond_the_listed_ones_are_split_too(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    sizes = {"first": 300, None: 150, "third": 140, "rare": 1, "unknown": 3}
+    numbered = [(key, n) for key, size in sizes.items() for n in range(size)]
+    rows = literal_rows(spark, numbered, "key string, n int")
+    pieces = skew.pieces_per_key(rows, ["key"]).count
+    assert all(sizes[key] <= 10 * count for key, count in rows.select("key", pieces).collect())
+    values = [("first", 1), (None, 2), ("third", 3), ("third", 4), ("rare", 5), ("absent", 6)]
+    lookup = literal_rows(spark, values, "key string, value int")
+    salted = SaltedRows(rows, ["key"]).join(lookup, how)
+    assert_same_rows(salted, join_on(rows, lookup, ["key"], how))
+
+
 def random_groups(seed: int) -> dict[str, set[str]]:
     """Small and middling groups, two that hold everything, and items found only in those two."""
     draw, items = random.Random(seed), [f"i{number}" for number in range(40)]
