@@ -19,6 +19,9 @@ from footfall.session import materialize
 
 LOOKBACK = utc.WEEK
 
+# Shares of revenue are summed in units that are powers of this.
+_UNIT_STEP = 1e12
+
 _ON_TIMELINE = ["user_id", "timestamp"]
 
 
@@ -61,17 +64,23 @@ def linear_attribution(events: DataFrame, lookback: timedelta = LOOKBACK) -> Dat
     timed = purchases.dropna(subset="timestamp")
     counted = materialize(sums_in_range(timed, clicks, ["user_id"], {"clicks": F.lit(1)}, lookback))
 
-    def share(amount: str) -> Column:
+    def share(amount: Column) -> Column:
         return ratio(amount, "clicks").try_cast("decimal(38, 18)")
 
+    # Only decimals cancel exactly, and an amount fits one when counted in a unit near its size.
+    unit = F.pow(_UNIT_STEP, F.greatest(F.floor(F.log(_UNIT_STEP, F.abs("paid"))), F.lit(0)))
+    clicked, keys = F.col("clicks") > 0, ["user_id", "unit"]
+    shared = counted.where(clicked).withColumn("unit", unit)
+    in_units = share(F.col("paid") / F.col("unit"))
     shares = {
-        "bought": share("bought"),
-        "paid": share("paid"),
-        "not_numbers": share("paid").isNull().cast("int"),
+        "bought": share(F.col("bought")),
+        "paid": in_units,
+        "not_numbers": in_units.isNull().cast("int"),
     }
-    clicked = F.col("clicks") > 0
-    earned = sums_in_range(clicks, counted.where(clicked), ["user_id"], shares, after=lookback)
-    paid = F.when(F.col("not_numbers") > 0, float("nan")).otherwise(F.col("paid").cast("double"))
+    earning = join_on(clicks, shared.select(*keys).distinct(), ["user_id"])
+    earned = sums_in_range(earning, shared, keys, shares, after=lookback)
+    total = F.col("paid").cast("double") * F.col("unit")
+    paid = F.when(F.col("not_numbers") > 0, float("nan")).otherwise(total)
     credits = [
         earned.where(F.col("bought") > 0).withColumn("paid", paid),
         counted.where(~clicked),

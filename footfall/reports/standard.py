@@ -39,12 +39,12 @@ def _purchases_per_page_view() -> Column:
 
 
 def _revenue_per_event() -> Column:
-    """Revenue per event rounded to cents. Decimals decide the rounding wherever they can."""
-    exact_total = F.try_sum(F.col("revenue").try_cast("decimal(18, 6)"))
-    fits = F.max(F.abs("revenue")) < 1e12
-    cents = F.call_function("div", F.abs(exact_total) * 200 + F.count("*"), F.count("*") * 2)
-    exact = F.when(exact_total < 0, -cents).otherwise(cents) / 100
-    return F.when(fits, exact).otherwise(F.round(F.sum("revenue") / F.count("*"), 2))
+    """Revenue per event rounded to cents.
+
+    Whole millionths add up without noise, so a mean of exactly half a cent is rounded as one.
+    """
+    millionths = F.sum(F.rint(F.col("revenue") * 1_000_000))
+    return F.round(millionths / (F.count("*") * 10_000)) / 100
 
 
 def daily(events: DataFrame, as_of: date | None = None, days: int = MONTH_DAYS) -> DataFrame:

@@ -7,8 +7,10 @@ import json
 from datetime import date
 
 from footfall.insights import customers, journeys, marketing
+from footfall.plans.transform import event_facts
 from footfall.quality.health import lateness_profile
 from footfall.quality.suites import DEFINITION_SCHEMA, validate_stored_suites
+from footfall.reports import standard
 from footfall.reports.trends import revenue_bridge
 from footfall.session import literal_rows
 from tests.support import assert_same_rows, at, event, events_frame
@@ -30,6 +32,31 @@ def test_frequency_counts_untagged_purchases_after_the_first_ad_only(spark):
     assert_same_rows(response, [("c", 1, 2, 1, 1, 1 / 2), ("c", 2, 1, 1, 2, 2 / 3)])
 
 
+def test_linear_attribution_shares_amounts_of_any_size(spark):
+    times = {"a": "2024-01-01", "b": "2024-01-02", "c": "2024-02-01", "d": "2024-03-01"}
+    rows = [
+        event(user_id="u", timestamp=at(time), event_type="ad_click", ad_campaign_id=campaign)
+        for campaign, time in times.items()
+    ]
+    paid = {"2024-01-03": 4e200, "2024-02-02": 0.25, "2024-03-02": -3e12, "2024-03-03": 5e11}
+    rows += [purchase("u", time, revenue=revenue) for time, revenue in paid.items()]
+    expected = [("a", 0.5, 2e200), ("b", 0.5, 2e200), ("c", 1.0, 0.25), ("d", 2.0, -2.5e12)]
+    assert_same_rows(marketing.linear_attribution(events_frame(spark, rows)), expected)
+
+
+def test_mean_revenue_rounds_half_cents_away_from_zero(spark):
+    paid = {"half": [0.145, 0.145, 0.145], "refund": [-2.01, 0.0], "large": [3e15, 1e15]}
+    rows = [
+        purchase("u", "2024-03-01", ad_campaign_id=campaign, revenue=revenue)
+        for campaign, revenues in paid.items()
+        for revenue in revenues
+    ]
+    events = event_facts(events_frame(spark, rows))
+    report = standard.campaigns(events, date(2024, 3, 3), min_events=1)
+    expected = [("half", 0.15), ("refund", -1.01), ("large", 2e15)]
+    assert_same_rows(report.select("ad_campaign_id", "revenue_per_interaction"), expected)
+
+
 def test_a_session_is_filed_under_its_first_event_of_any_type(spark):
     rows = [
         event(timestamp=at("2024-03-01T12:00"), event_type="wishlist", revenue=2.0),
