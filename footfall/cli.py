@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.compaction import compact_lake, compacted_dates
 from footfall.plans.consolidation import consolidate_metrics
+from footfall.plans.erasure import ErasableTables
 from footfall.plans.etl import RunReport, deliveries, load_deliveries, register_tables, run_etl
 from footfall.plans.gate import load_checked_exports
 from footfall.plans.transform import SESSION_PRODUCTS
@@ -148,6 +149,18 @@ def merge(spark: SparkSession, given: Arguments) -> None:
     _present(merged.read(), given)
 
 
+def erase(spark: SparkSession, given: Arguments) -> int:
+    """Keep a copy of ARCHIVE and EVENTS without USERS; exit with 1 while old folders remain."""
+    stored = ErasableTables(_warehouse(spark, given))
+    if not stored.is_filled:
+        stored.start_from(spark.read.parquet(given.archive), spark.read.parquet(given.events))
+    report = stored.erase(spark.read.parquet(given.users))
+    _present(report.accounts.orderBy("place", "date"), given)
+    for folder in report.leftovers:
+        print(f"Still to be removed: {folder}")
+    return 1 if report.leftovers else 0
+
+
 def follow(spark: SparkSession, given: Arguments) -> None:
     """Keep the three tables current with the lake, also in the export database if one is set."""
     objects = stream_lake(spark, given.lake, given.whole_files, given.batch_files)
@@ -244,6 +257,7 @@ _ARGUMENTS = {
     "source": {"help": "stream records for the first two jobs, events for the others"},
     "statement": {"help": "a Spark SQL query"},
     "suites": {"help": "the folder of saved rule suites"},
+    "users": {"help": "a Parquet table with the user_id of each user to erase"},
     "warehouse": {"help": "the folder of the warehouse"},
     "--as-of": {"type": date.fromisoformat, "help": "the date to report on; default: today"},
     "--batch-files": {"type": int, "help": "the most input files in one batch"},
@@ -271,6 +285,7 @@ _COMMANDS: dict[Job, str] = {
     deliver: "incoming warehouse --database",
     consolidate: "warehouse --database --output",
     merge: "events incoming warehouse --database --output",
+    erase: "archive events users warehouse --database --output",
     follow: "lake warehouse --database --batch-files --every --whole-files",
     watch: "live_job source folder --database --batch-files --every --output",
     reports: "warehouse --database --as-of --output",

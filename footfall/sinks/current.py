@@ -1,7 +1,8 @@
 """Ordinary catalog tables whose rows change, a whole partition at a time.
 
 Changed partitions are written to a new folder, and `ALTER TABLE` then points the catalog at them.
-SQL users read the table by name and need nothing of this library. No file is ever deleted.
+SQL users read the table by name and need nothing of this library. Replaced folders stay, unless
+the writer that made them is asked to discard them.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class CurrentTable:
         self._partition_by = {partition_by: F.col(partition_by)} if is_column else partition_by
         self._folder = Folder(warehouse.spark, f"{warehouse.path}/{name}")
         self.version = 0
+        self._own_versions: set[str] = set()
         if warehouse.is_registered(name, self._folder.path):
             self.version = int(warehouse.property_of(name, _VERSION_PROPERTY) or 0)
         else:
@@ -92,7 +94,9 @@ class CurrentTable:
             self._folder.create(f"{hidden}/{partition}")
         if change_id:
             self._folder.write_text(f"{hidden}/{_CHANGE_ID}", change_id)
-        self._folder.rename(hidden, f"_v{self.version + 1}")
+        version = f"_v{self.version + 1}"
+        self._folder.rename(hidden, version)
+        self._own_versions.add(version)
         self._catch_up()
         return written
 
@@ -110,6 +114,29 @@ class CurrentTable:
         self.replace(kept.unionByName(rows) if self.version else rows, partitions, change_id)
         return partitions
 
+    def discard_replaced(self) -> list[str]:
+        """Remove the folders that this writer made and has since replaced, for good.
+
+        Returns the paths of the other folders that the table no longer reads, which stay: those of
+        earlier runs and of stopped writes. A query still reading a removed folder fails.
+        """
+        folders = self._partition_folders(self._versions())
+        current = {name.partition("/")[2]: name for name in folders}
+        others = self._folder.matching("_pending-*")
+        for name in sorted(set(folders) - set(current.values())):
+            if name.partition("/")[0] in self._own_versions:
+                self._folder.remove(name)
+            else:
+                others.append(name)
+        return [self._folder.path_of(name) for name in others]
+
+    def _versions(self) -> list[int]:
+        return sorted(int(name.removeprefix("_v")) for name in self._folder.matching("_v*"))
+
+    def _partition_folders(self, versions: Sequence[int]) -> list[str]:
+        pattern = "/".join(f"{name}=*" for name in self._partition_by)
+        return [name for n in versions for name in self._folder.matching(f"_v{n}/{pattern}")]
+
     def _partition(self) -> Column:
         def level(name: str) -> Column:
             value = F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION))
@@ -126,11 +153,10 @@ class CurrentTable:
         if self.version:
             newer = list(takewhile(lambda n: self._folder.has(f"_v{n}"), count(self.version + 1)))
         else:
-            newer = sorted(int(name.removeprefix("_v")) for name in self._folder.matching("_v*"))
+            newer = self._versions()
         if not newer:
             return
-        pattern = "/".join(f"{name}=*" for name in self._partition_by)
-        folders = [name for n in newer for name in self._folder.matching(f"_v{n}/{pattern}")]
+        folders = self._partition_folders(newer)
         locations = {name.partition("/")[2]: self._folder.path_of(name) for name in folders}
         self.warehouse.point_partitions(self.name, locations)
         self.version = newer[-1]

@@ -14,7 +14,7 @@ def path_digest(path: str) -> str:
 
 
 class Folder:
-    """A folder on any file system that the session can reach. Nothing here deletes anything."""
+    """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -69,6 +69,11 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. A job may do this only to one that it has made in the same run."""
+        if not self._files.delete(self._entry(name), True):
+            raise OSError(f"Could not remove {self.path_of(name)}")
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that no other entry has."""
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
