@@ -27,7 +27,6 @@ _GRADES_PER_DOUBLING = 6
 _TOP_GRADE = 255
 _COUNTERS_PER_PARCEL = 1 << 15
 _COUNTED = np.dtype([("counter", "<u4"), ("count", "<i8")])
-_GRADED = np.dtype([("counter", "<u4"), ("grade", "u1")])
 
 # Words up to this many bytes are hashed all at once, eight bytes at a step.
 _SHORT_WORD = 24
@@ -133,15 +132,18 @@ def rarity_grades(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> np.ndarr
         for batch in batches:
             counted = unpack(batch, _COUNTED)
             np.add.at(counts, counted["counter"].astype(np.int64), counted["count"].copy())
-        used = np.flatnonzero(counts > 1)
-        grades = np.minimum(np.log2(counts[used]) * _GRADES_PER_DOUBLING, _TOP_GRADE)
-        yield pack(np.rec.fromarrays([used, grades], _GRADED), used // _COUNTERS_PER_PARCEL)
+        for first in range(0, size, _COUNTERS_PER_PARCEL):
+            doublings = np.log2(np.maximum(counts[first : first + _COUNTERS_PER_PARCEL], 1))
+            page = np.minimum(doublings * _GRADES_PER_DOUBLING, _TOP_GRADE).astype(np.uint8)
+            if page.any():
+                yield pa.record_batch({"first": [first], "page": [page.tobytes()]})
 
     ship_library(docs.sparkSession)
     counted = docs.select("text").dropna().toDF("text").mapInArrow(count, PARCELS)
-    parcels = store(counted.repartition("bucket").mapInArrow(grade, PARCELS), "word-grades")
-    graded, grades = unpack(parcels.toArrow(), _GRADED), np.zeros(size, np.uint8)
-    grades[graded["counter"]] = graded["grade"]
+    pages = counted.repartition("bucket").mapInArrow(grade, "first long, page binary")
+    grades = np.zeros(size, np.uint8)
+    for first, page in store(pages, "word-grades").collect():
+        grades[first : first + len(page)] = np.frombuffer(page, np.uint8)
     return grades
 
 
