@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from footfall.llm import line_filters
-from footfall.llm.line_tokens import Lines
+from footfall.llm.line_tokens import Lines, rarity_grades
 from footfall.llm.lines import drop_repeated_lines
 from tests.llm import corpus
 from tests.support import assert_same_rows
@@ -61,6 +61,14 @@ def test_tokens_are_equal_exactly_where_words_are(texts):
     assert len(pairs) == len(set(spellings)) == len(set(lines.tokens.tolist()))
 
 
+def test_words_are_ordered_by_their_counts_in_all_partitions(spark):
+    rows = [(number, "Common" + " middling" * (number % 8 == 0)) for number in range(40)]
+    grades = rarity_grades(corpus.documents(spark, [*rows, (40, "rare")]).repartition(5))
+    line = Lines.of(pa.array(["common rare middling"])).graded(grades)
+    assert line.tokens.argsort().tolist() == [1, 2, 0]
+    assert (line.tokens >> 56).tolist() == [31, 0, 13]
+
+
 def test_broken_bytes_count_as_replacement_characters(spark):
     # The corrupted text is made up for the test.
     rows = [(1, b"caf\xff au lait"), (2, "CAF\ufffd au lait".encode())]
