@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.newer_characters import without_newer_characters
 from footfall.llm.tasks import as_bytes, map_texts, ship_library
 from footfall.llm.transducer import Transducer, Utf8Machine
 
@@ -36,7 +37,8 @@ class Tokenizer:
     """A vocabulary, as lines of a base64 token and its rank, with the pattern that splits texts.
 
     Its methods give columns, so rows keep their other columns and repeats stay. Null and empty
-    texts have no tokens. There are no special tokens: their spellings are ordinary text.
+    texts have no tokens. There are no special tokens: their spellings are ordinary text. Letters
+    and digits are those of Unicode 16.
     """
 
     ranks: bytes = field(repr=False)
@@ -119,9 +121,15 @@ class Codec:
 
     def encode(self, utf8: bytes) -> np.ndarray:
         """The token ids of a text."""
-        pieces = self._pattern.findall(utf8.decode(errors="replace"), concurrent=False)
+        pieces = self._split(utf8.decode(errors="replace"))
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
+    def _split(self, text: str) -> list[str]:
+        known = without_newer_characters(text)
+        if known == text:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(known)]
+
     def decode(self, ids: Sequence[int]) -> str:
         """The text of token ids."""
         starts = range(0, len(ids), _DECODED_AT_ONCE)

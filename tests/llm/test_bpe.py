@@ -7,11 +7,13 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.bpe import Codec, Tokenizer, codec_of
+from footfall.llm.newer_characters import without_newer_characters
 from footfall.llm.transducer import Transducer, Utf8Machine
 from footfall.session import literal_rows
 from tests.llm import corpus
@@ -39,15 +41,24 @@ def expected_ids(tokenizer):
 
 
 @settings(deadline=None, max_examples=400)
-@given(
-    st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ae 's\n\r\x1c\x85\xa0-=0é")
-)
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ae 's\n\r\x1c\x85\xa0-=0é"))
 def test_any_text_is_encoded_alike_and_decoded_again(tokenizer, expected_ids, text):
     codec = codec_of(tokenizer)
     assert codec.encode(text.encode()).tolist() == expected_ids(text)
     assert "".join(codec.decode_stream([token] for token in expected_ids(text))) == text
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_alike(tokenizer, expected_ids, kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    finder = tiktoken.Encoding("t", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    expected = set(finder.decode(finder.encode_ordinary(everything)))
+    assert set(regex.findall(kind, without_newer_characters(everything))) == expected
+    newer = " ".join(f"a{one}'s" for one in sorted(set(regex.findall(kind, everything)) - expected))
+    assert codec_of(tokenizer).encode(newer.encode()).tolist() == expected_ids(newer)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_made_up_vocabularies_with_unreachable_and_misordered_tokens(seed):
     generator = random.Random(seed)
