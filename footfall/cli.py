@@ -110,7 +110,7 @@ def ingest(spark: SparkSession, given: Arguments) -> None:
         records = _event_stream(given, given.records).records(spark, start_at)
     else:
         records = stream_records(spark, given.records, given.batch_files, start_at)
-    land_records(records, runner, given.files_per_shard).wait()
+    land_records(records, runner, given.files_per_shard, compression=given.compression).wait()
 
 
 def restore(spark: SparkSession, given: Arguments) -> None:
@@ -262,6 +262,7 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "the date to report on; default: today"},
     "--batch-files": {"type": int, "help": "the most input files in one batch"},
     "--batch-records": {"type": int, "default": BATCH_RECORDS, "help": "batch size with --format"},
+    "--compression": {"default": "none", "help": "a codec for the lake's files, such as gzip"},
     "--database": {"default": "analytics", "help": "the catalog database; default: analytics"},
     "--day": {"type": date.fromisoformat, "help": "load only the folders of this date"},
     "--every": {"help": "keep running, at an interval such as '30 seconds'"},
@@ -275,10 +276,11 @@ _ARGUMENTS = {
     "--whole-files": {"action": "store_true", "help": "each file is one event, not each line"},
 }
 
+_LAKE_FILES = "--files-per-shard --compression"
 _STREAM = "--format --option --batch-records"
 
 _COMMANDS: dict[Job, str] = {
-    ingest: f"records landing --batch-files --start-at --every --files-per-shard {_STREAM}",
+    ingest: f"records landing --batch-files --start-at --every {_LAKE_FILES} {_STREAM}",
     restore: "archive lake",
     etl: "lake warehouse --database --day --whole-files",
     admit: "exports warehouse --database",

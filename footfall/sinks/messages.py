@@ -34,11 +34,12 @@ def ordered_messages(events: DataFrame, shards: int = SHARDS) -> DataFrame:
     if keyless := events.where(~is_filled("user_id")).count():
         log.warning("%d events have no user_id to key them by and were not published", keyless)
     replay_order = ("shard", "timestamp", "event_id")
-    messages = (
+    return (
         events.where(is_filled("user_id"))
         .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)).cast("int"))
         .withColumn("input_split", F.spark_partition_id())
         .repartitionByRange(*replay_order, "input_split")
+        .sortWithinPartitions(*replay_order)
         .select(
             F.col("user_id").alias("partition_key"),
             "event_id",
@@ -47,7 +48,6 @@ def ordered_messages(events: DataFrame, shards: int = SHARDS) -> DataFrame:
             event_message(events).alias("message"),
         )
     )
-    return messages.sortWithinPartitions(*replay_order)
 
 
 def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:

@@ -43,6 +43,9 @@ class EventStream:
                 F.now().alias("arrived_at"),
                 as_base64("message").alias("data"),
             ).write.option("maxRecordsPerFile", self.file_records)
+        if self.format == "parquet":
+            # Parquet's usual codec only finds repeats, of which base64 leaves few.
+            writer = writer.option("compression", "zstd")
         writer.save(format=self.format, mode="append", **self.options)
 
     def records(self, spark: SparkSession, start_at: datetime | None = None) -> DataFrame:
