@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import utc
 from footfall.operators.joins import join_on, stacked
+from footfall.operators.screening import KeyScreen
 from footfall.schema import EVENT_COLUMNS, EVENT_FIELDS
 from footfall.session import materialize
 from footfall.sinks.current import WITHDRAWN, CurrentTable
@@ -22,6 +23,10 @@ EVENTS_WITHOUT_ID = "events_without_id"
 _OTHER_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 
 
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("event_id").cast("string"))
+
+
 def set_aside_without_id(events: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Keep the events that have no id, and so no versions, in a table of their own."""
     without_id = events.where(F.col("event_id").isNull()).select(*EVENT_FIELDS)
@@ -64,18 +69,20 @@ class MergedEvents:
         self.rows = CurrentTable(warehouse, name, schema, "date", ["event_id"])
 
     def start_from(self, stored: DataFrame) -> None:
-        """Fill the table with events that count as older than any delivery, unless it has rows."""
+        """Fill the table with events that count as older than any delivery, unless it has rows.
+
+        Hashes tell which ids may have several versions, and only their rows are shuffled by id.
+        """
         if self.rows.version:
             return
         set_aside_without_id(stored, self.warehouse, "start")
-        newest = (
-            stored.dropna(subset="event_id")
-            .withColumn("received_at", F.lit(None).cast("timestamp"))
-            .groupBy("event_id")
-            .agg(newest_version(_OTHER_FIELDS).alias("newest"))
-            .select("event_id", "newest.*", F.lit(True).alias("was_stored"))
-        )
-        self.rows.replace(newest.withColumn("date", utc.date_of()))
+        never = F.lit(None).cast("timestamp").alias("received_at")
+        events = stored.dropna(subset="event_id").select(*EVENT_FIELDS, never)
+        repeated = events.groupBy(_id_hash().alias("id_hash")).count().where(F.col("count") > 1)
+        rivals, single = KeyScreen(repeated, F.col("id_hash")).split(events, _id_hash())
+        newest = rivals.groupBy("event_id").agg(newest_version(_OTHER_FIELDS).alias("newest"))
+        rows = single.unionByName(newest.select("event_id", "newest.*"))
+        self.rows.replace(rows.withColumns({"was_stored": F.lit(True), "date": utc.date_of()}))
 
     def merge(self, delivery: DataFrame, load_id: str) -> None:
         """Merge new, late and corrected events, each with its `received_at`, into the table.
@@ -119,10 +126,11 @@ class MergedEvents:
 def stored_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows whose id occurs in the incoming events.
 
-    Narrowing the large table by the small one first lets a delivery of modest size be broadcast.
+    The large table is screened first, so it is not shuffled even for ids too many to broadcast.
     """
-    ids = incoming.select("event_id").dropna().distinct()
-    return join_on(stored.dropna(subset="event_id"), ids, ["event_id"], "semi")
+    ids = incoming.select("event_id").dropna()
+    suspects, _ = KeyScreen(ids, _id_hash()).split(stored.dropna(subset="event_id"), _id_hash())
+    return join_on(suspects, ids.distinct(), ["event_id"], "semi")
 
 
 def reconcile_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.joins import join_on
+from footfall.operators.screening import KeyScreen
 from footfall.session import materialize
 from footfall.sinks.folders import Folder
 from footfall.sinks.tables import NULL_PARTITION, write_hidden
@@ -26,6 +27,9 @@ WITHDRAWN = "withdrawn"
 _VERSION_PROPERTY = "footfall.version"
 _CHANGE_ID = "_change_id"
 
+# An upsert merges files below this size with its new rows, so that small files do not pile up.
+_SMALL_FILE_BYTES = 1 << 20
+
 
 class CurrentTable:
     """A table of a warehouse with one writer, entered in the catalog when it is opened.
@@ -80,16 +84,22 @@ class CurrentTable:
         return self._folder.has(marker) and self._folder.read_text(marker) == change_id
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] = (), change_id: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        change_id: str | None = None,
+        carried: DataFrame | None = None,
     ) -> int:
         """Replace the partitions of these rows, and empty any others named; count the rows.
 
-        A change that has the id of the latest one is not made again.
+        A change that has the id of the latest one is not made again. `carried` are further rows,
+        read straight from this table, which are copied without a shuffle.
         """
         if change_id and self.has_applied(change_id):
             return 0
-        rows = rows.select(*self.schema.names).withColumns(self._partition_by)
-        hidden, written = write_hidden(rows, self._folder, list(self._partition_by))
+        rows = self._as_stored(rows)
+        carried = None if carried is None else self._as_stored(carried)
+        hidden, written = write_hidden(rows, self._folder, list(self._partition_by), carried)
         for partition in partitions:
             self._folder.create(f"{hidden}/{partition}")
         if change_id:
@@ -104,14 +114,21 @@ class CurrentTable:
         """Put rows in the place of those with their keys, within the partitions that they touch.
 
         A row with a true `withdrawn` column only removes its key, so one such row in the old
-        partition lets a key move to another. Returns the partitions touched.
+        partition lets a key move to another. Large files are screened by the keys first, so that
+        hardly any of their rows that stay are shuffled. Returns the partitions touched.
         """
         rows = materialize(rows)
-        partitions = self.partitions_of(rows)
-        kept = join_on(self.read_partitions(partitions), rows.select(*self.keys), self.keys, "anti")
+        partitions, carried = self.partitions_of(rows), None
+        keys = rows.select(*[F.col(key).cast(self.schema[key].dataType) for key in self.keys])
         if WITHDRAWN in rows.columns:
             rows = rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
-        self.replace(kept.unionByName(rows) if self.version else rows, partitions, change_id)
+        if self.version:
+            key_hash, stored = F.xxhash64(*self.keys), self.read_partitions(partitions)
+            is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+            suspects, carried = KeyScreen(keys, key_hash).split(stored.where(~is_small), key_hash)
+            kept = join_on(suspects.unionByName(stored.where(is_small)), keys, self.keys, "anti")
+            rows = kept.unionByName(rows)
+        self.replace(rows, partitions, change_id, carried)
         return partitions
 
     def discard_replaced(self) -> list[str]:
@@ -130,6 +147,9 @@ class CurrentTable:
                 others.append(name)
         return [self._folder.path_of(name) for name in others]
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).withColumns(self._partition_by)
+
     def _versions(self) -> list[int]:
         return sorted(int(name.removeprefix("_v")) for name in self._folder.matching("_v*"))
 

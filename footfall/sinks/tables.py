@@ -37,14 +37,19 @@ def is_among(date: Column, dates: Dates) -> Column:
     return known | date.isNull() if None in dates else known
 
 
-def write_hidden(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> tuple[str, int]:
+def write_hidden(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], carried: DataFrame | None = None
+) -> tuple[str, int]:
     """Write rows to a new hidden subfolder; return its name and their number.
 
-    Rebalancing gives a partition few files, yet splits a busy one over many tasks.
+    Rebalancing gives a partition few files, yet splits a busy one over many tasks. `carried` rows
+    come from files that are partitioned already, and are written as well, but without a shuffle.
     """
     hidden, observation = f"_pending-{uuid.uuid4().hex}", Observation()
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
+    if carried is not None:
+        rows = rows.unionByName(carried)
     counted = rows.observe(observation, F.count("*").alias("rows"))
     counted.write.partitionBy(*partition_by).parquet(folder.path_of(hidden))
     return hidden, observation.get["rows"]

@@ -14,7 +14,7 @@ from footfall.plans import compaction, etl, gate, queries, restatement, transfor
 from footfall.plans.consolidation import UnfinishedLoadError, consolidate_metrics
 from footfall.plans.star import StarSchema
 from footfall.quality.guard import EmptyBatchError
-from footfall.session import literal_rows
+from footfall.session import literal_rows, settings_for_now
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.dataset import read_table, store_events
 from footfall.sources.lake import list_lake, read_lake, restore_lake
@@ -26,6 +26,7 @@ from tests.support import (
     events_frame,
     final_plan,
     run_sql,
+    shuffled_bytes,
     stopped_at,
     tuples,
     write_files,
@@ -185,6 +186,19 @@ def test_an_event_that_changes_its_date_leaves_the_old_one(spark, warehouse):
     assert warehouse.table(versions.EVENTS_WITHOUT_ID).read().count() == 1
 
 
+def test_stored_events_are_shuffled_once_and_not_again_by_a_merge(spark, warehouse):
+    ids = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 512).alias("event_id"))
+    stored = ids.crossJoin(F.broadcast(events_frame(spark, [event()]).drop("event_id")))
+    correction = event(event_id=ids.first()[0], price=20.0, received_at=at("2024-03-04"))
+    merged, delivery = versions.MergedEvents(warehouse), events_frame(spark, [correction])
+    all_ids = 50_000 * 128
+    with settings_for_now(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: merged.start_from(stored)) < 1.5 * all_ids
+        assert shuffled_bytes(spark, lambda: merged.merge(delivery, "4")) < all_ids / 100
+    outcome = merged.read().groupBy("action", "price").count()
+    assert_same_rows(outcome, [("kept", 10.0, 49_999), ("updated", 20.0, 1)])
+
+
 def test_a_second_pass_of_deduplication_removes_nothing(spark, awkward_dir):
     once = versions.earliest_versions(store_events(spark, awkward_dir))
     assert_same_rows(versions.earliest_versions(once), once.withColumn("copies", F.lit(1)))

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import screening
 from footfall.session import literal_rows
 from footfall.sinks.current import CurrentTable
 from footfall.sinks.folders import Folder
@@ -115,6 +116,15 @@ def test_a_table_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_pa
         rival.register(rival.table("things"))
 
 
+def test_an_upsert_is_exact_although_its_screen_is_full(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(screening, "SCREEN_ROW_BITS", 1)
+    monkeypatch.setattr("footfall.sinks.current._SMALL_FILE_BYTES", 0)
+    table = CurrentTable(warehouse, "keyed", "id long, batch int", {"part": F.lit(0)}, ["id"])
+    table.upsert(spark.range(1000).withColumn("batch", F.lit(0)))
+    table.upsert(spark.range(0, 1000, 20).selectExpr("int(id) AS id", "1 AS batch"))
+    assert_same_rows(table.read(), [(n, int(n % 20 == 0)) for n in range(1000)])
+
+
 def test_upserts_behave_like_a_dictionary_and_leave_other_buckets_alone(spark, warehouse):
     draw, keys, expected = random.Random(1), [None, *range(30)], {}
     by_key = {"bucket": warehouse.key_bucket("key")}
