@@ -18,10 +18,16 @@ from footfall.operators.joins import join_on, stacked
 from footfall.operators.ranking import top_per_group
 from footfall.operators.windows import SlicedWindow
 from footfall.schema import ADD_TO_CART, PURCHASE
-from footfall.session import materialize, materialize_measured
+from footfall.session import cores, materialize, materialize_measured
 
 LIST_LENGTH = 10
 
+# Votes are counted by one task for every so many pairs of a user and a product that they know.
+KNOWN_PER_TASK = 200_000
+
+# A product's links fall into tiers that double in size. So many of them give the draft lists.
+_DRAFT_TIERS = 2
+
 # Added to a product's moves, so that the links of a product with very few are not overrated.
 _PRIOR_MOVES = 30
 
@@ -38,6 +44,10 @@ class HitReport:
     popular_hits: int
 
 
+def _tier(nearness: str) -> Column:
+    return F.length(F.bin(nearness))
+
+
 class Recommender:
     """Learns from events that have a user, a product and a time."""
 
@@ -46,7 +56,8 @@ class Recommender:
         self._history = history.dropna(subset=["user_id", "product_id", "timestamp"])
         weight = F.when(is_type(ADD_TO_CART, PURCHASE), _INTENT_WEIGHT).otherwise(1.0)
         known = self._history.groupBy("user_id", "product_id").agg(F.max(weight).alias("weight"))
-        known = materialize(known)
+        known, found = materialize_measured(known)
+        self._tasks = max(cores(history.sparkSession), found["rows"] // KNOWN_PER_TASK)
         self._products, found = materialize_measured(self._by_popularity(known))
         self._catalogue_size = found["rows"]
         self._known = materialize(self._placed(known, "product_id", "place"))
@@ -90,22 +101,47 @@ class Recommender:
         return ranked.select("place", "neighbour", "nearness", strength)
 
     def _votes(self) -> DataFrame:
-        """The `score` that each link gives to a user's possible recommendations.
+        """The `score` that links give to a user's possible recommendations.
+
+        The nearest few links of each product give a draft list. Further links can only improve it,
+        so those that score below the last entry of a full draft cast no vote.
 
         Of a product's best links, at most as many lead to known products as the user knows. A
         full list more than that therefore beats all further links. Joining by tiers that double
         in size keeps a user from meeting those at all.
         """
+        links = materialize(self._links().withColumn("tier", _tier("nearness")))
+        is_near, score = F.col("tier") <= _DRAFT_TIERS, F.col("weight") * F.col("strength")
+        vote = ["user_id", F.col("neighbour").alias("place"), score.alias("score")]
+        near = join_on(self._known, links.where(is_near), ["place"])
+        drafts = materialize(self._best(near.select(*vote)))
 
-        def tier(nearness: str) -> Column:
-            return F.length(F.bin(nearness))
-
+        bars = drafts.where(F.col("rank") == self.list_length).selectExpr("user_id", "score AS bar")
         needs = self._known.groupBy("user_id").agg((F.count("*") + self.list_length).alias("need"))
-        asking = join_on(self._known, needs, ["user_id"])
-        asking = asking.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("need"))))
-        offered = self._links().withColumn("tier", tier("nearness"))
-        votes = join_on(asking, offered, ["place", "tier"]).where("nearness <= need")
-        return votes.selectExpr("user_id", "neighbour AS place", "weight * strength AS score")
+        asking = join_on(self._known, join_on(needs, bars, ["user_id"], "left"), ["user_id"])
+        may_count = (score >= F.zeroifnull("bar")) & (F.col("nearness") <= F.col("need"))
+        # A tier is worth asking for only if its first link, which is its strongest, may count.
+        heads = links.where(~is_near & (F.bit_count("nearness") == 1))
+        asking = join_on(asking, heads, ["place"]).where(may_count)
+        asking = asking.drop("neighbour", "nearness", "strength")
+        further = join_on(asking, links.where(~is_near), ["place", "tier"]).where(may_count)
+        return drafts.drop("rank").unionByName(further.select(*vote))
+
+    def _best(self, votes: DataFrame) -> DataFrame:
+        """Each user's best unknown places, with their highest `score` and their `rank`.
+
+        Votes are dealt out before they are counted. Counting them where a join makes them would
+        have that task hold many times the rows that it was sized for.
+        """
+        unknown = (
+            stacked([votes, self._known])
+            .repartition(self._tasks, "user_id", "place")
+            .groupBy("user_id", "place")
+            .agg(F.max("score").alias("score"), F.count("weight").alias("known"))
+            .where(F.col("known") == 0)
+            .drop("known")
+        )
+        return top_per_group(unknown, ["user_id"], [F.desc("score"), "place"], self.list_length)
 
     def _popular_candidates(self) -> DataFrame:
         """For each user, places among which are the most popular ones that they do not know.
@@ -128,13 +164,7 @@ class Recommender:
     def recommend(self) -> DataFrame:
         """A ranked list of products new to each user; shorter only if there are no more."""
         popular = self._popular_candidates().withColumn("score", F.lit(0.0))
-        unknown = (
-            stacked([self._votes(), popular, self._known])
-            .groupBy("user_id", "place")
-            .agg(F.max("score").alias("score"), F.count("weight").alias("known"))
-            .where(F.col("known") == 0)
-        )
-        best = top_per_group(unknown, ["user_id"], [F.desc("score"), "place"], self.list_length)
+        best = self._best(self._votes().unionByName(popular))
         named = join_on(best, self._products, ["place"])
         return named.select("user_id", "rank", "product_id", "score")
 

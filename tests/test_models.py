@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -146,6 +146,35 @@ def test_lists_are_short_only_when_the_catalogue_runs_out(spark):
     assert (report.test_users, report.hits, report.popular_hits) == (2, 1, 1)
 
 
+def test_users_who_know_much_get_exact_lists_from_few_votes(spark):
+    draw, start = random.Random(1), at("2024-01-01")
+    walks = {f"u{n}": [f"p{p}" for p in draw.sample(range(1000), 100)] for n in range(300)}
+    links = defaultdict(Counter)
+    for one, other in (move for walk in walks.values() for move in pairwise(walk)):
+        links[one][other] += 1
+        links[other][one] += 1
+    users = Counter(product for walk in walks.values() for product in walk)
+    moves = {product: counts.total() for product, counts in links.items()}
+    expected, candidates = [], 0
+    for user, walk in walks.items():
+        scores = defaultdict(float)
+        for product in walk:
+            for other, count in links[product].items():
+                scores[other] = max(scores[other], count / (moves[product] + 30))
+        new = sorted(scores.keys() - set(walk), key=lambda p: (-scores[p], -users[p], p))
+        expected += [(user, rank, p, scores[p]) for rank, p in enumerate(new[:10], start=1)]
+        candidates += len(new)
+
+    views = [
+        event(user_id=user, product_id=product, timestamp=start + timedelta(seconds=step))
+        for user, walk in walks.items()
+        for step, product in enumerate(walk)
+    ]
+    recommender = Recommender(events_frame(spark, views))
+    assert_same_rows(recommender.recommend(), expected)
+    assert recommender._votes().count() < candidates / 10
+
+
 def test_clusters_are_tight_and_users_lie_nearest_to_their_own(spark, samples):
     clustered = queries.user_clusters(spark, str(samples / "sf0.01"))
     table = np.array(tuples(clustered.drop("user_id")))
