@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
 
-import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
-from footfall.llm import line_filters
-from footfall.llm.line_tokens import Lines, rarity_grades
+from footfall.llm.line_tokens import rarity_grades, tokenised_lines
 from footfall.llm.lines import drop_repeated_lines
+from footfall.session import settings_for_now
 from tests.llm import corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 def brute_force(rows, percent):
@@ -31,12 +32,9 @@ def brute_force(rows, percent):
 @pytest.mark.parametrize(
     ("percent", "counter_bits", "crowded"), [(80, 12, 100_000), (50, 2, 100_000), (70, 12, 60)]
 )
-def test_exactly_the_lines_with_an_earlier_match_go(
-    spark, monkeypatch, percent, counter_bits, crowded
-):
+def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, counter_bits, crowded):
     # With four counters the order of the words is arbitrary, which must not change the result.
-    monkeypatch.setattr(line_filters, "CROWDED_ENTRIES", crowded)
-    monkeypatch.setattr(line_filters, "BUCKET_ENTRIES", crowded)
+    held_at_once = {"spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": str(crowded)}
     generator = random.Random(percent)
     bases = [corpus.prose(generator, words) for words in (5, 9, 20, 20, 60, 400)]
     lines = [corpus.edited(generator, base, generator.randrange(5)) for base in bases * 25]
@@ -46,27 +44,52 @@ def test_exactly_the_lines_with_an_earlier_match_go(
     lines += ["", " \t", "Über\tALLES\r", "alles über über"] * 2
     generator.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
-    cleaned = drop_repeated_lines(corpus.documents(spark, rows), percent / 100, counter_bits)
+    with settings_for_now(spark, {**held_at_once, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = drop_repeated_lines(corpus.documents(spark, rows), percent / 100, counter_bits)
     assert_same_rows(cleaned, brute_force(rows, percent))
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*"aAü \t\n\0", "b" * 7, "c" * 17])).map("".join)))
-def test_tokens_are_equal_exactly_where_words_are(texts):
-    lines = Lines.of(pa.array(texts, pa.string()))
+def test_tokens_are_equal_exactly_where_words_are(spark, texts):
+    docs = corpus.documents(spark, list(enumerate(texts)))
+    lines = sorted(tokenised_lines(docs, spark.sql("SELECT array(0Y, 1Y)"), 1).collect())
     split = [list(enumerate(map(corpus.words_of, text.lower().split("\n")))) for text in texts]
     worded = [(number, words) for text in split for number, words in text if words]
-    assert lines.numbers.tolist() == [number for number, _ in worded]
+    assert [line.place.number for line in lines] == [number for number, _ in worded]
     spellings = [word for _, words in worded for word in words]
-    pairs = set(zip(spellings, lines.tokens.tolist(), strict=True))
-    assert len(pairs) == len(set(spellings)) == len(set(lines.tokens.tolist()))
+    tokens = [token for line in lines for token in line.tokens]
+    pairs = set(zip(spellings, tokens, strict=True))
+    assert len(pairs) == len(set(spellings)) == len(set(tokens))
 
 
 def test_words_are_ordered_by_their_counts_in_all_partitions(spark):
     rows = [(number, "Common" + " middling" * (number % 8 == 0)) for number in range(40)]
     grades = rarity_grades(corpus.documents(spark, [*rows, (40, "rare")]).repartition(5))
-    line = Lines.of(pa.array(["common rare middling"])).graded(grades)
-    assert line.tokens.argsort().tolist() == [1, 2, 0]
-    assert (line.tokens >> 56).tolist() == [31, 0, 13]
+    line = tokenised_lines(corpus.documents(spark, [(1, "common rare middling")]), grades).first()
+    assert sorted(range(3), key=line.tokens.__getitem__) == [1, 2, 0]
+    assert [token >> 56 for token in line.tokens] == [31, 0, 13]
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    docs = corpus.documents(spark, [(1, "a b c d"), (2, "a b c d e\nf")])
+    cleaned = drop_repeated_lines(docs, counter_bits=4)
+    assert plans
+    assert not re.search("Python|InArrow|InPandas", " ".join([*plans, final_plan(cleaned)]))
+    assert_same_rows(cleaned, [(1, "a b c d", 1, 0), (2, "f", 2, 1)])
+
+
+def test_capitals_are_lowered_letter_by_letter(spark):
+    rows = [(1, "οδοσ\nistanbul\na b c"), (2, "ΟΔΟΣ\nİSTANBUL\nA\x0bB\x0cC\nοδος")]
+    cleaned = drop_repeated_lines(corpus.documents(spark, rows), counter_bits=4)
+    assert_same_rows(cleaned, [(*rows[0], 3, 0), (2, "οδος", 4, 3)])
 
 
 def test_broken_bytes_count_as_replacement_characters(spark):
