@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
-from footfall.llm.line_tokens import rarity_grades, tokenised_lines
+from footfall.llm.line_filters import prefix_entries
+from footfall.llm.line_tokens import hashed_lines, rarity_grades, tokenised_lines
 from footfall.llm.lines import drop_repeated_lines
 from footfall.session import settings_for_now
 from tests.llm import corpus
@@ -86,6 +88,41 @@ def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
     assert_same_rows(cleaned, [(1, "a b c d", 1, 0), (2, "f", 2, 1)])
 
 
+def test_counting_and_tokenising_share_one_split_of_the_texts(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    docs = corpus.documents(spark, [(1, "a b c d"), (2, "a b c d e\nf")])
+    drop_repeated_lines(docs, counter_bits=4)
+    assert [n for n, plan in enumerate(plans) if "InMemoryRelation" in plan] == [0, 1]
+    assert not hashed_lines(docs).storageLevel.useDisk
+
+
+def test_a_token_brings_together_only_lines_of_like_sizes(spark):
+    rows = [(size, size, 0, 0, [7]) for size in (10, 15, 17, 40, 400)]
+    schema = "line long, size long, bits long, odd_bits long, prefix array<int>"
+    entries = prefix_entries(spark.createDataFrame(rows, schema), Fraction(4, 5)).collect()
+    met = {(a.line, b.line) for a in entries for b in entries if a.bucket == b.bucket}
+    assert {(a, b) for a, b in met if a < b} == {(10, 15), (15, 17)}
+
+
+@pytest.mark.parametrize("percent", [80, 20])
+def test_pairs_at_the_threshold_are_found_at_every_size(spark, percent):
+    rows = []
+    for size in range(2, 140):
+        least = -(-size * percent // 100)
+        for part in (least, least - 1):
+            words = [f"w{size}-{part}-{n}" for n in range(size)]
+            pair = [" ".join(words), " ".join(words[:part])]
+            rows.append((len(rows), "\n".join(pair if size % 2 else pair[::-1])))
+    cleaned = drop_repeated_lines(corpus.documents(spark, rows), percent / 100, counter_bits=18)
+    assert_same_rows(cleaned, brute_force(rows, percent))
+
+
 def test_capitals_are_lowered_letter_by_letter(spark):
     rows = [(1, "οδοσ\nistanbul\na b c"), (2, "ΟΔΟΣ\nİSTANBUL\nA\x0bB\x0cC\nοδος")]
     cleaned = drop_repeated_lines(corpus.documents(spark, rows), counter_bits=4)
