@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.functions import utc
@@ -24,15 +25,20 @@ def event_message(events: DataFrame) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def ordered_messages(events: DataFrame, shards: int = SHARDS) -> DataFrame:
+def _warn_of_keyless(count: int) -> None:
+    if count:
+        log.warning("%d events have no user_id to key them by and were not published", count)
+
+
+def ordered_messages(events: DataFrame, shards: int = SHARDS, warn: bool = True) -> DataFrame:
     """One `message` per event, with its user as `partition_key`, in the order of a replay.
 
     A user always goes to the same shard. The partitions cover consecutive stretches of a shard's
     time, while neither a user nor a pile of copies is tied to one task. Events without a user have
-    no key; they are counted in a warning and left out.
+    no key and are left out; with `warn`, a scan of its own counts them in a warning.
     """
-    if keyless := events.where(~is_filled("user_id")).count():
-        log.warning("%d events have no user_id to key them by and were not published", keyless)
+    if warn:
+        _warn_of_keyless(events.where(~is_filled("user_id")).count())
     replay_order = ("shard", "timestamp", "event_id")
     return (
         events.where(is_filled("user_id"))
@@ -50,6 +56,20 @@ def ordered_messages(events: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
 
 
+def write_messages(events: DataFrame, shards: int, write: Callable[[DataFrame], None]) -> None:
+    """Hand the ordered messages to a file writer, counting the keyless events while it runs."""
+    read, written, has_key = Observation(), Observation(), is_filled("user_id")
+    counts = F.count_if(has_key).alias("keyed"), F.count_if(~has_key).alias("keyless")
+    messages = ordered_messages(events.observe(read, *counts), shards, warn=False)
+    write(messages.observe(written, F.count("*").alias("rows")))
+    # Ordering reads each event twice, to sample the ranges and to fill them. The keyed events show
+    # whether it did just that; if not, as when uneven splits are sampled again, a scan must count.
+    if written.get["rows"] and read.get["keyed"] == 2 * written.get["rows"]:
+        _warn_of_keyless(read.get["keyless"] // 2)
+    else:
+        _warn_of_keyless(events.where(~has_key).count())
+
+
 def publish_events(events: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
     """Write the messages under a new path, a folder per shard, and return them.
 

@@ -10,11 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sinks.messages import SHARDS, ordered_messages
+from footfall.sinks.messages import SHARDS, ordered_messages, write_messages
 from footfall.sources.records import RECORD_SCHEMA, arrived_since, as_base64, records_from_kafka
 
 BATCH_RECORDS = 100
 
+# Spark's own file writers report what a write observes. A connector may never do so.
+_OBSERVED_FORMATS = ("parquet", "orc", "json", "csv")
+
 
 @dataclass(frozen=True)
 class EventStream:
@@ -31,7 +34,12 @@ class EventStream:
 
     def publish(self, events: DataFrame, shards: int = SHARDS) -> None:
         """Append one JSON record per event, keyed by its user; warn of events without one."""
-        messages = ordered_messages(events, shards)
+        if self.format in _OBSERVED_FORMATS:
+            write_messages(events, shards, self._append)
+        else:
+            self._append(ordered_messages(events, shards))
+
+    def _append(self, messages: DataFrame) -> None:
         if self.format == "kafka":
             writer = messages.selectExpr("partition_key AS key", "message AS value").write
         else:

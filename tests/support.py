@@ -13,7 +13,9 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.sinks.folders import Folder
 from tests.awkward_data import EVENT_SCHEMA
@@ -126,6 +128,16 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], Any]) -> int:
     return total
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `reads` whenever a job reads it."""
+
+    def count_one() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count_one, "boolean").asNondeterministic()())
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     """Write text files, given by their paths within a folder, and return that folder."""
     for name, text in files.items():

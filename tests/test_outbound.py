@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 from collections import defaultdict
 from unittest.mock import patch
@@ -14,9 +15,18 @@ from footfall.plans.transform import warehouse_tables
 from footfall.session import literal_rows
 from footfall.sinks import queries
 from footfall.sinks.jdbc import SqlWarehouse, export_tables, rehearsal_warehouse
-from footfall.sinks.messages import publish_events
+from footfall.sinks.messages import ordered_messages, publish_events
 from footfall.sources.dataset import store_events
-from tests.support import assert_same_rows, at, event, events_frame, records, write_files
+from footfall.streaming.streams import EventStream
+from tests.support import (
+    assert_same_rows,
+    at,
+    counting_reads,
+    event,
+    events_frame,
+    records,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -129,6 +139,45 @@ def test_messages_give_back_their_events_in_order_per_user(spark, awkward_dir, t
     assert all(instants == sorted(instants) for instants in times.values())
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
+def test_a_stream_counts_keyless_events_without_another_scan(spark, tmp_path, caplog, file_format):
+    users = ["u1", "u1", "u2", None, ""] * 8
+    reads = spark.sparkContext.accumulator(0)
+    events = counting_reads(events_frame(spark, [event(user_id=user) for user in users]), reads)
+    EventStream(file_format, {"path": str(tmp_path)}).publish(events)
+    assert spark.read.load(str(tmp_path), file_format).count() == 24
+    assert [message.split()[0] for message in caplog.messages] == ["16"]
+    # One pass samples the ranges of time, and one deals the events out to them.
+    assert reads.value == 2 * len(users)
+
+
+def test_a_stream_counts_keyless_events_exactly_in_uneven_splits(spark, tmp_path, caplog):
+    fields = ("string(id) AS event_id", "timestamp_seconds(id) AS timestamp")
+    events = spark.range(0, 8000, 1, 8).selectExpr(*fields, "if(id < 900, 'u1', null) AS user_id")
+    EventStream("parquet", {"path": str(tmp_path)}).publish(events)
+    assert [message.split()[0] for message in caplog.messages] == ["7100"]
+
+
+def test_a_stream_numbers_exactly_the_keyed_messages_in_order(spark, awkward_dir, tmp_path):
+    events = store_events(spark, awkward_dir)
+    EventStream("parquet", {"path": str(tmp_path)}).publish(events)
+    sent = [
+        (int(row["shard_id"].removeprefix("shard-")), base64.b64decode(row["data"]).decode())
+        for row in records(spark.read.parquet(str(tmp_path)).orderBy("sequence_number"))
+    ]
+    assert_same_rows(sent, ordered_messages(events).select("shard", "message"))
+    places = [(shard, json.loads(message)["timestamp"] or "") for shard, message in sent]
+    assert places == sorted(places)
+
+
+@pytest.mark.parametrize("users", [[], [None, "", None]])
+def test_a_stream_stays_empty_without_keyed_events(spark, tmp_path, caplog, users):
+    events = events_frame(spark, [event(user_id=user, timestamp=None) for user in users])
+    EventStream("parquet", {"path": str(tmp_path)}).publish(events)
+    assert spark.read.parquet(str(tmp_path)).isEmpty()
+    assert [message.split()[0] for message in caplog.messages] == (["3"] if users else [])
+
+
 def test_copies_of_one_event_are_published_by_many_tasks(spark, tmp_path):
     fields = ("'e1' AS event_id", "'u1' AS user_id", "timestamp_seconds(0) AS timestamp")
     copies = spark.range(0, 80_000, 1, 8).selectExpr(*fields, "md5(string(id)) AS session_id")
