events_upsert: share the scans that read the same rows

Symptom: The first load and every merge read their input and the stored table over and over.
Evidence: 1.6 million input rows took 20,728,538 rows read in 34 Parquet scans. Rows without id, rival versions and small files each had a scan of their own, and every use of a delivery read it anew.
Fix: Let these steps share scans. A delivery is read once, rows without id and small files come through the key screen, and stored versions meet the arrivals while their dates are rewritten, so only the other dates are searched for events that move.
Effect: at 1 GB of input CPU 923 -> 820 s, shuffle 2.19 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.01 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3496 -> 3235 s, shuffle 13.15 -> 12.81 GB, spill 0.00 -> 0.00 GB, read 63.30 -> 37.48 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 641 -> 641 MB; with hot keys, at 1 GB of input CPU 920 -> 793 s, shuffle 2.23 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 5.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -26,10 +26,17 @@ class KeyScreen:
         rows = keys.groupBy(_row(key_hash).alias("_screen_row"))
         self._bits = materialize(rows.agg(F.bit_or(_mask(key_hash)).alias("_screen_bits")))
 
-    def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and those that certainly have none."""
+    def split(
+        self, rows: DataFrame, key_hash: Column, let_through: Column | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that certainly have none.
+
+        Rows that meet `let_through`, which must not be null, go with the first whatever their key.
+        """
         marked = rows.join(F.broadcast(self._bits), _row(key_hash) == F.col("_screen_row"), "left")
         passes = F.col("_screen_bits").bitwiseAND(_mask(key_hash)).eqNullSafe(_mask(key_hash))
+        if let_through is not None:
+            passes |= let_through
         return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 

@@ -12,7 +12,7 @@ from footfall.functions import utc
 from footfall.operators.joins import join_on, stacked
 from footfall.operators.screening import KeyScreen
 from footfall.schema import EVENT_COLUMNS, EVENT_FIELDS
-from footfall.session import materialize
+from footfall.session import materialize, store
 from footfall.sinks.current import WITHDRAWN, CurrentTable
 from footfall.sinks.warehouse import Warehouse
 
@@ -55,6 +55,13 @@ def newest_version(fields: Sequence[str]) -> Column:
     return F.max(F.struct("received_at", *fields))
 
 
+def _newest_rows(versions: DataFrame) -> DataFrame:
+    """The row that each event id keeps in the merged table, out of all its versions."""
+    newest = newest_version([*_OTHER_FIELDS, "date"]).alias("newest")
+    by_id = versions.groupBy("event_id").agg(newest, F.max("was_stored").alias("was_stored"))
+    return by_id.select("event_id", "newest.*", "was_stored")
+
+
 class MergedEvents:
     """The event table in which every event id has one row, its newest version.
 
@@ -72,14 +79,18 @@ class MergedEvents:
         """Fill the table with events that count as older than any delivery, unless it has rows.
 
         Hashes tell which ids may have several versions, and only their rows are shuffled by id.
+        One scan picks out these rows and those without id.
         """
         if self.rows.version:
             return
-        set_aside_without_id(stored, self.warehouse, "start")
         never = F.lit(None).cast("timestamp").alias("received_at")
-        events = stored.dropna(subset="event_id").select(*EVENT_FIELDS, never)
-        repeated = events.groupBy(_id_hash().alias("id_hash")).count().where(F.col("count") > 1)
-        rivals, single = KeyScreen(repeated, F.col("id_hash")).split(events, _id_hash())
+        events, no_id = stored.select(*EVENT_FIELDS, never), F.col("event_id").isNull()
+        copies = events.where(~no_id).groupBy(_id_hash().alias("id_hash")).count()
+        repeated = KeyScreen(copies.where(F.col("count") > 1), F.col("id_hash"))
+        unusual, single = repeated.split(events, _id_hash(), let_through=no_id)
+        unusual = store(unusual, "unusual-ids")
+        set_aside_without_id(unusual, self.warehouse, "start")
+        rivals = unusual.where(~no_id)
         newest = rivals.groupBy("event_id").agg(newest_version(_OTHER_FIELDS).alias("newest"))
         rows = single.unionByName(newest.select("event_id", "newest.*"))
         self.rows.replace(rows.withColumns({"was_stored": F.lit(True), "date": utc.date_of()}))
@@ -87,29 +98,20 @@ class MergedEvents:
     def merge(self, delivery: DataFrame, load_id: str) -> None:
         """Merge new, late and corrected events, each with its `received_at`, into the table.
 
-        Only versions from other deliveries can beat an arrival. Of the rest of the table, which is
-        nearly all of it, just the ids are read, to learn on which dates old rows must go.
+        The dates that the arrivals fall on are rewritten anyway, and their stored versions meet the
+        arrivals then. Of the other dates just the ids are read, to find the events that move.
         """
         if self.warehouse.table(EVENTS_WITHOUT_ID).has(load_id):
             return
-        arrivals = delivery.dropna(subset="event_id").select(*EVENT_FIELDS, "received_at")
-        versions = stored_versions(self.rows.read(), arrivals)
-        rivals = versions.where(F.col("received_at").isNotNull()).select(*arrivals.columns)
-        places = versions.select("event_id", "was_stored", F.struct("date").alias("place"))
-        new_place = F.array(F.struct(utc.date_of().alias("date")))
-        changes = (
-            stacked([arrivals, rivals, places])
-            .groupBy("event_id")
-            .agg(
-                newest_version(_OTHER_FIELDS).alias("newest"),
-                F.coalesce(F.max("was_stored"), F.lit(False)).alias("was_stored"),
-                F.collect_set("place").alias("old_places"),
-            )
-            .select("event_id", "newest.*", "was_stored", "old_places")
-            .select("*", F.inline(F.array_union("old_places", new_place)))
-            .withColumn(WITHDRAWN, ~F.col("date").eqNullSafe(utc.date_of()))
+        delivery = materialize(delivery.select(*EVENT_FIELDS, "received_at"))
+        typed = [F.col(name).cast(self.rows.schema[name].dataType) for name in delivery.columns]
+        added = {"was_stored": F.lit(False), "date": utc.date_of(), WITHDRAWN: F.lit(False)}
+        arrivals = delivery.dropna(subset="event_id").select(*typed).withColumns(added)
+        elsewhere = self.rows.read_other_partitions(self.rows.partitions_of(arrivals))
+        old_places = stored_versions(elsewhere, arrivals).select(
+            "event_id", "date", F.lit(True).alias(WITHDRAWN)
         )
-        self.rows.upsert(changes.drop("old_places"))
+        self.rows.upsert(stacked([arrivals, old_places]), resolve=_newest_rows)
         # This comes last, and so tells a later run that the delivery is merged.
         set_aside_without_id(delivery, self.warehouse, load_id)
 

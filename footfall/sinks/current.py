@@ -7,7 +7,7 @@ the writer that made them is asked to discard them.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import count, takewhile
 from urllib.parse import unquote
 
@@ -78,6 +78,10 @@ class CurrentTable:
         """Read some partitions; the files of the others are not listed."""
         return self.read(self._partition().isin(list(map(unquote, partitions))))
 
+    def read_other_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """Read all but some partitions, whose files are not listed."""
+        return self.read(~self._partition().isin(list(map(unquote, partitions))))
+
     def has_applied(self, change_id: str) -> bool:
         """Tell whether the latest change has this id, as it has when a stream replays a batch."""
         marker = f"_v{self.version}/{_CHANGE_ID}"
@@ -110,12 +114,20 @@ class CurrentTable:
         self._catch_up()
         return written
 
-    def upsert(self, rows: DataFrame, change_id: str | None = None) -> list[str]:
+    def upsert(
+        self,
+        rows: DataFrame,
+        change_id: str | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> list[str]:
         """Put rows in the place of those with their keys, within the partitions that they touch.
 
         A row with a true `withdrawn` column only removes its key, so one such row in the old
         partition lets a key move to another. Large files are screened by the keys first, so that
         hardly any of their rows that stay are shuffled. Returns the partitions touched.
+
+        Where a stored row may win, `resolve` gets the new rows together with the stored rows that
+        may have their keys, withdrawn or not, and returns the one row that each key is to keep.
         """
         rows = materialize(rows)
         partitions, carried = self.partitions_of(rows), None
@@ -125,10 +137,10 @@ class CurrentTable:
         if self.version:
             key_hash, stored = F.xxhash64(*self.keys), self.read_partitions(partitions)
             is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
-            suspects, carried = KeyScreen(keys, key_hash).split(stored.where(~is_small), key_hash)
-            kept = join_on(suspects.unionByName(stored.where(is_small)), keys, self.keys, "anti")
+            suspects, carried = KeyScreen(keys, key_hash).split(stored, key_hash, is_small)
+            kept = suspects if resolve else join_on(suspects, keys, self.keys, "anti")
             rows = kept.unionByName(rows)
-        self.replace(rows, partitions, change_id, carried)
+        self.replace(resolve(rows) if resolve else rows, partitions, change_id, carried)
         return partitions
 
     def discard_replaced(self) -> list[str]:

@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import screening
 from footfall.plans import compaction, etl, gate, queries, restatement, transform, versions
 from footfall.plans.consolidation import UnfinishedLoadError, consolidate_metrics
 from footfall.plans.star import StarSchema
@@ -22,6 +23,7 @@ from footfall.statements import statement
 from tests.support import (
     assert_same_rows,
     at,
+    counting_reads,
     event,
     events_frame,
     final_plan,
@@ -199,6 +201,59 @@ def test_stored_events_are_shuffled_once_and_not_again_by_a_merge(spark, warehou
     assert_same_rows(outcome, [("kept", 10.0, 49_999), ("updated", 20.0, 1)])
 
 
+def test_a_merge_reads_a_delivery_once_and_stored_events_at_most_twice(
+    spark, warehouse, monkeypatch
+):
+    source, delivered, table = (spark.sparkContext.accumulator(0) for _ in range(3))
+    stored = [event(event_id=f"e{n}", timestamp=at(f"2024-03-0{1 + n % 2}")) for n in range(40)]
+    merged = versions.MergedEvents(warehouse)
+    merged.start_from(counting_reads(events_frame(spark, stored), source))
+
+    read = merged.rows.read
+    monkeypatch.setattr(merged.rows, "read", lambda *where: counting_reads(read(*where), table))
+    correction = event(event_id="e0", price=20.0, received_at=at("2024-03-04"))
+    merged.merge(counting_reads(events_frame(spark, [correction]), delivered), "4")
+    # The date that changes is read twice, and the other once.
+    assert (source.value, delivered.value, table.value) == (3 * 40, 1, 2 * 20 + 20)
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20])
+def test_a_merge_settles_copies_nulls_and_stale_moves_although_its_screen_is_full(
+    spark, warehouse, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr(screening, "SCREEN_ROW_BITS", 1)
+    monkeypatch.setattr("footfall.sinks.current._SMALL_FILE_BYTES", small_file_bytes)
+    first, second, third = (at(f"2024-03-0{day}T12:00") for day in (1, 2, 3))
+    stored = [event(event_id=f"e{n}") for n in range(100)] + [event(event_id=None)] * 2
+    stored += [event(event_id=f"e{n}", timestamp=None, price=None) for n in range(50, 100)]
+    newer = [event(event_id=f"e{n}", timestamp=second, price=None) for n in range(30)]
+    newer += [event(event_id="new", timestamp=None), event(event_id=None)] * 2
+    stale = [event(event_id=name, timestamp=third) for name in ("e0", "e30", "new", "")]
+
+    merged = versions.MergedEvents(warehouse)
+    merged.start_from(events_frame(spark, stored))
+    for day, rows in {"5": newer, "6": [], "4": stale}.items():
+        received_at = F.lit(at(f"2024-03-0{day}"))
+        merged.merge(events_frame(spark, rows).withColumn("received_at", received_at), day)
+
+    expected = [(f"e{n}", second, None, "updated") for n in range(30)]
+    expected += [(f"e{n}", first, 10.0, "kept") for n in range(31, 100)]
+    expected += [("e30", third, 10.0, "updated"), ("", third, 10.0, "inserted")]
+    expected += [("new", None, 10.0, "inserted")]
+    assert_same_rows(merged.read().select("event_id", "timestamp", "price", "action"), expected)
+    assert warehouse.table(versions.EVENTS_WITHOUT_ID).read().count() == 4
+
+
+@pytest.mark.parametrize("started", [False, True])
+def test_a_delivery_merged_into_an_empty_table_keeps_one_row_per_id(spark, warehouse, started):
+    merged = versions.MergedEvents(warehouse)
+    if started:
+        merged.start_from(events_frame(spark, []))
+    copies = [event(price=price, received_at=at("2024-03-04")) for price in (1.0, 2.0, None)]
+    merged.merge(events_frame(spark, copies), "4")
+    assert_same_rows(merged.read().select("price", "action"), [(2.0, "inserted")])
+
+
 def test_a_second_pass_of_deduplication_removes_nothing(spark, awkward_dir):
     once = versions.earliest_versions(store_events(spark, awkward_dir))
     assert_same_rows(versions.earliest_versions(once), once.withColumn("copies", F.lit(1)))
